@@ -1,0 +1,37 @@
+"""Working space that every executor can reach and that outlives any one of them."""
+
+import functools
+import tempfile
+import uuid
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SETTING = "spark.checkpoint.dir"
+
+
+@functools.cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """A temporary folder of this process, removed when it ends."""
+    return tempfile.TemporaryDirectory(prefix="tillhouse-", ignore_cleanup_errors=True)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new path inside the shared folder named by `spark.checkpoint.dir`.
+
+    Only a session on a single machine may leave that setting out, and then gets a temporary folder.
+    """
+    root = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_SETTING} to a folder that all executors share")
+        root = Path(_local_root().name).as_uri()
+    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Write rows to scratch space and read them back, which cuts their lineage and survives lost executors."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, label)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
