@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.domain import ENTITIES
 from tillhouse.operators.frames import union_all
 from tillhouse.parallel import for_each
 from tillhouse.plans.warehouse import Warehouse
@@ -38,5 +37,4 @@ def compact_warehouse(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTE
             F.count_if("is_after").alias("rows_after"),
         )
 
-    tables = [layer.records(entity) for layer in (warehouse.bronze, warehouse.silver) for entity in ENTITIES]
-    return union_all(for_each(warehouse.spark, compact, tables))
+    return union_all(for_each(warehouse.spark, compact, warehouse.appended_tables()))

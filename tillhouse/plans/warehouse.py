@@ -101,6 +101,10 @@ class Warehouse:
         namespace = Namespace.scratch(spark)
         return cls(namespace, namespace, namespace)
 
+    def appended_tables(self) -> list[Table]:
+        """The bronze and silver tables, to which every refresh adds files."""
+        return [layer.records(entity) for layer in (self.bronze, self.silver) for entity in ENTITIES]
+
     def control_totals(self) -> DataFrame:
         """The rows and the money in each of the eleven tables that a refresh maintains, as they are now."""
         tables = [
