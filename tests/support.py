@@ -83,13 +83,21 @@ def assert_same_rows(actual, wanted):
         assert all(map(_agree, got, want)), f"{actual.column_names}\n got {got}\nwant {want}"
 
 
-def _columns(table):
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else field.type) for field in _relaxed(table)]
+def assert_near_expectation(counts, weights):
+    """Check counts of random draws: only the weighted values occur, each within five standard deviations."""
+    assert counts.keys() <= weights.keys()
+    for value, weight in weights.items():
+        mean = counts.total() * weight / sum(weights.values())
+        assert abs(counts[value] - mean) <= 5 * math.sqrt(mean) + 5, value
+
 
+def _columns(table):
+    def plain(data_type):
+        if pa.types.is_list(data_type):
+            return pa.list_(data_type.value_type)
+        return "timestamp" if pa.types.is_timestamp(data_type) else data_type
 
-def _relaxed(table):
-    for field in table.schema:
-        yield field.with_type(pa.list_(field.type.value_type)) if pa.types.is_list(field.type) else field
+    return [(field.name, plain(field.type)) for field in table.schema]
 
 
 def _comparable(table):

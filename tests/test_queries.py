@@ -1,26 +1,14 @@
 """Every ready-made query against the SQL that states it, on sample data, awkward data and no data."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support import assert_same_rows, expected
-from tillhouse.analytics import queries as analytics
-from tillhouse.models import queries as models
-from tillhouse.plans import queries as plans
-from tillhouse.quality import queries as quality
+from tillhouse.registry import ready_made_queries
 from tillhouse.specs import has_spec
-from tillhouse.steps import draws, rules, storage, summaries
-from tillhouse.streaming import queries as streaming
-from tillhouse.synthetic import queries as synthetic
-
-QUERIES = {
-    name: function
-    for module in (analytics, quality, streaming, plans, models, synthetic, storage, rules, summaries, draws)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+QUERIES = ready_made_queries()
 STATED = [name for name in QUERIES if has_spec(name)]
 UNSTATED = [name for name in QUERIES if not has_spec(name)]
 

@@ -2,7 +2,7 @@
 
 A file may lie anywhere below its entity's folder, and needs a name that has not been used before. It is
 stamped with the time of the ingest run and its own path. Archived deliveries keep their original time and
-file name instead, which they state in their path: `<entity>/landed_at=<microseconds>/source_file=@<name>/`.
+file name instead, which they state in their path: `<entity>/landed_at=<microseconds>/source_file=@<name>@/`.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,13 +13,13 @@ from tillhouse.sources.file_stream import EVERYTHING, BatchSize, file_stream
 from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.scratch import scratch_folder
 
-_DELIVERY_IN_PATH = r"/landed_at=(-?\d+)/source_file=@([^/]*)/[^/]+$"
+_DELIVERY_IN_PATH = r"/landed_at=(-?\d+)/source_file=@([^/]*)@/[^/]+$"
 
 
 def _to_folder_name(file_name: Column) -> Column:
-    """Spell any text, even none, with characters that no file system or URI has to escape."""
+    """Spell any text, even none, so that no file system has to escape it and no listing hides it."""
     encoded = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
-    return F.concat(F.lit("@"), F.translate(encoded, "%", "~"))
+    return F.concat(F.lit("@"), F.translate(encoded, "%", "~"), F.lit("@"))
 
 
 def _from_folder_name(encoded: Column) -> Column:
