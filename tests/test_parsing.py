@@ -1,6 +1,7 @@
 """Parsing JSON lines, rescuing bad values and adding new fields. The damaged lines are made up for the tests."""
 
 import json
+import random
 from datetime import date
 
 from tests.support import frame, rows_of, run_at
@@ -47,6 +48,33 @@ def test_a_line_that_is_no_single_object_is_rescued_whole(spark):
     ]
 
 
+def test_randomly_damaged_lines_are_read_as_a_strict_parser_reads_them(spark):
+    rng = random.Random(2)
+    sound = '{"order_id":"O\\u00e91","quantity":12,"extra":{"a":[true,null]},"unit_price":-1.5e2,"product_name":"x"}'
+    insertions = [*'{}[]:,"\\\' \t01.e-+/', "", "NaN", "Infinity", "null", '"Infinity"', '""', "/**/"]
+
+    def damage(line):
+        start = rng.randrange(len(line) + 1)
+        return line[:start] + rng.choice(insertions) + line[start + rng.choice([0, 1, 2, 6]) :]
+
+    def strictly(line):
+        try:
+            members = json.loads(line, parse_constant=int)
+        except ValueError:
+            members = None
+        if not isinstance(members, dict):
+            return None, None, None, "*"
+        accepted = {"quantity": [int], "unit_price": [int, float]}
+        numbers = {name: members[name] if type(members.get(name)) in kinds else None for name, kinds in accepted.items()}
+        refused = [name for name, number in numbers.items() if number is None and members.get(name) is not None]
+        return members.get("order_id"), *numbers.values(), ",".join(refused) or None
+
+    lines = [damage(sound) for _ in range(6000)] + [damage(damage(sound)) for _ in range(6000)]
+    columns = ["json_line", "order_id", "quantity", "unit_price", "rescued"]
+    for line, *fields in rows_of(parse(spark, LINE_ITEMS, lines), *columns):
+        assert tuple(fields) == strictly(line), line
+
+
 def test_wrong_case_names_are_rescued_and_unknown_ones_are_not(spark):
     lines = ['{"order_id":"O1","status":"Pending","STATUS":null,"Order_date":"2025-06-01","total_amount":"x","new":1}']
     [(status, order_date, names, data)] = rows_of(

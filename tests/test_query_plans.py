@@ -61,4 +61,4 @@ def test_current_state_takes_one_shuffle_after_a_filtered_scan_and_a_local_reduc
 @pytest.mark.parametrize("query", [audits.rescued_orders_recovery, audits.json_schema_inference])
 def test_each_scanned_line_is_parsed_once(large, small_extract, query):
     plan = plan_of(query(large, small_extract))
-    assert plan.count("parseJson") == plan.count("FileScan")
+    assert plan.count("from_json") == plan.count("FileScan")

@@ -1,13 +1,8 @@
-"""Strict readings of single JSON values, which are held as Spark variants.
-
-A variant remembers whether a value was quoted, so `"3"`, `3` and `3.0` stay three different things.
-"""
+"""Strict readings of single JSON values that are held as Spark variants, in which `"3"` is not `3`."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import iso_date
-
 JSON_KINDS = ("string", "number", "boolean", "object", "array", "null")
 
 # How Spark's names for the types of a variant begin. The others are BIGINT, DECIMAL and DOUBLE.
@@ -29,13 +24,3 @@ def as_string(value: Column) -> Column:
 def as_number(value: Column) -> Column:
     """A JSON number as a double; null for any other value, quoted numbers included."""
     return F.when(kind_of(value) == "number", value.try_cast("double"))
-
-
-def as_integer(value: Column) -> Column:
-    """A JSON number without point or exponent that fits 32 bits; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
-
-
-def as_date(value: Column) -> Column:
-    """The date in a JSON string of the form yyyy-MM-dd; null for any other value."""
-    return iso_date(value.cast("string"))

@@ -1,11 +1,13 @@
 """Turning JSON lines into bronze rows without ever failing on, or losing, a bad one."""
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.domain import Entity
-from tillhouse.functions import json_values
 from tillhouse.functions.categories import first_match
+from tillhouse.functions.dates import iso_date
 
 RESCUED_DATA = "_rescued_data"
 EXTRA_FIELDS = "_extra_fields"
@@ -13,43 +15,51 @@ EXTRA_FIELDS = "_extra_fields"
 # The name under which `_rescued_data` holds a whole line that is no JSON object.
 CORRUPT_RECORD = "_corrupt_record"
 
-_STRICT_READERS = {"date": json_values.as_date, "double": json_values.as_number, "int": json_values.as_integer}
+# By default Spark also reads single quotes, and NaN or Infinity with and without quotes.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
+def is_blank() -> Column:
+    """Whether a `json_line` is empty or all spaces. Such lines are not records."""
+    return F.trim("json_line") == ""
 
-def is_blank(line: Column | str = "json_line") -> Column:
-    """Whether a line is empty or all spaces. Such lines are not records."""
-    return F.trim(line) == ""
 
+def with_members(
+    rows: DataFrame, column: str = "json_line", values: Literal["string", "variant"] = "string"
+) -> DataFrame:
+    """Add `members`, the JSON object in `column` as a map by exact name; null if the text is no object.
 
-def with_members(rows: DataFrame, column: str = "json_line") -> DataFrame:
-    """Add `members`, the JSON object in `column` as a map from name to variant; null if it is no object."""
+    As strings, JSON strings lose their quotes and other values keep their JSON text. As variants, which
+    are slower to read, the values keep their kind.
+    """
     # Spark's parser stops after the first value. Enclosing the text in an array with a closing element
     # exposes anything that trails the object, such as a second record on the same line.
-    enclosed = F.try_parse_json(F.concat(F.lit("["), column, F.lit(',"end"]')))
-    is_closed = F.try_variant_get("_enclosed", "$[1]", "string") == "end"
-    has_no_more = F.try_variant_get("_enclosed", "$[2]", "variant").isNull()
-    members = F.when(is_closed & has_no_more, F.try_variant_get("_enclosed", "$[0]", "map<string,variant>"))
+    enclosed = F.concat(F.lit("["), column, F.lit(",{}]"))
+    parsed = rows.withColumn("_objects", F.from_json(enclosed, f"array<map<string,{values}>>", _STRICT_JSON))
+    members = F.when(F.size("_objects") == 2, F.get("_objects", 0))
     # Filters are not pushed through a generator, so a later test on `members` does not parse the text again.
-    parsed = rows.withColumn("_enclosed", enclosed)
-    return parsed.withColumn("members", F.explode(F.array(members))).drop("_enclosed")
+    return parsed.withColumn("members", F.explode(F.array(members))).drop("_objects")
 
 
-def member(name: str, data_type: str = "string") -> Column:
-    """The member of exactly this name in a row of `with_members`, or null if it does not have the type.
+def with_typed_fields(lines: DataFrame, entity: Entity) -> DataFrame:
+    """Add `members` and the entity's business fields, each null unless its value has the declared type.
 
-    Text takes every value: strings unchanged and anything else as its JSON text.
+    Text takes every value. A date must be a string of the form yyyy-MM-dd, a number must not be quoted, and
+    an integer must have neither point nor exponent and fit 32 bits.
     """
-    value = F.col("members")[name]
-    if data_type != "string":
-        return _STRICT_READERS[data_type](value)
-    # A variant forgets the order of members and the point of `1.0`, so those rare values are re-read.
-    as_written = F.when(~F.is_variant_null(value), F.get_json_object("json_line", f"$.{name}"))
-    return F.when(value.isNotNull(), F.coalesce(json_values.as_string(value), as_written))
+    members = F.col("members")
+    # The text of a member no longer shows whether it was quoted, so numbers get a typed reading of their own.
+    numeric = {name: kind for name, kind in entity.fields.items() if kind in ("int", "double")}
+    numeric_schema = f"struct<{', '.join(f'{name}: {kind}' for name, kind in numeric.items())}>"
+    numbers = F.when(members.isNotNull(), F.from_json("json_line", numeric_schema, _STRICT_JSON))
 
+    def typed(name: str, kind: str) -> Column:
+        if name in numeric:
+            return F.col("_numbers")[name]
+        return iso_date(members[name]) if kind == "date" else members[name]
 
-def with_typed_fields(lines: DataFrame, entity: Entity) -> DataFrame:
-    """Add `members` and the entity's business fields, each forced to its declared type."""
-    return with_members(lines).withColumns({name: member(name, kind) for name, kind in entity.fields.items()})
+    fields = {name: typed(name, kind) for name, kind in entity.fields.items()}
+    return with_members(lines).withColumn("_numbers", numbers).withColumns(fields).drop("_numbers")
 
 
 def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
@@ -60,26 +70,29 @@ def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
     names to their values as text. They are not rescued, so a source that adds a field loses no rows.
     """
 
+    def is_left_over(name: Column, text: Column) -> Column:
+        refusable = [field for field, kind in entity.fields.items() if kind != "string"]
+        refused = ((name == field, F.col(field).isNull() & text.isNotNull()) for field in refusable)
+        return first_match(refused, ~name.isin(*entity.fields))
+
     def is_declared(name: Column) -> Column:
         return F.lower(name).isin(*entity.fields)
 
-    def is_misplaced(name: Column, value: Column) -> Column:
-        is_given = ~F.is_variant_null(value)
-        exact = ((name == field, F.col(field).isNull() & is_given) for field in entity.fields)
-        return first_match(exact, is_declared(name))
-
+    as_sent = F.from_json("json_line", "map<string,variant>")
+    misplaced = F.map_filter(as_sent, lambda name, _: F.array_contains("_misplaced", name))
     rescued = first_match(
         [
             (F.col("members").isNull(), F.to_json(F.struct(F.col("json_line").alias(CORRUPT_RECORD)))),
-            (F.size("_misplaced") > 0, F.to_json("_misplaced")),
+            (F.size("_misplaced") > 0, F.to_json(misplaced)),
         ]
     )
-    extra = F.map_filter("members", lambda name, _: ~is_declared(name)).cast("map<string,string>")
+    extra = F.map_filter("_left_over", lambda name, _: ~is_declared(name))
     return (
         with_typed_fields(lines, entity)
-        .withColumn("_misplaced", F.map_filter("members", is_misplaced))
+        .withColumn("_left_over", F.map_filter("members", is_left_over))
+        .withColumn("_misplaced", F.filter(F.map_keys("_left_over"), is_declared))
         .withColumns({RESCUED_DATA: rescued, EXTRA_FIELDS: extra})
-        .drop("members", "_misplaced")
+        .drop("members", "_left_over", "_misplaced")
     )
 
 

@@ -26,9 +26,9 @@ def validate_landing(lines: Mapping[Entity, DataFrame]) -> DataFrame:
     def mentions(entity: Entity) -> DataFrame:
         parsed = parsing.with_members(lines[entity].where(~parsing.is_blank()))
         is_record = F.col("members").isNotNull()
-        cells = [F.lit(entity.name), parsing.member(entity.key), F.when(is_record, "own").otherwise("unreadable")]
+        cells = [F.lit(entity.name), F.col("members")[entity.key], F.when(is_record, "own").otherwise("unreadable")]
         if parent := _PARENTS.get(entity):
-            cells += [F.lit(parent.name), parsing.member(parent.key), F.when(is_record, "child")]
+            cells += [F.lit(parent.name), F.col("members")[parent.key], F.when(is_record, "child")]
         return parsed.select(F.stack(F.lit(len(cells) // 3), *cells).alias("owner", "id", "role"))
 
     per_id = (
@@ -59,7 +59,7 @@ def membership_distribution(customer_lines: DataFrame) -> DataFrame:
     counts = (
         parsing.with_members(customer_lines)
         .where(F.col("members").isNotNull())
-        .groupBy(parsing.member("membership_level").alias("membership_level"))
+        .groupBy("members.membership_level")
         .agg(F.count("*").alias("record_count"))
     )
     all_records = counts.agg(F.sum("record_count")).scalar()
@@ -72,7 +72,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     The type is the one kind that all its non-null values have, and otherwise string.
     """
     counts = (
-        parsing.with_members(lines)
+        parsing.with_members(lines, values="variant")
         .select(F.explode("members").alias("field_name", "value"))
         .select("field_name", kind_of(F.col("value")).alias("kind"))
         .groupBy("field_name")

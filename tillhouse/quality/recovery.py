@@ -43,6 +43,6 @@ def recover_orders(records: DataFrame) -> DataFrame:
     incomplete = records.withColumn("repaired_fields", missing).where(
         F.col(RESCUED_DATA).isNotNull() & (F.col("repaired_fields") != "")
     )
-    repaired = with_members(incomplete, RESCUED_DATA).withColumns({**filled, RESCUED_DATA: F.lit(None)})
+    repaired = with_members(incomplete, RESCUED_DATA, "variant").withColumns({**filled, RESCUED_DATA: F.lit(None)})
     valid = cleaning.clean(repaired, ORDERS, keep=["repaired_fields"])
     return valid.select(*ORDERS.fields, "repaired_fields", *LINEAGE)

@@ -13,7 +13,12 @@ from tillhouse.sources.file_stream import EVERYTHING, BatchSize, file_stream
 from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.scratch import scratch_folder
 
-_DELIVERY_IN_PATH = r"/landed_at=(-?\d+)/source_file=@([^/]*)@/[^/]+$"
+_TIME_MARK = "/landed_at="
+_NAME_MARK = "/source_file=@"
+
+
+def _between(path: Column, start: str, end: str) -> Column:
+    return F.substring_index(F.substring_index(path, start, -1), end, 1)
 
 
 def _to_folder_name(file_name: Column) -> Column:
@@ -73,12 +78,13 @@ class LandingZone:
         """A stream of every `json_line` with its ingest time and its file's name, time and size."""
         lines = file_stream(self.spark, batch_size).text(self.folder(entity), recursiveFileLookup=True)
         path = F.col("_metadata.file_path")
-        landed_at = F.timestamp_micros(F.regexp_extract(path, _DELIVERY_IN_PATH, 1).try_cast("long"))
-        original_name = _from_folder_name(F.regexp_extract(path, _DELIVERY_IN_PATH, 2))
+        is_archived = path.contains(_NAME_MARK)
+        landed_at = F.timestamp_micros(_between(path, _TIME_MARK, "/").try_cast("long"))
+        original_name = _from_folder_name(_between(path, _NAME_MARK, "@"))
         return lines.select(
             F.col("value").alias("json_line"),
-            F.coalesce(landed_at, F.current_timestamp()).alias("_ingested_at"),
-            F.when(landed_at.isNull(), path).otherwise(original_name).alias("_source_file"),
+            F.when(is_archived, landed_at).otherwise(F.current_timestamp()).alias("_ingested_at"),
+            F.when(is_archived, original_name).otherwise(path).alias("_source_file"),
             F.col("_metadata.file_modification_time").alias("_file_modified_at"),
             F.col("_metadata.file_size").alias("_file_size_bytes"),
         )
