@@ -1 +1,5 @@
 """Tests of the library. They take the folder of the sample extracts from `TEST_DATA_DIR`."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

@@ -10,7 +10,8 @@ from tillhouse.sources.extract import Extract
 
 
 def reasons(spark, entity, *changes):
-    return [reason for (reason,) in rows_of(cleaning.rejects(bronze(spark, entity, *changes), entity), "_reject_reason")]
+    rejected = cleaning.rejects(bronze(spark, entity, *changes), entity)
+    return [reason for (reason,) in rows_of(rejected, "_reject_reason")]
 
 
 def test_customers_lose_spaces_but_not_tabs_and_need_no_name_or_proper_email(spark):

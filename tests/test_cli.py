@@ -13,6 +13,9 @@ def test_a_generated_shop_flows_through_to_the_dashboard(spark, tmp_path, capsys
     main(["refresh", *landing, *layers])
     main(["quarantine", *layers])
     main(["compact", *layers])
+    main(["audit", *layers])
+    assert "|orders_current|600|0|0|" in capsys.readouterr().out.replace(" ", "")
+
     main(["dashboard", *layers, "--date", "2026-03-09"])
     assert spark.table("demo_silver.quarantine_orders").count() == 0
     headline = spark.table("demo_gold.report_kpi_summary").first()

@@ -48,7 +48,8 @@ def test_standard_deviation_is_exact_on_half_cents_and_large_amounts(spark):
         "far apart": ["0.00", "9999999999.99"],
     }
     amounts = [(name, Decimal(amount)) for name, values in groups.items() for amount in values]
-    stats = frame(spark, "name string, total_amount decimal(12,2)", amounts).groupBy("name").agg(*measures.value_stats())
+    orders = frame(spark, "name string, total_amount decimal(12,2)", amounts)
+    stats = orders.groupBy("name").agg(*measures.value_stats())
     assert dict(rows_of(stats, "name", "stddev_order_value")) == {
         "single": None,
         "half a cent": 0.01,

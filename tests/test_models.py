@@ -62,7 +62,8 @@ def test_order_risk_does_not_see_the_statuses_that_it_predicts(spark, small_extr
 
 @pytest.mark.parametrize("training_orders", [0, 3])
 def test_order_risk_stays_a_probability_with_no_examples_or_one_outcome(spark, training_orders):
-    orders = silver(spark, ORDERS, *({"order_id": f"T{n}"} for n in range(training_orders)), {"order_date": REPORT_DATE})
+    training = [{"order_id": f"T{n}"} for n in range(training_orders)]
+    orders = silver(spark, ORDERS, *training, {"order_date": REPORT_DATE})
     [scored] = order_risk.score_order_risk(silver(spark, CUSTOMERS), orders, TRAINING_CUTOFF).collect()
     assert scored.risk_score == pytest.approx(1 / (training_orders + 2), abs=0.03)
 

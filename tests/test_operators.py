@@ -44,10 +44,11 @@ def test_lookup_spreads_a_hot_key_over_the_partitions(shuffling):
     assert largest_share(joins.lookup(facts, dimension, ["key"], "inner", rows_per_slice=200)) < 0.15
 
 
-def test_as_of_join_takes_the_version_that_starts_at_or_before_the_moment(spark):
+@pytest.mark.parametrize("rows_per_slice", [1, 100])
+def test_as_of_join_takes_the_version_that_starts_at_or_before_the_moment(spark, rows_per_slice):
     dimension = frame(spark, "key string, __start_at int, level string", [("a", 2, "x"), ("a", 4, None), ("a", 6, "z")])
     facts = frame(spark, "key string, at int", [("a", 1), ("a", 2), ("a", 2), ("a", 3), ("a", 5), ("a", 9), ("b", 9)])
-    tagged = joins.as_of_join(facts, dimension, "key", "at", ["level"]).orderBy("key", "at")
+    tagged = joins.as_of_join(facts, dimension, ["key"], "at", ["level"], rows_per_slice).orderBy("key", "at")
     assert [level for (level,) in rows_of(tagged, "level")] == [None, "x", "x", "x", None, "z", None]
 
 

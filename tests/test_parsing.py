@@ -65,7 +65,7 @@ def test_randomly_damaged_lines_are_read_as_a_strict_parser_reads_them(spark):
         if not isinstance(members, dict):
             return None, None, None, "*"
         accepted = {"quantity": [int], "unit_price": [int, float]}
-        numbers = {name: members[name] if type(members.get(name)) in kinds else None for name, kinds in accepted.items()}
+        numbers = {name: members[name] if type(members.get(name)) in accepted[name] else None for name in accepted}
         refused = [name for name, number in numbers.items() if number is None and members.get(name) is not None]
         return members.get("order_id"), *numbers.values(), ",".join(refused) or None
 

@@ -9,10 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, database, expected, rows_of, run_at, silver
+from tests.support import assert_same_rows, database, expected, frame, rows_of, run_at, silver
 from tillhouse.defaults import REPORT_DATE
 from tillhouse.domain import ENTITIES, ORDERS
-from tillhouse.plans import dashboard, queries, recovery_drill, restatement
+from tillhouse.plans import audit, dashboard, queries, recovery_drill, restatement
 from tillhouse.plans.compaction import compact_warehouse
 from tillhouse.plans.refresh import backfill, rebuild_gold, refresh
 from tillhouse.plans.warehouse import GoldLayer, Warehouse
@@ -41,10 +41,10 @@ def expected_tables(extract, *, records, deliveries):
     connection = database(extract)
     tables = {}
     for entity, name in RECORD_TABLES.items():
-        tables[f"bronze_{entity.name}"] = connection.sql(
-            f"FROM {name} WHERE {records} UNION ALL BY NAME FROM ({spec_sql(f'bronze_{entity.name}')}) WHERE {deliveries}"
-        ).to_arrow_table()
-        connection.from_arrow(tables[f"bronze_{entity.name}"]).create_view(name)
+        bronze = f"bronze_{entity.name}"
+        both = f"FROM {name} WHERE {records} UNION ALL BY NAME FROM ({spec_sql(bronze)}) WHERE {deliveries}"
+        tables[bronze] = connection.sql(both).to_arrow_table()
+        connection.from_arrow(tables[bronze]).create_view(name)
     return tables | {name: connection.sql(spec_sql(name)).to_arrow_table() for name in REFINED}
 
 
@@ -80,10 +80,18 @@ def test_a_warehouse_through_backfill_deliveries_compaction_and_an_idle_run(spar
     for name in REFINED:
         assert_same_rows(spark.table(f"{listed[name].database}.{name}"), wanted[name])
     assert set(rows_of(warehouse.control_totals().drop("layer"))) == control_totals(wanted)
+    assert set(rows_of(audit.audit_warehouse(warehouse))) == {(name, len(wanted[name]), 0, 0) for name in REFINED}
     with_coupon = spark.table("shop_bronze.bronze_orders").where(F.col("coupon").isNotNull())
     assert 0 < with_coupon.count() < extract.landing_lines(ORDERS).count()
 
 
+def test_the_audit_counts_lost_doubled_and_changed_rows(spark):
+    ddl = "a string, b string"
+    wanted = frame(spark, ddl, [("kept", ""), ("kept", ""), ("lost", ""), ("doubled", ""), ("moved", None)])
+    stored = frame(spark, ddl, [("kept", ""), ("kept", ""), *[("doubled", "")] * 3, (None, "moved")])
+    assert rows_of(audit.compare_rows(stored, wanted)) == [(6, 2, 3)]
+
+
 def test_refresh_queries_give_the_control_totals_of_each_state(spark, small_extract):
     def totals(**sources):
         return control_totals(expected_tables(small_extract, **sources))

@@ -66,10 +66,11 @@ def test_a_line_left_out_of_a_reissue_is_stale(spark):
 
 def test_recovery_fills_only_null_fields_and_from_the_first_spelling(spark):
     # The rescued values are made up for the test.
+    both = '{"order_date":"07/04/2025","Total_amount":"1.005"}'
     records = bronze(
         spark,
         ORDERS,
-        {"order_date": None, "total_amount": None, "_rescued_data": '{"order_date":"07/04/2025","Total_amount":"1.005"}'},
+        {"order_date": None, "total_amount": None, "_rescued_data": both},
         {"status": None, "_rescued_data": '{"STATUS":7,"Status":"Shipped"}'},
         {"_rescued_data": '{"Status":"Shipped"}'},
     )

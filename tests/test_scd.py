@@ -11,7 +11,8 @@ from tillhouse.operators import scd
 SCHEMA = "key string, sequence int, value string"
 PRECEDENCE = ["sequence", "value"]
 
-change_logs = st.lists(st.tuples(st.sampled_from("kK"), st.integers(0, 5), st.sampled_from([None, "A", "B"])), max_size=12)
+changes = st.tuples(st.sampled_from("kK"), st.integers(0, 5), st.sampled_from([None, "A", "B"]))
+change_logs = st.lists(changes, max_size=12)
 
 
 def versions_by_hand(log):
@@ -36,7 +37,9 @@ def test_applying_changes_in_two_steps_equals_reducing_the_whole_log_by_hand(spa
 
     assert sorted(rows_of(in_two_steps(scd.latest))) == [(key, *versions[-1]) for key, versions in wanted.items()]
     assert sorted(rows_of(in_two_steps(scd.history))) == [
-        (key, start, value, start, end) for key, versions in wanted.items() for (start, value), end in with_ends(versions)
+        (key, start, value, start, end)
+        for key, versions in wanted.items()
+        for (start, value), end in with_ends(versions)
     ]
 
 

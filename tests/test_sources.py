@@ -10,9 +10,9 @@ import pytest
 from tests.support import assert_same_rows, frame, rows_of, run_at
 from tillhouse.domain import ORDERS
 from tillhouse.plans.warehouse import BronzeLayer
+from tillhouse.scratch import scratch_folder
 from tillhouse.sources.extract import LANDING_LINE_SCHEMA, Extract
 from tillhouse.sources.landing import LandingZone
-from tillhouse.sources.scratch import scratch_folder
 from tillhouse.streaming.appends import ingest
 
 

@@ -19,7 +19,10 @@ BATCHES = 3
 
 
 def keyed(maintain, entity, *arguments):
-    return lambda feed, _, table: maintain(feed.silver_stream(entity), table, [entity.key], entity.precedence, *arguments)
+    def job(feed, _, table):
+        maintain(feed.silver_stream(entity), table, [entity.key], entity.precedence, *arguments)
+
+    return job
 
 
 # Each job takes the extract that is being fed, the whole extract and the table to keep.

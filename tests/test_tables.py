@@ -28,6 +28,10 @@ def keys(spark, start, end, version=0):
     return spark.range(start, end).select(F.col("id").alias("key"), F.lit(version).alias("version"))
 
 
+def fill(table, rows, files):
+    Table(table.spark, table.folder, table.cluster_by, files_per_write=files).overwrite(rows)
+
+
 def contents(table):
     return sorted(rows_of(table.read()))
 
@@ -77,7 +81,7 @@ def test_a_reader_keeps_the_state_it_started_with(spark, table):
 
 
 def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, table):
-    table.overwrite(keys(spark, 0, 1000), files=10)
+    fill(table, keys(spark, 0, 1000), files=10)
     before = set(table.file_sizes())
     table.merge(frame(spark, SCHEMA, [(0, 1), (1, -1), (5000, 1)]), ["key"], newest)
     assert len(before & set(table.file_sizes())) == 9
@@ -86,6 +90,16 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, table):
     assert contents(table) == [(0, 2), *((key, 0) for key in range(1, 999)), (999, 2), (5000, 1)]
 
 
+def test_every_file_is_either_current_or_obsolete(spark, table, tmp_path):
+    table.overwrite(keys(spark, 0, 5))
+    fill(table, keys(spark, 0, 100), files=3)
+    table.merge(keys(spark, 0, 1, version=1), ["key"], newest)
+    obsolete = tuple(table.obsolete_paths())
+    paths = [f"{path.parent.name}/{path.name}" for path in tmp_path.rglob("part-*")]
+    assert len(obsolete) == 2
+    assert {path for path in paths if not path.startswith(obsolete)} == set(table.file_sizes())
+
+
 def test_replace_can_empty_a_table_and_fill_it_again(spark, table):
     table.overwrite(keys(spark, 0, 3))
     table.replace(keys(spark, 0, 3).select("key"), keys(spark, 0, 0))
@@ -127,7 +141,7 @@ def test_compaction_clusters_across_batches_and_leaves_streams_alone(spark, tabl
 
 
 def test_compaction_leaves_large_files_as_they_are(spark, table):
-    table.overwrite(keys(spark, 0, 5000), files=2)
+    fill(table, keys(spark, 0, 5000), files=2)
     before = table.file_sizes()
     table.compact(target_bytes=min(before.values()))
     assert table.file_sizes() == before
@@ -136,13 +150,22 @@ def test_compaction_leaves_large_files_as_they_are(spark, table):
 def test_the_catalog_follows_every_write_and_shows_the_comment(spark, tmp_path):
     comment = "The shop's \\ keys."
     table = Namespace(spark, "listed", str(tmp_path / "a b")).table("keys", ["key"], comment, evolving=True)
-    table.overwrite(keys(spark, 0, 100), files=4)
+    fill(table, keys(spark, 0, 100), files=4)
     table.merge(keys(spark, 0, 1, version=1), ["key"], newest)
     table.append(keys(spark, 100, 101).withColumn("note", F.lit("new")), Batch("a", 0))
     assert sorted(rows_of(spark.sql("SELECT * FROM listed.keys"))) == contents(table)
     assert spark.catalog.getTable("listed.keys").description == comment
 
 
+def test_a_repeated_batch_brings_a_catalog_that_fell_behind_up_to_date(spark):
+    table = Namespace.scratch(spark).table("keys", ["key"], "Keys.")
+    table.append(keys(spark, 0, 1), Batch("a", 0))
+    Table(spark, table.folder).append(keys(spark, 1, 2), Batch("a", 1))
+    assert spark.table(table.catalog_name).count() == 1
+    table.append(keys(spark, 1, 2), Batch("a", 1))
+    assert spark.table(table.catalog_name).count() == 2
+
+
 def test_staging_tables_are_dropped_even_after_an_error(spark):
     namespace = Namespace(spark, "staging_area")
     with pytest.raises(ZeroDivisionError), namespace.staging() as stage:

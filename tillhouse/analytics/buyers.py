@@ -29,28 +29,19 @@ def customer_lifetime_value(customers: DataFrame, orders: DataFrame, lines: Data
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
-    valued = (
-        customers.select("customer_id", "membership_level")
-        .join(spending, "customer_id", "left")
-        .withColumns({name: or_zero(name) for name in ("order_count", "lifetime_value", "realized_value")})
-    )
     variety = (
         lines_with_orders(lines, orders.select("order_id", "customer_id"), measures=())
         .groupBy("customer_id")
         .agg(F.count_distinct("product_name").alias("distinct_products"))
     )
-    ranked = with_rank(valued, "lifetime_value", ["membership_level"], "rank_in_level")
-    return ranked.join(variety, "customer_id", "left").select(
-        "customer_id",
-        "membership_level",
-        "order_count",
-        "lifetime_value",
-        "realized_value",
-        or_zero("distinct_products").alias("distinct_products"),
-        "first_order_date",
-        "last_order_date",
-        "rank_in_level",
+    totals = ["order_count", "lifetime_value", "realized_value", "distinct_products"]
+    valued = (
+        customers.join(spending, "customer_id", "left")
+        .join(variety, "customer_id", "left")
+        .withColumns({name: or_zero(name) for name in totals})
+        .select("customer_id", "membership_level", *totals, "first_order_date", "last_order_date")
     )
+    return with_rank(valued, "lifetime_value", ["membership_level"], "rank_in_level")
 
 
 def customer_rfm_scores(orders: DataFrame) -> DataFrame:

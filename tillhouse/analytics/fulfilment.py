@@ -12,8 +12,9 @@ from tillhouse.domain import IN_PROGRESS_STATUSES, ORDERS
 from tillhouse.functions.categories import band, or_unknown
 from tillhouse.functions.dates import MICROS_PER_HOUR, micros_between, month_of, utc_date
 from tillhouse.functions.measures import revenue, sums
-from tillhouse.functions.numbers import ratio
+from tillhouse.functions.numbers import REVENUE, ratio
 from tillhouse.operators import scd
+from tillhouse.operators.periods import fill_periods
 
 # Age bands of open orders, each with the age in days at which the next one starts.
 _AGE_LIMITS = {"week": 8, "month": 31, "quarter": 91}
@@ -107,3 +108,39 @@ def open_order_aging(orders: DataFrame, report_date: date) -> DataFrame:
             F.min("order_date").alias("oldest_order_date"),
         )
     )
+
+
+def order_backlog(changes: DataFrame) -> DataFrame:
+    """The orders and revenue in each open status at the end of every UTC day, as far as they were known then."""
+    day_ends = scd.latest(changes.withColumn("day", utc_date("_ingested_at")), ["order_id", "day"], ORDERS.precedence)
+    moves = scd.movements(day_ends, ["order_id"], ["status", "total_amount"], "day")
+    net = moves.groupBy("day", "status").agg(*_net_changes())
+    filled = fill_periods(net, "day", "day", "status", IN_PROGRESS_STATUSES)
+    return _with_running_totals(filled, series="status", period="day")
+
+
+def revenue_as_reported(changes: DataFrame) -> DataFrame:
+    """Each order month's orders and revenue as they stood at the end of every UTC month that revised them.
+
+    Late and corrected orders keep changing months that have been reported. The last row of an order month
+    holds its figures today.
+    """
+    months = {"order_month": month_of("order_date"), "reported_month": month_of(utc_date("_ingested_at"))}
+    month_ends = scd.latest(changes.withColumns(months), ["order_id", "reported_month"], ORDERS.precedence)
+    revisions = (
+        scd.movements(month_ends, ["order_id"], ["order_month", "total_amount"], "reported_month")
+        .groupBy(*months)
+        .agg(*_net_changes())
+        .where("order_change <> 0 OR revenue_change <> 0")
+    )
+    return _with_running_totals(revisions, series="order_month", period="reported_month")
+
+
+def _net_changes() -> list[Column]:
+    return [F.sum("sign").alias("order_change"), revenue(F.col("sign") * F.col("total_amount")).alias("revenue_change")]
+
+
+def _with_running_totals(net: DataFrame, series: str, period: str) -> DataFrame:
+    so_far = Window.partitionBy(series).orderBy(period)
+    order_count, total = F.sum("order_change").over(so_far), F.sum("revenue_change").over(so_far)
+    return net.withColumns({"order_count": order_count, "revenue": total.cast(REVENUE)})

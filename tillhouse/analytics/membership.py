@@ -12,9 +12,9 @@ from tillhouse.domain import CUSTOMERS, MEMBERSHIP_LEVELS, ORDERS
 from tillhouse.functions.categories import membership_tier_rank, or_unknown
 from tillhouse.functions.dates import month_of, utc_date
 from tillhouse.functions.measures import revenue, sums
-from tillhouse.functions.numbers import or_zero
 from tillhouse.operators import scd
 from tillhouse.operators.joins import as_of
+from tillhouse.operators.periods import fill_periods
 
 
 def customers_as_of(changes: DataFrame, moment: datetime) -> DataFrame:
@@ -49,35 +49,17 @@ def membership_transitions(versions: DataFrame) -> DataFrame:
 
 
 def membership_month_end(changes: DataFrame) -> DataFrame:
-    """The members of every level at the end of every UTC month, with the new ones and the net change.
-
-    Customers are not repeated for each month. They add one to a level when they join it and take one away
-    when they leave, and the counts are running totals of that over the grid of months and levels.
-    """
+    """The members of every level at the end of every UTC month, with the new ones and the net change."""
     dated = changes.withColumn("month", month_of(utc_date("_ingested_at")))
-    moves = (
-        scd.latest(dated, ["customer_id", "month"], CUSTOMERS.precedence)
-        .withColumn("left_level", F.lag("membership_level").over(scd.timeline(["customer_id"], "month")))
-        .groupBy("month", "membership_level", "left_level")
-        .agg(F.count("*").alias("movers"))
-    )
-    movers = F.col("movers")
-    joining = [F.col("membership_level"), movers, F.when(F.col("left_level").isNull(), movers)]
-    leaving = [F.col("left_level"), -movers, F.lit(None)]
-    both_sides = F.stack(F.lit(2), *joining, *leaving).alias("membership_level", "net", "new")
-    net = moves.select("month", both_sides).groupBy("month", "membership_level").agg(*sums("net", "new"))
-    grid = (
-        moves.agg(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH")).alias("months"))
-        .select(F.explode("months").alias("month"))
-        .withColumn("membership_level", F.explode(F.lit(list(MEMBERSHIP_LEVELS))))
+    month_ends = scd.latest(dated, ["customer_id", "month"], CUSTOMERS.precedence)
+    net = (
+        scd.movements(month_ends, ["customer_id"], ["membership_level"], "month")
+        .groupBy("month", "membership_level")
+        .agg(F.count_if("is_first").alias("new_customers"), F.sum("sign").alias("net_change"))
     )
-    so_far = Window.partitionBy("membership_level").orderBy("month")
-    return grid.join(net, ["month", "membership_level"], "left").select(
-        "month",
-        "membership_level",
-        or_zero(F.sum("net").over(so_far)).alias("customer_count"),
-        or_zero("new").alias("new_customers"),
-        or_zero("net").alias("net_change"),
+    members = F.sum("net_change").over(Window.partitionBy("membership_level").orderBy("month"))
+    return fill_periods(net, "month", "month", "membership_level", MEMBERSHIP_LEVELS).select(
+        "month", "membership_level", members.alias("customer_count"), "new_customers", "net_change"
     )
 
 
@@ -97,7 +79,7 @@ def revenue_by_tier_at_order(dimension: DataFrame, order_changes: DataFrame) ->
     levels = dimension.withColumnRenamed("membership_level", "level_at_order")
     levels_now = scd.open_versions(dimension).select("customer_id", F.col("membership_level").alias("current_level"))
     return (
-        as_of(arrivals, levels, "customer_id", "came_in_at", ["level_at_order"])
+        as_of(arrivals, levels, ["customer_id"], "came_in_at", ["level_at_order"])
         .join(levels_now, "customer_id", "left")
         .groupBy("month", or_unknown("level_at_order"), or_unknown("current_level"))
         .agg(*sums("order_count"), revenue("revenue").alias("revenue"))

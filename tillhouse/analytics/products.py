@@ -1,13 +1,16 @@
 """How products sell."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.domain import AT_RISK_STATUSES
+from tillhouse.functions.categories import or_unknown
 from tillhouse.functions.dates import month_of, quarter_of
-from tillhouse.functions.numbers import LINE_REVENUE, ratio
+from tillhouse.functions.measures import revenue
+from tillhouse.functions.numbers import LINE_REVENUE, or_zero, ratio, rounded_ratio
 from tillhouse.operators.joins import lookup
 
 
@@ -75,3 +78,37 @@ def product_monthly_performance(orders: DataFrame, lines: DataFrame, catalog: Da
         "at_risk_revenue",
         (at_list_price - F.col("total_revenue")).cast(LINE_REVENUE).alias("discount_total"),
     )
+
+
+def product_revenue_bridge(orders: DataFrame, lines: DataFrame, catalog: DataFrame, report_date: date) -> DataFrame:
+    """Why each category's revenue changed from one complete month to the next.
+
+    For a product sold in both months, the volume effect is the change in units at the earlier mean price, to
+    cents, and the price effect is the rest. A product sold in only one of them is gained or lost revenue. The
+    four effects add up exactly to the change. Products outside the catalog are in the category Unknown.
+    """
+    running_month = report_date.replace(day=1)
+    monthly = (
+        lines_with_orders(lines, orders.select("order_id", month_of("order_date").alias("month")))
+        .groupBy("product_name", "month")
+        .agg(F.sum("quantity").alias("units"), revenue("line_total").alias("revenue"))
+    )
+    shifted = monthly.withColumn("month", F.add_months("month", 1))
+    previous = shifted.withColumnsRenamed({"units": "prev_units", "revenue": "prev_revenue"})
+    now, before = F.col("revenue"), F.col("prev_revenue")
+    at_old_price = rounded_ratio(before * F.col("units"), F.col("prev_units"), 2)
+    figures = {
+        "prev_revenue": before,
+        "volume_effect": at_old_price - before,
+        "price_effect": now - at_old_price,
+        "gained_revenue": F.when(before.isNull(), now),
+        "lost_revenue": F.when(now.isNull(), -before),
+        "revenue": now,
+    }
+    return (
+        monthly.join(previous, ["product_name", "month"], "full")
+        .where(F.col("month") < running_month)
+        .join(catalog, "product_name", "left")
+        .groupBy("month", or_unknown("category"))
+        .agg(*(or_zero(revenue(amount)).alias(name) for name, amount in figures.items()))
+    )

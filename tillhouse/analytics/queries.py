@@ -150,6 +150,16 @@ def open_order_aging(spark: SparkSession, data_dir: str, report_date: date = REP
     return fulfilment.open_order_aging(Extract(spark, data_dir).current(ORDERS), report_date)
 
 
+def order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders and revenue that were waiting in each open status at the end of every day."""
+    return fulfilment.order_backlog(Extract(spark, data_dir).silver(ORDERS))
+
+
+def revenue_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and corrected orders revised each month's revenue in the months that followed."""
+    return fulfilment.revenue_as_reported(Extract(spark, data_dir).silver(ORDERS))
+
+
 def region_tier_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, buyers and revenue by quarter, region and level, with every subtotal."""
     extract = Extract(spark, data_dir)
@@ -174,6 +184,14 @@ def product_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def product_revenue_bridge(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """Each category's month-on-month change in revenue, split into volume, price, gained and lost products."""
+    extract = Extract(spark, data_dir)
+    return products.product_revenue_bridge(
+        extract.current(ORDERS), extract.current(LINE_ITEMS), extract.product_catalog(), report_date
+    )
+
+
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's lifetime value, buying span, product range and rank within their level."""
     return buyers.customer_lifetime_value(*map(Extract(spark, data_dir).current, ENTITIES))

@@ -10,7 +10,8 @@ SELECT cohort_month,
        count(DISTINCT customer_id) AS active_customers,
        active_customers / cohort_size AS retention,
        sum(total_amount)::DECIMAL(23, 2) AS revenue,
-       (sum(sum(total_amount)) OVER (PARTITION BY cohort_month ORDER BY month))::DOUBLE / cohort_size AS cumulative_value
+       (sum(sum(total_amount)) OVER (PARTITION BY cohort_month ORDER BY month))::DOUBLE / cohort_size
+           AS cumulative_value
 FROM order_facts
 JOIN cohorts USING (customer_id)
 GROUP BY cohort_month, month, cohort_size

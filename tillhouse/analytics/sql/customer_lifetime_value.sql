@@ -9,5 +9,7 @@ SELECT customer_id, membership_level,
        rank() OVER (PARTITION BY membership_level ORDER BY lifetime_value DESC) AS rank_in_level
 FROM current_customers
 LEFT JOIN orders_current USING (customer_id)
-LEFT JOIN (SELECT customer_id, count(DISTINCT product_name) AS products FROM sales_line_fact GROUP BY ALL) USING (customer_id)
+LEFT JOIN (
+    SELECT customer_id, count(DISTINCT product_name) AS products FROM sales_line_fact GROUP BY ALL
+) USING (customer_id)
 GROUP BY customer_id, membership_level

@@ -6,8 +6,8 @@ SELECT order_date,
        ((2 * sum(cents) + count(*)) // (2 * count(*)) * 0.01)::DECIMAL(13, 2) AS avg_order_value,
        min(total_amount)::DECIMAL(13, 2) AS min_order_value,
        max(total_amount)::DECIMAL(13, 2) AS max_order_value,
-       floor(0.5 + sqrt((count(*) * sum(cents * cents) - sum(cents) * sum(cents)) / nullif(count(*) * (count(*) - 1), 0)))
-           / 100 AS stddev_order_value,
+       floor(0.5 + sqrt((count(*) * sum(cents * cents) - sum(cents) * sum(cents))
+                        / nullif(count(*) * (count(*) - 1), 0))) / 100 AS stddev_order_value,
        count(*) FILTER (status = 'Delivered') AS delivered_count,
        count(*) FILTER (status = 'Shipped') AS shipped_count,
        count(*) FILTER (status = 'Processing') AS processing_count,

@@ -8,7 +8,9 @@ WITH series AS (
     WHERE month < DATE '2026-03-01'
     GROUP BY product_name, month
 ), trends AS (
-    SELECT product_name, last_month, avg(revenue) AS base_revenue, avg(revenue / nullif(predecessor, 0)) AS growth_factor
+    SELECT product_name, last_month,
+           avg(revenue) AS base_revenue,
+           avg(revenue / nullif(predecessor, 0)) AS growth_factor
     FROM series
     WHERE predecessor IS NOT NULL AND date_diff('month', month, last_month) <= 4
     GROUP BY ALL

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import SEED
 from tillhouse.domain import ENTITIES
-from tillhouse.plans import compaction, dashboard, generation, refresh
+from tillhouse.plans import audit, compaction, dashboard, generation, refresh
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.deliveries import validate_landing
 from tillhouse.registry import ready_made_queries
@@ -67,6 +67,11 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return compaction.compact_warehouse(_warehouse(spark, options))
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Compare each silver and gold table with a recomputation from its inputs."""
+    return audit.audit_warehouse(_warehouse(spark, options))
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     """Run a ready-made query on an extract."""
     result = ready_made_queries()[options.name](spark, options.extract)
@@ -107,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
         "--date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="report date; by default today"
     )
     command("compact", _compact, layers)
+    command("audit", _audit, layers)
     query = command("query", _query)
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("--extract", required=True, help="folder of Parquet tables")

@@ -9,8 +9,6 @@ from tillhouse.domain import MEMBERSHIP_LEVELS, UNKNOWN
 
 # Order value tiers, each with the amount at which the next one starts.
 _VALUE_TIER_LIMITS = {"micro": 50, "small": 250, "medium": 1000}
-_TOP_VALUE_TIER = "large"
-VALUE_TIERS = (*_VALUE_TIER_LIMITS, _TOP_VALUE_TIER)
 
 
 def first_match(cases: Iterable[tuple[Column, object]], default: object = None) -> Column:
@@ -38,7 +36,7 @@ def membership_tier_rank(level: Column) -> Column:
 
 def order_value_tier(amount: Column) -> Column:
     """micro under 50, small under 250, medium under 1000, otherwise large."""
-    return band(amount, _VALUE_TIER_LIMITS, _TOP_VALUE_TIER)
+    return band(amount, _VALUE_TIER_LIMITS, "large")
 
 
 def or_unknown(name: str) -> Column:

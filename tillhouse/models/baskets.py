@@ -4,7 +4,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.frames import no_rows
+from tillhouse.scratch import materialize
 
 _SET_SCHEMA = "products array<string>, set_size int, order_count bigint, support double, lift double"
 
@@ -31,9 +32,9 @@ def frequent_product_sets(lines: DataFrame, one_in: int = 500, at_least: int = 5
     )
     candidates = baskets.count()
     if candidates < threshold:
-        return lines.sparkSession.createDataFrame([], _SET_SCHEMA)
+        return no_rows(lines.sparkSession, _SET_SCHEMA)
 
-    # FP-growth takes a share and rounds it up to a count; half a basket less makes that land exactly.
+    # FP-growth turns a share into the next whole count. Half a basket less makes that the threshold exactly.
     mined = FPGrowth(minSupport=(threshold - 0.5) / candidates).fit(baskets).freqItemsets
     support = F.col("order_count") / basket_count
     return (

@@ -2,45 +2,45 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.logistic import learn_probability
+from tillhouse.scratch import materialize
 
-CHURN_DAYS = 90
 _PRIOR_WEIGHT = 4.0
 
 
-def buyer_snapshot(orders: DataFrame, cutoff: date, horizon_days: int = CHURN_DAYS) -> DataFrame:
-    """Per buyer with an order before `cutoff`: their history up to then, and whether they `churned` after."""
-    age = F.datediff(F.lit(cutoff), "order_date")
-    return (
-        orders.groupBy("customer_id")
-        .agg(
-            F.count_if(age > 0).alias("order_count"),
-            F.min(F.when(age > 0, age)).alias("recency_days"),
-            F.count_if(age.between(1, horizon_days)).alias("orders_last_period"),
-            F.count_if(age.between(1, 2 * horizon_days)).alias("orders_last_two_periods"),
-            (F.count_if(age.between(1 - horizon_days, 0)) == 0).alias("churned"),
-        )
-        .where(F.col("order_count") > 0)
-    )
-
-
-def score_churn(orders: DataFrame, cutoff: date, horizon_days: int = CHURN_DAYS) -> DataFrame:
-    """Give each buyer a `churn_score`: the chance of no order in the `horizon_days` from `cutoff` on.
+def score_churn(orders: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
+    """Give each buyer before `cutoff` a `churn_score`: the chance of no order in the `horizon_days` from then on.
 
     The model learns the same question asked one horizon earlier, whose answers are all known by the cutoff.
     Its features look back over fixed spans, so they mean the same although the history has since grown.
+    `churned` is what actually happened, and has no influence on any score.
     """
-    earlier_cutoff = cutoff - timedelta(days=horizon_days)
+    snapshots = orders.groupBy("customer_id").agg(
+        _snapshot(cutoff - timedelta(days=horizon_days), horizon_days).alias("earlier"),
+        _snapshot(cutoff, horizon_days).alias("at_cutoff"),
+    )
+    buyers = materialize(snapshots.where(F.col("at_cutoff.order_count") > 0), "churn")
     features = [
         F.least(F.col("recency_days") / horizon_days, F.lit(2.0)),
         F.log1p("orders_last_period"),
         F.log1p("orders_last_two_periods"),
     ]
-    training = buyer_snapshot(orders, earlier_cutoff, horizon_days)
+    training = buyers.select("earlier.*").where(F.col("order_count") > 0)
     churn = learn_probability(training, F.col("churned"), features, _PRIOR_WEIGHT)
-    return buyer_snapshot(orders, cutoff, horizon_days).select(
-        "customer_id", "order_count", "recency_days", "churned", churn.alias("churn_score")
+    scored = buyers.select("customer_id", "at_cutoff.*").withColumn("churn_score", churn)
+    return scored.select("customer_id", "order_count", "recency_days", "churned", "churn_score")
+
+
+def _snapshot(cutoff: date, horizon_days: int) -> Column:
+    """Aggregate: a buyer's history before `cutoff`, and whether they `churned` after it."""
+    age = F.datediff(F.lit(cutoff), "order_date")
+    return F.struct(
+        F.count_if(age > 0).alias("order_count"),
+        F.min(F.when(age > 0, age)).alias("recency_days"),
+        F.count_if(age.between(1, horizon_days)).alias("orders_last_period"),
+        F.count_if(age.between(1, 2 * horizon_days)).alias("orders_last_two_periods"),
+        (F.count_if(age.between(1 - horizon_days, 0)) == 0).alias("churned"),
     )

@@ -40,11 +40,16 @@ def learn_probability(
         .agg(F.avg(outcome.cast("double")).alias("label"), F.count("*").cast("double").alias("weight"))
         .select(F.array(*(f"term_{i}" for i in range(len(terms)))).alias("terms"), "offset", "label", "weight")
     )
-    one_term = F.array(*((F.col("id") == i).cast("double") for i in range(len(terms))))
-    prior = examples.sparkSession.range(0, len(terms), 1, 1).select(one_term, F.lit(0.0), F.lit(0.5), F.lit(prior_weight))
-
-    regression = GeneralizedLinearRegression(family="binomial", fitIntercept=False, offsetCol="offset", weightCol="weight")
-    with cached(cells.union(prior).withColumn("features", array_to_vector("terms"))) as training:
+    term_numbers = examples.sparkSession.range(0, len(terms), numPartitions=1)
+    that_term_only = F.array(*((F.col("id") == i).cast("double") for i in range(len(terms))))
+    prior = term_numbers.withColumns(
+        {"terms": that_term_only, "offset": F.lit(0.0), "label": F.lit(0.5), "weight": F.lit(prior_weight)}
+    ).drop("id")
+
+    regression = GeneralizedLinearRegression(
+        family="binomial", fitIntercept=False, offsetCol="offset", weightCol="weight"
+    )
+    with cached(cells.unionByName(prior).withColumn("features", array_to_vector("terms"))) as training:
         coefficients = regression.fit(training).coefficients
     log_odds = sum((float(c) * term for c, term in zip(coefficients, terms, strict=True)), offset)
     return 1 / (1 + F.exp(-F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))))

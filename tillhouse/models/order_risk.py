@@ -10,7 +10,7 @@ from tillhouse.domain import AT_RISK_STATUSES, MEMBERSHIP_LEVELS
 from tillhouse.functions.categories import translate
 from tillhouse.models.logistic import learn_probability
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 _PRIOR_WEIGHT = 40.0
 _SATURDAY = 5

@@ -11,7 +11,7 @@ from tillhouse.functions.categories import translate
 from tillhouse.functions.measures import revenue
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators import scd
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 
 def delivery_chances(moves: Mapping[tuple[str, str], int]) -> dict[str, float]:

@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import CHURN_CUTOFF, REPORT_DATE, SEED, TRAINING_CUTOFF
 from tillhouse.domain import CUSTOMERS, LINE_ITEMS, ORDERS
-from tillhouse.models import baskets, churn, identity, order_risk, outlook, recommendations, regional_trend, segments
+from tillhouse.models import (
+    baskets,
+    churn,
+    identity,
+    order_risk,
+    outlook,
+    recommendations,
+    regional_trend,
+    repurchase,
+    segments,
+)
 from tillhouse.sources.extract import Extract
 
 
@@ -42,7 +52,9 @@ def customer_churn_model(spark: SparkSession, data_dir: str, cutoff: date = CHUR
     return churn.score_churn(Extract(spark, data_dir).current(ORDERS), cutoff)
 
 
-def customer_segments(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, seed: int = SEED) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, seed: int = SEED
+) -> DataFrame:
     """Buyers in five segments by how recently, how often and for how much they order."""
     return segments.segment_buyers(Extract(spark, data_dir).current(ORDERS), report_date, seed)
 
@@ -53,3 +65,9 @@ def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = T
     return recommendations.recommend_products(
         extract.current(ORDERS), extract.current(LINE_ITEMS), extract.product_catalog(), cutoff
     )
+
+
+def repurchase_curves(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """The share of purchases followed by another within any number of days, for each membership level."""
+    extract = Extract(spark, data_dir)
+    return repurchase.repurchase_curves(extract.current(CUSTOMERS), extract.current(ORDERS), report_date)

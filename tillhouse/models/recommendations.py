@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.products import lines_with_orders
 from tillhouse.functions.numbers import or_zero
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 # How many purchases' worth of overall popularity is mixed into each taste.
 _SMOOTHING = 50
@@ -44,7 +44,8 @@ def recommend_products(
 def _popularity(purchases: DataFrame) -> DataFrame:
     """Each product's `share` of all purchases."""
     counts = purchases.groupBy("product_name", "category").count()
-    return counts.select("product_name", "category", (F.col("count") / counts.agg(F.sum("count")).scalar()).alias("share"))
+    total = counts.agg(F.sum("count")).scalar()
+    return counts.select("product_name", "category", (F.col("count") / total).alias("share"))
 
 
 def _tastes(purchases: DataFrame, popularity: DataFrame) -> DataFrame:

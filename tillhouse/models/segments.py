@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.buyers import buyer_totals
 from tillhouse.functions.categories import translate
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 # Fitting ends when no centre moves further than this many standard deviations.
 _TOLERANCE = 0.005

@@ -13,7 +13,7 @@ def cluster(rows: DataFrame, columns: Sequence[str], partitions: int | None = No
     be cut by the partition that a row came from, so a hot value spans several neighbouring partitions.
     """
     if not columns:
-        return rows
+        return rows if partitions is None else rows.coalesce(partitions)
     count = () if partitions is None else (partitions,)
     tagged = rows.withColumn("_origin", F.spark_partition_id())
     return tagged.repartitionByRange(*count, *columns, "_origin").drop("_origin").sortWithinPartitions(*columns)
@@ -27,7 +27,8 @@ def file_layout(stored: DataFrame, columns: Sequence[str], totals: Mapping[str,
     partition = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int").alias("_partition")
     pieces = stored.groupBy(partition, *columns).agg(*(total.alias(name) for name, total in totals.items()))
     # An empty range leaves no file, so the numbers come from a window over one row per file.
-    files = pieces.select("_partition").distinct().withColumn("_file", F.row_number().over(Window.orderBy("_partition")))
+    number = F.row_number().over(Window.orderBy("_partition"))
+    files = pieces.select("_partition").distinct().withColumn("_file", number)
     return (
         pieces.join(files, "_partition")
         .groupBy(*columns)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -40,6 +40,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether each node that has a root is on no other edge."""
-    ends = F.stack(F.lit(2), "node", F.lit(True), "root", F.lit(False)).alias("end", "has_root")
-    degrees = edges.select(ends).groupBy("end").agg(F.count("*").alias("edges"), F.bool_or("has_root").alias("has_root"))
+    ends = edges.select(F.stack(F.lit(2), "node", F.lit(True), "root", F.lit(False)).alias("end", "has_root"))
+    degrees = ends.groupBy("end").agg(F.count("*").alias("edges"), F.bool_or("has_root").alias("has_root"))
     return degrees.where("has_root AND edges > 1").isEmpty()

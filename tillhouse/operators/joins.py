@@ -1,4 +1,10 @@
-"""Joins that stay balanced when one key, such as a guest account, holds a large share of the rows."""
+"""Joins that stay balanced when one key, such as a guest account, holds a large share of the rows.
+
+The facts are counted per key first. Those of a hot key are then salted into slices, and only that key's
+dimension rows are copied to each slice. Adaptive execution could not split such a key by itself in a window,
+or in a join whose other side comes straight from an aggregation on the key. Where the facts can be aggregated
+by key before the join, do that instead and use a plain join.
+"""
 
 from collections.abc import Sequence
 from typing import Literal
@@ -12,7 +18,7 @@ from tillhouse.operators.scd import START_AT
 ROWS_PER_SLICE = 20_000
 _MAX_SLICES = 8192
 
-# Any key beyond this many hottest ones has under 0.1% of the rows, and is joined whole.
+# Bounds the list that is broadcast. A key that does not make it has under 0.1% of the rows, and is joined whole.
 _MAX_HOT_KEYS = 1000
 
 
@@ -20,16 +26,51 @@ def lookup(
     facts: DataFrame,
     dimension: DataFrame,
     keys: Sequence[str],
-    how: Literal["inner", "left", "left_semi", "left_anti"] = "left",
+    how: Literal["inner", "left"] = "left",
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """Join facts to a dimension that has one row per key, with the same result as a plain join.
+    """Join facts to a dimension that has one row per key, with the same result as a plain join."""
+    salted, copied = _salt_hot_keys(facts, dimension, list(keys), rows_per_slice)
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
-    The facts of a hot key are salted into slices, and only that key's dimension row is copied to each.
-    Adaptive execution cannot split such a key by itself when the dimension comes straight from an
-    aggregation on it. Where the facts can be aggregated by key first, do that and use a plain join.
+
+def as_of(
+    facts: DataFrame, history: DataFrame, keys: Sequence[str], moment: str, columns: Sequence[str]
+) -> DataFrame:
+    """Add to each fact the `columns` of the version of its key that held at its `moment`, or nulls.
+
+    Facts and versions are merged into one timeline per key, along which the last version is carried forward,
+    so no fact is compared with every version. One task reads each timeline: aggregate the facts to one per key
+    and ingest run first, or use `as_of_join`.
     """
-    keys = list(keys)
+    starts = history.select(*keys, F.col(START_AT).alias(moment), F.struct(*columns).alias("_version"))
+    so_far = Window.partitionBy(*keys).orderBy(moment, "_is_fact").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        union_all([facts, starts], fill_missing=True)
+        .withColumn("_is_fact", F.isnull("_version"))
+        .withColumn("_version", F.last("_version", ignorenulls=True).over(so_far))
+        .where("_is_fact")
+        .select(*facts.columns, "_version.*")
+    )
+
+
+def as_of_join(
+    facts: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    moment: str,
+    columns: Sequence[str],
+    rows_per_slice: int = ROWS_PER_SLICE,
+) -> DataFrame:
+    """`as_of` for any number of facts per key."""
+    salted, copied = _salt_hot_keys(facts, history, list(keys), rows_per_slice)
+    return as_of(salted, copied, [*keys, "_salt"], moment, columns).select(*facts.columns, *columns)
+
+
+def _salt_hot_keys(
+    facts: DataFrame, dimension: DataFrame, keys: list[str], rows_per_slice: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give each fact one `_salt` and each dimension row every salt of its key. Other keys only have salt 0."""
     slices = F.least(F.ceil(F.col("_rows") / rows_per_slice), F.lit(_MAX_SLICES)).cast("int")
     hot_keys = F.broadcast(
         facts.groupBy(*keys)
@@ -43,28 +84,7 @@ def lookup(
     # The partition number spreads exact copies too. Unlike a random salt, it is the same after a retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), slice_count)
     every_salt = F.explode(F.sequence(F.lit(0), slice_count - 1))
-    salted = facts.join(hot_keys, keys, "left").withColumn("_salt", salt).drop("_slices")
-    copied = dimension.join(hot_keys, keys, "left").withColumn("_salt", every_salt).drop("_slices")
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def as_of(points: DataFrame, dimension: DataFrame, key: str, moment: str, columns: Sequence[str]) -> DataFrame:
-    """Add to each point the `columns` of the version of its key that held at `moment`, or nulls.
-
-    Points and versions are merged into one timeline per key, so no point is compared with every version.
-    Each timeline is read by one task: reduce the points to a calendar-sized number per key first, or
-    use `as_of_join`.
-    """
-    starts = dimension.select(key, F.col(START_AT).alias(moment), F.struct(*columns).alias("_version"))
-    merged = union_all([points, starts], fill_missing=True).withColumn("_is_point", F.isnull("_version"))
-    so_far = Window.partitionBy(key).orderBy(moment, "_is_point").rowsBetween(Window.unboundedPreceding, 0)
-    resolved = merged.withColumn("_version", F.last("_version", ignorenulls=True).over(so_far))
-    return resolved.where("_is_point").select(*points.columns, "_version.*")
-
-
-def as_of_join(
-    facts: DataFrame, dimension: DataFrame, key: str, moment: str, columns: Sequence[str]
-) -> DataFrame:
-    """`as_of` for any number of facts per key: their distinct moments are resolved and joined back."""
-    moments = facts.select(key, moment).distinct()
-    return lookup(facts, as_of(moments, dimension, key, moment, columns), [key, moment])
+    return (
+        facts.join(hot_keys, keys, "left").withColumn("_salt", salt).drop("_slices"),
+        dimension.join(hot_keys, keys, "left").withColumn("_salt", every_salt).drop("_slices"),
+    )

@@ -81,3 +81,19 @@ def runs(
         F.lead(sequence).over(in_order).alias(END_AT),
         (next_position - F.col("_position")).alias("version_count"),
     )
+
+
+def movements(key_versions: DataFrame, keys: Sequence[str], columns: Sequence[str], sequence: str) -> DataFrame:
+    """Each version as an entry (`sign` 1) of its `columns`, and an exit (-1) of those of the version before it.
+
+    A running total of movements gives the state at any time without repeating a key for every period in which
+    it did not change. `is_first` marks the entry of a key's first version.
+    """
+    previous = F.lag(F.struct(*columns)).over(timeline(keys, sequence))
+    both = F.stack(F.lit(2), F.lit(1), F.struct(*columns), F.lit(-1), "_previous").alias("sign", "_state")
+    return (
+        key_versions.withColumn("_previous", previous)
+        .select(sequence, F.isnull("_previous").alias("is_first"), both)
+        .where(F.col("_state").isNotNull())
+        .select(sequence, "_state.*", "sign", "is_first")
+    )

@@ -1,4 +1,4 @@
-"""Merging the small files that frequent refreshes leave in bronze and silver."""
+"""Merging the small files that frequent refreshes leave behind."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,9 @@ from tillhouse.sources.tables import TARGET_FILE_BYTES, Table
 
 
 def compact_warehouse(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the small files of the six appended tables as large ones that are clustered across batches.
+    """Rewrite the small files of every stored table as large ones that are clustered across batches.
 
-    Run it between refreshes. The streams that read these tables follow the appended files, which stay
+    Run it between refreshes. The streams that read bronze and silver follow the appended files, which stay
     where they are, so they neither see a row again nor miss one they had not reached.
 
     Returns:
@@ -37,4 +37,7 @@ def compact_warehouse(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTE
             F.count_if("is_after").alias("rows_after"),
         )
 
-    return union_all(for_each(warehouse.spark, compact, warehouse.appended_tables()))
+    tables = [table for table in warehouse.tables() if table.exists()]
+    if not tables:
+        raise FileNotFoundError("the warehouse has no tables yet")
+    return union_all(for_each(warehouse.spark, compact, tables))

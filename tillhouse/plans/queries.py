@@ -9,7 +9,7 @@ from tillhouse.defaults import PREVIOUS_REFRESH, REPORT_DATE
 from tillhouse.domain import ENTITIES, ORDERS
 from tillhouse.functions.measures import revenue
 from tillhouse.operators.clustering import file_layout
-from tillhouse.plans import dashboard, recovery_drill, restatement
+from tillhouse.plans import audit, dashboard, recovery_drill, restatement
 from tillhouse.plans.export import export_dataset
 from tillhouse.plans.refresh import backfill, rebuild_gold, refresh
 from tillhouse.plans.warehouse import GoldLayer, Warehouse
@@ -48,6 +48,13 @@ def warehouse_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovery_drill.orders_by_layer(warehouse)
 
 
+def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a warehouse from the delivered files, and check each silver and gold table against its inputs."""
+    warehouse = Warehouse.scratch(spark)
+    refresh(Extract(spark, data_dir).land(), warehouse)
+    return audit.audit_warehouse(warehouse)
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Build the gold layer, publish the nine dashboard datasets, and give the rows and revenue of each."""
     extract, gold = Extract(spark, data_dir), GoldLayer.scratch(spark)
@@ -78,7 +85,11 @@ def clustered_write(spark: SparkSession, data_dir: str, files: int | None = None
     Unless told otherwise, it writes one file per shuffle partition, and at least two.
     """
     pair = ["order_date", "status"]
-    table = Namespace.scratch(spark).table("orders_clustered", [*pair, ORDERS.key], "Current orders by date and status.")
-    count = files or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    table.overwrite(Extract(spark, data_dir).current(ORDERS), files=count)
+    table = Namespace.scratch(spark).table(
+        "orders_clustered",
+        cluster_by=[*pair, ORDERS.key],
+        comment="Current orders by date and status.",
+        files_per_write=files or max(2, int(spark.conf.get("spark.sql.shuffle.partitions"))),
+    )
+    table.overwrite(Extract(spark, data_dir).current(ORDERS))
     return file_layout(table.read(), pair, {"row_count": F.count("*"), "revenue": revenue()})

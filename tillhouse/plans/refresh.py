@@ -74,7 +74,7 @@ def refresh_aggregates(gold: GoldLayer) -> None:
         inputs = [gold.keyed(entity) for entity in entities]
         versions = [source.version() for source in inputs]
         state_of_inputs = Batch("inputs", sum(versions))
-        if all(versions) and not table.has(state_of_inputs):
+        if all(versions) and not table.is_repeat(state_of_inputs):
             table.overwrite(compute(*(source.read() for source in inputs)), state_of_inputs)
 
     for_each(gold.namespace.spark, recompute, aggregates)
@@ -89,13 +89,17 @@ def backfill(warehouse: Warehouse, records: Mapping[Entity, DataFrame], installm
     for_each(warehouse.spark, lambda entity: warehouse.bronze.records(entity).append(records[entity], batch), records)
 
 
+def keyed_rows(silver: DataFrame, entity: Entity) -> DataFrame:
+    """What the entity's keyed table holds once all these silver rows have been applied to it."""
+    reduce = scd.history if entity is CUSTOMERS else scd.latest
+    return cleaning.rederive(reduce(silver, [entity.key], entity.precedence), entity)
+
+
 def rebuild_gold(gold: GoldLayer, silver: Mapping[Entity, DataFrame]) -> None:
     """Replace the keyed tables and the aggregates in one pass over all silver rows, without streaming."""
 
     def rebuild(entity: Entity) -> None:
-        reduce = scd.history if entity is CUSTOMERS else scd.latest
-        rows = reduce(silver[entity], [entity.key], entity.precedence)
-        gold.keyed(entity).overwrite(cleaning.rederive(rows, entity))
+        gold.keyed(entity).overwrite(keyed_rows(silver[entity], entity))
 
     for_each(gold.namespace.spark, rebuild, silver)
     refresh_aggregates(gold)

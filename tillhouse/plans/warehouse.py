@@ -54,7 +54,7 @@ class SilverLayer(_Layer):
     def quarantine(self, entity: Entity) -> Table:
         """The entity's invalid records."""
         comment = f"The {entity.name} records that cleaning dropped, whole, with the reason."
-        return self.namespace.table(f"quarantine_{entity.name}", ["_ingested_at"], comment, evolving=True)
+        return self.namespace.table(f"quarantine_{entity.name}", [], comment, evolving=True)
 
 
 class GoldLayer(_Layer):
@@ -68,22 +68,22 @@ class GoldLayer(_Layer):
     def daily_sales_summary(self) -> Table:
         """One row per order date."""
         comment = "Orders, order values, statuses and realized, at-risk and in-progress revenue by day."
-        return self.namespace.table("daily_sales_summary", ["order_date"], comment)
+        return self.namespace.table("daily_sales_summary", ["order_date"], comment, files_per_write=1)
 
     def membership_metrics(self) -> Table:
         """One row per membership level."""
         comment = "Customers, lifetime value, orders and lines by current membership level."
-        return self.namespace.table("membership_metrics", ["membership_level"], comment)
+        return self.namespace.table("membership_metrics", ["membership_level"], comment, files_per_write=1)
 
     def sales_line_fact(self) -> Table:
         """One wide row per line item."""
         comment = "Current line items with their product, order and customer, for ad hoc reporting."
-        return self.namespace.table("sales_line_fact", ["order_date"], comment)
+        return self.namespace.table("sales_line_fact", [], comment)
 
     def daily_buyer_sketches(self) -> Table:
         """One sketch of the buyers per order date."""
         comment = "Order counts and mergeable sketches of the distinct buyers by day."
-        return self.namespace.table("daily_buyer_sketches", ["order_date"], comment)
+        return self.namespace.table("daily_buyer_sketches", ["order_date"], comment, files_per_write=1)
 
 
 class Warehouse:
@@ -101,19 +101,18 @@ class Warehouse:
         namespace = Namespace.scratch(spark)
         return cls(namespace, namespace, namespace)
 
-    def appended_tables(self) -> list[Table]:
-        """The bronze and silver tables, to which every refresh adds files."""
-        return [layer.records(entity) for layer in (self.bronze, self.silver) for entity in ENTITIES]
+    def tables(self) -> list[Table]:
+        """The eleven tables that a refresh maintains."""
+        return [table for _, table, _ in self._inventory()]
+
+    def register(self) -> None:
+        """List the stored tables in a catalog that does not know them yet, such as a new session's own."""
+        for table in self.tables():
+            if table.exists():
+                table.register()
 
     def control_totals(self) -> DataFrame:
-        """The rows and the money in each of the eleven tables that a refresh maintains, as they are now."""
-        tables = [
-            *(("bronze", self.bronze.records(entity), None) for entity in ENTITIES),
-            *(("silver", self.silver.records(entity), _CONTROL_COLUMNS[entity]) for entity in ENTITIES),
-            *(("gold", self.gold.keyed(entity), _CONTROL_COLUMNS[entity]) for entity in ENTITIES),
-            ("gold", self.gold.daily_sales_summary(), "total_revenue"),
-            ("gold", self.gold.membership_metrics(), "total_revenue"),
-        ]
+        """The rows and the money in each of the eleven tables, as they are now."""
         return union_all(
             table.read().agg(
                 F.lit(table.name).alias("dataset"),
@@ -121,5 +120,15 @@ class Warehouse:
                 F.count("*").alias("row_count"),
                 (F.sum(money) if money else F.lit(None)).cast(LINE_REVENUE).alias("control_total"),
             )
-            for layer, table, money in tables
+            for layer, table, money in self._inventory()
         )
+
+    def _inventory(self) -> list[tuple[str, Table, str | None]]:
+        """Each table with its layer and its control column."""
+        return [
+            *(("bronze", self.bronze.records(entity), None) for entity in ENTITIES),
+            *(("silver", self.silver.records(entity), _CONTROL_COLUMNS[entity]) for entity in ENTITIES),
+            *(("gold", self.gold.keyed(entity), _CONTROL_COLUMNS[entity]) for entity in ENTITIES),
+            ("gold", self.gold.daily_sales_summary(), "total_revenue"),
+            ("gold", self.gold.membership_metrics(), "total_revenue"),
+        ]

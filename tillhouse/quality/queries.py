@@ -42,7 +42,9 @@ def ingest_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, skew and longest text of every business field in bronze."""
     extract = Extract(spark, data_dir)
-    profiles = {name: profile_columns(extract.records(entity), list(entity.fields)) for entity, name in RECORD_TABLES.items()}
+    profiles = {
+        name: profile_columns(extract.records(entity), list(entity.fields)) for entity, name in RECORD_TABLES.items()
+    }
     return union_labelled("table_name", profiles)
 
 

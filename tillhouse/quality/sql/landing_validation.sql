@@ -1,7 +1,8 @@
 -- uses: parsed_lines
 WITH keyed AS (
     SELECT entity, record,
-           CASE entity WHEN 'customers' THEN customer_id WHEN 'orders' THEN order_id ELSE line_item_id END AS record_key,
+           CASE entity WHEN 'customers' THEN customer_id WHEN 'orders' THEN order_id ELSE line_item_id END
+               AS record_key,
            CASE entity
                WHEN 'orders' THEN customer_id IN (SELECT customer_id FROM parsed_lines WHERE entity = 'customers')
                ELSE order_id IN (SELECT order_id FROM parsed_lines WHERE entity = 'orders')

@@ -13,9 +13,11 @@ WITH rescued AS (
            min(content) FILTER (field = 'customer_id' AND value_type = 'VARCHAR') AS customer_id,
            min(content) FILTER (field = 'status' AND value_type = 'VARCHAR') AS status,
            min(try_strptime(content, ['%Y-%m-%d', '%m/%d/%Y'])::DATE)
-               FILTER (field = 'order_date' AND regexp_full_match(content, '\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}')) AS order_date,
+               FILTER (field = 'order_date'
+                       AND regexp_full_match(content, '\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}')) AS order_date,
            min(try_cast(content AS DOUBLE))
-               FILTER (field = 'total_amount' AND (value_type <> 'VARCHAR' OR regexp_full_match(content, '\d+(\.\d+)?')))
+               FILTER (field = 'total_amount'
+                       AND (value_type <> 'VARCHAR' OR regexp_full_match(content, '\d+(\.\d+)?')))
                AS total_amount
     FROM members
     GROUP BY record_number
@@ -23,8 +25,8 @@ WITH rescued AS (
     SELECT coalesce(o.order_id, r.order_id) AS order_id,
            coalesce(o.customer_id, r.customer_id) AS customer_id,
            coalesce(o.order_date, r.order_date) AS order_date,
-           try_cast(round(try_cast(coalesce(o.total_amount, r.total_amount)::VARCHAR AS DECIMAL(38, 20)), 2) AS DECIMAL(12, 2))
-               AS total_amount,
+           try_cast(round(try_cast(coalesce(o.total_amount, r.total_amount)::VARCHAR AS DECIMAL(38, 20)), 2)
+                    AS DECIMAL(12, 2)) AS total_amount,
            coalesce(o.status, r.status) AS status,
            concat_ws(',',
                if(o.customer_id IS NULL, 'customer_id', NULL),

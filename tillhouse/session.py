@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets adaptive execution size the partitions of a cached micro-batch as well.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A micro-batch is cached for a few passes only, too few to repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Recording the Python call site of each column expression costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -27,6 +29,9 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None, memory:
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": str(cores),
+        # Local files are cheap to open, so even small ones are worth splitting between the cores.
+        "spark.sql.files.openCostInBytes": "256k",
     }
     return get_session({**local, **(settings or {})})

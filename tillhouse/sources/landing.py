@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.domain import Entity
+from tillhouse.scratch import scratch_folder
 from tillhouse.sources.file_stream import EVERYTHING, BatchSize, file_stream
 from tillhouse.sources.filesystem import FileSystem
-from tillhouse.sources.scratch import scratch_folder
 
 _TIME_MARK = "/landed_at="
 _NAME_MARK = "/source_file=@"

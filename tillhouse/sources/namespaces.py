@@ -6,8 +6,8 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.scratch import scratch_folder
 from tillhouse.sources.filesystem import FileSystem
-from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import Table
 
 
@@ -40,7 +40,15 @@ class Namespace:
         """A new, empty namespace in scratch space, for a run that starts from nothing."""
         return cls(spark, f"scratch_{uuid.uuid4().hex[:12]}", scratch_folder(spark, "namespace"))
 
-    def table(self, name: str, cluster_by: Sequence[str], comment: str, *, evolving: bool = False) -> Table:
+    def table(
+        self,
+        name: str,
+        cluster_by: Sequence[str],
+        comment: str,
+        *,
+        evolving: bool = False,
+        files_per_write: int | None = None,
+    ) -> Table:
         """A table that is listed in the catalog, with its comment, once it has been written."""
         return Table(
             self.spark,
@@ -49,6 +57,7 @@ class Namespace:
             catalog_name=_quoted(f"{self.name}.{name}"),
             comment=comment,
             evolving=evolving,
+            files_per_write=files_per_write,
         )
 
     @contextmanager

@@ -55,9 +55,6 @@ class _Version:
     folders: _Files = field(default_factory=dict)
     batches: Mapping[str, int] = field(default_factory=dict)
 
-    def has(self, batch: Batch | None) -> bool:
-        return batch is not None and batch.number <= self.batches.get(batch.writer, -math.inf)
-
 
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -79,6 +76,7 @@ class Table:
         catalog_name: If given, every write keeps a view of this name up to date for SQL users.
         comment: Describes the table in the catalog.
         evolving: Whether an append may bring new columns.
+        files_per_write: Fixes the number of clustered files; by default it follows the size of the data.
     """
 
     def __init__(
@@ -90,6 +88,7 @@ class Table:
         catalog_name: str | None = None,
         comment: str = "",
         evolving: bool = False,
+        files_per_write: int | None = None,
     ) -> None:
         self.spark = spark
         self._files = FileSystem(spark, folder)
@@ -99,6 +98,7 @@ class Table:
         self.catalog_name = catalog_name
         self.comment = comment
         self.evolving = evolving
+        self.files_per_write = files_per_write
 
     def version(self) -> int:
         """The number of writes published so far."""
@@ -108,9 +108,12 @@ class Table:
         """Whether any write has been published."""
         return self.version() > 0
 
-    def has(self, batch: Batch) -> bool:
-        """Whether the batch has been applied."""
-        return self._current().has(batch)
+    def is_repeat(self, batch: Batch | None) -> bool:
+        """Whether the batch has been applied before. If so, the catalog catches up, in case that was cut short."""
+        repeated = batch is not None and batch.number <= self._current().batches.get(batch.writer, -math.inf)
+        if repeated:
+            self.register()
+        return repeated
 
     def schema(self) -> StructType:
         """The stored columns; none if the table does not exist."""
@@ -141,11 +144,21 @@ class Table:
             for name, size in self._list(folder, replaced).items()
         }
 
+    def obsolete_paths(self) -> list[str]:
+        """The folders and files inside the table's folder that later writes replaced or that were never published.
+
+        The table removes nothing itself. A retention job may, once no reader of an older state is left and all
+        streams from the table have caught up.
+        """
+        folders = self._current().folders
+        unused = self._files.sizes(f"{self.folder}/{{append,write}}-*").keys() - folders
+        return sorted([*unused, *(f"{folder}/{name}" for folder, names in folders.items() for name in names)])
+
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add rows."""
-        current = self._current()
-        if current.has(batch):
+        if self.is_repeat(batch):
             return
+        current = self._current()
         schema = self._schema_after_append(current, rows.schema)
         folder = f"append-{batch.writer}-{batch.number:08d}"
         # Streams find appended folders by listing, so one takes its name only once it is complete.
@@ -153,11 +166,10 @@ class Table:
             self._files.rename(f"{self.folder}/{self._write(rows)}", f"{self.folder}/{folder}")
         self._publish(current, {**current.folders, folder: []}, schema, batch)
 
-    def overwrite(self, rows: DataFrame, batch: Batch | None = None, *, files: int | None = None) -> None:
-        """Replace all rows and columns, optionally with a set number of files."""
-        current = self._current()
-        if not current.has(batch):
-            self._publish(current, {self._write(rows, files): []}, rows.schema.jsonValue(), batch)
+    def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Replace all rows and columns."""
+        if not self.is_repeat(batch):
+            self._publish(self._current(), {self._write(rows): []}, rows.schema.jsonValue(), batch)
 
     def merge(
         self,
@@ -202,9 +214,9 @@ class Table:
 
     def _rewrite(self, keys: DataFrame, new_rows: Callable[[DataFrame], DataFrame], batch: Batch | None) -> None:
         """Rewrite only the files that hold one of the keys, which a scan of the key columns finds."""
-        current = self._current()
-        if current.has(batch):
+        if self.is_repeat(batch):
             return
+        current = self._current()
         keys = keys.distinct()
         located = self._scan(current).select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
         paths = located.join(keys, keys.columns, "left_semi").select("_file").distinct().collect()
@@ -235,7 +247,7 @@ class Table:
 
     def _write(self, rows: DataFrame, files: int | None = None) -> str:
         folder = f"write-{uuid.uuid4().hex[:16]}"
-        cluster(rows, self.cluster_by, files).write.parquet(f"{self.folder}/{folder}")
+        cluster(rows, self.cluster_by, files or self.files_per_write).write.parquet(f"{self.folder}/{folder}")
         return folder
 
     def _publish(self, current: _Version, folders: _Files, schema: dict, batch: Batch | None) -> None:

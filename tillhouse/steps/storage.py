@@ -9,10 +9,10 @@ from tillhouse.operators import cleaning, evolution, parsing
 from tillhouse.operators.frames import union_labelled
 from tillhouse.plans.refresh import backfill
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.scratch import materialize
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.namespaces import Namespace
-from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.appends import append_stream
 
 

@@ -86,7 +86,8 @@ def complete_months(spark: SparkSession, data_dir: str, report_date: date = REPO
 
 def monthly_with_lag(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Each complete month's revenue beside that of the row before it, even across a gap."""
-    return forecast.with_growth(complete_months(spark, data_dir, report_date)).select("month", "revenue", "prev_revenue")
+    monthly = complete_months(spark, data_dir, report_date)
+    return forecast.with_growth(monthly).select("month", "revenue", "prev_revenue")
 
 
 def recent_growth(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
@@ -94,7 +95,9 @@ def recent_growth(spark: SparkSession, data_dir: str, report_date: date = REPORT
     return forecast.recent_growth(complete_months(spark, data_dir, report_date))
 
 
-def compound_growth(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, horizon: int = 12) -> DataFrame:
+def compound_growth(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, horizon: int = 12
+) -> DataFrame:
     """Where the recent growth leads in each month of the coming year, unrounded."""
     projected = forecast.project(recent_growth(spark, data_dir, report_date), horizon)
     return projected.select("horizon", "month", "forecast_revenue")

@@ -26,7 +26,7 @@ def ingest(lines: DataFrame, entity: Entity, bronze: Table, on_stored: BatchList
     )
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        if bronze.has(batch):
+        if bronze.is_repeat(batch):
             return
         with cached(rows):
             fields = evolution.discover_fields(rows, evolution.added_fields(bronze.schema()))
@@ -48,7 +48,6 @@ def enrich_orders(
 
     def store(rows: DataFrame, batch: Batch) -> None:
         buyers = versions.join(rows.select("customer_id").distinct(), "customer_id", "left_semi")
-        tagged = as_of_join(rows, buyers, "customer_id", "_ingested_at", tags)
-        table.append(tagged.select(*rows.columns, *tags), batch)
+        table.append(as_of_join(rows, buyers, ["customer_id"], "_ingested_at", tags), batch)
 
     drain(facts, table, store, on_stored)

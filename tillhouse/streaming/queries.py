@@ -114,7 +114,7 @@ def orders_late_changes(spark: SparkSession, data_dir: str, sequence: str = "_fi
 
     def maintain(name: str) -> DataFrame:
         precedence = list(dict.fromkeys(precedences[name]))
-        table = namespace.table(name, [ORDERS.key], f"The valid record of each order with the greatest {precedence[0]}.")
+        table = namespace.table(name, [ORDERS.key], f"The newest valid record of each order by {precedence[0]}.")
         upserts.maintain_current(changes.select(ORDERS.key, *precedence), table, [ORDERS.key], precedence)
         return table.read()
 
@@ -146,7 +146,7 @@ def stream_order_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     extract, gold = Extract(spark, data_dir), GoldLayer.scratch(spark)
     dimension = gold.keyed(CUSTOMERS)
     dimension.overwrite(extract.customer_history())
-    table = gold.namespace.table("tagged_orders", ["_ingested_at"], "Order changes with the buyer as they then were.")
+    table = gold.namespace.table("tagged_orders", [], "Order changes with the buyer as they then were.")
     appends.enrich_orders(extract.silver_stream(ORDERS), dimension.read(), table)
     return table.read()
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tillhouse.operators.frames import no_rows
 from tillhouse.sources.tables import Batch, Table
 
 _log = logging.getLogger(__name__)
@@ -51,7 +52,7 @@ def drain(
     finally:
         query.stop()
     if not target.exists():
-        store(stream.sparkSession.createDataFrame([], stream.schema).limit(0), Batch(_WRITER, -1))
+        store(no_rows(stream.sparkSession, stream.schema), Batch(_WRITER, -1))
 
 
 def state_table(target: Table, name: str, cluster_by: list[str]) -> Table:

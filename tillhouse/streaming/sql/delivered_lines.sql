@@ -1,7 +1,8 @@
 -- Every delivered line of the three feeds. `record` is the line if it is a JSON object, otherwise null.
 SELECT *,
        trim(json_line, ' ') = '' AS is_blank,
-       CASE WHEN json_valid(json_line) AND starts_with(ltrim(json_line, ' ' || chr(9)), '{') THEN json_line END AS record
+       CASE WHEN json_valid(json_line) AND starts_with(ltrim(json_line, ' ' || chr(9)), '{')
+            THEN json_line END AS record
 FROM (
     SELECT 'customers' AS entity, ['customer_id', 'name', 'email', 'membership_level', 'region'] AS declared, *
     FROM landing_customers

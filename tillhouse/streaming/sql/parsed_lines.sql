@@ -11,7 +11,8 @@ WITH typed AS (
            record ->> 'status' AS status,
            record ->> 'line_item_id' AS line_item_id,
            record ->> 'product_name' AS product_name,
-           CASE WHEN regexp_full_match(record ->> 'order_date', '\d{4}-\d\d-\d\d') AND (record ->> 'order_date') > '0001'
+           CASE WHEN regexp_full_match(record ->> 'order_date', '\d{4}-\d\d-\d\d')
+                     AND (record ->> 'order_date') > '0001'
                 THEN try_cast(record ->> 'order_date' AS DATE) END AS order_date,
            CASE WHEN json_type(record, '$.total_amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
                 THEN try_cast(record ->> 'total_amount' AS DOUBLE) END AS total_amount,
@@ -21,7 +22,7 @@ WITH typed AS (
                 THEN try_cast(record ->> 'unit_price' AS DOUBLE) END AS unit_price
     FROM delivered_lines
     WHERE NOT is_blank
-), judged AS (
+), checked AS (
     SELECT *,
            list_sort(list_filter(json_keys(record), lambda field:
                list_contains(declared, lower(field)) AND CASE field
@@ -34,10 +35,12 @@ WITH typed AS (
     FROM typed
 )
 SELECT *,
-       CASE WHEN record IS NULL THEN '*' WHEN len(misplaced) > 0 THEN array_to_string(misplaced, ',') END AS rescued_fields,
+       CASE WHEN record IS NULL THEN '*'
+            WHEN len(misplaced) > 0 THEN array_to_string(misplaced, ',') END AS rescued_fields,
        CASE WHEN record IS NULL THEN json_object('_corrupt_record', json_line)::VARCHAR
-            WHEN len(misplaced) > 0 THEN to_json(map(misplaced, list_transform(misplaced, lambda field: (record -> field))))::VARCHAR
+            WHEN len(misplaced) > 0
+                THEN to_json(map(misplaced, list_transform(misplaced, lambda field: (record -> field))))::VARCHAR
        END AS _rescued_data,
        landed_at AS _ingested_at,
        source_file AS _source_file
-FROM judged
+FROM checked

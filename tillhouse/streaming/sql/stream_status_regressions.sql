@@ -5,7 +5,8 @@ WITH staged AS (
     WHERE list_contains(statuses, status)
 )
 SELECT DISTINCT ON (v.order_id, v._ingested_at)
-       v.order_id, v._ingested_at, v.status, v._source_file, past.status AS reached_status, past._ingested_at AS reached_at
+       v.order_id, v._ingested_at, v.status, v._source_file,
+       past.status AS reached_status, past._ingested_at AS reached_at
 FROM staged AS v
 JOIN staged AS past ON past.order_id = v.order_id AND past._ingested_at < v._ingested_at AND past.stage > v.stage
 ORDER BY past.stage DESC, past._ingested_at

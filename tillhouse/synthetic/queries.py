@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.defaults import SEED
 from tillhouse.domain import CUSTOMERS, ORDERS
 from tillhouse.plans import generation
+from tillhouse.scratch import materialize
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.namespaces import Namespace
-from tillhouse.sources.scratch import materialize
 from tillhouse.synthetic import shop
 
 
