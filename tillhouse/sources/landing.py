@@ -5,6 +5,8 @@ stamped with the time of the ingest run and its own path. Archived deliveries ke
 file name instead, which they state in their path: `<entity>/landed_at=<microseconds>/source_file=@<name>@/`.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from tillhouse.sources.filesystem import FileSystem
 _TIME_MARK = "/landed_at="
 _NAME_MARK = "/source_file=@"
 
+# What Spark's JSON writer leaves in a folder, whether it finished or not.
+_EXPORTED_NAME = re.compile(r"part-\d+-[0-9a-f-]{36}-c\d+\.json|_SUCCESS|_temporary")
+
 
 def _between(path: Column, start: str, end: str) -> Column:
     return F.substring_index(F.substring_index(path, start, -1), end, 1)
@@ -63,9 +68,21 @@ class LandingZone:
         placed.write.mode("append").partitionBy("landed_at", "source_file").text(self.folder(entity))
 
     def write_records(self, entity: Entity, rows: DataFrame) -> None:
-        """Overwrite the entity's folder with the business fields of the rows as JSON lines."""
+        """Write the business fields of the rows as JSON lines, overwriting an earlier such export.
+
+        Raises:
+            FileExistsError: The entity's folder holds something else, which may be a delivery.
+        """
+        self.check_overwritable(entity)
         rows.select(*entity.fields).write.mode("overwrite").json(self.folder(entity))
 
+    def check_overwritable(self, entity: Entity) -> None:
+        """Raise `FileExistsError` unless the entity's folder is empty or holds only what an export writes."""
+        folder = self.folder(entity)
+        for name in self._files.sizes(f"{folder}/*"):
+            if not _EXPORTED_NAME.fullmatch(name):
+                raise FileExistsError(f"{folder} holds {name}, which is not part of an export")
+
     def read_records(self, entity: Entity) -> DataFrame:
         """Read back what `write_records` wrote; a line that does not fit the entity's fields is an error."""
         return self.spark.read.json(self.folder(entity), schema=entity.ddl, mode="FAILFAST")

@@ -206,9 +206,11 @@ class Table:
             return
         current = self._existing()
         columns = ", ".join(f"`{column['name']}`" for column in current.schema["fields"])
+        names = ",".join(current.folders)
+        pattern = f"{{{names}}}" if len(current.folders) > 1 else names
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.catalog_name} COMMENT {_sql_text(self.comment)} AS "
-            f"SELECT {columns} FROM parquet.`{self.folder}/{{{','.join(current.folders)}}}` "
+            f"SELECT {columns} FROM parquet.`{self.folder}/{pattern}` "
             f"WITH (mergeSchema = {self.evolving}) WHERE NOT {_in_files(current.folders)}"
         )
 

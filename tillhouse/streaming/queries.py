@@ -16,6 +16,7 @@ from tillhouse.plans.refresh import apply_changes
 from tillhouse.plans.warehouse import BronzeLayer, GoldLayer, SilverLayer
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.namespaces import Namespace
+from tillhouse.sources.tables import Table
 from tillhouse.streaming import alerts, appends, live_totals, upserts
 
 
@@ -38,6 +39,11 @@ def _keyed(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     return gold.keyed(entity).read()
 
 
+def _totals_table(spark: SparkSession, name: str, sort_column: str, comment: str) -> Table:
+    """A table with a row per day or per segment, for which one file is enough."""
+    return Namespace.scratch(spark).table(name, [sort_column], comment, files_per_write=1)
+
+
 def bronze_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the customer files and ingest them unfiltered, with typed fields, rescued data and lineage."""
     return _bronze(spark, data_dir, CUSTOMERS)
@@ -127,7 +133,7 @@ def orders_late_changes(spark: SparkSession, data_dir: str, sequence: str = "_fi
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily order and revenue totals live, withdrawing what superseded versions had added."""
-    table = Namespace.scratch(spark).table("live_daily_sales", ["order_date"], "Live orders and revenue by day.")
+    table = _totals_table(spark, "live_daily_sales", "order_date", "Live orders and revenue by day.")
     live_totals.maintain_daily_sales(Extract(spark, data_dir).silver_stream(ORDERS), table)
     return table.read()
 
@@ -136,7 +142,7 @@ def stream_membership_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep revenue by membership level and region live from the customer and order streams together."""
     extract = Extract(spark, data_dir)
     comment = "Live customers, orders and revenue by level and region."
-    table = Namespace.scratch(spark).table("live_membership_revenue", ["membership_level"], comment)
+    table = _totals_table(spark, "live_membership_revenue", "membership_level", comment)
     live_totals.maintain_membership_revenue(extract.silver_stream(CUSTOMERS), extract.silver_stream(ORDERS), table)
     return table.read()
 
@@ -163,7 +169,7 @@ def stream_order_line_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the volume, rescued data, rejects and delay of the three feeds by day of source time."""
     extract = Extract(spark, data_dir)
-    table = Namespace.scratch(spark).table("ingest_monitor", ["source_day"], "Health of each feed by source day.")
+    table = _totals_table(spark, "ingest_monitor", "source_day", "Health of each feed by source day.")
     alerts.maintain_ingest_monitor({entity: extract.record_stream(entity) for entity in ENTITIES}, table)
     return table.read()
 
