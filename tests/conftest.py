@@ -16,6 +16,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.sql.shuffle.partitions": "4",
+        # The tests run thousands of tiny jobs, so compiling their code takes longer than running it.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = local_session(8, settings, memory="4g")
     session.sparkContext.setLogLevel("OFF")

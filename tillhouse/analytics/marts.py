@@ -15,13 +15,12 @@ _OUTCOME_COUNTS = tuple(f"{status.lower()}_orders" for status in _OUTCOMES)
 
 def daily_sales_summary(orders: DataFrame) -> DataFrame:
     """Per order date: volume, value statistics, orders by status and revenue by bucket."""
-    return orders.groupBy("order_date").agg(
-        F.count("*").alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        *value_stats(),
-        *status_counts(),
-        *revenue_buckets(),
-    )
+    by_day = orders.groupBy("order_date")
+    totals = by_day.agg(F.count("*").alias("total_orders"), *value_stats(), *status_counts(), *revenue_buckets())
+    # In one aggregation, all the other measures would be shuffled along with every pair of day and buyer.
+    buyers = by_day.agg(F.count_distinct("customer_id").alias("unique_customers"))
+    day, order_count, *measures = totals.columns
+    return totals.join(buyers, day).select(day, order_count, "unique_customers", *measures)
 
 
 def order_totals(lines: DataFrame) -> DataFrame:

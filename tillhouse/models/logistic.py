@@ -7,7 +7,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import cached
+from tillhouse.scratch import materialize
 
 # Features are rounded to this many places for training.
 _FEATURE_PLACES = 1
@@ -49,7 +49,7 @@ def learn_probability(
     regression = GeneralizedLinearRegression(
         family="binomial", fitIntercept=False, offsetCol="offset", weightCol="weight"
     )
-    with cached(cells.unionByName(prior).withColumn("features", array_to_vector("terms"))) as training:
-        coefficients = regression.fit(training).coefficients
+    training = materialize(cells.unionByName(prior), "training-cells")
+    coefficients = regression.fit(training.withColumn("features", array_to_vector("terms"))).coefficients
     log_odds = sum((float(c) * term for c, term in zip(coefficients, terms, strict=True)), offset)
     return 1 / (1 + F.exp(-F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))))
