@@ -112,6 +112,13 @@ def test_a_source_without_files_gives_an_empty_table(spark, empty_extract, tmp_p
     assert_same_rows(table.read(), expected(empty_extract, name))
 
 
+def test_a_table_that_has_lost_its_checkpoint_is_not_fed(spark, small_extract, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.append(silver(spark, ORDERS, {}), Batch("stream", 0))
+    with pytest.raises(FileNotFoundError, match="_checkpoint"):
+        appends.append_stream(Extract(spark, small_extract).silver_stream(ORDERS), table)
+
+
 def test_orders_wait_for_their_customer_and_move_with_them(spark, tmp_path):
     customers, orders, totals = (Table(spark, str(tmp_path / name)) for name in ("customers", "orders", "totals"))
 

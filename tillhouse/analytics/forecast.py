@@ -21,9 +21,9 @@ HORIZON_MONTHS = 3
 _LOOKBACK_MONTHS = 4
 
 
-def compound_growth(base: Column, rate: Column, periods: Column) -> Column:
-    """The base after growing at `rate` for so many periods, unrounded."""
-    return base * F.pow(1 + rate, periods)
+def compound_growth(base: Column, factor: Column, periods: Column) -> Column:
+    """The base after growing by `factor`, which is one plus the rate, for so many periods; unrounded."""
+    return base * F.pow(factor, periods)
 
 
 def complete_months(sales: DataFrame, amount: str, report_date: date, series: Sequence[str] = ()) -> DataFrame:
@@ -36,7 +36,7 @@ def complete_months(sales: DataFrame, amount: str, report_date: date, series: Se
 
 
 def with_growth(monthly: DataFrame, series: Sequence[str] = ()) -> DataFrame:
-    """Add each month's `prev_revenue`, its `growth_rate` over that, and whether it `is_recent`."""
+    """Add each month's `prev_revenue`, its `growth_rate` and `growth_factor` over that, and whether it `is_recent`."""
     whole_series = Window.partitionBy(*series)
     previous = F.lag("revenue").over(whole_series.orderBy("month"))
     first_recent_month = F.add_months(F.max("month").over(whole_series), -_LOOKBACK_MONTHS)
@@ -44,19 +44,20 @@ def with_growth(monthly: DataFrame, series: Sequence[str] = ()) -> DataFrame:
         {
             "prev_revenue": previous,
             "growth_rate": ratio(F.col("revenue") - previous, previous),
+            "growth_factor": ratio(F.col("revenue"), previous),
             "is_recent": previous.isNotNull() & (F.col("month") >= first_recent_month),
         }
     )
 
 
 def recent_growth(monthly: DataFrame, series: Sequence[str] = ()) -> DataFrame:
-    """Per series: the recent months' `avg_growth_rate`, the `last_month` and their `avg_revenue`."""
+    """Per series: the recent months' mean `growth_factor`, the `last_month` and their `avg_revenue`."""
     return (
         with_growth(monthly, series)
         .where("is_recent")
         .groupBy(*series)
         .agg(
-            F.avg("growth_rate").alias("avg_growth_rate"),
+            F.avg("growth_factor").alias("growth_factor"),
             F.max("month").alias("last_month"),
             ratio(F.sum("revenue"), F.count("*")).alias("avg_revenue"),
         )
@@ -66,7 +67,7 @@ def recent_growth(monthly: DataFrame, series: Sequence[str] = ()) -> DataFrame:
 def project(trends: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """For each row of `recent_growth` and each `horizon` from 1 on: the `month` and its `forecast_revenue`."""
     steps = trends.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    projected = compound_growth(F.col("avg_revenue"), F.col("avg_growth_rate"), F.col("horizon"))
+    projected = compound_growth(F.col("avg_revenue"), F.col("growth_factor"), F.col("horizon"))
     return steps.withColumns({"month": F.add_months("last_month", "horizon"), "forecast_revenue": projected})
 
 
@@ -86,7 +87,7 @@ def revenue_forecast(daily: DataFrame, report_date: date, horizon: int = HORIZON
 def monthly_revenue_growth(orders: DataFrame, report_date: date) -> DataFrame:
     """Each complete month's revenue beside its predecessor's, with the growth rate behind the forecast."""
     monthly = complete_months(orders, "total_amount", report_date)
-    return with_growth(monthly.withColumn("revenue", F.col("revenue").cast(REVENUE)))
+    return with_growth(monthly.withColumn("revenue", F.col("revenue").cast(REVENUE))).drop("growth_factor")
 
 
 def product_revenue_forecast(
@@ -95,13 +96,13 @@ def product_revenue_forecast(
     """The unrounded forecast of every product that has a growth rate, from that product's last month on."""
     sales = lines_with_orders(lines, orders.select("order_id", "order_date"))
     monthly = complete_months(sales, "line_total", report_date, ["product_name"])
-    trends = recent_growth(monthly, ["product_name"]).where(F.col("avg_growth_rate").isNotNull())
+    trends = recent_growth(monthly, ["product_name"]).where(F.col("growth_factor").isNotNull())
     return project(trends, horizon).select(
         "product_name",
         "horizon",
         "month",
         F.col("avg_revenue").alias("base_revenue"),
-        (1 + F.col("avg_growth_rate")).alias("growth_factor"),
+        "growth_factor",
         "forecast_revenue",
     )
 
@@ -114,11 +115,11 @@ def forecast_backtest(orders: DataFrame, report_date: date, horizon: int = HORIZ
         with_growth(monthly)
         .where(F.col("prev_revenue").isNotNull())
         .select(
-            F.avg("growth_rate").over(trailing).alias("avg_growth_rate"),
+            F.avg("growth_factor").over(trailing).alias("growth_factor"),
             F.col("month").alias("last_month"),
             ratio(F.sum("revenue").over(trailing), F.count("*").over(trailing)).alias("avg_revenue"),
         )
-        .where(F.col("avg_growth_rate").isNotNull())
+        .where(F.col("growth_factor").isNotNull())
     )
     return (
         project(trends, horizon)

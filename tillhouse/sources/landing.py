@@ -50,10 +50,8 @@ class LandingZone:
         return cls(spark, scratch_folder(spark, "landing"))
 
     def folder(self, entity: Entity) -> str:
-        """The entity's subfolder, which is created if it is missing."""
-        folder = f"{self.root}/{entity.name}"
-        self._files.make_folder(folder)
-        return folder
+        """The entity's subfolder."""
+        return f"{self.root}/{entity.name}"
 
     def land_lines(self, entity: Entity, lines: DataFrame) -> None:
         """Add archived deliveries, given as rows of `source_file`, `landed_at` and `json_line`.
@@ -93,6 +91,8 @@ class LandingZone:
 
     def stream_lines(self, entity: Entity, batch_size: BatchSize = EVERYTHING) -> DataFrame:
         """A stream of every `json_line` with its ingest time and its file's name, time and size."""
+        # A feed that has not delivered anything yet is no error, but a stream needs its folder to exist.
+        self._files.make_folder(self.folder(entity))
         lines = file_stream(self.spark, batch_size).text(self.folder(entity), recursiveFileLookup=True)
         path = F.col("_metadata.file_path")
         is_archived = path.contains(_NAME_MARK)

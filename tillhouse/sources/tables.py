@@ -178,7 +178,7 @@ class Table:
         resolve: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
     ) -> None:
-        """Upsert: the keys that occur in `changes` get the rows `resolve(their stored rows + changes)`."""
+        """Upsert: the non-null keys in `changes` get the rows `resolve(their stored rows + changes)`."""
         if not self.exists():
             self.overwrite(resolve(changes), batch)
         else:

@@ -92,12 +92,13 @@ def monthly_with_lag(spark: SparkSession, data_dir: str, report_date: date = REP
 
 def recent_growth(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The mean growth rate, last month and mean revenue from which the forecast starts."""
-    return forecast.recent_growth(complete_months(spark, data_dir, report_date))
+    trend = forecast.recent_growth(complete_months(spark, data_dir, report_date))
+    return trend.select((F.col("growth_factor") - 1).alias("avg_growth_rate"), "last_month", "avg_revenue")
 
 
 def compound_growth(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, horizon: int = 12
 ) -> DataFrame:
     """Where the recent growth leads in each month of the coming year, unrounded."""
-    projected = forecast.project(recent_growth(spark, data_dir, report_date), horizon)
-    return projected.select("horizon", "month", "forecast_revenue")
+    trend = forecast.recent_growth(complete_months(spark, data_dir, report_date))
+    return forecast.project(trend, horizon).select("horizon", "month", "forecast_revenue")

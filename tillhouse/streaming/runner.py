@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.frames import no_rows
+from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.tables import Batch, Table
 
 _log = logging.getLogger(__name__)
@@ -31,9 +32,16 @@ def drain(
     """Pass every micro-batch that is available now to `store`, which writes it to `target`.
 
     After a stop, Spark repeats the unfinished batch under the same number, and the tables that already have
-    it skip it. The checkpoint lies in the target's folder, so that the two cannot be separated. If the source
+    it skip it. The checkpoint lies in the target's folder, so that the two are moved together. If the source
     has never had a file, the target is created empty.
+
+    Raises:
+        FileNotFoundError: The target has batches but no checkpoint. Numbering would start again, and the
+            target would take new batches for repeats.
     """
+    checkpoint = f"{target.folder}/_checkpoint"
+    if not FileSystem(target.spark, checkpoint).exists(checkpoint) and target.is_repeat(Batch(_WRITER, 0)):
+        raise FileNotFoundError(f"{checkpoint} is gone; restore it, or fill a new table from the start")
 
     def store_batch(rows: DataFrame, number: int) -> None:
         batch = Batch(_WRITER, number)
@@ -43,7 +51,7 @@ def drain(
     query = (
         stream.writeStream.foreachBatch(store_batch)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{target.folder}/_checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
