@@ -80,6 +80,14 @@ def test_churn_ranks_better_than_recency_and_is_calibrated(spark, medium_extract
     assert scored.churn_score.mean() == pytest.approx(scored.churned.mean(), abs=0.1)
 
 
+def test_churn_stays_calibrated_after_a_sale_at_which_every_buyer_ordered(spark, medium_extract):
+    orders = Extract(spark, medium_extract).current(ORDERS).select("customer_id", "order_date")
+    sale = orders.where(F.col("order_date") < CHURN_CUTOFF).withColumn("order_date", F.lit(CHURN_CUTOFF - timedelta(9)))
+    scored = churn.score_churn(orders.union(sale), CHURN_CUTOFF).toArrow().to_pandas()
+    assert scored.recency_days.max() == 9
+    assert scored.churn_score.mean() == pytest.approx(scored.churned.mean(), abs=0.1)
+
+
 def test_churn_does_not_see_orders_from_the_cutoff_on(spark, small_extract):
     orders = Extract(spark, small_extract).current(ORDERS)
     assert_same_rows(

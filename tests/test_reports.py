@@ -1,11 +1,13 @@
 """Aggregates and reports on cases worked out by hand, and the order of their rows."""
 
+import math
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from tests.support import bronze, frame, rows_of, run_at, silver
+from tests.support import bronze, expected, frame, rows_of, run_at, silver
 from tillhouse.analytics import forecast, marts, queries, reports
 from tillhouse.domain import CUSTOMERS, LINE_ITEMS, MEMBERSHIP_LEVELS, ORDERS
 from tillhouse.quality import integrity, recovery
@@ -64,6 +66,19 @@ def test_a_line_left_out_of_a_reissue_is_stale(spark):
     assert rows_of(stale) == [("L1", "O1", 10, run_at(0), run_at(1), True)]
 
 
+def test_the_spot_check_draws_one_in_a_hundred_of_each_tier_and_at_least_five(spark, small_extract):
+    tiers = dict(rows_of(expected(small_extract, "orders_current"), "order_id", "order_value_tier"))
+    figures = ["order_id", "total_amount", "computed_total", "matches"]
+    population = set(rows_of(expected(small_extract, "reconcile_order_totals"), *figures))
+    sample = audits.order_spot_check_sample(spark, small_extract).toArrow()
+    assert len(population & set(rows_of(sample, *figures))) == sample.num_rows
+    sizes = Counter(tiers[order[0]] for order in population)
+    drawn = {tier: min(size, max(5, math.ceil(size / 100))) for tier, size in sizes.items()}
+    assert Counter(rows_of(sample, "order_value_tier", "sample_weight")) == {
+        (tier, sizes[tier] / count): count for tier, count in drawn.items()
+    }
+
+
 def test_recovery_fills_only_null_fields_and_from_the_first_spelling(spark):
     # The rescued values are made up for the test.
     both = '{"order_date":"07/04/2025","Total_amount":"1.005"}'

@@ -14,7 +14,7 @@ from tillhouse.functions.dates import MICROS_PER_HOUR, micros_between, month_of,
 from tillhouse.functions.measures import revenue, sums
 from tillhouse.functions.numbers import REVENUE, ratio
 from tillhouse.operators import scd
-from tillhouse.operators.periods import fill_periods
+from tillhouse.operators.periods import fill_periods, fill_series
 
 # Age bands of open orders, each with the age in days at which the next one starts.
 _AGE_LIMITS = {"week": 8, "month": 31, "quarter": 91}
@@ -114,8 +114,8 @@ def order_backlog(changes: DataFrame) -> DataFrame:
     """The orders and revenue in each open status at the end of every UTC day, as far as they were known then."""
     day_ends = scd.latest(changes.withColumn("day", utc_date("_ingested_at")), ["order_id", "day"], ORDERS.precedence)
     moves = scd.movements(day_ends, ["order_id"], ["status", "total_amount"], "day")
-    net = moves.groupBy("day", "status").agg(*_net_changes())
-    filled = fill_periods(net, "day", "day", "status", IN_PROGRESS_STATUSES)
+    net = fill_series(moves.groupBy("day", "status").agg(*_net_changes()), "day", "status", IN_PROGRESS_STATUSES)
+    filled = fill_periods(net, "day", unit="day", series=["status"])
     return _with_running_totals(filled, series="status", period="day")
 
 

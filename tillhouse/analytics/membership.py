@@ -14,7 +14,7 @@ from tillhouse.functions.dates import month_of, utc_date
 from tillhouse.functions.measures import revenue, sums
 from tillhouse.operators import scd
 from tillhouse.operators.joins import as_of
-from tillhouse.operators.periods import fill_periods
+from tillhouse.operators.periods import fill_periods, fill_series
 
 
 def customers_as_of(changes: DataFrame, moment: datetime) -> DataFrame:
@@ -57,8 +57,9 @@ def membership_month_end(changes: DataFrame) -> DataFrame:
         .groupBy("month", "membership_level")
         .agg(F.count_if("is_first").alias("new_customers"), F.sum("sign").alias("net_change"))
     )
+    all_levels = fill_series(net, "month", "membership_level", MEMBERSHIP_LEVELS)
     members = F.sum("net_change").over(Window.partitionBy("membership_level").orderBy("month"))
-    return fill_periods(net, "month", "month", "membership_level", MEMBERSHIP_LEVELS).select(
+    return fill_periods(all_levels, "month", unit="month", series=["membership_level"]).select(
         "month", "membership_level", members.alias("customer_count"), "new_customers", "net_change"
     )
 

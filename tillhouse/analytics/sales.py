@@ -1,6 +1,6 @@
 """Sales over time and across regions and membership levels."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.domain import REALIZED_STATUSES
@@ -8,6 +8,7 @@ from tillhouse.functions.categories import or_unknown
 from tillhouse.functions.dates import month_of, quarter_of
 from tillhouse.functions.measures import revenue, revenue_with_status, sums
 from tillhouse.functions.numbers import REVENUE, or_zero
+from tillhouse.operators.periods import fill_periods
 
 _ACTIVE_DAYS = 28
 
@@ -54,38 +55,28 @@ def rolling_revenue(orders: DataFrame) -> DataFrame:
         .agg(revenue().alias("revenue"))
         .withColumn("closes", F.least(next_order_day, F.date_add(day, _ACTIVE_DAYS)))
     )
-    opening = [day, F.lit(1), F.col("revenue")]
-    closing = [F.col("closes"), F.lit(-1), F.lit(None)]
+    opening = [day, F.col("revenue"), F.lit(1), F.lit(0)]
+    closing = [F.col("closes"), F.lit(None), F.lit(0), F.lit(1)]
     daily = (
-        spans.select(F.stack(F.lit(2), *opening, *closing).alias("event_date", "buyers", "revenue"))
-        .groupBy("event_date")
-        .agg(*sums("buyers"), revenue("revenue").alias("revenue"))
+        spans.select(F.stack(F.lit(2), *opening, *closing).alias("order_date", "revenue", "opened", "closed"))
+        .groupBy(day)
+        .agg(or_zero(revenue("revenue")).alias("revenue"), *sums("opened", "closed"))
     )
+    by_day = Window.orderBy(day)
 
-    # Each day with an event also stands for the quiet days after it, up to the day of the last order.
-    event_day = F.col("event_date")
-    last_order_day = F.max(F.when(F.col("revenue").isNotNull(), event_day)).over(Window.partitionBy())
-    calendar = (
-        daily.withColumns(
-            {
-                "active_customers_28d": F.sum("buyers").over(Window.orderBy(event_day)),
-                "until": F.least(F.date_sub(F.lead(event_day).over(Window.orderBy(event_day)), 1), last_order_day),
-            }
-        )
-        .where(event_day <= F.col("until"))
-        .withColumn("order_date", F.explode(F.sequence(event_day, "until")))
-        .withColumn("revenue", or_zero(F.when(day == event_day, F.col("revenue"))))
-    )
+    def revenue_over(window: WindowSpec) -> Column:
+        return F.sum("revenue").over(window).cast(REVENUE)
 
-    def trailing(days: int) -> Column:
-        return F.sum("revenue").over(Window.orderBy(day).rowsBetween(1 - days, 0)).cast(REVENUE)
-
-    month_so_far = Window.partitionBy(month_of(day)).orderBy(day)
-    return calendar.select(
-        day,
-        "revenue",
-        trailing(7).alias("revenue_7d"),
-        trailing(_ACTIVE_DAYS).alias("revenue_28d"),
-        F.sum("revenue").over(month_so_far).cast(REVENUE).alias("month_to_date"),
-        "active_customers_28d",
+    return (
+        fill_periods(daily, "order_date", unit="day")
+        .withColumn("last_order_day", F.max(F.when(F.col("opened") > 0, day)).over(Window.partitionBy()))
+        .where(day <= F.col("last_order_day"))
+        .select(
+            day,
+            "revenue",
+            revenue_over(by_day.rowsBetween(-6, 0)).alias("revenue_7d"),
+            revenue_over(by_day.rowsBetween(-27, 0)).alias("revenue_28d"),
+            revenue_over(by_day.partitionBy(month_of(day))).alias("month_to_date"),
+            F.sum(F.col("opened") - F.col("closed")).over(by_day).alias("active_customers_28d"),
+        )
     )

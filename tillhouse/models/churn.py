@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.models.logistic import learn_probability
@@ -10,37 +10,63 @@ from tillhouse.scratch import materialize
 
 _PRIOR_WEIGHT = 4.0
 
+# A day is a peak day if it has more than this many times the orders of the median day.
+_PEAK_FACTOR = 5
+
 
 def score_churn(orders: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
     """Give each buyer before `cutoff` a `churn_score`: the chance of no order in the `horizon_days` from then on.
 
     The model learns the same question asked one horizon earlier, whose answers are all known by the cutoff.
-    Its features look back over fixed spans, so they mean the same although the history has since grown.
+    Its features look back over fixed spans, so they mean the same although the history has since grown. An order
+    on a peak day is not taken as a sign of habit: after a one-off sale, nearly everyone would look loyal.
     `churned` is what actually happened, and has no influence on any score.
     """
-    snapshots = orders.groupBy("customer_id").agg(
-        _snapshot(cutoff - timedelta(days=horizon_days), horizon_days).alias("earlier"),
-        _snapshot(cutoff, horizon_days).alias("at_cutoff"),
+    age = _days_before(cutoff)
+    histories = (
+        orders.join(F.broadcast(_peak_days(orders.where(age > 0))), "order_date", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.count_if(age > 0).alias("order_count"),
+            F.min(F.when(age > 0, age)).alias("recency_days"),
+            _has_churned(age, horizon_days).alias("churned"),
+            _habit(cutoff - timedelta(days=horizon_days), horizon_days).alias("earlier"),
+            _habit(cutoff, horizon_days).alias("at_cutoff"),
+        )
     )
-    buyers = materialize(snapshots.where(F.col("at_cutoff.order_count") > 0), "churn")
+    buyers = materialize(histories.where(F.col("order_count") > 0), "churn")
     features = [
-        F.least(F.col("recency_days") / horizon_days, F.lit(2.0)),
+        F.least(F.col("idle_days") / horizon_days, F.lit(2.0)),
         F.log1p("orders_last_period"),
         F.log1p("orders_last_two_periods"),
     ]
-    training = buyers.select("earlier.*").where(F.col("order_count") > 0)
-    churn = learn_probability(training, F.col("churned"), features, _PRIOR_WEIGHT)
-    scored = buyers.select("customer_id", "at_cutoff.*").withColumn("churn_score", churn)
+    training = buyers.select("earlier.*").where(F.col("idle_days").isNotNull())
+    churn = learn_probability(training, F.col("lapsed"), features, _PRIOR_WEIGHT)
+    scored = buyers.select("*", "at_cutoff.*").withColumn("churn_score", churn)
     return scored.select("customer_id", "order_count", "recency_days", "churned", "churn_score")
 
 
-def _snapshot(cutoff: date, horizon_days: int) -> Column:
-    """Aggregate: a buyer's history before `cutoff`, and whether they `churned` after it."""
-    age = F.datediff(F.lit(cutoff), "order_date")
+def _days_before(cutoff: date) -> Column:
+    return F.datediff(F.lit(cutoff), "order_date")
+
+
+def _has_churned(age: Column, horizon_days: int) -> Column:
+    return F.count_if(age.between(1 - horizon_days, 0)) == 0
+
+
+def _peak_days(orders: DataFrame) -> DataFrame:
+    """Each peak `order_date`, marked `is_peak`. The calendar bounds both the window and the result."""
+    daily = orders.groupBy("order_date").count().withColumn("usual", F.median("count").over(Window.partitionBy()))
+    peaks = daily.where(F.col("count") > _PEAK_FACTOR * F.col("usual"))
+    return peaks.select("order_date", F.lit(True).alias("is_peak"))
+
+
+def _habit(cutoff: date, horizon_days: int) -> Column:
+    """Aggregate: a buyer's orders on ordinary days before `cutoff`, and whether those `lapsed` after it."""
+    age = F.when(F.col("is_peak").isNull(), _days_before(cutoff))
     return F.struct(
-        F.count_if(age > 0).alias("order_count"),
-        F.min(F.when(age > 0, age)).alias("recency_days"),
+        F.min(F.when(age > 0, age)).alias("idle_days"),
         F.count_if(age.between(1, horizon_days)).alias("orders_last_period"),
         F.count_if(age.between(1, 2 * horizon_days)).alias("orders_last_two_periods"),
-        (F.count_if(age.between(1 - horizon_days, 0)) == 0).alias("churned"),
+        _has_churned(age, horizon_days).alias("lapsed"),
     )

@@ -1,26 +1,41 @@
-"""Filling the gaps in a series, so that running totals have a row for every period."""
+"""Filling the gaps in totals by day or month, so that running totals have a row for every period."""
 
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import or_zero
-
 
 def fill_periods(
-    totals: DataFrame, period: str, unit: Literal["day", "month"], series: str, values: Sequence[str]
+    totals: DataFrame, period: str, unit: Literal["day", "month"], series: Sequence[str] = ()
 ) -> DataFrame:
-    """One row for each of the `values` of `series` in every period from the first to the last in `totals`.
+    """Add a row of zeros for every period that is missing between the first and the last of each series.
 
-    `totals` has one row per period and series. Its other columns are numbers, and are zero in added rows.
+    `totals` has one row per period and series, and numbers in its other columns.
     """
-    span = F.sequence(F.min(period), F.max(period), F.expr(f"INTERVAL 1 {unit}"))
-    grid = (
-        totals.agg(span.alias("span"))
-        .select(F.explode("span").alias(period))
-        .withColumn(series, F.explode(F.lit(list(values))))
+    step = F.expr(f"INTERVAL 1 {unit}")
+    before_next = F.lead(period).over(Window.partitionBy(*series).orderBy(period)) - step
+    is_given = F.col("_period") == F.col(period)
+    measures = [name for name in totals.columns if name not in (period, *series)]
+    return (
+        totals.withColumn("_until", F.coalesce(before_next, period))
+        .withColumn("_period", F.explode(F.sequence(period, "_until", step)))
+        .select(
+            F.col("_period").alias(period),
+            *series,
+            *(F.when(is_given, F.col(name)).otherwise(0).alias(name) for name in measures),
+        )
     )
-    measures = {name: or_zero(name) for name in totals.columns if name not in grid.columns}
-    return grid.join(totals, grid.columns, "left").withColumns(measures)
+
+
+def fill_series(totals: DataFrame, period: str, series: str, values: Sequence[str]) -> DataFrame:
+    """Give every period in `totals` one row for each of the `values` of `series`, with zeros if it had none."""
+    is_given = F.col("_value") == F.col(series)
+    measures = [
+        F.sum(F.when(is_given, F.col(column.name)).otherwise(0)).cast(column.dataType).alias(column.name)
+        for column in totals.schema
+        if column.name not in (period, series)
+    ]
+    every_value = totals.withColumn("_value", F.explode(F.lit(list(values))))
+    return every_value.groupBy(period, F.col("_value").alias(series)).agg(*measures)
