@@ -1,6 +1,10 @@
 """The command line, from generating a shop to its dashboard."""
 
+import re
+from pathlib import Path
+
 from tillhouse.cli import main
+from tillhouse.registry import ready_made_queries
 
 
 def test_a_generated_shop_flows_through_to_the_dashboard(spark, tmp_path, capsys):
@@ -26,3 +30,8 @@ def test_a_generated_shop_flows_through_to_the_dashboard(spark, tmp_path, capsys
 def test_a_query_can_be_written_to_a_folder(spark, small_extract, tmp_path):
     main(["query", "top_products", "--extract", small_extract, "--output", str(tmp_path / "top")])
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10
+
+
+def test_the_documentation_lists_exactly_the_queries_that_can_be_run():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == sorted(ready_made_queries())

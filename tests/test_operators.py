@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_near_expectation, assert_same_rows, frame, rows_of
 from tillhouse.functions.draws import draw
-from tillhouse.operators import clustering, components, joins, ranking, sampling
+from tillhouse.operators import clustering, components, frames, joins, periods, ranking, sampling
 
 
 @pytest.fixture
@@ -68,6 +69,26 @@ def test_cluster_sorts_into_ranges_and_splits_a_hot_value(shuffling):
     assert largest_share(clustered) < 0.25
 
 
+def test_spread_shuffles_only_a_scan_with_few_splits(shuffling):
+    assert largest_share(frames.spread(shuffling.range(0, 800, 1, 1))) < 0.2
+    plenty = shuffling.range(0, 800, 1, 64)
+    assert frames.spread(plenty) is plenty
+
+
+def test_missing_series_and_periods_are_filled_with_zeros(spark):
+    january, february, march = (date(2025, month, 1) for month in (1, 2, 3))
+    totals = frame(spark, "month date, kind string, n long", [(january, "a", 5), (march, "b", 7), (march, "other", 9)])
+    complete = periods.fill_series(totals, "month", "kind", ["a", "b"])
+    assert sorted(rows_of(periods.fill_periods(complete, "month", unit="month", series=["kind"]))) == [
+        (january, "a", 5),
+        (january, "b", 0),
+        (february, "a", 0),
+        (february, "b", 0),
+        (march, "a", 0),
+        (march, "b", 7),
+    ]
+
+
 def test_stratified_sample_has_exact_sizes_and_ignores_partitioning(spark):
     def sample(partitions, seed):
         rows = spark.range(0, 50_003, 1, partitions).withColumn("stratum", F.col("id") < 3)

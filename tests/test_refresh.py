@@ -4,11 +4,11 @@ from datetime import date
 from decimal import Decimal
 from itertools import pairwise
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.expectations import REFINED, control_totals, expected_tables
 from tests.support import assert_same_rows, database, expected, frame, rows_of, run_at, silver
 from tillhouse.defaults import REPORT_DATE
 from tillhouse.domain import ENTITIES, ORDERS
@@ -16,44 +16,13 @@ from tillhouse.plans import audit, dashboard, queries, recovery_drill, restateme
 from tillhouse.plans.compaction import compact_warehouse
 from tillhouse.plans.refresh import backfill, rebuild_gold, refresh
 from tillhouse.plans.warehouse import GoldLayer, Warehouse
-from tillhouse.sources.extract import RECORD_TABLES, Extract
+from tillhouse.sources.extract import Extract
 from tillhouse.sources.file_stream import BatchSize
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.namespaces import Namespace
 from tillhouse.sources.tables import Batch
 from tillhouse.specs import spec_sql
 
-# The tables after bronze, with the column that their control total sums.
-REFINED = {
-    "silver_customers": None,
-    "silver_orders": "total_amount",
-    "silver_line_items": "line_total",
-    "dim_customers": None,
-    "orders_current": "total_amount",
-    "line_items_current": "line_total",
-    "daily_sales_summary": "total_revenue",
-    "membership_metrics": "total_revenue",
-}
-
-
-def expected_tables(extract, *, records, deliveries):
-    """All eleven tables, when bronze holds the extract's records, its delivered lines, or both."""
-    connection = database(extract)
-    tables = {}
-    for entity, name in RECORD_TABLES.items():
-        bronze = f"bronze_{entity.name}"
-        both = f"FROM {name} WHERE {records} UNION ALL BY NAME FROM ({spec_sql(bronze)}) WHERE {deliveries}"
-        tables[bronze] = connection.sql(both).to_arrow_table()
-        connection.from_arrow(tables[bronze]).create_view(name)
-    return tables | {name: connection.sql(spec_sql(name)).to_arrow_table() for name in REFINED}
-
-
-def control_totals(tables):
-    return {
-        (name, rows.num_rows, pc.sum(rows[REFINED[name]]).as_py() if REFINED.get(name) else None)
-        for name, rows in tables.items()
-    }
-
 
 def test_a_warehouse_through_backfill_deliveries_compaction_and_an_idle_run(spark, awkward_extract, tmp_path):
     extract, landing = Extract(spark, awkward_extract), LandingZone(spark, str(tmp_path / "landing"))
@@ -73,6 +42,8 @@ def test_a_warehouse_through_backfill_deliveries_compaction_and_an_idle_run(spar
     refresh(landing, warehouse)
     assert set(tmp_path.rglob("*")) == files
 
+    spark.sql("DROP VIEW shop_silver.silver_orders")
+    warehouse.register()
     wanted = expected_tables(awkward_extract, records=True, deliveries=True)
     listed = {table.name: table for layer in layers for table in spark.catalog.listTables(layer)}
     assert listed.keys() == wanted.keys()

@@ -5,8 +5,8 @@ from collections import Counter
 
 import pytest
 
+from tests.expectations import LINE_COUNTS, QUANTITIES, STATUSES, WEIGHTS
 from tests.support import assert_near_expectation, database, expected, rows_of
-from tests.test_generation import LINE_COUNTS, QUANTITIES, STATUSES, WEIGHTS
 from tillhouse.domain import REGIONS
 from tillhouse.steps import draws, storage
 

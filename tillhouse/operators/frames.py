@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# With this many splits for each core, large and small ones even out.
+_SPLITS_PER_CORE = 4
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so that it plans no work for it."""
@@ -24,6 +27,15 @@ def union_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(label).alias(column), "*") for label, rows in frames.items())
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a file scan out to all cores if it has too few splits to keep them equally busy.
+
+    That pays before work that costs much more than a shuffle. A large scan is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < _SPLITS_PER_CORE * cores else scan
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. The lineage stays, so a lost executor's share is recomputed."""

@@ -98,8 +98,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in scratch space."""
-        namespace = Namespace.scratch(spark)
-        return cls(namespace, namespace, namespace)
+        return cls(bronze=Namespace.scratch(spark), silver=Namespace.scratch(spark), gold=Namespace.scratch(spark))
 
     def tables(self) -> list[Table]:
         """The eleven tables that a refresh maintains."""

@@ -1,4 +1,4 @@
-"""Audits of delivered JSON lines. Each takes rows with a `json_line` and needs no schema for its content."""
+"""Audits of delivered JSON lines. Each takes a scan with a `json_line` column and needs no schema for its content."""
 
 from collections.abc import Mapping
 
@@ -10,7 +10,7 @@ from tillhouse.functions.categories import first_match
 from tillhouse.functions.json_values import JSON_KINDS, kind_of
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators import cleaning, parsing
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import spread, union_all
 
 # The entity that each record points to, through a field named like that entity's key.
 _PARENTS = {ORDERS: CUSTOMERS, LINE_ITEMS: ORDERS}
@@ -24,7 +24,7 @@ def validate_landing(lines: Mapping[Entity, DataFrame]) -> DataFrame:
     """
 
     def mentions(entity: Entity) -> DataFrame:
-        parsed = parsing.with_members(lines[entity].where(~parsing.is_blank()))
+        parsed = parsing.with_members(spread(lines[entity].where(~parsing.is_blank())))
         is_record = F.col("members").isNotNull()
         cells = [F.lit(entity.name), F.col("members")[entity.key], F.when(is_record, "own").otherwise("unreadable")]
         if parent := _PARENTS.get(entity):
@@ -72,7 +72,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     The type is the one kind that all its non-null values have, and otherwise string.
     """
     counts = (
-        parsing.with_members(lines, values="variant")
+        parsing.with_members(spread(lines), values="variant")
         .select(F.explode("members").alias("field_name", "value"))
         .select("field_name", kind_of(F.col("value")).alias("kind"))
         .groupBy("field_name")
@@ -87,7 +87,7 @@ def file_audit(lines: DataFrame, entity: Entity) -> DataFrame:
     """Per `source_file` and `landed_at`: its size, and how many lines reach bronze, are rescued and reach silver."""
     is_ingested = ~parsing.is_blank()
     return (
-        parsing.parse_lines(lines, entity)
+        parsing.parse_lines(spread(lines), entity)
         .groupBy("source_file", "landed_at")
         .agg(
             F.count("*").alias("line_count"),

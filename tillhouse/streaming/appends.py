@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.domain import Entity
 from tillhouse.operators import evolution, parsing, scd
-from tillhouse.operators.frames import cached
+from tillhouse.operators.frames import cached, spread
 from tillhouse.operators.joins import as_of_join
 from tillhouse.sources.tables import Batch, Table
 from tillhouse.streaming.runner import BatchListener, drain, log_batch
@@ -18,21 +18,19 @@ def append_stream(rows: DataFrame, table: Table, on_stored: BatchListener = log_
 def ingest(lines: DataFrame, entity: Entity, bronze: Table, on_stored: BatchListener = log_batch) -> None:
     """Append a stream of landed JSON lines to bronze, unfiltered, adding a column for each new field.
 
-    A stream's schema is fixed when it starts, so new fields travel in a map until a batch is stored.
+    A stream's schema is fixed when it starts, so the lines stay text until a batch is stored.
     """
     lineage = [name for name in lines.columns if name != "json_line"]
-    parsed = parsing.parse_lines(lines.where(~parsing.is_blank()), entity).select(
-        *entity.fields, parsing.RESCUED_DATA, *lineage, parsing.EXTRA_FIELDS
-    )
+    columns = [*entity.fields, parsing.RESCUED_DATA, *lineage, parsing.EXTRA_FIELDS]
 
     def store(rows: DataFrame, batch: Batch) -> None:
         if bronze.is_repeat(batch):
             return
-        with cached(rows):
-            fields = evolution.discover_fields(rows, evolution.added_fields(bronze.schema()))
-            bronze.append(evolution.widen(rows, fields), batch)
+        with cached(parsing.parse_lines(spread(rows), entity).select(*columns)) as parsed:
+            fields = evolution.discover_fields(parsed, evolution.added_fields(bronze.schema()))
+            bronze.append(evolution.widen(parsed, fields), batch)
 
-    drain(parsed, bronze, store, on_stored)
+    drain(lines.where(~parsing.is_blank()), bronze, store, on_stored)
 
 
 def enrich_orders(
