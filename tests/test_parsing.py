@@ -39,9 +39,10 @@ def test_text_takes_every_value(spark):
     assert parsed == [(text, None) for text in [' é"', "", "7", "1.0", "false", '{"z":1,"a":[2]}']]
 
 
-def test_a_line_that_is_no_single_object_is_rescued_whole(spark):
+def test_a_line_that_cannot_be_read_as_one_object_is_rescued_whole(spark):
     record = '{"order_id":"O1"}'
     lines = [record[:-1], "null", f"[{record}]", record * 2, f"{record},{record}", f"{record}]", "{'a':1}", "\t"]
+    lines += [f"{record},{record}]", '{"total_amount":{"a":1,"a":2}}']
     parsed = rows_of(parse(spark, ORDERS, lines), "order_id", "rescued", "_rescued_data")
     assert [(key, names, json.loads(data)) for key, names, data in parsed] == [
         (None, "*", {"_corrupt_record": line}) for line in lines

@@ -14,7 +14,7 @@ from tillhouse.defaults import REPORT_DATE
 from tillhouse.domain import ENTITIES, ORDERS
 from tillhouse.plans import audit, dashboard, queries, recovery_drill, restatement
 from tillhouse.plans.compaction import compact_warehouse
-from tillhouse.plans.refresh import backfill, rebuild_gold, refresh
+from tillhouse.plans.refresh import backfill, rebuild_gold, refresh, refresh_aggregates
 from tillhouse.plans.warehouse import GoldLayer, Warehouse
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.file_stream import BatchSize
@@ -117,7 +117,7 @@ def test_a_dashboard_whose_totals_disagree_is_not_published(spark):
     with pytest.raises(dashboard.InconsistentDashboardError, match="daily_trend"):
         dashboard.refresh_dashboard(gold, REPORT_DATE)
     assert published_revenue() == 30.0
-    rebuild_gold(gold, {})
+    refresh_aggregates(gold)
     dashboard.refresh_dashboard(gold, REPORT_DATE)
     assert published_revenue() == 30.01
 

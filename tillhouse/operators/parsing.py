@@ -32,11 +32,12 @@ def with_members(
     As strings, JSON strings lose their quotes and other values keep their JSON text. As variants, which
     are slower to read, the values keep their kind.
     """
-    # Spark's parser stops after the first value. Enclosing the text in an array with a closing element
+    # Spark's parser stops after the first value. Enclosing the text in an array that an empty object closes
     # exposes anything that trails the object, such as a second record on the same line.
     enclosed = F.concat(F.lit("["), column, F.lit(",{}]"))
     parsed = rows.withColumn("_objects", F.from_json(enclosed, f"array<map<string,{values}>>", _STRICT_JSON))
-    members = F.when(F.size("_objects") == 2, F.get("_objects", 0))
+    is_alone = (F.size("_objects") == 2) & (F.size(F.get("_objects", 1)) == 0)
+    members = F.when(is_alone, F.get("_objects", 0))
     # Filters are not pushed through a generator, so a later test on `members` does not parse the text again.
     return parsed.withColumn("members", F.explode(F.array(members))).drop("_objects")
 
@@ -80,10 +81,12 @@ def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
 
     as_sent = F.from_json("json_line", "map<string,variant>")
     misplaced = F.map_filter(as_sent, lambda name, _: F.array_contains("_misplaced", name))
+    whole_line = F.to_json(F.struct(F.col("json_line").alias(CORRUPT_RECORD)))
     rescued = first_match(
         [
-            (F.col("members").isNull(), F.to_json(F.struct(F.col("json_line").alias(CORRUPT_RECORD)))),
-            (F.size("_misplaced") > 0, F.to_json(misplaced)),
+            (F.col("members").isNull(), whole_line),
+            # A variant cannot hold an object in which a name occurs twice.
+            (F.size("_misplaced") > 0, F.coalesce(F.to_json(misplaced), whole_line)),
         ]
     )
     extra = F.map_filter("_left_over", lambda name, _: ~is_declared(name))
