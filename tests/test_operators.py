@@ -109,7 +109,8 @@ def test_weighted_draw_follows_the_weights_for_small_and_large_pools(spark, pool
     assert_near_expectation(Counter(weight for _, weight in rows), {1: 1, 2: 2, 3: 3})
 
 
-def test_connected_components_equal_those_found_by_search(spark):
+@pytest.mark.parametrize("rows_per_slice", [50, 5000])
+def test_connected_components_equal_those_found_by_search(spark, rows_per_slice):
     rng = random.Random(5)
     shuffled = rng.sample(range(1000, 1200), 200)
     links = [(n, n + 1) for n in range(150)] + list(zip(shuffled, shuffled[1:], strict=False))
@@ -118,5 +119,5 @@ def test_connected_components_equal_those_found_by_search(spark):
     groups = {node: {node} for link in links for node in link}
     for left, right in links:
         groups.update(dict.fromkeys(merged := groups[left] | groups[right], merged))
-    found = components.connected_components(frame(spark, "a int, b int", links))
+    found = components.connected_components(frame(spark, "a int, b int", links), rows_per_slice)
     assert sorted(rows_of(found)) == sorted((node, min(group)) for node, group in groups.items() if node != min(group))

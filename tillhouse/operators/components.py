@@ -4,42 +4,55 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 to the number of edges, and a chain of n nodes takes about log n passes where plain label propagation takes n.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import ROWS_PER_SLICE, lookup
 from tillhouse.scratch import materialize
 
+_LeftJoin = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Give every linked `node` but the least of its component that least node as its `root`.
 
     Args:
         links: Two non-null columns of the same type. Direction, repeats and self-links do not matter.
+        rows_per_slice: A pass salts its joins if some node has more edges than this.
     """
     ends = links.columns
     pairs = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = materialize(pairs.where("node <> root").distinct(), "components")
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges), "components")), "components")
+    while not (shape := _shape(edges)).is_star_forest:
+        join = partial(lookup, rows_per_slice=rows_per_slice) if shape.most_edges > rows_per_slice else _plain_join
+        for step in (_large_star, _small_star):
+            edges = materialize(step(edges, join), "components")
     return edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _plain_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    return left.join(right, keys, "left")
+
+
+def _large_star(edges: DataFrame, join: _LeftJoin) -> DataFrame:
     """Point every edge past its root to the least node that this root points to, if there is one."""
     onward = edges.groupBy("node").agg(F.min("root")).toDF("root", "onward")
-    return lookup(edges, onward, ["root"]).select("node", F.coalesce("onward", "root").alias("root"))
+    return join(edges, onward, ["root"]).select("node", F.coalesce("onward", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, join: _LeftJoin) -> DataFrame:
     """Leave every node its least root only, and point its other roots at that one."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
     attached = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return lookup(edges, least, ["node"]).select(attached.alias("node"), F.col("least").alias("root")).distinct()
+    return join(edges, least, ["node"]).select(attached.alias("node"), F.col("least").alias("root")).distinct()
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether each node that has a root is on no other edge."""
+def _shape(edges: DataFrame) -> Row:
+    """The `most_edges` on any node, and `is_star_forest`: whether no node that has a root is on another edge."""
     ends = edges.select(F.stack(F.lit(2), "node", F.lit(True), "root", F.lit(False)).alias("end", "has_root"))
     degrees = ends.groupBy("end").agg(F.count("*").alias("edges"), F.bool_or("has_root").alias("has_root"))
-    return degrees.where("has_root AND edges > 1").isEmpty()
+    unsettled = F.count_if(F.col("has_root") & (F.col("edges") > 1))
+    return degrees.agg(F.max("edges").alias("most_edges"), (unsettled == 0).alias("is_star_forest")).first()
