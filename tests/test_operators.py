@@ -53,6 +53,14 @@ def test_as_of_join_takes_the_version_that_starts_at_or_before_the_moment(spark,
     assert [level for (level,) in rows_of(tagged, "level")] == [None, "x", "x", "x", None, "z", None]
 
 
+def test_as_of_join_spreads_a_hot_key_over_the_partitions(shuffling):
+    facts = shuffling.range(30_000).select(F.lit("guest").alias("key"), F.col("id").alias("at"))
+    history = facts.where("at < 100").select("key", (F.col("at") * 300).alias("__start_at"), F.col("at").alias("level"))
+    tagged = joins.as_of_join(facts, history, ["key"], "at", ["level"], rows_per_slice=10)
+    assert sorted(rows_of(tagged, "at", "level")) == [(at, at // 300) for at in range(30_000)]
+    assert largest_share(tagged.where("level IS NOT NULL")) < 0.15
+
+
 def test_with_rank_equals_the_window_function(spark):
     rng = random.Random(4)
     amounts = [(rng.choice("ab"), Decimal(rng.choice([0, 100_000, rng.randrange(10**6)])) / 100) for _ in range(500)]

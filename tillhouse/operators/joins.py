@@ -30,7 +30,8 @@ def lookup(
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Join facts to a dimension that has one row per key, with the same result as a plain join."""
-    salted, copied = _salt_hot_keys(facts, dimension, list(keys), rows_per_slice)
+    loads = facts.groupBy(*keys).agg((F.count("*") / rows_per_slice).alias("_load"))
+    salted, copied = _salt_hot_keys(facts, dimension, list(keys), loads)
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -62,24 +63,29 @@ def as_of_join(
     columns: Sequence[str],
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """`as_of` for any number of facts per key."""
-    salted, copied = _salt_hot_keys(facts, history, list(keys), rows_per_slice)
+    """`as_of` for any number of facts per key.
+
+    Every slice needs all its key's versions, so it gets at least as many facts. The copies then at most double
+    the work, however long a history is.
+    """
+    is_fact = F.col("_is_fact")
+    sides = facts.select(*keys, F.lit(True).alias("_is_fact")).union(history.select(*keys, F.lit(False)))
+    slice_size = F.greatest(F.lit(rows_per_slice), F.count_if(~is_fact))
+    loads = sides.groupBy(*keys).agg((F.count_if(is_fact) / slice_size).alias("_load"))
+    salted, copied = _salt_hot_keys(facts, history, list(keys), loads)
     return as_of(salted, copied, [*keys, "_salt"], moment, columns).select(*facts.columns, *columns)
 
 
 def _salt_hot_keys(
-    facts: DataFrame, dimension: DataFrame, keys: list[str], rows_per_slice: int
+    facts: DataFrame, dimension: DataFrame, keys: list[str], loads: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each fact one `_salt` and each dimension row every salt of its key. Other keys only have salt 0."""
-    slices = F.least(F.ceil(F.col("_rows") / rows_per_slice), F.lit(_MAX_SLICES)).cast("int")
-    hot_keys = F.broadcast(
-        facts.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > rows_per_slice)
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(_MAX_HOT_KEYS)
-        .select(*keys, slices.alias("_slices"))
-    )
+    """Give each fact one `_salt` and each dimension row every salt of its key.
+
+    `loads` says how many slices the facts of each key fill. A key that is not hot only has salt 0.
+    """
+    slices = F.least(F.ceil("_load"), F.lit(_MAX_SLICES)).cast("int")
+    hottest = loads.where(F.col("_load") > 1).orderBy(F.desc("_load"), *keys).limit(_MAX_HOT_KEYS)
+    hot_keys = F.broadcast(hottest.select(*keys, slices.alias("_slices")))
     slice_count = F.coalesce("_slices", F.lit(1))
     # The partition number spreads exact copies too. Unlike a random salt, it is the same after a retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), slice_count)
