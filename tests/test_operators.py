@@ -49,14 +49,14 @@ def test_lookup_spreads_a_hot_key_over_the_partitions(shuffling):
 def test_as_of_join_takes_the_version_that_starts_at_or_before_the_moment(spark, rows_per_slice):
     dimension = frame(spark, "key string, __start_at int, level string", [("a", 2, "x"), ("a", 4, None), ("a", 6, "z")])
     facts = frame(spark, "key string, at int", [("a", 1), ("a", 2), ("a", 2), ("a", 3), ("a", 5), ("a", 9), ("b", 9)])
-    tagged = joins.as_of_join(facts, dimension, ["key"], "at", ["level"], rows_per_slice).orderBy("key", "at")
-    assert [level for (level,) in rows_of(tagged, "level")] == [None, "x", "x", "x", None, "z", None]
+    tagged = joins.as_of_join(facts, dimension, ["key"], "at", ["level"], long=False, rows_per_slice=rows_per_slice)
+    assert [level for _, _, level in rows_of(tagged.orderBy("key", "at"))] == [None, "x", "x", "x", None, "z", None]
 
 
 def test_as_of_join_spreads_a_hot_key_over_the_partitions(shuffling):
     facts = shuffling.range(30_000).select(F.lit("guest").alias("key"), F.col("id").alias("at"))
     history = facts.where("at < 100").select("key", (F.col("at") * 300).alias("__start_at"), F.col("at").alias("level"))
-    tagged = joins.as_of_join(facts, history, ["key"], "at", ["level"], rows_per_slice=10)
+    tagged = joins.as_of_join(facts, history, ["key"], "at", ["level"], long=False, rows_per_slice=10)
     assert sorted(rows_of(tagged, "at", "level")) == [(at, at // 300) for at in range(30_000)]
     assert largest_share(tagged.where("level IS NOT NULL")) < 0.15
 

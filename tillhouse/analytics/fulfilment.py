@@ -1,9 +1,10 @@
 """How orders change and move towards delivery.
 
-`changes` are silver order rows, repeats included. `versions` have one row per order and ingest run.
+`changes` are silver order rows, repeats included.
 """
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tillhouse.functions.measures import revenue, sums
 from tillhouse.functions.numbers import REVENUE, ratio
 from tillhouse.operators import scd
 from tillhouse.operators.periods import fill_periods, fill_series
+from tillhouse.operators.timelines import annotate, is_long, previous
 
 # Age bands of open orders, each with the age in days at which the next one starts.
 _AGE_LIMITS = {"week": 8, "month": 31, "quarter": 91}
@@ -38,16 +40,19 @@ def order_change_feed(changes: DataFrame, since: datetime) -> DataFrame:
     )
 
 
-def order_status_transitions(versions: DataFrame) -> DataFrame:
+def order_status_transitions(changes: DataFrame) -> DataFrame:
     """How often orders move from one status to another, and how many hours they had spent in the first."""
-    moves = scd.runs(versions, ["order_id"], ["status"]).select(
+    along = partial(annotate, keys=["order_id"], order_by=["_ingested_at"], long=is_long(changes))
+    versions = scd.versions(changes, ["order_id"], ORDERS.precedence)
+    arrivals = along(versions, looks={"from_status": previous(F.col("status"))}).where("NOT from_status <=> status")
+    moves = along(arrivals, looks={"since": previous(F.col("_ingested_at"))}).select(
         "order_id",
-        F.col("status").alias("from_status"),
-        F.lead("status").over(scd.timeline(["order_id"], scd.START_AT)).alias("to_status"),
-        micros_between(scd.START_AT, scd.END_AT).cast("decimal(19,0)").alias("micros"),
+        "from_status",
+        F.col("status").alias("to_status"),
+        micros_between("since", "_ingested_at").cast("decimal(19,0)").alias("micros"),
     )
     return (
-        moves.where(F.col("to_status").isNotNull())
+        moves.where(F.col("from_status").isNotNull())
         .groupBy("from_status", "to_status")
         .agg(
             F.count("*").alias("transition_count"),

@@ -1,6 +1,6 @@
 """Questions that only the history of the customers can answer.
 
-`changes` are silver customer rows, repeats included. `versions` have one row per customer and ingest run.
+`changes` are silver customer rows, repeats included.
 """
 
 from datetime import datetime
@@ -15,6 +15,7 @@ from tillhouse.functions.measures import revenue, sums
 from tillhouse.operators import scd
 from tillhouse.operators.joins import as_of
 from tillhouse.operators.periods import fill_periods, fill_series
+from tillhouse.operators.timelines import annotate, is_long, previous
 
 
 def customers_as_of(changes: DataFrame, moment: datetime) -> DataFrame:
@@ -31,12 +32,14 @@ def customers_as_of(changes: DataFrame, moment: datetime) -> DataFrame:
     )
 
 
-def membership_transitions(versions: DataFrame) -> DataFrame:
+def membership_transitions(changes: DataFrame) -> DataFrame:
     """Upgrades and downgrades between each two levels, by the UTC month in which they took effect."""
-    steps = versions.select(
+    versions = scd.versions(changes, ["customer_id"], CUSTOMERS.precedence)
+    looks = {"from_level": previous(F.col("membership_level"))}
+    steps = annotate(versions, ["customer_id"], ["_ingested_at"], looks, long=is_long(changes)).select(
         "customer_id",
         month_of(utc_date("_ingested_at")).alias("month"),
-        F.lag("membership_level").over(scd.timeline(["customer_id"])).alias("from_level"),
+        "from_level",
         F.col("membership_level").alias("to_level"),
     )
     is_upgrade = membership_tier_rank(F.col("to_level")) > membership_tier_rank(F.col("from_level"))
@@ -64,12 +67,10 @@ def membership_month_end(changes: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_tier_at_order(dimension: DataFrame, order_changes: DataFrame) -> DataFrame:
+def revenue_by_tier_at_order(changes: DataFrame, order_changes: DataFrame) -> DataFrame:
     """Monthly orders and revenue by the buyer's level when the order first came in, and by their level now.
 
-    Args:
-        dimension: The customer history.
-        order_changes: Silver order rows. An order counts once, with its current buyer, date and amount.
+    `order_changes` are silver order rows. An order counts once, with its current buyer, date and amount.
     """
     arrivals = (
         order_changes.groupBy("order_id")
@@ -77,11 +78,19 @@ def revenue_by_tier_at_order(dimension: DataFrame, order_changes: DataFrame) ->
         .groupBy("present.customer_id", "came_in_at", month_of("present.order_date").alias("month"))
         .agg(F.count("*").alias("order_count"), revenue("present.total_amount").alias("revenue"))
     )
-    levels = dimension.withColumnRenamed("membership_level", "level_at_order")
-    levels_now = scd.open_versions(dimension).select("customer_id", F.col("membership_level").alias("current_level"))
+    levels = scd.versions(changes, ["customer_id"], CUSTOMERS.precedence).withColumnsRenamed(
+        {"_ingested_at": scd.START_AT, "membership_level": "level_at_order"}
+    )
+    levels_now = levels.groupBy("customer_id").agg(F.max_by("level_at_order", scd.START_AT).alias("current_level"))
+    totals = [*sums("order_count"), revenue("revenue").alias("revenue")]
+
+    long = is_long(changes.select("_ingested_at").union(order_changes.select("_ingested_at")))
+    credited = as_of(arrivals, levels, ["customer_id"], "came_in_at", ["level_at_order"], long=long)
+    if long:
+        # A hot buyer still has a row for each moment, too many for the join that follows.
+        credited = credited.groupBy("customer_id", "month", "level_at_order").agg(*totals)
     return (
-        as_of(arrivals, levels, ["customer_id"], "came_in_at", ["level_at_order"])
-        .join(levels_now, "customer_id", "left")
+        credited.join(levels_now, "customer_id", "left")
         .groupBy("month", or_unknown("level_at_order"), or_unknown("current_level"))
-        .agg(*sums("order_count"), revenue("revenue").alias("revenue"))
+        .agg(*totals)
     )

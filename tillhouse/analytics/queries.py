@@ -116,12 +116,12 @@ def customers_as_of(spark: SparkSession, data_dir: str, moment: datetime = LOOKB
 def revenue_by_tier_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by the level a buyer had when the order came in and by the level they have now."""
     extract = Extract(spark, data_dir)
-    return membership.revenue_by_tier_at_order(extract.customer_history(), extract.silver(ORDERS))
+    return membership.revenue_by_tier_at_order(extract.silver(CUSTOMERS), extract.silver(ORDERS))
 
 
 def membership_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upgrades and downgrades between membership levels by month."""
-    return membership.membership_transitions(Extract(spark, data_dir).versions(CUSTOMERS))
+    return membership.membership_transitions(Extract(spark, data_dir).silver(CUSTOMERS))
 
 
 def membership_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +136,7 @@ def order_change_feed(spark: SparkSession, data_dir: str, since: datetime = PREV
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How orders move between statuses, and how long they stay in each."""
-    return fulfilment.order_status_transitions(Extract(spark, data_dir).versions(ORDERS))
+    return fulfilment.order_status_transitions(Extract(spark, data_dir).silver(ORDERS))
 
 
 def order_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:

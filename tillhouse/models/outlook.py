@@ -6,11 +6,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.domain import IN_PROGRESS_STATUSES, ORDER_STATUSES
+from tillhouse.domain import IN_PROGRESS_STATUSES, ORDER_STATUSES, ORDERS
 from tillhouse.functions.categories import translate
 from tillhouse.functions.measures import revenue
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators import scd
+from tillhouse.operators.timelines import annotate, following, is_long
 from tillhouse.scratch import materialize
 
 
@@ -32,16 +33,17 @@ def delivery_chances(moves: Mapping[tuple[str, str], int]) -> dict[str, float]:
     return {status: solved.get(status, 0.0) for status in IN_PROGRESS_STATUSES}
 
 
-def open_revenue_outlook(versions: DataFrame) -> DataFrame:
+def open_revenue_outlook(changes: DataFrame) -> DataFrame:
     """Per open status: the orders now in it, their revenue, and the part expected to be delivered.
 
-    The order versions are reduced to a table of a few dozen status pairs, from which the chances are solved.
+    The silver order rows are reduced to a table of a few dozen status pairs, from which the chances are solved.
     """
-    following = F.lead("status").over(scd.timeline(["order_id"]))
+    versions = scd.versions(changes, ["order_id"], ORDERS.precedence)
+    looks = {"next_status": following(F.col("status"))}
     is_move = F.col("next_status").isin(*ORDER_STATUSES) & (F.col("next_status") != F.col("status"))
     is_last = F.col("next_status").isNull()
     pairs = materialize(
-        versions.withColumn("next_status", following)
+        annotate(versions, ["order_id"], ["_ingested_at"], looks, long=is_long(changes))
         .where(F.col("status").isin(*IN_PROGRESS_STATUSES) & (is_last | is_move))
         .groupBy("status", "next_status")
         .agg(F.count("*").alias("orders"), revenue().alias("revenue")),

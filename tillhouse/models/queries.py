@@ -32,7 +32,7 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_revenue_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much in-progress revenue will be delivered, going by the status moves seen so far."""
-    return outlook.open_revenue_outlook(Extract(spark, data_dir).versions(ORDERS))
+    return outlook.open_revenue_outlook(Extract(spark, data_dir).silver(ORDERS))
 
 
 def regional_revenue_model(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:

@@ -9,11 +9,12 @@ by key before the join, do that instead and use a plain join.
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.scd import START_AT
+from tillhouse.operators.timelines import annotate, of_earlier
 
 ROWS_PER_SLICE = 20_000
 _MAX_SLICES = 8192
@@ -36,23 +37,20 @@ def lookup(
 
 
 def as_of(
-    facts: DataFrame, history: DataFrame, keys: Sequence[str], moment: str, columns: Sequence[str]
+    facts: DataFrame, history: DataFrame, keys: Sequence[str], moment: str, columns: Sequence[str], *, long: bool
 ) -> DataFrame:
     """Add to each fact the `columns` of the version of its key that held at its `moment`, or nulls.
 
-    Facts and versions are merged into one timeline per key, along which the last version is carried forward,
-    so no fact is compared with every version. One task reads each timeline: aggregate the facts to one per key
-    and ingest run first, or use `as_of_join`.
+    Facts and versions are merged into one timeline per key, along which the last version is carried forward, so
+    no fact is compared with every version. `long` says whether those timelines need slicing. Aggregate the facts
+    by key and moment first, or use `as_of_join`.
     """
-    starts = history.select(*keys, F.col(START_AT).alias(moment), F.struct(*columns).alias("_version"))
-    so_far = Window.partitionBy(*keys).orderBy(moment, "_is_fact").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        union_all([facts, starts], fill_missing=True)
-        .withColumn("_is_fact", F.isnull("_version"))
-        .withColumn("_version", F.last("_version", ignorenulls=True).over(so_far))
-        .where("_is_fact")
-        .select(*facts.columns, "_version.*")
-    )
+    version = F.struct(START_AT, *columns)
+    merged = union_all(
+        [facts, history.select(*keys, F.col(START_AT).alias(moment), version.alias("_version"))], fill_missing=True
+    ).withColumn("_is_fact", F.isnull("_version"))
+    resolved = annotate(merged, keys, [moment, "_is_fact"], {"_held": of_earlier(F.max, F.col("_version"))}, long=long)
+    return resolved.where("_is_fact").select(*facts.columns, *(f"_held.{name}" for name in columns))
 
 
 def as_of_join(
@@ -61,9 +59,11 @@ def as_of_join(
     keys: Sequence[str],
     moment: str,
     columns: Sequence[str],
+    *,
+    long: bool,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """`as_of` for any number of facts per key.
+    """`as_of` for any number of facts per key and moment. Only the history decides whether it is `long`.
 
     Every slice needs all its key's versions, so it gets at least as many facts. The copies then at most double
     the work, however long a history is.
@@ -73,7 +73,7 @@ def as_of_join(
     slice_size = F.greatest(F.lit(rows_per_slice), F.count_if(~is_fact))
     loads = sides.groupBy(*keys).agg((F.count_if(is_fact) / slice_size).alias("_load"))
     salted, copied = _salt_hot_keys(facts, history, list(keys), loads)
-    return as_of(salted, copied, [*keys, "_salt"], moment, columns).select(*facts.columns, *columns)
+    return as_of(salted, copied, [*keys, "_salt"], moment, columns, long=long).select(*facts.columns, *columns)
 
 
 def _salt_hot_keys(

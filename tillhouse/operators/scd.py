@@ -5,15 +5,18 @@ first, then tie-breakers. Nulls rank lowest. As arrival order plays no part, app
 their own result plus further changes gives the same rows as applying them to the whole log.
 
 A key that is sent very often does not overload a task. Each task reduces its rows to one per key, or per
-key and sequence value, before the shuffle. The windows that follow thus see at most one row per key and
-ingest run, a number that grows with time and not with the volume of data.
+key and sequence value, before the shuffle. If a key can still have very many versions after that,
+`tillhouse.operators.timelines` splits them between tasks.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import or_zero
+from tillhouse.operators.timelines import annotate, following, is_long, of_earlier, previous
+
 START_AT = "__start_at"
 END_AT = "__end_at"
 
@@ -40,16 +43,11 @@ def versions(changes: DataFrame, keys: Sequence[str], precedence: Sequence[str])
     return latest(changes, [*keys, sequence], tie_breakers or [sequence])
 
 
-def timeline(keys: Sequence[str], sequence: str = "_ingested_at") -> WindowSpec:
-    """The window over one key's versions, oldest first."""
-    return Window.partitionBy(*keys).orderBy(sequence)
-
-
 def history(changes: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """Every version with the span it holds for: from `__start_at` up to `__end_at`, which is null if open."""
     sequence = precedence[0]
-    spans = {START_AT: F.col(sequence), END_AT: F.lead(sequence).over(timeline(keys, sequence))}
-    return versions(changes, keys, precedence).withColumns(spans)
+    started = versions(changes, keys, precedence).withColumn(START_AT, F.col(sequence))
+    return annotate(started, keys, [sequence], {END_AT: following(F.col(sequence))}, long=is_long(changes, sequence))
 
 
 def open_versions(dimension: DataFrame) -> DataFrame:
@@ -57,43 +55,44 @@ def open_versions(dimension: DataFrame) -> DataFrame:
     return dimension.where(F.col(END_AT).isNull())
 
 
-def runs(
-    key_versions: DataFrame, keys: Sequence[str], tracked: Sequence[str], sequence: str = "_ingested_at"
-) -> DataFrame:
+def runs(key_versions: DataFrame, keys: Sequence[str], tracked: Sequence[str], sequence: str) -> DataFrame:
     """A history that merges neighbouring versions whose `tracked` columns are equal.
 
     Returns the keys, the tracked columns, each run's span and its `version_count`.
     """
-    in_order = timeline(keys, sequence)
-    state = F.struct(*tracked)
-    openers = key_versions.withColumns(
-        {
-            "_opens_run": ~state.eqNullSafe(F.lag(state).over(in_order)),
-            "_position": F.row_number().over(in_order),
-            "_past_end": F.count("*").over(Window.partitionBy(*keys)) + 1,
-        }
-    ).where("_opens_run")
-    next_position = F.coalesce(F.lead("_position").over(in_order), "_past_end")
-    return openers.select(
-        *keys,
-        *tracked,
-        F.col(sequence).alias(START_AT),
-        F.lead(sequence).over(in_order).alias(END_AT),
-        (next_position - F.col("_position")).alias("version_count"),
+    state, long = F.struct(*tracked), is_long(key_versions, sequence)
+    looks = {"_before": previous(state), "_position": of_earlier(F.sum, F.lit(1)), "_goes_on": following(F.lit(True))}
+    # A key's last version is kept for now, as its position tells where the last run ends.
+    milestones = (
+        annotate(key_versions, keys, [sequence], looks, long=long)
+        .withColumns({"_opens": ~state.eqNullSafe(F.col("_before")), "_position": or_zero("_position")})
+        .where("_opens OR _goes_on IS NULL")
+    )
+    opens, position = F.col("_opens"), F.col("_position")
+    ends = {
+        END_AT: following(F.when(opens, F.col(sequence))),
+        "_end_position": following(F.when(opens, position).otherwise(position + 1)),
+    }
+    version_count = F.coalesce(F.col("_end_position") - position, F.lit(1))
+    return (
+        annotate(milestones, keys, [sequence], ends, long=long)
+        .where(opens)
+        .select(*keys, *tracked, F.col(sequence).alias(START_AT), END_AT, version_count.alias("version_count"))
     )
 
 
-def movements(key_versions: DataFrame, keys: Sequence[str], columns: Sequence[str], sequence: str) -> DataFrame:
-    """Each version as an entry (`sign` 1) of its `columns`, and an exit (-1) of those of the version before it.
+def movements(period_ends: DataFrame, keys: Sequence[str], columns: Sequence[str], period: str) -> DataFrame:
+    """Each state as an entry (`sign` 1) of its `columns`, and an exit (-1) of those of the state before it.
 
-    A running total of movements gives the state at any time without repeating a key for every period in which
-    it did not change. `is_first` marks the entry of a key's first version.
+    `period_ends` has at most one row per key and calendar `period`. A running total of movements gives the state
+    at any time without repeating a key for every period in which it did not change. `is_first` marks the entry of
+    a key's first state.
     """
-    previous = F.lag(F.struct(*columns)).over(timeline(keys, sequence))
-    both = F.stack(F.lit(2), F.lit(1), F.struct(*columns), F.lit(-1), "_previous").alias("sign", "_state")
+    before = F.lag(F.struct(*columns)).over(Window.partitionBy(*keys).orderBy(period))
+    both = F.stack(F.lit(2), F.lit(1), F.struct(*columns), F.lit(-1), "_before").alias("sign", "_state")
     return (
-        key_versions.withColumn("_previous", previous)
-        .select(sequence, F.isnull("_previous").alias("is_first"), both)
+        period_ends.withColumn("_before", before)
+        .select(period, F.isnull("_before").alias("is_first"), both)
         .where(F.col("_state").isNotNull())
-        .select(sequence, "_state.*", "sign", "is_first")
+        .select(period, "_state.*", "sign", "is_first")
     )

@@ -76,10 +76,6 @@ class Extract:
         """The entity's silver rows as a stream."""
         return cleaning.clean(self.record_stream(entity), entity)
 
-    def versions(self, entity: Entity) -> DataFrame:
-        """The newest silver row of each key in each ingest run."""
-        return cleaning.rederive(scd.versions(self.silver(entity), [entity.key], entity.precedence), entity)
-
     def current(self, entity: Entity) -> DataFrame:
         """The newest silver row of each key."""
         return cleaning.rederive(scd.latest(self.silver(entity), [entity.key], entity.precedence), entity)

@@ -2,16 +2,17 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.domain import ORDERS, Entity
 from tillhouse.functions.categories import first_match, translate
 from tillhouse.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, micros_between, utc_date
 from tillhouse.functions.numbers import or_zero
-from tillhouse.operators import cleaning, scd
+from tillhouse.operators import cleaning
 from tillhouse.operators.frames import cached, union_all
 from tillhouse.operators.parsing import RESCUED_DATA
+from tillhouse.operators.timelines import annotate, is_long, of_earlier
 from tillhouse.sources.tables import Batch, Table
 from tillhouse.streaming.runner import BatchListener, drain, log_batch, state_table
 from tillhouse.streaming.upserts import maintain_derived
@@ -26,10 +27,10 @@ def status_regressions(versions: DataFrame) -> DataFrame:
     Versions with an unknown status are passed over.
     """
     staged = versions.withColumn("stage", translate(F.col("status"), _STAGES)).where(F.col("stage").isNotNull())
-    earlier = scd.timeline(["order_id"]).rowsBetween(Window.unboundedPreceding, -1)
     furthest_first = F.struct((-F.col("stage")).alias("minus_stage"), "_ingested_at", "status")
+    looks = {"reached": of_earlier(F.min, furthest_first)}
     return (
-        staged.withColumn("reached", F.min(furthest_first).over(earlier))
+        annotate(staged, ["order_id"], ["_ingested_at"], looks, long=is_long(versions))
         .where(F.col("stage") < -F.col("reached.minus_stage"))
         .select(
             "order_id",
