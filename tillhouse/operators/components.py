@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import ROWS_PER_SLICE, lookup
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, release
 
 _LeftJoin = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
 
@@ -29,7 +29,8 @@ def connected_components(links: DataFrame, rows_per_slice: int = ROWS_PER_SLICE)
     while not (shape := _shape(edges)).is_star_forest:
         join = partial(lookup, rows_per_slice=rows_per_slice) if shape.most_edges > rows_per_slice else _plain_join
         for step in (_large_star, _small_star):
-            edges = materialize(step(edges, join), "components")
+            previous, edges = edges, materialize(step(edges, join), "components")
+            release(previous)
     return edges
 
 

@@ -4,11 +4,17 @@ import functools
 import tempfile
 import uuid
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.filesystem import FileSystem
+
 _SETTING = "spark.checkpoint.dir"
 
+# The folder that `materialize` made for each frame that it returned. Nothing else is ever released.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 @functools.cache
 def _local_root() -> tempfile.TemporaryDirectory:
@@ -23,7 +29,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """
     root = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"set {_SETTING} to a folder that all executors share")
         root = Path(_local_root().name).as_uri()
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
@@ -34,4 +40,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the scratch space of frames that `materialize` returned. No plan may read them afterwards."""
+    for rows in frames:
+        folder = _FOLDERS.pop(rows)
+        FileSystem(rows.sparkSession, folder).remove(folder)

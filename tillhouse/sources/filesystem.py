@@ -52,6 +52,10 @@ class FileSystem:
             stream.close()
         self.rename(draft, path)
 
+    def remove(self, folder: str) -> None:
+        """Delete a folder that the caller made itself, with everything in it."""
+        self._hadoop.delete(self._path(folder), True)
+
     def rename(self, source: str, target: str) -> None:
         """Move a file or folder to a name that must still be free."""
         if self.exists(target):
