@@ -27,6 +27,11 @@ def union_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(label).alias(column), "*") for label, rows in frames.items())
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions into which the frame's session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a file scan out to all cores if it has too few splits to keep them equally busy.
 

@@ -12,15 +12,15 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import shuffle_partitions, union_all
 from tillhouse.operators.scd import START_AT
 from tillhouse.operators.timelines import annotate, of_earlier
 
 ROWS_PER_SLICE = 20_000
-_MAX_SLICES = 8192
 
-# Bounds the list that is broadcast. A key that does not make it has under 0.1% of the rows, and is joined whole.
-_MAX_HOT_KEYS = 1000
+# A slice holds at least this fraction of an average partition. A key is hot if it fills more than one slice, so
+# there are at most this many hot keys per partition, which bounds the list that is broadcast.
+_SLICES_PER_PARTITION = 16
 
 
 def lookup(
@@ -29,9 +29,15 @@ def lookup(
     keys: Sequence[str],
     how: Literal["inner", "left"] = "left",
     rows_per_slice: int = ROWS_PER_SLICE,
+    *,
+    count_on: DataFrame | None = None,
 ) -> DataFrame:
-    """Join facts to a dimension that has one row per key, with the same result as a plain join."""
-    loads = facts.groupBy(*keys).agg((F.count("*") / rows_per_slice).alias("_load"))
+    """Join facts to a dimension that has one row per key, with the same result as a plain join.
+
+    If the facts are costly to compute, pass the rows that they come from as `count_on`, to find the hot keys there.
+    """
+    counted = (facts if count_on is None else count_on).select(*keys).dropna()
+    loads = counted.groupBy(*keys).agg(F.count("*").alias("_facts"), F.lit(rows_per_slice).alias("_least"))
     salted, copied = _salt_hot_keys(facts, dimension, list(keys), loads)
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
@@ -70,8 +76,8 @@ def as_of_join(
     """
     is_fact = F.col("_is_fact")
     sides = facts.select(*keys, F.lit(True).alias("_is_fact")).union(history.select(*keys, F.lit(False)))
-    slice_size = F.greatest(F.lit(rows_per_slice), F.count_if(~is_fact))
-    loads = sides.groupBy(*keys).agg((F.count_if(is_fact) / slice_size).alias("_load"))
+    least = F.greatest(F.lit(rows_per_slice), F.count_if(~is_fact))
+    loads = sides.dropna().groupBy(*keys).agg(F.count_if(is_fact).alias("_facts"), least.alias("_least"))
     salted, copied = _salt_hot_keys(facts, history, list(keys), loads)
     return as_of(salted, copied, [*keys, "_salt"], moment, columns, long=long).select(*facts.columns, *columns)
 
@@ -81,11 +87,12 @@ def _salt_hot_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """Give each fact one `_salt` and each dimension row every salt of its key.
 
-    `loads` says how many slices the facts of each key fill. A key that is not hot only has salt 0.
+    `loads` has the number of `_facts` of each key, and the `_least` that are worth a slice. A key that is not hot
+    only has salt 0.
     """
-    slices = F.least(F.ceil("_load"), F.lit(_MAX_SLICES)).cast("int")
-    hottest = loads.where(F.col("_load") > 1).orderBy(F.desc("_load"), *keys).limit(_MAX_HOT_KEYS)
-    hot_keys = F.broadcast(hottest.select(*keys, slices.alias("_slices")))
+    fair_share = loads.agg(F.sum("_facts")).scalar() / (_SLICES_PER_PARTITION * shuffle_partitions(facts))
+    slices = F.ceil(F.col("_facts") / F.greatest("_least", fair_share)).cast("int")
+    hot_keys = F.broadcast(loads.select(*keys, slices.alias("_slices")).where(F.col("_slices") > 1))
     slice_count = F.coalesce("_slices", F.lit(1))
     # The partition number spreads exact copies too. Unlike a random salt, it is the same after a retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), slice_count)
