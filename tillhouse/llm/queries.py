@@ -2,12 +2,18 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import mixing, quality, sharding, simhash
+from tillhouse.llm import extraction, mixing, pii, quality, sharding, simhash
 from tillhouse.llm.corpus import read_table
+from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.documents import text_or_empty
+from tillhouse.llm.lattice import UnigramModel
+from tillhouse.llm.pii_candidates import KINDS
+from tillhouse.llm.pii_examples import invented_examples
+from tillhouse.llm.scoring import score_documents
+from tillhouse.llm.substrings import remove_repeated_passages
 from tillhouse.llm.token_counts import Tokenizer, count_tokens
 from tillhouse.scratch import scratch_folder
 
@@ -16,6 +22,18 @@ CONTEXT_TOKENS = 4096
 SHARDS = 64
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's base spans counted by kind and as a digest, and all its spans as text."""
+    found = pii.find_personal_data(read_table(spark, folder, "documents"), pii.fit_pii_model(invented_examples(spark)))
+    with_base = found.select("doc_id", "spans", F.filter("spans", lambda span: span["is_base"]).alias("base"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(_listed("base"), 256).alias("base_sha256")
+    return with_base.select("doc_id", *map(count, KINDS), digest, _listed("spans").alias("spans"))
+
+
 def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds the context length. Every call starts a new cache."""
     tokenizer = Tokenizer.load(_tokenizer_path(tokenizer_dir))
@@ -23,6 +41,13 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def language_model_scores(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's log probability, learned from about six in seven of them."""
+    vocabulary = UnigramModel.from_sentencepiece(_tokenizer_path(tokenizer_dir))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_documents(read_table(spark, folder, "documents"), vocabulary, held_out)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's junk statistics, and whether the fixed rules and those learned from the labels keep it."""
     docs = read_table(spark, folder, "documents")
@@ -31,6 +56,21 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_table(spark, folder, "pages")
+    extracted = extraction.extract_main_text(pages, extraction.fit_block_classifier(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and how much of the best covered one."""
+    found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    coverage = F.coalesce(F.array_max("matches.coverage"), F.lit(0.0)).alias("coverage")
+    item_ids = F.array_join(F.col("matches.item_id").cast("array<string>"), ",").alias("item_ids")
+    return found.select("doc_id", "contaminated", "n_items", coverage, item_ids)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the standard mix takes of each document."""
     mixed = mixing.mix_sources(read_table(spark, folder, "documents"), standard_recipe())
@@ -50,6 +90,12 @@ def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
     return written.select("doc_id", "shard", "slot", F.octet_length(text_or_empty()).cast("long").alias("n_bytes"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses as repeats of earlier documents, and a digest of the text that is left."""
+    cleaned = remove_repeated_passages(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def standard_recipe() -> mixing.Recipe:
     """A mix as large as the corpus, in which the sources weigh 1, 2, 3, 1, 2, 3 and so on."""
     return mixing.Recipe(weight=F.col("source_rank") % 3 + 1, shards=SHARDS)
@@ -60,5 +106,15 @@ def standard_shards() -> list[int]:
     return sharding.lookup_table(dict.fromkeys(range(SHARDS), 1))
 
 
+def _listed(spans: str) -> Column:
+    """Spans as `kind:start:end`, ordered by kind and then by position, and joined by commas."""
+
+    def entry(span: Column) -> Column:
+        label = F.concat_ws(":", span["kind"], span["start"], span["end"]).alias("label")
+        return F.struct(F.array_position(F.lit(list(KINDS)), span["kind"]), span["start"], span["end"], label)
+
+    return F.array_join(F.sort_array(F.transform(spans, entry))["label"], ",")
+
+
 def _tokenizer_path(tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
