@@ -18,6 +18,13 @@ CORRUPT_RECORD = "_corrupt_record"
 # By default Spark also reads single quotes, and NaN or Infinity with and without quotes.
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The text up to the next number that Spark would not give back as it was written, and that number. Strings and
+# whole numbers other than -0 are passed over.
+_UP_TO_INEXACT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|(?!-0)-?[0-9]++(?![.eE])|[^"0-9-]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
+)
+
 
 def is_blank() -> Column:
     """Whether a `json_line` is empty or all spaces. Such lines are not records."""
@@ -32,14 +39,26 @@ def with_members(
     As strings, JSON strings lose their quotes and other values keep their JSON text. As variants, which
     are slower to read, the values keep their kind.
     """
-    # Spark's parser stops after the first value. Enclosing the text in an array that an empty object closes
+    # A text cannot contain its own hash, so this mark is told apart from anything that a source sends.
+    marked = rows.withColumn("_mark", F.concat(F.lit("#"), F.hex(F.xxhash64(column)), F.lit(";")))
+    mark, quote, text = F.col("_mark"), F.lit('"'), F.col(column)
+    if values == "string":
+        # Spark would print 1.10 as 1.1, so such numbers pass through the parser as marked strings.
+        text = F.regexp_replace(text, _UP_TO_INEXACT_NUMBER, F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, quote))
+
+    def unmarked(_: Column, value: Column) -> Column:
+        bare = F.replace(F.replace(F.replace(value, F.concat(quote, mark)), F.concat(mark, quote)), mark)
+        return F.when(value.contains(mark), bare).otherwise(value)
+
+    # Spark's parser stops after the first value. Enclosing the text in an array that a marked object closes
     # exposes anything that trails the object, such as a second record on the same line.
-    enclosed = F.concat(F.lit("["), column, F.lit(",{}]"))
-    parsed = rows.withColumn("_objects", F.from_json(enclosed, f"array<map<string,{values}>>", _STRICT_JSON))
-    is_alone = (F.size("_objects") == 2) & (F.size(F.get("_objects", 1)) == 0)
+    enclosed = F.concat(F.lit("["), text, F.lit(',{"'), mark, F.lit('":0}]'))
+    parsed = marked.withColumn("_objects", F.from_json(enclosed, f"array<map<string,{values}>>", _STRICT_JSON))
+    is_alone = (F.size("_objects") == 2) & F.array_contains(F.map_keys(F.get("_objects", 1)), mark)
     members = F.when(is_alone, F.get("_objects", 0))
+    members = F.transform_values(members, unmarked) if values == "string" else members
     # Filters are not pushed through a generator, so a later test on `members` does not parse the text again.
-    return parsed.withColumn("members", F.explode(F.array(members))).drop("_objects")
+    return parsed.withColumn("members", F.explode(F.array(members))).drop("_objects", "_mark")
 
 
 def with_typed_fields(lines: DataFrame, entity: Entity) -> DataFrame:
