@@ -80,11 +80,19 @@ def test_churn_ranks_better_than_recency_and_is_calibrated(spark, medium_extract
     assert scored.churn_score.mean() == pytest.approx(scored.churned.mean(), abs=0.1)
 
 
-def test_churn_stays_calibrated_after_a_sale_at_which_every_buyer_ordered(spark, medium_extract):
+@pytest.mark.parametrize("event", ["slow start", "sale to all", "sale to some"])
+def test_churn_ranks_well_and_stays_calibrated_in_an_uneven_history(spark, medium_extract, event):
     orders = Extract(spark, medium_extract).current(ORDERS).select("customer_id", "order_date")
     sale = orders.where(F.col("order_date") < CHURN_CUTOFF).withColumn("order_date", F.lit(CHURN_CUTOFF - timedelta(9)))
-    scored = churn.score_churn(orders.union(sale), CHURN_CUTOFF).toArrow().to_pandas()
-    assert scored.recency_days.max() == 9
+    early_day = F.date_sub(F.lit(orders.agg(F.min("order_date")).first()[0]), F.col("id").cast("int") + 1)
+    added = {
+        "slow start": spark.range(300).select(F.format_string("early-%d", "id"), early_day),
+        "sale to all": sale,
+        "sale to some": sale.where(F.hash("customer_id") % 3 == 0),
+    }
+    scored = churn.score_churn(orders.union(added[event]), CHURN_CUTOFF).toArrow().to_pandas()
+    by_model, by_recency = (area_under_curve(scored.churned, scored[name]) for name in ("churn_score", "recency_days"))
+    assert by_model > max(by_recency - 0.02, 0.8)
     assert scored.churn_score.mean() == pytest.approx(scored.churned.mean(), abs=0.1)
 
 

@@ -6,67 +6,78 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.models.logistic import learn_probability
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, release
 
 _PRIOR_WEIGHT = 4.0
 
-# A day is a peak day if it has more than this many times the orders of the median day.
-_PEAK_FACTOR = 5
+# Habit is taken to explain up to this many times the median orders of the days around, so many on either side.
+_HABITUAL_SWING = 3
+_DAYS_AROUND = 14
 
 
 def score_churn(orders: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
     """Give each buyer before `cutoff` a `churn_score`: the chance of no order in the `horizon_days` from then on.
 
     The model learns the same question asked one horizon earlier, whose answers are all known by the cutoff.
-    Its features look back over fixed spans, so they mean the same although the history has since grown. An order
-    on a peak day is not taken as a sign of habit: after a one-off sale, nearly everyone would look loyal.
-    `churned` is what actually happened, and has no influence on any score.
+    Its features look back over fixed spans, so they mean the same although the history has since grown.
+
+    After a one-off sale nearly everyone would look loyal. So every order counts with the chance that habit explains
+    it, and features and answers are expectations under those chances. `churned` is what actually happened, and has
+    no influence on any score.
     """
-    age = _days_before(cutoff)
+    age = F.datediff(F.lit(cutoff), "order_date")
+    visits = materialize(orders.groupBy("customer_id", age.alias("age")).agg(F.count("*").alias("orders")), "churn")
+    is_past = F.col("age") > 0
+    # A buyer's list has at most one entry per day of the calendar.
+    past = F.sort_array(F.collect_list(F.when(is_past, F.struct("age", "orders", "habitual"))), asc=False)
     histories = (
-        orders.join(F.broadcast(_peak_days(orders.where(age > 0))), "order_date", "left")
+        visits.join(F.broadcast(_habitual_shares(visits.where(is_past))), "age", "left")
         .groupBy("customer_id")
         .agg(
-            F.count_if(age > 0).alias("order_count"),
-            F.min(F.when(age > 0, age)).alias("recency_days"),
-            _has_churned(age, horizon_days).alias("churned"),
-            _habit(cutoff - timedelta(days=horizon_days), horizon_days).alias("earlier"),
-            _habit(cutoff, horizon_days).alias("at_cutoff"),
+            F.sum(F.when(is_past, F.col("orders"))).alias("order_count"),
+            F.min(F.when(is_past, F.col("age"))).alias("recency_days"),
+            (F.count_if(F.col("age").between(1 - horizon_days, 0)) == 0).alias("churned"),
+            past.alias("past"),
         )
+        .where(F.col("order_count") > 0)
     )
-    buyers = materialize(histories.where(F.col("order_count") > 0), "churn")
-    features = [
-        F.least(F.col("idle_days") / horizon_days, F.lit(2.0)),
-        F.log1p("orders_last_period"),
-        F.log1p("orders_last_two_periods"),
-    ]
-    training = buyers.select("earlier.*").where(F.col("idle_days").isNotNull())
-    churn = learn_probability(training, F.col("lapsed"), features, _PRIOR_WEIGHT)
+    habits = {"earlier": _habit(horizon_days, horizon_days), "at_cutoff": _habit(0, horizon_days)}
+    buyers = materialize(histories.withColumns(habits).drop("past"), "churn")
+    release(visits)
+    features = [F.col("idle_days") / horizon_days, F.log1p("orders_last_period"), F.log1p("orders_last_two_periods")]
+    churn = learn_probability(buyers.select("earlier.*").where("is_buyer"), F.col("lapsed"), features, _PRIOR_WEIGHT)
     scored = buyers.select("*", "at_cutoff.*").withColumn("churn_score", churn)
     return scored.select("customer_id", "order_count", "recency_days", "churned", "churn_score")
 
 
-def _days_before(cutoff: date) -> Column:
-    return F.datediff(F.lit(cutoff), "order_date")
+def _habitual_shares(visits: DataFrame) -> DataFrame:
+    """Per day, by its `age`: the share of its orders that is `habitual`. The calendar bounds window and result."""
+    around = Window.orderBy("age").rowsBetween(-_DAYS_AROUND, _DAYS_AROUND)
+    daily = visits.groupBy("age").agg(F.sum("orders").alias("orders"))
+    share = _HABITUAL_SWING * F.percentile("orders", 0.5).over(around) / F.col("orders")
+    return daily.select("age", F.least(share, F.lit(1.0)).alias("habitual"))
+
 
+def _habit(days_ago: int, horizon_days: int) -> Column:
+    """What a buyer's `past` says about them as of so many days before the cutoff, and the chance that they `lapsed`."""
 
-def _has_churned(age: Column, horizon_days: int) -> Column:
-    return F.count_if(age.between(1 - horizon_days, 0)) == 0
+    def days(first: int, last: int) -> Column:
+        return F.filter("past", lambda day: (day["age"] - days_ago).between(first, last))
 
+    def without_habit(day: Column) -> Column:
+        return F.pow(1 - day["habitual"], day["orders"])
 
-def _peak_days(orders: DataFrame) -> DataFrame:
-    """Each peak `order_date`, marked `is_peak`. The calendar bounds both the window and the result."""
-    daily = orders.groupBy("order_date").count().withColumn("usual", F.median("count").over(Window.partitionBy()))
-    peaks = daily.where(F.col("count") > _PEAK_FACTOR * F.col("usual"))
-    return peaks.select("order_date", F.lit(True).alias("is_peak"))
+    def idle_since(idle: Column, day: Column) -> Column:
+        return without_habit(day) * idle + (1 - without_habit(day)) * (day["age"] - days_ago)
 
+    def orders_within(span: int) -> Column:
+        return F.aggregate(days(1, span), F.lit(0.0), lambda total, day: total + day["orders"] * day["habitual"])
 
-def _habit(cutoff: date, horizon_days: int) -> Column:
-    """Aggregate: a buyer's orders on ordinary days before `cutoff`, and whether those `lapsed` after it."""
-    age = F.when(F.col("is_peak").isNull(), _days_before(cutoff))
+    lapsed = F.aggregate(days(1 - horizon_days, 0), F.lit(1.0), lambda chance, day: chance * without_habit(day))
     return F.struct(
-        F.min(F.when(age > 0, age)).alias("idle_days"),
-        F.count_if(age.between(1, horizon_days)).alias("orders_last_period"),
-        F.count_if(age.between(1, 2 * horizon_days)).alias("orders_last_two_periods"),
-        _has_churned(age, horizon_days).alias("lapsed"),
+        (F.array_max("past.age") > days_ago).alias("is_buyer"),
+        F.aggregate(days(1, 2 * horizon_days), F.lit(2.0 * horizon_days), idle_since).alias("idle_days"),
+        orders_within(horizon_days).alias("orders_last_period"),
+        orders_within(2 * horizon_days).alias("orders_last_two_periods"),
+        lapsed.alias("lapsed"),
     )

@@ -7,7 +7,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, release
 
 # Features are rounded to this many places for training.
 _FEATURE_PLACES = 1
@@ -26,7 +26,7 @@ def learn_probability(
 
     Args:
         examples: The rows to learn from.
-        outcome: A non-null boolean.
+        outcome: A non-null boolean, or its probability.
         features: Non-null numbers of about unit scale. A constant term is added.
         prior_weight: How many imaginary examples say of each term that it has no effect. They keep the fit
             finite when there are few examples, only one outcome, or a feature that never varies.
@@ -51,5 +51,6 @@ def learn_probability(
     )
     training = materialize(cells.unionByName(prior), "training-cells")
     coefficients = regression.fit(training.withColumn("features", array_to_vector("terms"))).coefficients
+    release(training)
     log_odds = sum((float(c) * term for c, term in zip(coefficients, terms, strict=True)), offset)
     return 1 / (1 + F.exp(-F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))))
