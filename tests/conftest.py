@@ -26,13 +26,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_extract():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample extracts sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_extract():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_extract(sample_data):
+    return str(sample_data / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_extract(sample_data):
+    return str(sample_data / "sf0.01")
 
 
 @pytest.fixture(scope="session")

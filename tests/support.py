@@ -3,6 +3,7 @@
 import json
 import math
 from datetime import UTC, date, datetime, timedelta
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -60,6 +61,23 @@ def rows_of(result, *columns):
     return list(zip(*(table[name].to_pylist() for name in columns or table.column_names), strict=True))
 
 
+def records_moved(spark, action):
+    """How many records Spark's tasks read from and write to files while the action runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    last_before = next((stage.stageId() for stage in stages()), -1)
+    action()
+    new = list(takewhile(lambda stage: stage.stageId() > last_before, stages()))
+    return sum(stage.inputRecords() for stage in new), sum(stage.outputRecords() for stage in new)
+
+
 def database(extract):
     """An in-process DuckDB connection with a view for each of the extract's tables."""
     connection = duckdb.connect()

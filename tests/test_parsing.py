@@ -7,6 +7,10 @@ from datetime import date
 from tests.support import frame, rows_of, run_at
 from tillhouse.domain import CUSTOMERS, LINE_ITEMS, ORDERS
 from tillhouse.operators import evolution, parsing
+from tillhouse.sources.extract import LANDING_LINE_SCHEMA
+from tillhouse.sources.landing import LandingZone
+from tillhouse.sources.namespaces import Namespace
+from tillhouse.streaming.appends import ingest
 
 
 def parse(spark, entity, lines):
@@ -39,10 +43,18 @@ def test_text_takes_every_value(spark):
     assert parsed == [(text, None) for text in [' é"', "", "7", "1.0", "false", '{"z":1,"a":[2]}']]
 
 
+def test_a_number_in_a_text_field_stays_as_it_was_written(spark):
+    numbers = ["1.10", "1e2", "12345678.5", "1e999", "-0", "-0.50E-07", "0.12345678901234567890123"]
+    nested = ['{"a":[1.10,-2,"x\\", 2.50}"],"b":1E2}', "[0.10]"]
+    assert parse_values(spark, ORDERS, "order_id", numbers + nested) == [(text, None) for text in numbers + nested]
+    [(amount, extra)] = rows_of(parse(spark, ORDERS, ['{"total_amount":1.10,"new":1.10}']), "total_amount", "_extra_fields")
+    assert (amount, extra) == (1.1, [("new", "1.10")])
+
+
 def test_a_line_that_cannot_be_read_as_one_object_is_rescued_whole(spark):
     record = '{"order_id":"O1"}'
     lines = [record[:-1], "null", f"[{record}]", record * 2, f"{record},{record}", f"{record}]", "{'a':1}", "\t"]
-    lines += [f"{record},{record}]", '{"total_amount":{"a":1,"a":2}}']
+    lines += [f"{record},{record}]", '{"total_amount":{"a":1,"a":2}}', record + ",{}] junk", "{1.5:2}", '{"a":01.5}']
     parsed = rows_of(parse(spark, ORDERS, lines), "order_id", "rescued", "_rescued_data")
     assert [(key, names, json.loads(data)) for key, names, data in parsed] == [
         (None, "*", {"_corrupt_record": line}) for line in lines
@@ -86,12 +98,12 @@ def test_wrong_case_names_are_rescued_and_unknown_ones_are_not(spark):
 
 
 def test_spellings_of_a_new_field_share_one_text_column(spark):
-    parsed = parse(spark, ORDERS, ["{}", '{"Coupon":null,"coupon":"A"}', '{"COUPON":5,"tags":["x"]}'])
+    parsed = parse(spark, ORDERS, ["{}", '{"Coupon":null,"coupon":"A"}', '{"COUPON":5,"tags":["x"],"coupon":"B"}'])
     widened = evolution.widen(parsed, evolution.discover_fields(parsed, known=[]))
     assert rows_of(widened, "coupon", "tags", "_extra_fields") == [
         (None, None, None),
         ("A", None, None),
-        ("5", '["x"]', None),
+        ("5", '["x"]', '{"coupon":"B"}'),
     ]
     assert rows_of(evolution.added_column_report(widened)) == [("coupon", run_at(1), 2, 1), ("tags", run_at(2), 1, 2)]
 
@@ -103,12 +115,13 @@ def test_a_new_field_cannot_shadow_a_lineage_column(spark):
     assert rows_of(widened, "_ingested_at", *(field.column for field in fields)) == [(run_at(0), "soon", "2", "1")]
 
 
-def test_fields_beyond_the_column_limit_are_kept_as_json(spark):
-    parsed = parse(spark, ORDERS, ['{"a":1}', '{"b":2,"c":3}', '{"old":4}'])
-    fields = evolution.discover_fields(parsed, known=[evolution.AddedField("old", 0)], max_columns=2)
-    assert [field.name for field in fields] == ["old", "a"]
-    assert rows_of(evolution.widen(parsed, fields), "old", "a", "_extra_fields") == [
-        (None, "1", None),
-        (None, None, '{"b":"2","c":"3"}'),
-        ("4", None, None),
-    ]
+def test_hundreds_of_new_fields_over_two_deliveries_all_become_columns(spark, tmp_path):
+    landing, names = LandingZone(spark, str(tmp_path / "landing")), [f"field_{n:03d}" for n in range(520)]
+    for run, delivered in enumerate([names[:300], names[250:]]):
+        line = (f"{run}.json", run_at(run), json.dumps(dict.fromkeys(delivered, run)))
+        landing.land_lines(ORDERS, frame(spark, LANDING_LINE_SCHEMA, [line]))
+        bronze = Namespace(spark, "wide", str(tmp_path / "wide")).table("orders", [], "Orders.", evolving=True)
+        ingest(landing.stream_lines(ORDERS), ORDERS, bronze)
+    report = rows_of(evolution.added_column_report(bronze.read()), "column_name", "filled_rows")
+    assert report == list(zip(names, [1] * 250 + [2] * 50 + [1] * 220, strict=True))
+    assert set(rows_of(spark.table("wide.orders"), names[0], names[-1])) == {("0", None), (None, "1")}

@@ -6,12 +6,13 @@ from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.expectations import REFINED, control_totals, expected_tables
-from tests.support import assert_same_rows, database, expected, frame, rows_of, run_at, silver
+from tests.support import assert_same_rows, bronze, database, expected, frame, rows_of, run_at, silver
 from tillhouse.defaults import REPORT_DATE
-from tillhouse.domain import ENTITIES, ORDERS
+from tillhouse.domain import ENTITIES, LINE_ITEMS, ORDERS
 from tillhouse.plans import audit, dashboard, queries, recovery_drill, restatement
 from tillhouse.plans.compaction import compact_warehouse
 from tillhouse.plans.refresh import backfill, rebuild_gold, refresh, refresh_aggregates
@@ -20,7 +21,7 @@ from tillhouse.sources.extract import Extract
 from tillhouse.sources.file_stream import BatchSize
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.namespaces import Namespace
-from tillhouse.sources.tables import Batch
+from tillhouse.sources.tables import Batch, Table
 from tillhouse.specs import spec_sql
 
 
@@ -46,7 +47,7 @@ def test_a_warehouse_through_backfill_deliveries_compaction_and_an_idle_run(spar
     warehouse.register()
     wanted = expected_tables(awkward_extract, records=True, deliveries=True)
     listed = {table.name: table for layer in layers for table in spark.catalog.listTables(layer)}
-    assert listed.keys() == wanted.keys()
+    assert listed.keys() == {name + suffix for name in wanted for suffix in ("", "_writes")}
     assert all(table.description for table in listed.values())
     for name in REFINED:
         assert_same_rows(spark.table(f"{listed[name].database}.{name}"), wanted[name])
@@ -87,10 +88,36 @@ def test_restating_touched_days_equals_summarizing_everything(spark, awkward_ext
     for number in (0, 1, 1, 2):
         share = changes.where(F.pmod(F.hash(*changes.columns), F.lit(3)) == number)
         restatement.apply_order_changes(gold, share, Batch("test", number))
+        refresh_aggregates(gold)
+    assert len(gold.daily_sales_summary().pointer().folders) == 3
     assert_same_rows(gold.daily_sales_summary().read(), expected(awkward_extract, "daily_sales_summary"))
     assert_same_rows(gold.keyed(ORDERS).read(), expected(awkward_extract, "orders_current"))
 
 
+@pytest.mark.parametrize("stopped_table", ["daily_sales_summary", "orders_current"])
+def test_a_refresh_restates_only_the_touched_days_even_after_a_stop(spark, monkeypatch, stopped_table):
+    landing, warehouse = LandingZone.scratch(spark), Warehouse.scratch(spark)
+    orders = [{"order_id": f"O{n}", "order_date": date(2025, 6, n % 20 + 1)} for n in range(100)]
+    backfill(warehouse, {entity: bronze(spark, entity, *(orders if entity is ORDERS else [{}])) for entity in ENTITIES})
+    refresh(landing, warehouse)
+    moved = {"order_id": "O2", "order_date": date(2025, 6, 9), "_ingested_at": run_at(1)}
+    backfill(warehouse, {ORDERS: bronze(spark, ORDERS, moved)}, 1)
+
+    def stop(table):
+        if table.name == stopped_table:
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "register", stop)
+        refresh(landing, warehouse)
+    refresh(landing, warehouse)
+    summary = warehouse.gold.daily_sales_summary()
+    _, restated = summary.pointer().folders
+    days = rows_of(spark.read.parquet(f"{summary.folder}/{restated}"), "order_date", "total_orders")
+    assert sorted(days) == [(date(2025, 6, 3), 4), (date(2025, 6, 9), 6)]
+    assert set(rows_of(audit.audit_warehouse(warehouse), "missing_rows", "surplus_rows")) == {(0, 0)}
+
+
 def test_a_day_that_loses_its_last_order_is_removed(spark):
     gold = GoldLayer.scratch(spark)
     rebuild_gold(gold, {ORDERS: silver(spark, ORDERS, {}, {"order_id": "O2", "order_date": date(2025, 5, 5)})})
@@ -114,14 +141,34 @@ def test_a_dashboard_whose_totals_disagree_is_not_published(spark):
     rebuild_gold(gold, {entity: silver(spark, entity, {}) for entity in ENTITIES})
     dashboard.refresh_dashboard(gold, REPORT_DATE)
     gold.keyed(ORDERS).overwrite(silver(spark, ORDERS, {"total_amount": 30.01}))
-    with pytest.raises(dashboard.InconsistentDashboardError, match="daily_trend"):
+    with pytest.raises(dashboard.InconsistentDashboardError, match="not in step"):
         dashboard.refresh_dashboard(gold, REPORT_DATE)
     assert published_revenue() == 30.0
+    stale = gold.daily_sales_summary().read()
     refresh_aggregates(gold)
     dashboard.refresh_dashboard(gold, REPORT_DATE)
+    gold.daily_sales_summary().overwrite(stale)
+    with pytest.raises(dashboard.InconsistentDashboardError, match="daily_trend"):
+        dashboard.refresh_dashboard(gold, REPORT_DATE)
     assert published_revenue() == 30.01
 
 
+def test_a_refresh_between_two_reads_of_the_dashboard_publishes_nothing(spark, monkeypatch):
+    gold, read = GoldLayer.scratch(spark), Table.read_with_pointer
+    rebuild_gold(gold, {entity: silver(spark, entity, {}) for entity in ENTITIES})
+
+    def refresh_then_read(table):
+        if table.name == "line_items_current":
+            monkeypatch.undo()
+            rebuild_gold(gold, {LINE_ITEMS: silver(spark, LINE_ITEMS, {"product_name": "Vase"})})
+        return read(table)
+
+    monkeypatch.setattr(Table, "read_with_pointer", refresh_then_read)
+    with pytest.raises(dashboard.InconsistentDashboardError, match="not in step"):
+        dashboard.refresh_dashboard(gold, REPORT_DATE)
+    assert not spark.catalog.listTables(gold.namespace.name, "report*")
+
+
 def test_clustered_write_puts_successive_sorted_ranges_into_its_files(spark, small_extract):
     layout = queries.clustered_write(spark, small_extract)
     totals = database(small_extract).sql(

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_rows, expected, rows_of, run_at, silver
 from tillhouse.domain import CUSTOMERS, ENTITIES, LINE_ITEMS, ORDERS
+from tillhouse.operators import cleaning
 from tillhouse.sources.extract import RECORD_TABLES, Extract
 from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.tables import Batch, Table
@@ -61,19 +62,18 @@ def deliver(extract, feed, number):
 
 
 def run_with_a_stop_after_every_write(run, monkeypatch):
-    """Start the job over and over, stopping it whenever a table has published, until it has nothing to write."""
-    publish = FileSystem.publish_text
+    """Start the job over and over, stopping it whenever a table has committed, until it has nothing to write."""
+    move_marker = FileSystem.move_marker
     stops = Counter()
 
-    def publish_and_stop(files, path, text):
-        publish(files, path, text)
-        table = path.rpartition("/")[0]
-        stops[table] += 1
-        if stops[table] == 1:
+    def stop_once(files, folder, name):
+        stops[folder] += 1
+        if stops[folder] == 1:
             raise InterruptedError("stopped by the test")
+        move_marker(files, folder, name)
 
     with monkeypatch.context() as patch:
-        patch.setattr(FileSystem, "publish_text", publish_and_stop)
+        patch.setattr(FileSystem, "move_marker", stop_once)
         while True:
             try:
                 run()
@@ -103,6 +103,22 @@ def test_arrival_order_batching_and_stops_change_nothing(spark, awkward_extract,
     assert_same_rows(table.read(), expected(awkward_extract, name))
 
 
+def test_late_changes_are_flagged_whatever_the_arrival_order_and_stops(spark, awkward_extract, tmp_path, monkeypatch):
+    feed, sequence = tmp_path / "feed", "_file_modified_at"
+    by_source, by_ingest = (Table(spark, str(tmp_path / name)) for name in ("by_source", "by_ingest"))
+
+    def run():
+        changes = cleaning.clean(Extract(spark, str(feed)).record_stream(ORDERS), ORDERS, keep=[sequence])
+        alerts.maintain_both_clocks(changes, sequence, by_source, by_ingest)
+
+    for number in range(BATCHES):
+        deliver(awkward_extract, feed, number)
+        run_with_a_stop_after_every_write(run, monkeypatch)
+    assert by_source.version() == by_ingest.version() == BATCHES
+    flagged = alerts.late_changes(by_source.read(), by_ingest.read(), sequence)
+    assert_same_rows(flagged, expected(awkward_extract, "orders_late_changes"))
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_a_source_without_files_gives_an_empty_table(spark, empty_extract, tmp_path, name):
     for folder in RECORD_TABLES.values():

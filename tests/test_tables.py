@@ -1,15 +1,16 @@
-"""Stored tables: atomic writes, replayed batches, partial rewrites, compaction and the catalog."""
+"""Stored tables: atomic writes, replayed batches, upserts, compaction and the catalog."""
 
 from functools import partial
-from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of
+from tests.support import frame, records_moved, rows_of
 from tillhouse.operators import scd
+from tillhouse.sources import tables
 from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.namespaces import Namespace
 from tillhouse.sources.tables import Batch, Table
@@ -60,16 +61,24 @@ def test_a_write_that_fails_midway_shows_nothing_to_readers_or_streams(spark, ta
     assert contents(table) == contents(copy) == [(0, 0), (1, 0)]
 
 
-def test_an_append_stopped_before_it_is_published_is_finished_by_its_repeat(spark, table, monkeypatch):
+@pytest.mark.parametrize(("step", "is_committed"), [("write_text", False), ("rename", False), ("move_marker", True)])
+def test_readers_and_streams_agree_wherever_an_append_is_stopped(spark, table, tmp_path, monkeypatch, step, is_committed):
     def stop(*_):
         raise InterruptedError
 
+    copy = Table(spark, str(tmp_path / "copy"))
+    table.append(keys(spark, 0, 1), Batch("a", 0))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(FileSystem, "publish_text", stop)
-        table.append(keys(spark, 0, 2), Batch("a", 0))
-    assert not table.exists()
-    table.append(keys(spark, 0, 2), Batch("a", 0))
-    assert contents(table) == [(0, 0), (1, 0)]
+        patch.setattr(FileSystem, step, stop)
+        table.append(keys(spark, 1, 2), Batch("a", 1))
+    append_stream(table.read_stream(), copy)
+    assert contents(table) == contents(copy) == [(0, 0), (1, 0)][: 1 + is_committed]
+    assert [name.partition("-")[0] for name in table.obsolete_folders()] == ["draft"] * (not is_committed)
+
+    for number in (1, 2):
+        table.append(keys(spark, number, number + 1), Batch("a", number))
+    append_stream(table.read_stream(), copy)
+    assert contents(table) == contents(copy) == [(0, 0), (1, 0), (2, 0)]
 
 
 def test_a_reader_keeps_the_state_it_started_with(spark, table):
@@ -80,24 +89,66 @@ def test_a_reader_keeps_the_state_it_started_with(spark, table):
     assert contents(table) == [(0, 0), (1, 1), (2, 1)]
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, table):
-    fill(table, keys(spark, 0, 1000), files=10)
-    before = set(table.file_sizes())
-    table.merge(frame(spark, SCHEMA, [(0, 1), (1, -1), (5000, 1)]), ["key"], newest)
-    assert len(before & set(table.file_sizes())) == 9
-    table.merge(frame(spark, SCHEMA, [(999, 2), (0, 2)]), ["key"], newest)
-    assert len(before & set(table.file_sizes())) == 8
-    assert contents(table) == [(0, 2), *((key, 0) for key in range(1, 999)), (999, 2), (5000, 1)]
+@pytest.mark.parametrize("changed", [3, 3000], ids=["listed keys", "key ranges"])
+def test_a_merge_leaves_the_stored_files_alone(spark, table, changed):
+    fill(table, keys(spark, 0, 5000), files=10)
+    before = set(table.read().inputFiles())
+    newer = keys(spark, 0, changed, version=1).withColumn("key", 2 * F.col("key"))
+    table.merge(newer.union(frame(spark, SCHEMA, [(1, -1), (4999, -1), (9000, 0)])), ["key"], newest)
+    table.merge(frame(spark, SCHEMA, [(999, 2), (0, 2), (2, 0)]), ["key"], newest)
+    assert before < set(table.read().inputFiles())
+    wanted = dict.fromkeys([*range(5000), 9000], 0) | dict.fromkeys(range(0, 2 * changed, 2), 1) | {0: 2, 999: 2}
+    assert contents(table) == sorted(wanted.items())
+
+
+@pytest.mark.parametrize("cluster_by", ["key", "scattered"])
+def test_a_merge_costs_the_same_in_a_table_ten_times_the_size(spark, tmp_path, cluster_by):
+    def cost(size):
+        table = Table(spark, str(tmp_path / str(size)), [cluster_by], files_per_write=size // 2000)
+        stored = keys(spark, 0, size).withColumn("scattered", F.hash("key"))
+        table.merge(stored, ["key"], newest)
+        change = frame(spark, f"{SCHEMA}, scattered int", [(size // 2, 1, 0)])
+        return records_moved(spark, lambda: table.merge(change, ["key"], newest))
+
+    (read_small, written_small), (read_large, written_large) = cost(4000), cost(40_000)
+    assert written_small == written_large == 1
+    assert 0 < read_large < 1.5 * read_small
+
+
+def test_patches_are_folded_without_touching_a_much_larger_folder(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PATCHED_FOLDERS", 3)
+    fill(table, keys(spark, 0, 50_000), files=1)
+    large = set(table.read().inputFiles())
+    table.replace(keys(spark, 0, 2).select("key"), keys(spark, 0, 0))
+    for version in range(1, 5):
+        table.merge(keys(spark, version, 5, version), ["key"], newest)
+        assert len(table.pointer().folders) <= 3
+    wanted = [(key, key if key < 5 else 0) for key in range(1, 50_000)]
+    assert large < set(table.read().inputFiles())
+    assert contents(table) == wanted
+    table.compact()
+    assert (len(table.read().inputFiles()), table.version()) == (1, 6)
+    assert contents(table) == wanted
 
 
-def test_every_file_is_either_current_or_obsolete(spark, table, tmp_path):
+def test_a_clustered_write_reads_its_source_once(spark, table, tmp_path):
+    keys(spark, 0, 5000).write.parquet(source := str(tmp_path / "source"))
+    read, written = records_moved(spark, lambda: append_stream(spark.readStream.schema(SCHEMA).parquet(source), table))
+    assert written == 5000 <= read < 5100
+
+
+def test_every_folder_is_either_current_or_obsolete(spark, table, tmp_path):
     table.overwrite(keys(spark, 0, 5))
     fill(table, keys(spark, 0, 100), files=3)
     table.merge(keys(spark, 0, 1, version=1), ["key"], newest)
-    obsolete = tuple(table.obsolete_paths())
-    paths = [f"{path.parent.name}/{path.name}" for path in tmp_path.rglob("part-*")]
-    assert len(obsolete) == 2
-    assert {path for path in paths if not path.startswith(obsolete)} == set(table.file_sizes())
+    assert table.obsolete_folders() == ["write-00000001"]
+    assert {path.parent.name for path in tmp_path.rglob("part-*")} == {"write-00000001", *table.pointer().folders}
+
+
+def test_a_table_keeps_its_key(spark, table):
+    table.merge(keys(spark, 0, 1), ["key"], newest)
+    with pytest.raises(ValueError, match="keyed by"):
+        table.replace(keys(spark, 0, 1).select("version"), keys(spark, 0, 1))
 
 
 def test_replace_can_empty_a_table_and_fill_it_again(spark, table):
@@ -128,8 +179,8 @@ def test_compaction_clusters_across_batches_and_leaves_streams_alone(spark, tabl
     before = contents(table)
 
     table.compact()
-    [path] = table.file_sizes()
-    stored = pq.read_table(Path(tmp_path, table.name, path))["key"].to_pylist()
+    [path] = table.read().inputFiles()
+    stored = pq.read_table(unquote(urlparse(path).path))["key"].to_pylist()
     assert stored == sorted(stored)
     table.append(keys(spark, 0, 50, version=1), Batch("a", 1))
     assert contents(table) == before
@@ -142,9 +193,9 @@ def test_compaction_clusters_across_batches_and_leaves_streams_alone(spark, tabl
 
 def test_compaction_leaves_large_files_as_they_are(spark, table):
     fill(table, keys(spark, 0, 5000), files=2)
-    before = table.file_sizes()
-    table.compact(target_bytes=min(before.values()))
-    assert table.file_sizes() == before
+    before = table.pointer()
+    table.compact(target_bytes=table.size() // 2)
+    assert table.pointer() == before
 
 
 def test_the_catalog_follows_every_write_and_shows_the_comment(spark, tmp_path):
@@ -152,9 +203,22 @@ def test_the_catalog_follows_every_write_and_shows_the_comment(spark, tmp_path):
     table = Namespace(spark, "listed", str(tmp_path / "a b")).table("keys", ["key"], comment, evolving=True)
     fill(table, keys(spark, 0, 100), files=4)
     table.merge(keys(spark, 0, 1, version=1), ["key"], newest)
-    table.append(keys(spark, 100, 101).withColumn("note", F.lit("new")), Batch("a", 0))
+    table.replace(keys(spark, 1, 2).select("key"), keys(spark, 0, 0))
+    table.append(keys(spark, 99, 101, version=1).withColumn("note", F.lit("new")), Batch("a", 0))
+    table.append(keys(spark, 0, 1, version=2), Batch("a", 1))
     assert sorted(rows_of(spark.sql("SELECT * FROM listed.keys"))) == contents(table)
     assert spark.catalog.getTable("listed.keys").description == comment
+    table.overwrite(keys(spark, 0, 1, version="first"))
+    assert rows_of(spark.table("listed.keys")) == [(0, "first")]
+
+
+def test_listing_a_table_in_the_catalog_runs_no_job(spark):
+    table = Namespace.scratch(spark).table("keys", ["key"], "Keys.", evolving=True)
+    table.append(keys(spark, 0, 1), Batch("a", 0))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    last_job = max(jobs())
+    assert records_moved(spark, table.register) == (0, 0)
+    assert max(jobs()) == last_job
 
 
 def test_a_repeated_batch_brings_a_catalog_that_fell_behind_up_to_date(spark):

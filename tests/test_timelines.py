@@ -61,3 +61,9 @@ def test_the_history_of_a_key_with_very_many_versions_is_spread_over_the_partiti
 def test_queries_return_what_their_sql_states_with_sliced_timelines(spark, scattered_extract, monkeypatch, name):
     monkeypatch.setattr(timelines, "MAX_PLAIN_VERSIONS", 0)
     assert_same_rows(ready_made_queries()[name](spark, scattered_extract), expected(scattered_extract, name))
+
+
+@pytest.mark.parametrize("long", [False, True])
+def test_a_sequence_that_cannot_be_sliced_is_refused_at_any_size(spark, long):
+    with pytest.raises(TypeError, match="timestamp or a number"):
+        timelines.annotate(frame(spark, "key int, at string", []), ["key"], ["at"], {}, long=long)

@@ -44,6 +44,9 @@ def spread(scan: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. The lineage stays, so a lost executor's share is recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
     try:
         yield rows.persist()
     finally:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, TimestampType
 
 from tillhouse.operators.frames import union_all
 
@@ -72,6 +73,8 @@ def annotate(
         looks: The new columns by name.
         long: Whether to slice the timelines, as `is_long` tells. The result is the same either way.
     """
+    if not isinstance(rows.schema[order_by[0]].dataType, TimestampType | NumericType):
+        raise TypeError(f"the sequence {order_by[0]} must be a timestamp or a number")
     valued = rows.withColumns({name: look.value for name, look in looks.items()})
 
     def seen_through(window: WindowSpec) -> dict[str, Column]:

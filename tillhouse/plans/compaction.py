@@ -20,16 +20,16 @@ def compact_warehouse(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTE
     """
 
     def compact(table: Table) -> DataFrame:
-        files_before, rows_before = table.file_sizes(), table.read()
+        rows_before, bytes_before = table.read(), table.size()
         table.compact(target_bytes)
-        files_after = table.file_sizes()
+        rows_after = table.read()
         layout = {
-            "files_before": len(files_before),
-            "files_after": len(files_after),
-            "bytes_before": sum(files_before.values()),
-            "bytes_after": sum(files_after.values()),
+            "files_before": len(rows_before.inputFiles()),
+            "files_after": len(rows_after.inputFiles()),
+            "bytes_before": bytes_before,
+            "bytes_after": table.size(),
         }
-        both = rows_before.select(F.lit(False).alias("is_after")).union(table.read().select(F.lit(True)))
+        both = rows_before.select(F.lit(False).alias("is_after")).union(rows_after.select(F.lit(True)))
         return both.agg(
             F.lit(table.name).alias("dataset"),
             *(F.lit(figure).cast("long").alias(name) for name, figure in layout.items()),

@@ -13,7 +13,7 @@ from tillhouse.domain import CUSTOMERS, LINE_ITEMS, ORDERS
 from tillhouse.operators import scd
 from tillhouse.operators.frames import cached, union_all
 from tillhouse.parallel import for_each
-from tillhouse.plans.warehouse import GoldLayer
+from tillhouse.plans.warehouse import INPUTS, GoldLayer
 
 # The names under which the datasets give their revenue.
 _REVENUE_COLUMNS = ("total_revenue", "monthly_revenue", "revenue")
@@ -23,21 +23,32 @@ _WHOLE_BOOK = ("kpi_summary", "daily_trend", "monthly_breakdown", "by_status", "
 
 
 class InconsistentDashboardError(RuntimeError):
-    """The datasets disagree, because the gold aggregates are behind the keyed tables."""
+    """The gold tables are not those of one finished refresh, or the datasets disagree."""
 
 
 def dashboard_datasets(gold: GoldLayer, report_date: date) -> dict[str, DataFrame]:
-    """The datasets by name. Each gold table is read once, so a refresh that runs meanwhile cannot mix in."""
-    orders = gold.keyed(ORDERS).read()
-    daily = gold.daily_sales_summary().read()
+    """The datasets by name, all from one state of the gold layer, whatever is written to it afterwards.
+
+    Raises:
+        InconsistentDashboardError: The aggregates were not computed from exactly the keyed tables that were read,
+            because a refresh is under way or was stopped.
+    """
+    daily, of_daily = gold.daily_sales_summary().read_with_pointer()
+    metrics, of_metrics = gold.membership_metrics().read_with_pointer()
+    customers, of_customers = gold.keyed(CUSTOMERS).read_with_pointer()
+    orders, of_orders = gold.keyed(ORDERS).read_with_pointer()
+    lines, of_lines = gold.keyed(LINE_ITEMS).read_with_pointer()
+    all_versions = of_customers.version + of_orders.version + of_lines.version
+    if (of_daily.batches.get(INPUTS), of_metrics.batches.get(INPUTS)) != (of_orders.version, all_versions):
+        raise InconsistentDashboardError("the gold aggregates are not in step with their inputs; finish the refresh")
     return {
         "kpi_summary": reports.kpi_summary(orders),
         "daily_trend": reports.daily_trend(daily),
         "monthly_breakdown": reports.monthly_breakdown(daily),
         "by_status": reports.by_status(orders),
-        "membership_data": reports.membership_data(gold.membership_metrics().read()),
-        "top_products": reports.top_products(gold.keyed(LINE_ITEMS).read()),
-        "by_region": reports.by_region(scd.open_versions(gold.keyed(CUSTOMERS).read())),
+        "membership_data": reports.membership_data(metrics),
+        "top_products": reports.top_products(lines),
+        "by_region": reports.by_region(scd.open_versions(customers)),
         "order_tiers": reports.order_tiers(orders),
         "revenue_forecast": forecast.revenue_forecast(daily, report_date),
     }
@@ -47,7 +58,7 @@ def refresh_dashboard(gold: GoldLayer, report_date: date) -> dict[str, DataFrame
     """Publish the datasets as `report_<name>` in the gold namespace, and return them as published.
 
     Raises:
-        InconsistentDashboardError: Their totals disagree. The earlier datasets then stay in place.
+        InconsistentDashboardError: They are not of one state, or their totals disagree. The earlier ones then stay.
     """
     spark = gold.namespace.spark
     datasets = dashboard_datasets(gold, report_date)

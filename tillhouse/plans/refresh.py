@@ -6,6 +6,7 @@
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,12 +14,13 @@ from tillhouse.analytics import marts
 from tillhouse.domain import CUSTOMERS, ENTITIES, LINE_ITEMS, ORDERS, Entity
 from tillhouse.operators import cleaning, scd
 from tillhouse.parallel import for_each
-from tillhouse.plans.warehouse import GoldLayer, SilverLayer, Warehouse
+from tillhouse.plans.restatement import apply_order_changes
+from tillhouse.plans.warehouse import INPUTS, GoldLayer, SilverLayer, Warehouse
 from tillhouse.sources.file_stream import EVERYTHING, BatchSize
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.tables import Batch, Table
 from tillhouse.streaming.appends import append_stream, ingest
-from tillhouse.streaming.runner import BatchListener, log_batch
+from tillhouse.streaming.runner import BatchListener, drain, log_batch
 from tillhouse.streaming.upserts import maintain_current, maintain_history
 
 
@@ -53,13 +55,19 @@ def refresh(
 
 
 def apply_changes(changes: DataFrame, entity: Entity, gold: GoldLayer, on_stored: BatchListener = log_batch) -> None:
-    """Merge a silver stream into its keyed table: history for customers, current state for the others."""
-    maintain = maintain_history if entity is CUSTOMERS else maintain_current
-    maintain(changes, gold.keyed(entity), [entity.key], entity.precedence, on_stored)
+    """Merge a silver stream into its keyed table: history for customers, current state for the others.
+
+    Orders also restate the days that they touch in the daily summary.
+    """
+    if entity is ORDERS:
+        drain(changes, gold.keyed(entity), partial(apply_order_changes, gold), on_stored)
+    else:
+        maintain = maintain_history if entity is CUSTOMERS else maintain_current
+        maintain(changes, gold.keyed(entity), [entity.key], entity.precedence, on_stored)
 
 
 def refresh_aggregates(gold: GoldLayer) -> None:
-    """Recompute each gold aggregate whose keyed tables all exist and have changed since it was stored."""
+    """Recompute each gold aggregate whose keyed tables all exist and are ahead of it."""
 
     def membership_metrics(dimension: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
         return marts.membership_metrics(scd.open_versions(dimension), orders, lines)
@@ -73,7 +81,7 @@ def refresh_aggregates(gold: GoldLayer) -> None:
         compute, entities = aggregates[table]
         inputs = [gold.keyed(entity) for entity in entities]
         versions = [source.version() for source in inputs]
-        state_of_inputs = Batch("inputs", sum(versions))
+        state_of_inputs = Batch(INPUTS, sum(versions))
         if all(versions) and not table.is_repeat(state_of_inputs):
             table.overwrite(compute(*(source.read() for source in inputs)), state_of_inputs)
 
@@ -99,7 +107,7 @@ def rebuild_gold(gold: GoldLayer, silver: Mapping[Entity, DataFrame]) -> None:
     """Replace the keyed tables and the aggregates in one pass over all silver rows, without streaming."""
 
     def rebuild(entity: Entity) -> None:
-        gold.keyed(entity).overwrite(keyed_rows(silver[entity], entity))
+        gold.keyed(entity).overwrite(keyed_rows(silver[entity], entity), keys=[entity.key])
 
     for_each(gold.namespace.spark, rebuild, silver)
     refresh_aggregates(gold)

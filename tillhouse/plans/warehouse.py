@@ -12,6 +12,10 @@ from tillhouse.operators.frames import union_all
 from tillhouse.sources.namespaces import Namespace
 from tillhouse.sources.tables import Table
 
+# An aggregate notes under this name the sum of its input tables' versions. Versions only rise, so the sum is the same
+# only as long as each of them is.
+INPUTS = "inputs"
+
 _CLUSTERING = {CUSTOMERS: ["customer_id"], ORDERS: ["order_date", "status"], LINE_ITEMS: ["order_id"]}
 
 _KEYED_TABLES = {

@@ -1,7 +1,5 @@
 """The few file operations that DataFrames lack, on any file system that the Spark session can reach."""
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -24,15 +22,17 @@ class FileSystem:
         """Create the folder and its parents where they are missing."""
         self._hadoop.mkdirs(self._path(folder))
 
-    def sizes(self, pattern: str) -> dict[str, int]:
-        """The name and size in bytes of everything that matches a glob pattern."""
-        matches = self._hadoop.globStatus(self._path(pattern)) or []
-        return {match.getPath().getName(): match.getLen() for match in matches}
+    def names(self, pattern: str) -> list[str]:
+        """The name of everything that matches a glob pattern."""
+        return [match.getPath().getName() for match in self._hadoop.globStatus(self._path(pattern)) or []]
+
+    def count(self, pattern: str) -> int:
+        """How much matches a glob pattern. Unlike `names`, this makes no call to the JVM per match."""
+        return len(self._hadoop.globStatus(self._path(pattern)) or [])
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern, if there is any."""
-        matches = self._hadoop.globStatus(self._path(pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def size(self, folder: str) -> int:
+        """The bytes in a folder."""
+        return self._hadoop.getContentSummary(self._path(folder)).getLength()
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
@@ -42,15 +42,20 @@ class FileSystem:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
-        """Create a small UTF-8 file that appears whole or not at all."""
-        draft = f"{path}.{uuid.uuid4().hex}.draft"
-        stream = self._hadoop.create(self._path(draft), False)
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small UTF-8 file."""
+        stream = self._hadoop.create(self._path(path), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft, path)
+
+    def move_marker(self, folder: str, name: str) -> None:
+        """Give this name to the one empty file in a folder, or create it. Unlike content, a name changes in one step."""
+        if marked := self.names(f"{folder}/*"):
+            self.rename(f"{folder}/{marked[0]}", f"{folder}/{name}")
+        else:
+            self.write_text(f"{folder}/{name}", "")
 
     def remove(self, folder: str) -> None:
         """Delete a folder that the caller made itself, with everything in it."""

@@ -77,7 +77,7 @@ class LandingZone:
     def check_overwritable(self, entity: Entity) -> None:
         """Raise `FileExistsError` unless the entity's folder is empty or holds only what an export writes."""
         folder = self.folder(entity)
-        for name in self._files.sizes(f"{folder}/*"):
+        for name in self._files.names(f"{folder}/*"):
             if not _EXPORTED_NAME.fullmatch(name):
                 raise FileExistsError(f"{folder} holds {name}, which is not part of an export")
 

@@ -7,14 +7,11 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.scratch import scratch_folder
+from tillhouse.sources.catalog import quoted
 from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.tables import Table
 
 
-def _quoted(name: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
-
-
 class Namespace:
     """A database, created if it is missing.
 
@@ -27,10 +24,10 @@ class Namespace:
     def __init__(self, spark: SparkSession, name: str, folder: str | None = None) -> None:
         self.spark = spark
         self.name = name
-        create = f"CREATE DATABASE IF NOT EXISTS {_quoted(name)}"
+        create = f"CREATE DATABASE IF NOT EXISTS {quoted(name)}"
         if folder is None:
             spark.sql(create)
-            self.folder = spark.catalog.getDatabase(_quoted(name)).locationUri
+            self.folder = spark.catalog.getDatabase(quoted(name)).locationUri
         else:
             self.folder = FileSystem(spark, folder).absolute(folder)
             spark.sql(f"{create} LOCATION :folder", {"folder": self.folder})
@@ -54,7 +51,7 @@ class Namespace:
             self.spark,
             f"{self.folder}/{name}",
             cluster_by,
-            catalog_name=_quoted(f"{self.name}.{name}"),
+            catalog_name=f"{self.name}.{name}",
             comment=comment,
             evolving=evolving,
             files_per_write=files_per_write,
@@ -71,7 +68,7 @@ class Namespace:
         with ExitStack() as cleanup:
 
             def stage(name: str, rows: DataFrame) -> DataFrame:
-                table = _quoted(f"{self.name}.{name}_staging_{run}")
+                table = quoted(f"{self.name}.{name}_staging_{run}")
                 cleanup.callback(self.spark.sql, f"DROP TABLE IF EXISTS {table}")
                 rows.write.format("parquet").mode("overwrite").saveAsTable(table)
                 return self.spark.table(table)

@@ -1,9 +1,9 @@
 """Parquet tables that can be changed safely while others read them.
 
-Plain Parquet has no `MERGE`, and overwriting it in place shows readers half a table. So every write goes to
-a new folder, and a small numbered JSON file then says which folders make up the table. That file also
-notes the last micro-batch applied, which makes a replayed batch harmless. Nothing is changed or deleted in
-place, so a DataFrame keeps showing the table as it was when it was read.
+Overwriting Parquet in place shows readers half a table. So every write goes to a draft folder, together with a small
+pointer that names the table's folders and its last micro-batch. Renaming the draft to the next number is the one step
+that commits it, for readers and streams alike. No folder is changed afterwards, so a DataFrame keeps showing the table
+as it was when it was read.
 
 A table has one writer at a time. Like streaming checkpoints, it needs a file system with atomic renames.
 """
@@ -12,23 +12,26 @@ import dataclasses
 import json
 import math
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators import patches
 from tillhouse.operators.clustering import cluster
+from tillhouse.operators.frames import cached
+from tillhouse.sources import catalog
 from tillhouse.sources.file_stream import EVERYTHING, BatchSize, file_stream
 from tillhouse.sources.filesystem import FileSystem
 
 TARGET_FILE_BYTES = 256 * 2**20
 
-# Names of data files, by the folder that holds them.
-_Files = Mapping[str, list[str]]
+# Upserts fold their folders when there are more than this many. A fold takes in the next older folder as long as that
+# is at most so many times larger, so a row is rewritten only a logarithmic number of times.
+MAX_PATCHED_FOLDERS = 8
+_FOLD_RATIO = 4
 
 
 @dataclass(frozen=True)
@@ -40,30 +43,29 @@ class Batch:
 
 
 @dataclass(frozen=True)
-class _Version:
-    """One published state of a table.
+class Pointer:
+    """What a table consists of.
 
     Attributes:
-        number: Counts the writes; 0 stands for a table that does not exist yet.
+        number: That of its newest folder; 0 if the table does not exist yet.
+        version: Counts the writes that may have changed rows, which a compaction does not.
         schema: The columns, in Spark's JSON form.
-        folders: The folders of the table, each with those of its files that later writes replaced.
+        folders: The folders that hold the rows, oldest first.
+        keys: The columns by which later folders patch earlier ones, if any do.
         batches: The last batch number of each writer.
     """
 
     number: int = 0
+    version: int = 0
     schema: dict = field(default_factory=lambda: StructType().jsonValue())
-    folders: _Files = field(default_factory=dict)
+    folders: Sequence[str] = ()
+    keys: Sequence[str] = ()
     batches: Mapping[str, int] = field(default_factory=dict)
 
-
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _in_files(files: _Files) -> str:
-    """SQL for "the row lies in one of these files". Spark answers it from the listing, without opening any."""
-    names = ", ".join(map(_sql_text, chain.from_iterable(files.values())))
-    return f"_metadata.file_name IN ({names})" if names else "false"
+    def after(self, batch: Batch | None, **changes: object) -> "Pointer":
+        """The pointer of a write that makes these changes, but still without its own folder."""
+        batches = {**self.batches, batch.writer: batch.number} if batch else self.batches
+        return dataclasses.replace(self, version=self.version + 1, batches=batches, **changes)
 
 
 class Table:
@@ -71,7 +73,7 @@ class Table:
 
     Args:
         spark: The session that reads and writes it.
-        folder: Holds its data, versions and the checkpoints of the streams that feed it.
+        folder: Holds its data and the checkpoints of the streams that feed it.
         cluster_by: Columns by which every write is range-partitioned and sorted.
         catalog_name: If given, every write keeps a view of this name up to date for SQL users.
         comment: Describes the table in the catalog.
@@ -100,76 +102,73 @@ class Table:
         self.evolving = evolving
         self.files_per_write = files_per_write
 
+    def pointer(self) -> Pointer:
+        """The pointer of the newest folder. A marker says where to start looking, so the history is not listed."""
+        marked = self._files.names(f"{self.folder}/_newest/*") or self._files.names(f"{self.folder}/{{append,write}}-*")
+        newest = max(marked, key=_number, default=None)
+        while later := self._files.names(f"{self.folder}/{{append,write}}-{_number(newest) + 1:08d}"):
+            [newest] = later
+        return Pointer(**json.loads(self._files.read_text(f"{self.folder}/{newest}/_pointer"))) if newest else Pointer()
+
     def version(self) -> int:
-        """The number of writes published so far."""
-        return self._current().number
+        """The number of writes so far that may have changed rows."""
+        return self.pointer().version
 
     def exists(self) -> bool:
-        """Whether any write has been published."""
+        """Whether any write has been committed."""
         return self.version() > 0
 
     def is_repeat(self, batch: Batch | None) -> bool:
         """Whether the batch has been applied before. If so, the catalog catches up, in case that was cut short."""
-        repeated = batch is not None and batch.number <= self._current().batches.get(batch.writer, -math.inf)
+        repeated = batch is not None and batch.number <= self.pointer().batches.get(batch.writer, -math.inf)
         if repeated:
             self.register()
         return repeated
 
     def schema(self) -> StructType:
         """The stored columns; none if the table does not exist."""
-        return StructType.fromJson(self._current().schema)
+        return StructType.fromJson(self.pointer().schema)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Older files read as null in columns that were added later."""
-        return self._scan(self._existing())
+        return self.read_with_pointer()[0]
+
+    def read_with_pointer(self) -> tuple[DataFrame, Pointer]:
+        """The rows as they are now, and the pointer that they belong to."""
+        current = self._existing()
+        return patches.settled(self._scan(current, current.folders)), current
 
     def matching(self, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows whose keys occur in `changes`, in its columns; none if the table does not exist."""
-        current = self._current()
-        if not current.number:
-            return changes.limit(0)
-        return self._scan(current).join(changes.select(*keys).distinct(), list(keys), "left_semi")[changes.columns]
+        return patches.with_keys_of(self.read(), changes, keys)[changes.columns] if self.exists() else changes.limit(0)
 
     def read_stream(self, batch_size: BatchSize = EVERYTHING) -> DataFrame:
-        """A stream of the appended rows. It does not see the files that compaction writes."""
+        """A stream of the appended rows. It does not see the folders that compaction writes."""
         schema = StructType.fromJson(self._existing().schema)
         return file_stream(self.spark, batch_size).schema(schema).parquet(f"{self.folder}/append-*")
 
-    def file_sizes(self) -> dict[str, int]:
-        """The size in bytes of each current data file, by its path inside the table's folder."""
-        current = self._current()
-        return {
-            f"{folder}/{name}": size
-            for folder, replaced in current.folders.items()
-            for name, size in self._list(folder, replaced).items()
-        }
-
-    def obsolete_paths(self) -> list[str]:
-        """The folders and files inside the table's folder that later writes replaced or that were never published.
+    def obsolete_folders(self) -> list[str]:
+        """The folders that later writes replaced, and the drafts that were never committed.
 
-        The table removes nothing itself. A retention job may, once no reader of an older state is left and all
-        streams from the table have caught up.
+        The table removes none of them. A retention job may, between writes, once no reader of an older state is left
+        and all streams from the table have caught up.
         """
-        folders = self._current().folders
-        unused = self._files.sizes(f"{self.folder}/{{append,write}}-*").keys() - folders
-        return sorted([*unused, *(f"{folder}/{name}" for folder, names in folders.items() for name in names)])
+        return sorted(set(self._files.names(f"{self.folder}/{{append,write,draft}}-*")) - set(self.pointer().folders))
+
+    def size(self) -> int:
+        """The bytes in the current folders."""
+        return sum(map(self._size, self.pointer().folders))
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add rows."""
-        if self.is_repeat(batch):
-            return
-        current = self._current()
-        schema = self._schema_after_append(current, rows.schema)
-        folder = f"append-{batch.writer}-{batch.number:08d}"
-        # Streams find appended folders by listing, so one takes its name only once it is complete.
-        if not self._files.exists(f"{self.folder}/{folder}"):
-            self._files.rename(f"{self.folder}/{self._write(rows)}", f"{self.folder}/{folder}")
-        self._publish(current, {**current.folders, folder: []}, schema, batch)
-
-    def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Replace all rows and columns."""
         if not self.is_repeat(batch):
-            self._publish(self._current(), {self._write(rows): []}, rows.schema.jsonValue(), batch)
+            current = self.pointer()
+            self._commit(rows, current.after(batch, schema=self._schema_after_append(current, rows.schema)), "append")
+
+    def overwrite(self, rows: DataFrame, batch: Batch | None = None, keys: Sequence[str] = ()) -> None:
+        """Replace all rows and columns. Name the `keys` if upserts will follow."""
+        if not self.is_repeat(batch):
+            self._commit(rows, self.pointer().after(batch, schema=rows.schema.jsonValue(), folders=(), keys=keys))
 
     def merge(
         self,
@@ -180,63 +179,68 @@ class Table:
     ) -> None:
         """Upsert: the non-null keys in `changes` get the rows `resolve(their stored rows + changes)`."""
         if not self.exists():
-            self.overwrite(resolve(changes), batch)
-        else:
-            self._rewrite(changes.select(*keys), lambda old: resolve(old[changes.columns].union(changes)), batch)
+            self.overwrite(resolve(changes), batch, keys)
+        elif not self.is_repeat(batch):
+            with cached(changes):
+                self.replace(changes.select(*keys), resolve(self.matching(changes, keys).union(changes)), batch)
 
     def replace(self, keys: DataFrame, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Drop the stored rows that match a row of `keys`, and add `rows`."""
-        if not self.exists():
-            self.overwrite(rows, batch)
-        else:
-            self._rewrite(keys, lambda _: rows, batch)
+        """Make `rows` the only rows of these `keys`, by adding a patch. No stored row is read or rewritten for that."""
+        current = self.pointer()
+        if not current.number:
+            self.overwrite(rows, batch, keys.columns)
+        elif current.keys and list(current.keys) != keys.columns:
+            raise ValueError(f"{self.name} is keyed by {current.keys}, not {keys.columns}")
+        elif not self.is_repeat(batch):
+            with cached(rows.to(StructType.fromJson(current.schema).toNullable())) as typed:
+                self._commit(patches.patch(keys, typed), current.after(batch, keys=keys.columns))
+            if len(current.folders) >= MAX_PATCHED_FOLDERS:
+                self._fold_newest()
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Merge the files under half the target size into clustered files of about that size."""
-        current = self._current()
-        small = {path: size for path, size in self.file_sizes().items() if size < target_bytes / 2}
-        if len(small) > 1:
-            files = _by_folder(small)
-            count = math.ceil(sum(small.values()) / target_bytes)
-            self._swap(current, files, self._write(self._scan_only(current, files), count), None)
+        """Merge the folders whose files average under half the target size into clustered files of about that size."""
+        current = self.pointer()
+        counts = {name: self._files.count(f"{self.folder}/{name}/part-*") for name in current.folders}
+        small = [name for name, count in counts.items() if self._size(name) < count * target_bytes / 2]
+        if small and current.keys:
+            # Patches apply in order, so everything after the first small folder goes along.
+            small = current.folders[current.folders.index(small[0]) :]
+        if sum(counts[name] for name in small) > 1:
+            self._fold(current, small, math.ceil(sum(map(self._size, small)) / target_bytes))
 
     def register(self) -> None:
-        """Point the catalog's view at the current files. Every write does; a new catalog needs it once."""
-        if self.catalog_name is None:
-            return
-        current = self._existing()
-        columns = ", ".join(f"`{column['name']}`" for column in current.schema["fields"])
-        names = ",".join(current.folders)
-        pattern = f"{{{names}}}" if len(current.folders) > 1 else names
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.catalog_name} COMMENT {_sql_text(self.comment)} AS "
-            f"SELECT {columns} FROM parquet.`{self.folder}/{pattern}` "
-            f"WITH (mergeSchema = {self.evolving}) WHERE NOT {_in_files(current.folders)}"
-        )
-
-    def _rewrite(self, keys: DataFrame, new_rows: Callable[[DataFrame], DataFrame], batch: Batch | None) -> None:
-        """Rewrite only the files that hold one of the keys, which a scan of the key columns finds."""
-        if self.is_repeat(batch):
-            return
-        current = self._current()
-        keys = keys.distinct()
-        located = self._scan(current).select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-        paths = located.join(keys, keys.columns, "left_semi").select("_file").distinct().collect()
-        touched = _by_folder(path for (path,) in paths)
-        stored = self._scan_only(current, touched)
-        kept = stored.join(keys, keys.columns, "left_anti")
-        rows = kept.unionByName(new_rows(stored.join(keys, keys.columns, "left_semi"))).to(stored.schema)
-        self._swap(current, touched, self._write(rows), batch)
-
-    def _swap(self, current: _Version, old_files: _Files, new_folder: str, batch: Batch | None) -> None:
-        folders = dict(current.folders)
-        for folder, names in old_files.items():
-            folders[folder] = sorted(folders[folder] + names)
-            if not self._list(folder, folders[folder]):
-                del folders[folder]
-        self._publish(current, {**folders, new_folder: []}, current.schema, batch)
-
-    def _schema_after_append(self, current: _Version, incoming: StructType) -> dict:
+        """Show the current folders in the catalog. Every write does; a new catalog needs it once."""
+        if self.catalog_name is not None:
+            current = self._existing()
+            folders = {_number(name): f"{self.folder}/{name}" for name in current.folders}
+            schema = StructType.fromJson(current.schema)
+            catalog.declare(self.spark, self.catalog_name, self.comment, self.folder, schema, folders, current.keys)
+
+    def _fold_newest(self) -> None:
+        current, count = self.pointer(), 2
+        sizes = list(map(self._size, current.folders))
+        while count < len(sizes) and sizes[-count - 1] <= _FOLD_RATIO * sum(sizes[-count:]):
+            count += 1
+        self._fold(current, current.folders[-count:])
+
+    def _fold(self, current: Pointer, folders: Sequence[str], files: int | None = None) -> None:
+        others, rows = [name for name in current.folders if name not in folders], self._scan(current, folders)
+        self._commit(rows if others else patches.settled(rows), dataclasses.replace(current, folders=others), files=files)
+
+    def _commit(self, rows: DataFrame, pointer: Pointer, kind: str = "write", files: int | None = None) -> None:
+        name, files = f"{kind}-{pointer.number + 1:08d}", files or self.files_per_write
+        pointer = dataclasses.replace(pointer, number=pointer.number + 1, folders=[*pointer.folders, name])
+        draft = f"{self.folder}/draft-{uuid.uuid4().hex[:16]}"
+        # Choosing the ranges of several files samples the rows, which would otherwise be computed twice.
+        with cached(rows) if self.cluster_by and files != 1 else nullcontext():
+            options = patches.lookup_options(pointer.keys, self.cluster_by)
+            cluster(rows, self.cluster_by, files).write.options(**options).parquet(draft)
+        self._files.write_text(f"{draft}/_pointer", json.dumps(dataclasses.asdict(pointer)))
+        self._files.rename(draft, f"{self.folder}/{name}")
+        self._files.move_marker(f"{self.folder}/_newest", name)
+        self.register()
+
+    def _schema_after_append(self, current: Pointer, incoming: StructType) -> dict:
         columns = {column.name: column for column in StructType.fromJson(current.schema)}
         for column in incoming:
             stored = columns.get(column.name)
@@ -247,46 +251,20 @@ class Table:
             columns[column.name] = column
         return StructType(list(columns.values())).jsonValue()
 
-    def _write(self, rows: DataFrame, files: int | None = None) -> str:
-        folder = f"write-{uuid.uuid4().hex[:16]}"
-        cluster(rows, self.cluster_by, files or self.files_per_write).write.parquet(f"{self.folder}/{folder}")
-        return folder
-
-    def _publish(self, current: _Version, folders: _Files, schema: dict, batch: Batch | None) -> None:
-        applied = {batch.writer: batch.number} if batch else {}
-        version = _Version(current.number + 1, schema, folders, {**current.batches, **applied})
-        text = json.dumps(dataclasses.asdict(version))
-        self._files.publish_text(f"{self.folder}/_versions/{version.number:010d}.json", text)
-        self.register()
-
-    def _current(self) -> _Version:
-        name = self._files.last_name(f"{self.folder}/_versions/*.json")
-        return _Version(**json.loads(self._files.read_text(f"{self.folder}/_versions/{name}"))) if name else _Version()
-
-    def _existing(self) -> _Version:
-        current = self._current()
+    def _existing(self) -> Pointer:
+        current = self.pointer()
         if not current.number:
             raise FileNotFoundError(f"nothing has been written to {self.folder}")
         return current
 
-    def _list(self, folder: str, replaced: Iterable[str]) -> dict[str, int]:
-        sizes = self._files.sizes(f"{self.folder}/{folder}/part-*")
-        return {name: sizes[name] for name in sorted(sizes.keys() - replaced)}
-
-    def _read_folders(self, version: _Version, folders: Iterable[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(*(f"{self.folder}/{folder}" for folder in folders))
-
-    def _scan(self, version: _Version) -> DataFrame:
-        return self._read_folders(version, version.folders).where(f"NOT {_in_files(version.folders)}")
+    def _scan(self, pointer: Pointer, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(patches.with_action(StructType.fromJson(pointer.schema)))
+        paths = [f"{self.folder}/{name}" for name in folders]
+        return patches.overlay(list(map(reader.parquet, paths)), pointer.keys) if pointer.keys else reader.parquet(*paths)
 
-    def _scan_only(self, version: _Version, files: _Files) -> DataFrame:
-        return self._read_folders(version, files or version.folders).where(_in_files(files))
+    def _size(self, folder: str) -> int:
+        return self._files.size(f"{self.folder}/{folder}")
 
 
-def _by_folder(paths: Iterable[str]) -> _Files:
-    files = defaultdict(list)
-    for path in paths:
-        folder, name = path.split("/")[-2:]
-        files[folder].append(name)
-    return files
+def _number(folder: str | None) -> int:
+    return int(folder.rpartition("-")[2]) if folder else 0

@@ -13,9 +13,10 @@ from tillhouse.operators import cleaning
 from tillhouse.operators.frames import cached, union_all
 from tillhouse.operators.parsing import RESCUED_DATA
 from tillhouse.operators.timelines import annotate, is_long, of_earlier
+from tillhouse.parallel import for_each
 from tillhouse.sources.tables import Batch, Table
 from tillhouse.streaming.runner import BatchListener, drain, log_batch, state_table
-from tillhouse.streaming.upserts import maintain_derived
+from tillhouse.streaming.upserts import maintain_current, maintain_derived
 
 # How far along an order of each status is.
 _STAGES = {"Pending": 1, "Processing": 2, "Shipped": 3, "Delivered": 4, "Cancelled": 5, "Returned": 5}
@@ -49,6 +50,24 @@ def maintain_status_regressions(changes: DataFrame, table: Table, on_stored: Bat
     maintain_derived(states, table, [ORDERS.key], ORDERS.precedence, status_regressions, on_stored)
 
 
+def maintain_both_clocks(changes: DataFrame, sequence: str, by_source: Table, by_ingest: Table) -> None:
+    """Keep each order's newest record twice: by the source's own `sequence` column, and by ingest time."""
+    precedences = {by_source: list(dict.fromkeys([sequence, *ORDERS.precedence])), by_ingest: ORDERS.precedence}
+
+    def maintain(table: Table) -> None:
+        maintain_current(changes.select(ORDERS.key, *precedences[table]), table, [ORDERS.key], precedences[table])
+
+    for_each(by_source.spark, maintain, precedences)
+
+
+def late_changes(by_source: DataFrame, by_ingest: DataFrame, sequence: str) -> DataFrame:
+    """The orders as the source's clock has them, flagged where ingest order gives another state."""
+    state = F.struct(*ORDERS.attributes)
+    return by_source.join(by_ingest.select(ORDERS.key, state.alias("by_ingest")), ORDERS.key).select(
+        *ORDERS.fields, sequence, (state != F.col("by_ingest")).alias("differs_from_current")
+    )
+
+
 def maintain_order_line_match(
     order_changes: DataFrame,
     line_changes: DataFrame,
@@ -81,11 +100,11 @@ def maintain_order_line_match(
     def store(rows: DataFrame, batch: Batch) -> None:
         with cached(rows.groupBy(*line_key).agg(*first_seen)) as sightings:
             lines = sightings.where(F.col("line_item_id").isNotNull()).select(*line_key)
-            new_lines = lines.join(seen_lines.matching(lines, line_key), line_key, "left_anti")
-            counted = new_lines.select("order_id", F.lit(1).cast("long").alias("line_count"))
-            entries = union_all([sightings.drop("line_item_id"), counted], fill_missing=True)
-            table.merge(entries, ["order_id"], resolve, batch)
-            seen_lines.append(new_lines, batch)
+            with cached(lines.join(seen_lines.matching(lines, line_key), line_key, "left_anti")) as new_lines:
+                counted = new_lines.select("order_id", F.lit(1).cast("long").alias("line_count"))
+                entries = union_all([sightings.drop("line_item_id"), counted], fill_missing=True)
+                table.merge(entries, ["order_id"], resolve, batch)
+                seen_lines.replace(new_lines, new_lines, batch)
 
     headers = order_changes.select("order_id", F.col("_ingested_at").alias("order_seen_at"))
     details = line_changes.select(*line_key, F.col("_ingested_at").alias("lines_seen_at"))

@@ -6,6 +6,7 @@ from tillhouse.domain import Entity
 from tillhouse.operators import evolution, parsing, scd
 from tillhouse.operators.frames import cached, spread
 from tillhouse.operators.joins import as_of_join
+from tillhouse.operators.patches import with_keys_of
 from tillhouse.operators.timelines import is_long
 from tillhouse.sources.tables import Batch, Table
 from tillhouse.streaming.runner import BatchListener, drain, log_batch
@@ -44,10 +45,10 @@ def enrich_orders(
     facts = changes.select("order_id", "customer_id", "total_amount", "status", "_ingested_at")
     versions = dimension.withColumn("version_start", dimension[scd.START_AT])
     tags = ["membership_level", "region", "version_start"]
-    long = is_long(dimension, scd.START_AT)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        buyers = versions.join(rows.select("customer_id").distinct(), "customer_id", "left_semi")
-        table.append(as_of_join(rows, buyers, ["customer_id"], "_ingested_at", tags, long=long), batch)
+        with cached(rows), cached(with_keys_of(versions, rows, ["customer_id"])) as buyers:
+            long = is_long(buyers, scd.START_AT)
+            table.append(as_of_join(rows, buyers, ["customer_id"], "_ingested_at", tags, long=long), batch)
 
     drain(facts, table, store, on_stored)

@@ -2,7 +2,8 @@
 
 A streaming aggregation can only add, but a new version of an order has to withdraw what the old one added.
 So each batch looks up the stored state of its keys, and adds the new state minus the old to the totals.
-The work follows the size of the batch: no total is ever recomputed from all its orders.
+No total is ever recomputed from all its orders, and the state is clustered by key, so the lookup skips what lies
+between the batch's keys.
 """
 
 from collections.abc import Sequence
@@ -13,10 +14,10 @@ from pyspark.sql import functions as F
 from tillhouse.domain import CUSTOMERS, ORDERS
 from tillhouse.functions.measures import revenue, revenue_buckets
 from tillhouse.functions.numbers import or_zero
-from tillhouse.operators import scd
 from tillhouse.operators.frames import cached, union_all
 from tillhouse.sources.tables import Batch, Table
 from tillhouse.streaming.runner import BatchListener, drain, log_batch, state_table
+from tillhouse.streaming.upserts import order_transition
 
 _ORDER_STATE = [ORDERS.key, *ORDERS.precedence]
 
@@ -31,8 +32,7 @@ def maintain_daily_sales(changes: DataFrame, table: Table, on_stored: BatchListe
         )
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        before = orders.matching(rows, [ORDERS.key])
-        with cached(scd.latest(before.union(rows), [ORDERS.key], ORDERS.precedence)) as after:
+        with order_transition(orders, rows) as (before, after):
             change = _difference(totals(after), totals(before), ["order_date"])
             _add_to(table, change, ["order_date"], "total_orders", batch)
             orders.replace(after.select(ORDERS.key), after, batch)
@@ -74,12 +74,13 @@ def maintain_membership_revenue(
     def store(rows: DataFrame, batch: Batch) -> None:
         order_rows = rows.where(F.col("profile").isNull()).select(*_ORDER_STATE)
         profiles = rows.where(F.col("profile").isNotNull()).select("customer_id", "profile")
-        old_orders = orders.matching(order_rows, [ORDERS.key])
-        with cached(scd.latest(old_orders.union(order_rows), [ORDERS.key], ORDERS.precedence)) as new_orders:
+        with cached(rows), order_transition(orders, order_rows) as (old_orders, new_orders):
             spent = _difference(spending(new_orders), spending(old_orders), ["customer_id"])
-            entries = union_all([profiles, spent], fill_missing=True)
-            old_accounts = accounts.matching(entries, ["customer_id"])
-            with cached(settle(old_accounts.union(entries))) as new_accounts:
+            with (
+                cached(union_all([profiles, spent], fill_missing=True)) as entries,
+                cached(accounts.matching(entries, ["customer_id"])) as old_accounts,
+                cached(settle(old_accounts.union(entries))) as new_accounts,
+            ):
                 change = _difference(totals(new_accounts), totals(old_accounts), segment)
                 _add_to(table, change, segment, "total_customers", batch)
                 accounts.replace(new_accounts.select("customer_id"), new_accounts, batch)

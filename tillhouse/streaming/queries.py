@@ -116,19 +116,10 @@ def orders_late_changes(spark: SparkSession, data_dir: str, sequence: str = "_fi
     """Keep current orders by the source's own clock, and flag those that ingest order would get wrong."""
     namespace = Namespace.scratch(spark)
     changes = cleaning.clean(Extract(spark, data_dir).record_stream(ORDERS), ORDERS, keep=[sequence])
-    precedences = {"orders_by_source_time": (sequence, *ORDERS.precedence), "orders_current": ORDERS.precedence}
-
-    def maintain(name: str) -> DataFrame:
-        precedence = list(dict.fromkeys(precedences[name]))
-        table = namespace.table(name, [ORDERS.key], f"The newest valid record of each order by {precedence[0]}.")
-        upserts.maintain_current(changes.select(ORDERS.key, *precedence), table, [ORDERS.key], precedence)
-        return table.read()
-
-    by_source, by_ingest = for_each(spark, maintain, precedences)
-    state = F.struct(*ORDERS.attributes)
-    return by_source.join(by_ingest.select(ORDERS.key, state.alias("by_ingest")), ORDERS.key).select(
-        *ORDERS.fields, sequence, (state != F.col("by_ingest")).alias("differs_from_current")
-    )
+    by_source = namespace.table("orders_by_source_time", [ORDERS.key], f"Each order's newest record by {sequence}.")
+    by_ingest = namespace.table("orders_current", [ORDERS.key], "Each order's newest record by ingest time.")
+    alerts.maintain_both_clocks(changes, sequence, by_source, by_ingest)
+    return alerts.late_changes(by_source.read(), by_ingest.read(), sequence)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,13 @@
 `precedence` names the sequence column and its tie-breakers; see `tillhouse.operators.scd`.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tillhouse.domain import ORDERS
 from tillhouse.operators import scd
 from tillhouse.operators.frames import cached
 from tillhouse.sources.tables import Batch, Table
@@ -67,9 +69,20 @@ def maintain_derived(
     log = state_table(table, "versions", list(keys))
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        with cached(scd.versions(log.matching(rows, keys).union(rows), keys, precedence)) as versions:
+        with cached(rows), cached(scd.versions(log.matching(rows, keys).union(rows), keys, precedence)) as versions:
             changed_keys = versions.select(*keys)
             table.replace(changed_keys, derive(versions), batch)
             log.replace(changed_keys, versions, batch)
 
     drain(changes, table, store, on_stored)
+
+
+@contextmanager
+def order_transition(orders: Table, changes: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Yield the stored rows of the changed orders and the rows that they have now, each computed once."""
+    with (
+        cached(changes),
+        cached(orders.matching(changes, [ORDERS.key])) as before,
+        cached(scd.latest(before.union(changes), [ORDERS.key], ORDERS.precedence)) as after,
+    ):
+        yield before, after
