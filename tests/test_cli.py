@@ -1,6 +1,7 @@
 """The command line, from generating a shop to its dashboard."""
 
 import re
+from datetime import date
 from pathlib import Path
 
 from tillhouse.cli import main
@@ -10,7 +11,8 @@ from tillhouse.registry import ready_made_queries
 def test_a_generated_shop_flows_through_to_the_dashboard(spark, tmp_path, capsys):
     landing, root = ["--landing", str(tmp_path / "landing")], ["--root", str(tmp_path / "warehouse")]
     layers = [*root, "--bronze", "demo_bronze", "--silver", "demo_silver", "--gold", "demo_gold"]
-    main(["generate", *landing, *root, "--staging", "demo_raw", "--customers", "120"])
+    shop = ["--customers", "90", "--orders", "600", "--end", "2026-02-01", "--days", "20"]
+    main(["generate", *landing, *root, "--staging", "demo_raw", *shop])
     main(["validate", *landing])
     assert "|orders|600|0|600|0|" in capsys.readouterr().out.replace(" ", "")
 
@@ -25,6 +27,8 @@ def test_a_generated_shop_flows_through_to_the_dashboard(spark, tmp_path, capsys
     headline = spark.table("demo_gold.report_kpi_summary").first()
     [[line_revenue]] = spark.sql("SELECT sum(line_total) FROM demo_gold.line_items_current").collect()
     assert (headline.total_orders, headline.total_revenue) == (600, float(line_revenue))
+    days = sorted(row.order_date for row in spark.table("demo_gold.daily_sales_summary").collect())
+    assert days == [date(2026, 1, day) for day in range(12, 32)]
 
 
 def test_a_query_can_be_written_to_a_folder(spark, small_extract, tmp_path):

@@ -18,6 +18,7 @@ from tillhouse.sources.file_stream import BatchSize
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.namespaces import Namespace
 from tillhouse.synthetic.identities import invented_catalog
+from tillhouse.synthetic.shop import ORDER_DAYS
 
 _LAYERS = ("bronze", "silver", "gold")
 
@@ -34,7 +35,8 @@ def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Overwrite the landing folders with a synthetic shop."""
     catalog = spark.read.parquet(options.catalog) if options.catalog else invented_catalog(spark, options.seed)
     staging, landing = _namespace(spark, options, options.staging), LandingZone(spark, options.landing)
-    generation.generate_dataset(staging, landing, catalog, options.customers, options.seed)
+    orders = {"order_count": options.orders, "end": options.end, "days": options.days}
+    generation.generate_dataset(staging, landing, catalog, options.customers, options.seed, **orders)
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -82,6 +84,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None
 
 
 def _parser() -> argparse.ArgumentParser:
+    today = datetime.now(UTC).date()
     landing = argparse.ArgumentParser(add_help=False)
     landing.add_argument("--landing", required=True, help="folder with a subfolder of JSON files per entity")
     root = argparse.ArgumentParser(add_help=False)
@@ -99,7 +102,10 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     generate = command("generate", _generate, landing, root)
-    generate.add_argument("--customers", type=int, default=10_000, help="how many; there are five orders for each")
+    generate.add_argument("--customers", type=int, default=10_000, help="how many customers")
+    generate.add_argument("--orders", type=int, help="how many orders; by default five per customer")
+    generate.add_argument("--end", type=date.fromisoformat, default=today, help="orders end before it; by default today")
+    generate.add_argument("--days", type=int, default=ORDER_DAYS, help="how many days the orders span")
     generate.add_argument("--seed", type=int, default=SEED, help="the same seed gives the same shop")
     generate.add_argument("--catalog", help="Parquet table of product_name and list_price; by default invented")
     generate.add_argument("--staging", default="raw", help="name of the namespace for the staging tables")
@@ -109,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("quarantine", _quarantine, layers)
     command("dashboard", _dashboard, layers).add_argument(
-        "--date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="report date; by default today"
+        "--date", type=date.fromisoformat, default=today, help="report date; by default today"
     )
     command("compact", _compact, layers)
     command("audit", _audit, layers)
