@@ -49,9 +49,18 @@ def membership_tier_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_casts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order record's amount as it arrived and in exact cents, or null where it does not fit."""
-    exact = F.col("total_amount").try_cast(numbers.AMOUNT).alias("exact_amount")
-    return Extract(spark, data_dir).records(ORDERS).select("order_id", "total_amount", exact)
+    """Every order record's values cast to decimal, double, int, date and string; null where one does not fit."""
+    exact = F.col("total_amount").try_cast(numbers.AMOUNT)
+    return Extract(spark, data_dir).records(ORDERS).select(
+        "order_id",
+        "total_amount",
+        exact.alias("exact_amount"),
+        exact.cast("double").alias("rounded_amount"),
+        exact.try_cast("int").alias("whole_amount"),
+        exact.cast("string").alias("amount_text"),
+        F.col("order_date").cast("string").alias("date_text"),
+        F.date_trunc("month", "order_date").cast("date").alias("month"),
+    )
 
 
 def order_value_tier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,13 +75,15 @@ def calendar_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_arithmetic(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
-    """Every order record's month and quarter, its age in months and days, and the UTC day it was ingested."""
+    """Every order record's month, quarter and age, the dates a month and 30 days on, and its UTC day of ingest."""
     return Extract(spark, data_dir).records(ORDERS).select(
         "order_id",
         dates.month_of("order_date").alias("month"),
         dates.quarter_of("order_date").alias("quarter"),
         (dates.month_number(F.lit(report_date)) - dates.month_number("order_date")).alias("age_months"),
         F.datediff(F.lit(report_date), "order_date").alias("age_days"),
+        F.add_months("order_date", 1).alias("month_later"),
+        F.date_add("order_date", 30).alias("thirty_days_later"),
         dates.utc_date("_ingested_at").alias("ingested_on"),
     )
 
