@@ -85,7 +85,8 @@ def product_revenue_bridge(orders: DataFrame, lines: DataFrame, catalog: DataFra
 
     For a product sold in both months, the volume effect is the change in units at the earlier mean price, to
     cents, and the price effect is the rest. A product sold in only one of them is gained or lost revenue. The
-    four effects add up exactly to the change. Products outside the catalog are in the category Unknown.
+    four effects add up exactly to the change. Products outside the catalog are in the category Unknown. The first
+    month with sales has nothing to be compared with, and is left out.
     """
     running_month = report_date.replace(day=1)
     monthly = (
@@ -111,4 +112,7 @@ def product_revenue_bridge(orders: DataFrame, lines: DataFrame, catalog: DataFra
         .join(catalog, "product_name", "left")
         .groupBy("month", or_unknown("category"))
         .agg(*(or_zero(revenue(amount)).alias(name) for name, amount in figures.items()))
+        .withColumn("_first_month", F.min("month").over(Window.partitionBy()))
+        .where("month > _first_month")
+        .drop("_first_month")
     )

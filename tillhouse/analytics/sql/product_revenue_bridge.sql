@@ -18,5 +18,5 @@ SELECT month, category,
        sum(if(sold IS NULL, -old_sold, 0))::DECIMAL(23, 2) AS lost_revenue,
        coalesce(sum(sold), 0)::DECIMAL(23, 2) AS revenue
 FROM (SELECT *, ((200 * old_sold)::HUGEINT * units + old_units) // (2 * old_units) * 0.01 AS at_old_price FROM products)
-WHERE month < DATE '2026-03-01'
+WHERE month < DATE '2026-03-01' AND month > (SELECT min(month) FROM products)
 GROUP BY month, category
