@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -45,6 +46,22 @@ def test_lookup_spreads_a_hot_key_over_the_partitions(shuffling):
     assert largest_share(joins.lookup(facts, dimension, ["key"], "inner", rows_per_slice=200)) < 0.15
 
 
+def test_lookup_stays_balanced_with_thousands_of_keys_that_overfill_a_slice(shuffling):
+    key = F.when(F.col("id") < 60_000, -1 - F.col("id") % 3).otherwise(F.col("id") % 3000)
+    facts = shuffling.range(120_000).withColumn("key", key)
+    dimension = shuffling.range(-3, 3000).select((F.col("id") * 1).alias("key"), F.lit("x").alias("label"))
+    joined = joins.lookup(facts, dimension, ["key"], "inner", rows_per_slice=5)
+    assert joined.count() == 120_000
+    assert largest_share(joined) < 1.6 / 16
+
+
+def test_only_the_last_pass_of_components_stays_in_scratch_space(spark):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.glob("components-*"))
+    assert components.connected_components(spark.range(8).select("id", F.col("id") + 1).toDF("a", "b")).count() == 8
+    assert len(set(root.glob("components-*")) - before) == 1
+
+
 @pytest.mark.parametrize("rows_per_slice", [1, 100])
 def test_as_of_join_takes_the_version_that_starts_at_or_before_the_moment(spark, rows_per_slice):
     dimension = frame(spark, "key string, __start_at int, level string", [("a", 2, "x"), ("a", 4, None), ("a", 6, "z")])

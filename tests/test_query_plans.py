@@ -47,7 +47,8 @@ def test_no_query_pairs_all_rows_or_calls_python(large, small_extract, query):
 
 @pytest.mark.parametrize("query", [analytics.customer_lifetime_value, audits.order_spot_check_sample])
 def test_ranking_never_gathers_rows_in_one_partition(large, small_extract, query):
-    assert "SinglePartition" not in plan_of(query(large, small_extract))
+    gathered = re.findall("SinglePartition.*\n(.*)", plan_of(query(large, small_extract)))
+    assert all("HashAggregate(keys=[], functions=[partial_" in source for source in gathered)
 
 
 def test_current_state_takes_one_shuffle_after_a_filtered_scan_and_a_local_reduction(large, small_extract):

@@ -7,6 +7,8 @@ by key before the join, do that instead and use a plain join.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -36,7 +38,7 @@ def lookup(
 
     If the facts are costly to compute, pass the rows that they come from as `count_on`, to find the hot keys there.
     """
-    counted = (facts if count_on is None else count_on).select(*keys).dropna()
+    counted = _with_keys(facts if count_on is None else count_on, keys)
     loads = counted.groupBy(*keys).agg(F.count("*").alias("_facts"), F.lit(rows_per_slice).alias("_least"))
     salted, copied = _salt_hot_keys(facts, dimension, list(keys), loads)
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
@@ -77,11 +79,16 @@ def as_of_join(
     is_fact = F.col("_is_fact")
     sides = facts.select(*keys, F.lit(True).alias("_is_fact")).union(history.select(*keys, F.lit(False)))
     least = F.greatest(F.lit(rows_per_slice), F.count_if(~is_fact))
-    loads = sides.dropna().groupBy(*keys).agg(F.count_if(is_fact).alias("_facts"), least.alias("_least"))
+    loads = _with_keys(sides, keys).groupBy(*keys).agg(F.count_if(is_fact).alias("_facts"), least.alias("_least"))
     salted, copied = _salt_hot_keys(facts, history, list(keys), loads)
     return as_of(salted, copied, [*keys, "_salt"], moment, columns, long=long).select(*facts.columns, *columns)
 
 
+def _with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The filter that a join adds anyway. With it, the counts and their total share one shuffle."""
+    return rows.where(reduce(and_, map(F.isnotnull, keys)))
+
+
 def _salt_hot_keys(
     facts: DataFrame, dimension: DataFrame, keys: list[str], loads: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
