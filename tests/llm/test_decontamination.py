@@ -10,7 +10,8 @@ from tests.support import frame, rows_of
 from tillhouse.llm import queries
 from tillhouse.llm.decontamination import Settings, drop_contaminated, find_contamination, tokens
 
-WALK = "Alice walks 3 miles to meet Bob, and then Alice walks 3 miles back in 2.5 hours. How far does Bob think she went?"
+WALK = "Alice walks 3 miles to meet Bob, and then Alice walks 3 miles back in 2.5 hours. How far does Bob say it is?"
+VARIANT = WALK.replace("Alice", "Émile").replace("Bob", "Zoe").replace("3 miles", "1,200 km").replace("2.5", "9")
 LONG = f"Die Straße {prose('item', 40)}"
 ITEMS = [(1, WALK), (1, WALK), (2, LONG), (3, "Which planet has 7 visible rings?"), (4, "1 2 3 4 5 6 7 8 9 or 10")]
 ODD_ITEMS = [(5, None), (6, ""), (7, "Yes"), (None, prose("nameless", 20))]
@@ -22,11 +23,12 @@ CASES = [
     (WALK.lower(), (1, 0)),
     (WALK.title(), (1, 0)),
     (WALK.replace(" ", " |\n").replace(",", ""), (1, 0)),
-    (WALK.replace("Alice", "Émile").replace("Bob", "Zoe").replace("3 miles", "1,200 km").replace("2.5", "9"), (1, 5)),
+    (VARIANT, (1, 5)),
     (WALK.replace("Alice", "X").replace("Bob", "Alice").replace("X", "Bob"), (1, 2)),
     (WALK.replace("3 miles", "4 Miles", 1), (1, 1)),
-    (WALK.replace("then Alice", "then Bob").replace("Alice", "Eve"), None),
-    (WALK.replace("3 miles", "3 kg", 1), None),
+    (VARIANT.replace("then Émile", "then Zoe"), None),
+    (VARIANT.replace("km", "kg", 1), None),
+    (WALK.replace("does Bob", "does Alice"), (1, 0)),
     (LONG.upper(), (2, 0)),
     (" ".join(LONG.split()[10:23]), (2, 0)),
     (" ".join(LONG.split()[10:22]), None),

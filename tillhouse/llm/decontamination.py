@@ -107,7 +107,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, settings: Settings) -> DataF
     )
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("positions"))))
     items = (
-        _consistent_alignments(hits, settings)
+        _alignments(hits, settings)
         .groupBy("key", "item", "length")
         .agg(covered.alias("covered"), F.max("changed_slots").alias("changed_slots"))
         .where(F.col("covered") >= F.least("length", F.lit(settings.min_tokens)))
@@ -165,20 +165,24 @@ def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
     return placed.withColumns({"hash": F.coalesce(*by_width, window_hash("form", widths[-1])), "values": values})
 
 
-def _consistent_alignments(hits: DataFrame, settings: Settings) -> DataFrame:
-    """The item `positions` and `changed_slots` of each alignment that fills the slots consistently.
+def _alignments(hits: DataFrame, settings: Settings) -> DataFrame:
+    """The item `positions` that each alignment covers, and its `changed_slots`.
 
     Names and units must correspond one to one. Equal numbers must stay equal, but different ones may become equal.
-    A group is one item at one place of one document, so it is no larger than the item.
+    Of an alignment that breaks these rules, only the windows with unchanged values count. A group is one item at one
+    place of one document, so it is no larger than the item.
     """
     aligned = hits.select(
         *("key", "item", "length", "item_start", "values", "item_values"),
         (F.col("start") - F.col("item_start")).alias("shift"),
+        (F.slice("values", 1, "width") == F.slice("item_values", 1, "width")).alias("is_copy"),
         F.posexplode("types").alias("at", "type"),
     )
+    position = F.col("item_start") + F.col("at")
     slot = F.struct("type", F.get("item_values", "at").alias("old"), F.get("values", "at").alias("new"))
     alignments = aligned.groupBy("key", "item", "length", "shift").agg(
-        F.sort_array(F.collect_set(F.col("item_start") + F.col("at"))).alias("positions"),
+        F.collect_set(position).alias("positions"),
+        F.collect_set(F.when(F.col("is_copy"), position)).alias("copied"),
         F.collect_set(F.when(F.col("type") != "", slot)).alias("slots"),
     )
 
@@ -187,9 +191,14 @@ def _consistent_alignments(hits: DataFrame, settings: Settings) -> DataFrame:
         return F.size(pairs) - F.size(F.array_distinct(pairs[side]))
 
     one_to_one = conflicts([_NAME, _UNIT], "old") + conflicts([_NAME, _UNIT], "new") == 0
+    is_consistent = one_to_one & (conflicts([_NUMBER], "old") <= settings.number_slack)
     changed = F.size(F.filter("slots", lambda pair: pair["old"] != pair["new"]))
-    consistent = alignments.where(one_to_one & (conflicts([_NUMBER], "old") <= settings.number_slack))
-    return consistent.withColumn("changed_slots", changed)
+    return alignments.withColumns(
+        {
+            "positions": F.sort_array(F.when(is_consistent, F.col("positions")).otherwise(F.col("copied"))),
+            "changed_slots": F.when(is_consistent, changed).otherwise(0),
+        }
+    )
 
 
 def _slot_type(token: Column) -> Column:
