@@ -29,12 +29,16 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>All rights reserved.</table>",
     "title apart": f"<div>{LINKS}</div><h1>Title</h1><div><p>{ONE}<p>Yes.<p>{TWO}</div>",
     "line breaks": f"<div>{LINKS}</div><div>Title<br>{ONE}<br/>Yes.<br><br>{TWO}</div><div>Imprint</div>",
-    "long comments": f"<article>{BODY}</article><section id=comments>{f'<article><p>{OTHER}</p></article>' * 30}</section>",
+    "long comments": f"<article>{BODY}</article><div id=comments>{f'<article><p>{OTHER}</article>' * 30}</div>",
     "unnamed comments": f"<main><article>{BODY}</article><section>{f'<div><p>{OTHER}</p></div>' * 4}</section></main>",
-    "interruptions": f"<article><header><h1>Title</h1><p>By a writer</p></header><p>{ONE}</p><div class='ad'>{OTHER}</div>"
+    "nothing named": f"<div class=a1>{OTHER}</div><div class=b2>{BODY}</div><div>{f'<div><p>{OTHER}</div>' * 9}</div>",
+    "announced comments": f"<div>{BODY}</div><div><h3>9 Comments</h3>{f'<p>{OTHER}' * 9}</div>",
+    "only divs": f"<div>{LINKS}</div><div><div>Title</div><div>{ONE}</div><div>Yes.</div><div>{TWO}</div></div>",
+    "interruptions": f"<article><header><h1>Title</h1><p>By a writer</header><p>{ONE}</p><div class='ad'>{OTHER}</div>"
     f"<p>Yes.<span class=share>Share</span></p><form><label>Your name</label><input></form><p hidden>{OTHER}</p>"
     f"<p>{TWO}</p><div>Advertisement</div>{LINKS}<footer>{OTHER}</footer></article>",
-    "wrappers": f"<body class='has-sidebar'><form><div class='with-sidebar'><div>{BODY}</div><nav>{LINKS}</nav></div></form>",
+    "wrappers": f"<body class=sidebar><form><div class='sidebar-wrap'><div>{BODY}</div><nav>{LINKS}</nav></div></form>",
+    "state names": f"<div class='page has-sidebar'>{BODY.replace('h1', 'h2')}</div>",
     "sections": f"<article><h1>Title</h1><section><p>{ONE}</p></section><ul><li>Yes.</ul><div>{TWO}</div></article>",
 }
 
@@ -79,7 +83,7 @@ def test_neighbours_keep_a_block_that_the_classifier_alone_drops(monkeypatch):
         ("<p>cut <a href='off", "cut"),
         ("<p>a<script>never closed", "a"),
         ("<p hidden>no<p>yes", "yes"),
-        (f"<p>&#{'9' * 5000};", "�"),
+        (f"<p>&#{'9' * 5000};", "\ufffd"),
     ],
     ids=range(7),
 )

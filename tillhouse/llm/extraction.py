@@ -8,7 +8,6 @@ inside an article stays, and a stray sentence among menus goes. Pages are indepe
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -17,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import bounded_sample, per_row, text_or_empty
-from tillhouse.llm.html_blocks import ARTICLE, BOILERPLATE, HEADER, HEADINGS, PARAGRAPHS, Block, Element, parse_page
+from tillhouse.llm.html_blocks import ARTICLE, BOILERPLATE, HEADER, HEADINGS, PARAGRAPHS, Block, parse_page
+from tillhouse.llm.html_layout import main_element, regions_of
 from tillhouse.llm.logistic import fit_logistic
 from tillhouse.llm.min_cut import source_side
 
@@ -39,10 +39,9 @@ _ADJACENT, _NESTED_ALIKE = 0.5, 1.5
 _UNITS_PER_COST = 16
 _PRIOR_STRENGTH = 0.05
 
-_CREDIT_TO_PARENT = 0.7
 _NOTICE_CHARS = 200
 _NOTICE = re.compile(
-    r"©|all rights reserved|uses? cookies|our newsletter|^(?:advertisement|sponsored|share this|read more)\b", re.IGNORECASE
+    r"(?i)©|all rights reserved|uses? cookies|our newsletter|^(?:advertisement|sponsored|share this|read more)\b"
 )
 
 
@@ -74,10 +73,9 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] = tuple(PRIOR_W
 
 def main_text(html: str, weights: Sequence[float] = tuple(PRIOR_WEIGHTS.values())) -> str:
     """The main text of one page."""
-    blocks, elements = parse_page(html)
+    blocks, features, marks = _describe(html)
     if not blocks:
         return ""
-    features, marks = _describe(blocks, elements)
     odds = np.array(features) @ weights + [_MARKUP_EVIDENCE[mark] for mark in marks]
     costs = np.rint(_UNITS_PER_COST * np.logaddexp(0, np.column_stack([odds, -odds]))).astype(int)
     content = source_side(costs.tolist(), _smoothness(blocks, marks))
@@ -85,12 +83,12 @@ def main_text(html: str, weights: Sequence[float] = tuple(PRIOR_WEIGHTS.values()
 
 
 def _labelled_blocks(html: str) -> list[list[float]]:
-    features, marks = _describe(*parse_page(html))
+    _, features, marks = _describe(html)
     return [[float(mark), *map(float, row)] for row, mark in zip(features, marks, strict=True) if mark is not None]
 
 
 def _smoothness(blocks: list[Block], marks: list[bool | None]) -> Iterator[tuple[int, int, int]]:
-    """Edges to the block before and to the last one nested alike. They pass over marked boilerplate, such as an advert."""
+    """Edges to the block before and to the last one nested alike. They pass over marked boilerplate."""
     previous, last_alike = None, {}
     for number, block in enumerate(blocks):
         if marks[number] is not False:
@@ -100,10 +98,11 @@ def _smoothness(blocks: list[Block], marks: list[bool | None]) -> Iterator[tuple
             previous = last_alike[block.element.path] = number
 
 
-def _describe(blocks: list[Block], elements: list[Element]) -> tuple[list[tuple], list[bool | None]]:
-    """Each block's features, and whether the markup calls it content, boilerplate or neither."""
-    regions = _regions(blocks, elements)
-    main = _main_element(blocks, elements, regions)
+def _describe(html: str) -> tuple[list[Block], list[tuple], list[bool | None]]:
+    """A page's blocks, the features of each, and whether the markup calls it content, boilerplate or neither."""
+    blocks, elements = parse_page(html)
+    regions = regions_of(blocks, elements)
+    main = main_element(blocks, elements, regions)
     inside = {main}
     inside.update(element for element in elements if element.parent in inside)
     first = next((at for at, block in enumerate(blocks) if block.element in inside), 0)
@@ -119,43 +118,4 @@ def _describe(blocks: list[Block], elements: list[Element]) -> tuple[list[tuple]
         shape = (tag in PARAGRAPHS, math.log(text.count(" ") + 1), text[-1] in ".!?。", block.link_share, is_notice)
         features.append((1.0, in_main, block is title, *shape))
         marks.append(False if is_excluded else True if in_main and regions[main] == ARTICLE else None)
-    return features, marks
-
-
-def _regions(blocks: list[Block], elements: list[Element]) -> dict[Element, str | None]:
-    """The role that holds for each element, given those around it. Inside boilerplate everything is boilerplate.
-
-    A wrapper that holds the title and most of the text is no boilerplate, even if it is named "has-sidebar".
-    """
-    size, titled = Counter(), {element for element in elements if element.tag in ("h1", "main")}
-    for block in blocks:
-        size[block.element] += len(block.text) * (block.element.tag != "h1")
-    for element in reversed(elements):
-        size[element.parent] += size[element]
-        if element in titled:
-            titled.add(element.parent)
-    regions = {}
-    for element in elements:
-        outer, role = regions.get(element.parent), element.role
-        if role in (BOILERPLATE, HEADER) and element in titled and 2 * size[element] > size[None]:
-            role = {"article": ARTICLE, "div": None, "form": None, "section": None}.get(element.tag, role)
-        regions[element] = outer if outer == BOILERPLATE or (outer == HEADER and role == ARTICLE) else role or outer
-    return regions
-
-
-def _main_element(blocks: list[Block], elements: list[Element], regions: dict[Element, str | None]) -> Element:
-    """The element that holds the most unlinked text most directly, widened to the article that it is part of."""
-    credit = Counter()
-    for block in blocks:
-        holder = block.element.parent if block.element.tag in PARAGRAPHS else block.element
-        trust = {ARTICLE: 20, None: 1}.get(regions[block.element], 0)
-        credit[holder] += trust * len(block.text) * (1 - block.link_share)
-    for element in reversed(elements):
-        credit[element.parent] += _CREDIT_TO_PARENT * credit[element]
-    articles = [element for element in elements if element.tag == "article" and credit[element]]
-    around = [max(elements, key=credit.__getitem__)]
-    if articles and 20 * credit[fullest := max(articles, key=credit.__getitem__)] >= credit[around[0]]:
-        return fullest
-    while around[-1].parent:
-        around.append(around[-1].parent)
-    return next((element for element in around if element.role == ARTICLE), around[0])
+    return blocks, features, marks

@@ -16,24 +16,29 @@ _BLOCKS = PARAGRAPHS | frozenset(
     "hgroup hr html main menu nav ol section summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSHOWN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSHOWN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 
 # The open elements that a start tag ends, besides a paragraph.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_TERMS, _CELLS = {"dt", "dd"}, {"td", "th"}
+_ENDS = {"li": {"li"}, "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": _CELLS | {"tr"}}
 
 # What tags, and the words in an element's class, id, role or itemprop, say that it is. The first that fits holds.
 _ROLES = {
     BOILERPLATE: frozenset(
         "nav navbar navigation menu topbar toolbar breadcrumb breadcrumbs pagination pager footer foot contentinfo "
         "copyright legal aside sidebar side rail complementary widget related recommended trending tags share sharing "
-        "social byline notice alert cookie cookies consent gdpr dialog modal popup paywall banner ad ads advert adverts "
-        "advertisement advertising promo sponsor sponsored form search login signup subscribe newsletter comment "
-        "comments reply replies respond discussion".split()
+        "social byline meta notice alert cookie cookies consent gdpr dialog modal popup paywall banner ad ads advert "
+        "adverts advertisement advertising promo sponsor sponsored form search login signup subscribe newsletter "
+        "comment comments reply replies respond discussion".split()
     ),
     HEADER: frozenset("header masthead".split()),
     ARTICLE: frozenset("article main content post entry story".split()),
 }
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+# A name such as "has-sidebar" describes the page around the element.
+_STATE_NAME = re.compile(r"\b(?:has|with|without|no)[-_]\S+")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # No code point has this many digits, and Python refuses to read a number with thousands.
@@ -66,7 +71,7 @@ class Block:
 def parse_page(html: str) -> tuple[list[Block], list[Element]]:
     """The shown blocks and the elements that start blocks, both in page order. Broken markup is never an error."""
     segmenter = _Segmenter()
-    segmenter.feed(_OVERLONG_REFERENCE.sub("&#65533", html.removeprefix("﻿")))
+    segmenter.feed(_OVERLONG_REFERENCE.sub("&#65533", html.removeprefix("\N{BYTE ORDER MARK}")))
     # What is left unread and starts with a bracket is a tag or a comment that was cut off.
     if not re.match("<[A-Za-z!/?]", segmenter.rawdata):
         segmenter.close()
@@ -140,7 +145,7 @@ def _role(tag: str, attributes: dict[str, str | None]) -> str | None:
     words = [tag]
     if attributes and tag not in ("html", "body", "main"):
         names = " ".join(attributes.get(name) or "" for name in _NAMING_ATTRIBUTES)
-        words += map(str.lower, _NAME_PART.findall(names))
+        words += map(str.lower, _NAME_PART.findall(_STATE_NAME.sub("", names)))
     for role, cues in _ROLES.items():
         if not cues.isdisjoint(words):
             return role
