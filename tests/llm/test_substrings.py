@@ -3,14 +3,13 @@
 import random
 from collections import Counter
 
-import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import documents, numbered, odd_documents, plan_of, prose, stated, words_of
 from tests.support import assert_same_rows, rows_of
-from tillhouse.llm import lempel_ziv, queries
+from tillhouse.llm import queries
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.lempel_ziv import long_factors, stretches
 from tillhouse.llm.substrings import Settings, remove_repeated_passages
@@ -46,11 +45,13 @@ def assert_exact(spark, rows, settings):
 
 
 @given(WORDS, st.lists(WORDS, min_size=1, max_size=4), st.integers(1, 6))
-def test_factors_are_true_matches_that_cover_every_known_window(words, blocks, width):
+def test_factors_are_longest_matches_that_cover_every_known_window(words, blocks, width):
     factors = list(long_factors(words, [b" ".join(block) for block in blocks], width))
     for start, stop, block, offset in factors:
         assert stop - start >= width
         assert words[start:stop] == blocks[block][offset : offset + stop - start]
+        longer = tuple(words[start : stop + 1])
+        assert stop == len(words) or all(longer not in windows(other, len(longer)) for other in blocks)
     known = {window for block in blocks for window in windows(block, width)}
     assert {at for factor in factors for at in range(factor.start, factor.stop)} == covered(words, known, width)
 
@@ -60,9 +61,12 @@ def test_a_match_across_a_factor_boundary_is_found():
     assert list(factors) == [(0, 5, 0, 0), (2, 6, 1, 1)]
 
 
-def test_equal_hashes_alone_make_no_factor(monkeypatch):
-    monkeypatch.setattr(lempel_ziv, "window_hashes", lambda values, width: np.zeros(len(values) - width + 1, np.int64))
-    assert not list(long_factors(b"a b c d".split(), [b"a b x d"], width=3))
+def test_a_long_text_that_mostly_repeats_one_word_is_parsed_in_few_factors():
+    words = [b"x" if at % 150 else b"%d" % at for at in range(200_000)]
+    blocks = [b" ".join(words[start : start + 249]) for start in range(0, len(words), 200)]
+    factors = list(long_factors(words, blocks, 50))
+    assert len(factors) < 2 * len(blocks)
+    assert len({at for factor in factors for at in range(factor.start, factor.stop)}) == len(words)
 
 
 @given(WORDS, st.integers(1, 7))

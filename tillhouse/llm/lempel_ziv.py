@@ -61,31 +61,48 @@ def stretches(words: Sequence[bytes], width: int, anchor_width: int) -> np.ndarr
 def long_factors(words: Sequence[bytes], blocks: Sequence[bytes], width: int) -> Iterator[Factor]:
     """Parse words greedily against reference blocks, and give the factors of at least `width` words.
 
-    Each factor is the longest match at its start in any block, and words that start no long match are passed over.
+    Each factor is the longest match at its start in any block, found in a suffix array of the blocks. Words that
+    start no long match are passed over.
+
     A long match may begin inside a factor and reach beyond it, so the windows across each factor's end are checked,
     and parsing resumes at the last of them that matches. The factors then cover every window that a block holds.
     """
     codes, fresh = {}, count(2)
 
-    def encode(run: Sequence[bytes], closing: int) -> np.ndarray:
-        return np.array([*map(codes.setdefault, run, fresh), closing], np.uint64)
+    def encode(run: Sequence[bytes], closing: int) -> list[int]:
+        return [*map(codes.setdefault, run, fresh), closing]
 
     # The two closing codes match nothing, which ends every match at the end of its block or of the document.
-    target, parts = encode(words, 0), [encode(block.split(), 1) for block in blocks]
-    reference, block_starts = np.concatenate(parts), np.cumsum([0, *map(len, parts)])
-    known, wanted = window_hashes(reference, width), window_hashes(target, width)
-    places = known.argsort(kind="stable")
-    lows, highs = (known[places].searchsorted(wanted, side) for side in ("left", "right"))
-    openings, steps = np.flatnonzero(lows < highs), np.arange(max(map(len, parts)))
+    parts = [encode(words, 0), *(encode(block.split(), 1) for block in blocks)]
+    text, block_starts = np.concatenate(parts), np.cumsum([len(part) for part in parts])
+    depth = max(width, *map(len, parts[1:]))
+    window_ranks = _deepen(text, 1, width)
+    origins = _neighbours(_deepen(window_ranks, width, depth), block_starts[0])
+    openings = np.flatnonzero((window_ranks[origins] == window_ranks[: block_starts[0]]).any(axis=0))
 
     at = 0
     while at < len(openings):
         start = int(openings[at])
-        ahead, origins = target[start : start + len(steps)], places[lows[start] : highs[start]]
-        lengths = (reference.take(origins[:, None] + steps[: len(ahead)], mode="clip") != ahead).argmax(axis=1)
-        stop, origin = start + int(lengths.max()), origins[lengths.argmax()]
-        if stop - start >= width:
-            block = int(block_starts.searchsorted(origin, "right")) - 1
-            yield Factor(start, stop, block, int(origin - block_starts[block]))
+        ahead = text.take(np.append(start, origins[:, start])[:, None] + np.arange(depth), mode="clip")
+        lengths = (ahead[1:] != ahead[0]).argmax(axis=1)
+        stop, origin = start + int(lengths.max()), origins[lengths.argmax(), start]
+        block = int(block_starts.searchsorted(origin, "right")) - 1
+        yield Factor(start, stop, block, int(origin - block_starts[block]))
         last = int(openings.searchsorted(stop, "right")) - 1
-        at = last if last > at and openings[last] + width > stop else last + 1
+        at = last if openings[last] + width > stop else last + 1
+
+
+def _deepen(ranks: np.ndarray, known: int, wanted: int) -> np.ndarray:
+    """From ranks of the suffixes by their first `known` words, make ranks by their first `wanted`, by doubling."""
+    while step := min(known, wanted - known):
+        pairs = ranks * (len(ranks) + 2)
+        pairs[:-step] += ranks[step:] + 1
+        ranks, known = np.unique(pairs, return_inverse=True)[1], known + step
+    return ranks
+
+
+def _neighbours(ranks: np.ndarray, reference_start: int) -> np.ndarray:
+    """For each suffix of the document, the two reference suffixes that sort around it. One is its longest match."""
+    suffix_array = reference_start + ranks[reference_start:].argsort(kind="stable")
+    above = ranks[suffix_array].searchsorted(ranks[:reference_start])
+    return suffix_array.take([above, above - 1], mode="clip")

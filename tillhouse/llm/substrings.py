@@ -61,7 +61,7 @@ def remove_repeated_passages(docs: DataFrame, settings: Settings | None = None)
 
     Returns:
         `doc_id`, `n_words`, `n_removed`, the kept words joined by single spaces as `text`, and the removed `spans`.
-        Those have `start` and `stop` in words, may overlap, and name where they were found first by `source_id` and
+        Those have `start` and `stop` in words, may overlap, and name an earlier occurrence by `source_id` and
         `source_start`.
     """
     settings = settings or Settings()
