@@ -57,6 +57,11 @@ def test_the_fingerprint_is_the_majority_of_each_bit(text):
     assert simhash(text.encode()) % 2**64 == plain_simhash(text)
 
 
+@pytest.mark.parametrize("text", [prose(0, 70_000), "x " * 70_000], ids=["varied", "one word"])
+def test_the_votes_of_a_long_text_add_up(text):
+    assert simhash(text.encode()) % 2**64 == plain_simhash(text)
+
+
 @given(st.integers(0, 6), st.integers(1, 4), st.sets(st.integers(0, 63), max_size=8))
 def test_keys_and_chains_pass_exactly_the_near_pairs(distance, length, bits):
     ring, difference = Ring(distance), sum(1 << bit for bit in bits)

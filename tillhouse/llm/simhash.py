@@ -4,6 +4,7 @@ Texts are read once, and only their fingerprints are shuffled. Copies share a fi
 """
 
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import xxhash
@@ -20,6 +21,7 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 
 _SEED = 42
+_HASHES_AT_ONCE = 1 << 15
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -29,8 +31,11 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))), strict=False))
-    hashes = np.array([xxhash.xxh64_intdigest(shingle, _SEED) for shingle in shingles], np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
+    votes = np.zeros(64, np.int64)
+    for first in range(0, len(hashes), _HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[first : first + _HASHES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
 
 
