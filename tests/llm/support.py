@@ -40,7 +40,7 @@ def odd_documents():
         (904, prose("two texts", 65), None),
         (905, prose("long", 30_000), "c"),
         (906, "x" * 20_000, "c"),
-        (907, "\x00 No break İ ÀB 🙂🙂 \x1c\x85 <s> end\x0bof\x0cit ", "é"),
+        (907, "\x00 No\u00a0break\u2028İ ÀB 🙂🙂 \x1c\x85 <s> end\x0bof\x0cit ", "é"),
         (-(2**63), "least id", "b"),
     ]
 

@@ -46,7 +46,7 @@ def sizes_of(rows):
 @pytest.fixture(scope="module")
 def rows():
     draw = random.Random(3)
-    sources = ["a", "a", "a", "b", "B", "d", "￿", "🙂", None]
+    sources = ["a", "a", "a", "b", "B", "d", "\uffff", "🙂", None]
     return [(n, prose(n, draw.randrange(400)), draw.choice(sources)) for n in range(150)] + odd_documents()
 
 

@@ -45,7 +45,7 @@ def model(spark):
 
 
 def test_base_spans_are_those_of_the_plain_patterns(spark, model):
-    parts = ["a@b.c", "_", "@", ".", "-", " ", "+1", "(0)", "255", "0256", "1.2", "007", "4111 1111 1111 1111", "🙂", "é"]
+    parts = ["a@b.c", *"_@.- ", "+1", "(0)", "255", "0256", "1.2", "007", "4111 1111 1111 1111", "🙂", "é"]
     draw = random.Random(0)
     rows = numbered("".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(1500)) + odd_documents()
     found = find_personal_data(documents(spark, rows, clashing=["spans", "span", "Redacted", "a.b"]), model)
@@ -111,7 +111,7 @@ def test_trees_are_calibrated_and_compile_to_the_same_numbers(spark):
     labels = draw.random(9000) < chances
     trees = BoostedTrees.fit(features[:6000], labels[:6000], rounds=10).calibrated(features[6000:], labels[6000:])
     assert abs(trees.probabilities(features) - chances).mean() < 0.03
-    compiled = frame(spark, "a long, b long, c long", features[:200].tolist()).selectExpr(f"{trees.sql('abc')} AS chance")
+    compiled = frame(spark, "a long, b long, c long", features[:200].tolist()).selectExpr(f"{trees.sql('abc')} AS p")
     assert [chance for (chance,) in rows_of(compiled)] == pytest.approx(trees.probabilities(features[:200]))
 
 

@@ -94,7 +94,8 @@ def test_junk_in_the_sample_corpus_is_less_probable(spark, medium_extract):
     docs, labels = (read_table(spark, medium_extract, name) for name in ("documents", "labels"))
     scored = spark.createDataFrame(queries.language_model_scores(spark, medium_extract).toArrow())
     assert all(held == (zlib.crc32(str(n).encode()) % 7 == 2) for n, held in rows_of(scored, "doc_id", "held_out"))
-    assert_same_rows(scored.drop("score"), stated("word_count_scores", docs.join(scored["doc_id", "held_out"], "doc_id")))
+    split = docs.join(scored["doc_id", "held_out"], "doc_id")
+    assert_same_rows(scored.drop("score"), stated("word_count_scores", split))
     per_token = scored.where("held_out").join(labels, "doc_id").groupBy("quality").agg(F.expr("avg(score / n_tokens)"))
     means = dict(rows_of(per_token))
     assert means[0] < means[1] < 0

@@ -111,7 +111,7 @@ def hamming_links(
 
 
 def _tiles(fingerprints: DataFrame, masks: list[int], block_size: int) -> DataFrame:
-    """Pairs of blocks, `left` and `right`, from the buckets with several members. `diagonal` ones are the same block."""
+    """Pairs of blocks, `left` and `right`, of the buckets with several members. `diagonal` ones are one block."""
     masks_by_key = F.array(*(F.lit(mask).cast("long") for mask in masks))
     keyed = fingerprints.select("fingerprint", F.posexplode(masks_by_key).alias("key", "mask"))
     entries = keyed.select("key", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits"), "fingerprint")

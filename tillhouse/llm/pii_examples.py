@@ -47,6 +47,7 @@ _HARMLESS = (
     *("#" * 22, "#" * 32, "#" * 70, "# " * 15 + "#", "# " * 40 + "#", "### " * 9 + "###"),
 )
 
+_CASE = "struct<kind string, format string, leads array<string>>"
 _ALPHABETS = {"#": "0123456789", "%": "23456789", "~": "0123456789abcdef", "^": "abcdefghijklmnopqrstuvwxyz"}
 _PLAIN_WORDS = ("see", "the", "and", "then", "was", "Notes.", "und", "pour", "|")
 _LINKS = (" ", " ", " ", ": ", " is ", " no. ", "\n", ' = "')
@@ -55,7 +56,7 @@ _ENDINGS = ("", ".", ", thanks", " today", " and more", "!!", ")", '"', ".\nNext
 
 def invented_examples(spark: SparkSession, repeats: int = 40, seed: int = 0) -> DataFrame:
     """Sentences as `text`, with their true `spans`: so many for each format and each kind of word before it."""
-    cases = F.from_json(F.lit(json.dumps(list(_cases()))), "array<struct<kind string, format string, leads array<string>>>")
+    cases = F.from_json(F.lit(json.dumps(list(_cases()))), f"array<{_CASE}>")
     rows = spark.range(repeats, numPartitions=4).select("id", F.inline(cases))
 
     def bits(label: str, *more: Column) -> Column:

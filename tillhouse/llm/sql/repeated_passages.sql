@@ -9,7 +9,8 @@ WITH split AS (
     FROM words
     WINDOW ahead AS (PARTITION BY row ORDER BY position ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
 ), judged AS (
-    SELECT row, word, position, coalesce(is_whole AND min(doc_id) OVER (PARTITION BY content) < doc_id, false) AS repeats
+    SELECT row, word, position,
+           coalesce(is_whole AND min(doc_id) OVER (PARTITION BY content) < doc_id, false) AS repeats
     FROM windows
 ), kept AS (
     SELECT row, word, position FROM judged

@@ -12,7 +12,8 @@ WITH split AS (
 ), totals AS (
     SELECT coalesce(sum(times), 0)::BIGINT AS train_tokens, count(*) AS distinct_tokens FROM counts
 )
-SELECT doc_id, held_out, count(*) AS n_tokens, count(times) AS n_known, (SELECT train_tokens FROM totals) AS train_tokens,
+SELECT doc_id, held_out, count(*) AS n_tokens, count(times) AS n_known,
+       (SELECT train_tokens FROM totals) AS train_tokens,
        sum(log10((coalesce(times, 0) + 1) / (SELECT train_tokens + distinct_tokens + 1 FROM totals))) AS base_score
 FROM tokens LEFT JOIN counts USING (token)
 GROUP BY row, doc_id, held_out

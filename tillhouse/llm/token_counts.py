@@ -77,7 +77,7 @@ def count_tokens(
     unknown = wanted.select("digest").distinct().join(_stored_counts(spark, folder), "digest", "left_anti")
     misses = materialize(unknown, "token-misses")
     if not misses.isEmpty():
-        # Spark knows the size of the written misses. If they are few, it filters the scan and shuffles only their texts.
+        # Spark knows the size of the written misses. If they are few, it shuffles only their texts.
         distinct = docs.groupBy(digest).agg(F.any_value(content).alias("content"))
         _encode(distinct.join(misses, "digest", "left_semi"), tokenizer).write.mode("append").parquet(folder)
     release(misses)
