@@ -60,7 +60,7 @@ def test_late_corrected_and_moved_orders_revise_a_reported_month(spark):
 
 
 def test_the_bridge_starts_with_the_second_month_and_adds_up(spark):
-    orders = records(spark, ORDERS, "order_id order_date", *((f"O{month}", date(2025, month, 9)) for month in (5, 6, 7)))
+    orders = records(spark, ORDERS, "order_id order_date", *((f"O{n}", date(2025, n, 9)) for n in (5, 6, 7)))
     lines = records(
         spark,
         LINE_ITEMS,
@@ -83,6 +83,7 @@ def test_repurchase_curves_count_those_who_are_still_waiting(spark):
     days = {"C1": [1, 1, 3, 8], "C2": [2], "C3": [10, 11]}
     purchases = [(buyer, date(2025, 6, day)) for buyer in days for day in days[buyer]]
     customers = records(spark, CUSTOMERS, "customer_id", *((buyer,) for buyer in days))
-    curves = repurchase_curves(customers, records(spark, ORDERS, "customer_id order_date", *purchases), date(2025, 6, 11))
+    orders = records(spark, ORDERS, "customer_id order_date", *purchases)
+    curves = repurchase_curves(customers, orders, date(2025, 6, 11))
     # Two waits end in a purchase, after 2 and 5 days. Three are still open, after 0, 2 and 8 days.
     assert sorted(rows_of(curves)) == [("Gold", 2, 4, 1, pytest.approx(1 / 4)), ("Gold", 5, 2, 1, pytest.approx(5 / 8))]

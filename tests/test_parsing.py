@@ -47,8 +47,8 @@ def test_a_number_in_a_text_field_stays_as_it_was_written(spark):
     numbers = ["1.10", "1e2", "12345678.5", "1e999", "-0", "-0.50E-07", "0.12345678901234567890123"]
     nested = ['{"a":[1.10,-2,"x\\", 2.50}"],"b":1E2}', "[0.10]"]
     assert parse_values(spark, ORDERS, "order_id", numbers + nested) == [(text, None) for text in numbers + nested]
-    [(amount, extra)] = rows_of(parse(spark, ORDERS, ['{"total_amount":1.10,"new":1.10}']), "total_amount", "_extra_fields")
-    assert (amount, extra) == (1.1, [("new", "1.10")])
+    parsed = parse(spark, ORDERS, ['{"total_amount":1.10,"new":1.10}'])
+    assert rows_of(parsed, "total_amount", "_extra_fields") == [(1.1, [("new", "1.10")])]
 
 
 def test_a_line_that_cannot_be_read_as_one_object_is_rescued_whole(spark):

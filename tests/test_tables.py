@@ -62,7 +62,7 @@ def test_a_write_that_fails_midway_shows_nothing_to_readers_or_streams(spark, ta
 
 
 @pytest.mark.parametrize(("step", "is_committed"), [("write_text", False), ("rename", False), ("move_marker", True)])
-def test_readers_and_streams_agree_wherever_an_append_is_stopped(spark, table, tmp_path, monkeypatch, step, is_committed):
+def test_readers_and_streams_agree_wherever_an_append_stops(spark, table, tmp_path, monkeypatch, step, is_committed):
     def stop(*_):
         raise InterruptedError
 

@@ -104,7 +104,9 @@ def _parser() -> argparse.ArgumentParser:
     generate = command("generate", _generate, landing, root)
     generate.add_argument("--customers", type=int, default=10_000, help="how many customers")
     generate.add_argument("--orders", type=int, help="how many orders; by default five per customer")
-    generate.add_argument("--end", type=date.fromisoformat, default=today, help="orders end before it; by default today")
+    generate.add_argument(
+        "--end", type=date.fromisoformat, default=today, help="the day after the last orders; by default today"
+    )
     generate.add_argument("--days", type=int, default=ORDER_DAYS, help="how many days the orders span")
     generate.add_argument("--seed", type=int, default=SEED, help="the same seed gives the same shop")
     generate.add_argument("--catalog", help="Parquet table of product_name and list_price; by default invented")

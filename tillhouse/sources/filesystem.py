@@ -51,7 +51,7 @@ class FileSystem:
             stream.close()
 
     def move_marker(self, folder: str, name: str) -> None:
-        """Give this name to the one empty file in a folder, or create it. Unlike content, a name changes in one step."""
+        """Rename the one empty file in a folder, or create it. Unlike content, a name changes in one step."""
         if marked := self.names(f"{folder}/*"):
             self.rename(f"{folder}/{marked[0]}", f"{folder}/{name}")
         else:

@@ -225,7 +225,8 @@ class Table:
 
     def _fold(self, current: Pointer, folders: Sequence[str], files: int | None = None) -> None:
         others, rows = [name for name in current.folders if name not in folders], self._scan(current, folders)
-        self._commit(rows if others else patches.settled(rows), dataclasses.replace(current, folders=others), files=files)
+        rows = rows if others else patches.settled(rows)
+        self._commit(rows, dataclasses.replace(current, folders=others), files=files)
 
     def _commit(self, rows: DataFrame, pointer: Pointer, kind: str = "write", files: int | None = None) -> None:
         name, files = f"{kind}-{pointer.number + 1:08d}", files or self.files_per_write
@@ -260,7 +261,9 @@ class Table:
     def _scan(self, pointer: Pointer, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(patches.with_action(StructType.fromJson(pointer.schema)))
         paths = [f"{self.folder}/{name}" for name in folders]
-        return patches.overlay(list(map(reader.parquet, paths)), pointer.keys) if pointer.keys else reader.parquet(*paths)
+        if not pointer.keys:
+            return reader.parquet(*paths)
+        return patches.overlay([reader.parquet(path) for path in paths], pointer.keys)
 
     def _size(self, folder: str) -> int:
         return self._files.size(f"{self.folder}/{folder}")
