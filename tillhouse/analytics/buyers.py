@@ -20,7 +20,9 @@ def buyer_totals(orders: DataFrame) -> DataFrame:
     )
 
 
-def customer_lifetime_value(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+def customer_lifetime_value(
+    customers: DataFrame, orders: DataFrame, lines: DataFrame, line_records: DataFrame | None = None
+) -> DataFrame:
     """Every customer's orders, value, product range and buying span, and their rank by value in their level."""
     spending = orders.groupBy("customer_id").agg(
         F.count("*").alias("order_count"),
@@ -30,7 +32,7 @@ def customer_lifetime_value(customers: DataFrame, orders: DataFrame, lines: Data
         F.max("order_date").alias("last_order_date"),
     )
     variety = (
-        lines_with_orders(lines, orders.select("order_id", "customer_id"), measures=())
+        lines_with_orders(lines, orders.select("order_id", "customer_id"), line_records, measures=())
         .groupBy("customer_id")
         .agg(F.count_distinct("product_name").alias("distinct_products"))
     )

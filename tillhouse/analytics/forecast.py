@@ -91,10 +91,14 @@ def monthly_revenue_growth(orders: DataFrame, report_date: date) -> DataFrame:
 
 
 def product_revenue_forecast(
-    orders: DataFrame, lines: DataFrame, report_date: date, horizon: int = HORIZON_MONTHS
+    orders: DataFrame,
+    lines: DataFrame,
+    report_date: date,
+    horizon: int = HORIZON_MONTHS,
+    line_records: DataFrame | None = None,
 ) -> DataFrame:
     """The unrounded forecast of every product that has a growth rate, from that product's last month on."""
-    sales = lines_with_orders(lines, orders.select("order_id", "order_date"))
+    sales = lines_with_orders(lines, orders.select("order_id", "order_date"), line_records)
     monthly = complete_months(sales, "line_total", report_date, ["product_name"])
     trends = recent_growth(monthly, ["product_name"]).where(F.col("growth_factor").isNotNull())
     return project(trends, horizon).select(

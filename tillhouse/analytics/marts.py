@@ -72,7 +72,9 @@ def membership_metrics(customers: DataFrame, orders: DataFrame, lines: DataFrame
     )
 
 
-def sales_line_fact(customers: DataFrame, orders: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
+def sales_line_fact(
+    customers: DataFrame, orders: DataFrame, lines: DataFrame, catalog: DataFrame, line_records: DataFrame | None = None
+) -> DataFrame:
     """Every line with its product's category, its order, its buyer and its share of the order's lines.
 
     Where a product, order or customer is missing, its columns are null and the line stays.
@@ -82,7 +84,7 @@ def sales_line_fact(customers: DataFrame, orders: DataFrame, lines: DataFrame, c
     order_details = order_totals(lines).drop("line_count").join(headers, "order_id", "left")
     sold = lines.select("line_item_id", "order_id", "product_name", "quantity", "unit_price", "line_total")
     return (
-        lookup(sold, order_details, ["order_id"])
+        lookup(sold, order_details, ["order_id"], count_on=line_records)
         .join(catalog, "product_name", "left")
         .select(
             "line_item_id",

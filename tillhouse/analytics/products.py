@@ -1,4 +1,8 @@
-"""How products sell."""
+"""How products sell.
+
+Where `lines` are not stored but computed from their records, pass those as `line_records`. Orders with very many
+lines are then found by a scan of one column, and the lines are computed only once.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -15,19 +19,25 @@ from tillhouse.operators.joins import lookup
 
 
 def lines_with_orders(
-    lines: DataFrame, order_details: DataFrame, measures: Sequence[str] = ("quantity", "line_total")
+    lines: DataFrame,
+    order_details: DataFrame,
+    line_records: DataFrame | None = None,
+    measures: Sequence[str] = ("quantity", "line_total"),
 ) -> DataFrame:
     """Each line's product and `measures` beside the details of its order; lines without one are left out."""
-    return lookup(lines.select("order_id", "product_name", *measures), order_details, ["order_id"], "inner")
+    sold = lines.select("order_id", "product_name", *measures)
+    return lookup(sold, order_details, ["order_id"], "inner", count_on=line_records)
 
 
-def top_products_by_region(customers: DataFrame, orders: DataFrame, lines: DataFrame, count: int = 10) -> DataFrame:
+def top_products_by_region(
+    customers: DataFrame, orders: DataFrame, lines: DataFrame, count: int = 10, line_records: DataFrame | None = None
+) -> DataFrame:
     """The products with the highest revenue in each region and quarter, ties by name, with their share."""
     place = ["region", "quarter"]
     dated = orders.select("order_id", "customer_id", quarter_of("order_date").alias("quarter"))
     placed = lookup(dated, customers.select("customer_id", "region"), ["customer_id"], "inner")
     sales = (
-        lines_with_orders(lines, placed.select("order_id", *place))
+        lines_with_orders(lines, placed.select("order_id", *place), line_records)
         .groupBy(*place, "product_name")
         .agg(
             F.sum("quantity").alias("total_quantity"),
@@ -48,7 +58,9 @@ def top_products_by_region(customers: DataFrame, orders: DataFrame, lines: DataF
     )
 
 
-def product_monthly_performance(orders: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
+def product_monthly_performance(
+    orders: DataFrame, lines: DataFrame, catalog: DataFrame, line_records: DataFrame | None = None
+) -> DataFrame:
     """Per product and month: sales, revenue at risk and the discount given against the list price.
 
     Category and discount are null for a product that is not in the catalog.
@@ -58,7 +70,7 @@ def product_monthly_performance(orders: DataFrame, lines: DataFrame, catalog: Da
     )
     at_risk_total = F.when(F.col("at_risk"), F.col("line_total")).otherwise(0)
     monthly = (
-        lines_with_orders(lines, details)
+        lines_with_orders(lines, details, line_records)
         .groupBy("product_name", "month")
         .agg(
             F.count_distinct("order_id").alias("order_count"),
@@ -80,7 +92,9 @@ def product_monthly_performance(orders: DataFrame, lines: DataFrame, catalog: Da
     )
 
 
-def product_revenue_bridge(orders: DataFrame, lines: DataFrame, catalog: DataFrame, report_date: date) -> DataFrame:
+def product_revenue_bridge(
+    orders: DataFrame, lines: DataFrame, catalog: DataFrame, report_date: date, line_records: DataFrame | None = None
+) -> DataFrame:
     """Why each category's revenue changed from one complete month to the next.
 
     For a product sold in both months, the volume effect is the change in units at the earlier mean price, to
@@ -90,7 +104,7 @@ def product_revenue_bridge(orders: DataFrame, lines: DataFrame, catalog: DataFra
     """
     running_month = report_date.replace(day=1)
     monthly = (
-        lines_with_orders(lines, orders.select("order_id", month_of("order_date").alias("month")))
+        lines_with_orders(lines, orders.select("order_id", month_of("order_date").alias("month")), line_records)
         .groupBy("product_name", "month")
         .agg(F.sum("quantity").alias("units"), revenue("line_total").alias("revenue"))
     )

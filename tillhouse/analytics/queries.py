@@ -32,7 +32,8 @@ def membership_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_line_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every current line with its product, order and customer as one wide gold table."""
     extract = Extract(spark, data_dir)
-    fact = marts.sales_line_fact(*map(extract.current, ENTITIES), extract.product_catalog())
+    tables = *map(extract.current, ENTITIES), extract.product_catalog()
+    fact = marts.sales_line_fact(*tables, line_records=extract.records(LINE_ITEMS))
     return _stored(GoldLayer.scratch(spark).sales_line_fact(), fact)
 
 
@@ -100,7 +101,8 @@ def monthly_revenue_growth(spark: SparkSession, data_dir: str, report_date: date
 def product_revenue_forecast(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The three-month growth forecast for every product on its own."""
     extract = Extract(spark, data_dir)
-    return forecast.product_revenue_forecast(extract.current(ORDERS), extract.current(LINE_ITEMS), report_date)
+    tables = extract.current(ORDERS), extract.current(LINE_ITEMS)
+    return forecast.product_revenue_forecast(*tables, report_date, line_records=extract.records(LINE_ITEMS))
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
@@ -173,28 +175,28 @@ def rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_region(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The best-selling products of each region and quarter."""
-    return products.top_products_by_region(*map(Extract(spark, data_dir).current, ENTITIES), count)
+    extract = Extract(spark, data_dir)
+    return products.top_products_by_region(*map(extract.current, ENTITIES), count, extract.records(LINE_ITEMS))
 
 
 def product_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's monthly sales, revenue at risk and discount against its list price."""
     extract = Extract(spark, data_dir)
-    return products.product_monthly_performance(
-        extract.current(ORDERS), extract.current(LINE_ITEMS), extract.product_catalog()
-    )
+    tables = extract.current(ORDERS), extract.current(LINE_ITEMS), extract.product_catalog()
+    return products.product_monthly_performance(*tables, line_records=extract.records(LINE_ITEMS))
 
 
 def product_revenue_bridge(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Each category's month-on-month change in revenue, split into volume, price, gained and lost products."""
     extract = Extract(spark, data_dir)
-    return products.product_revenue_bridge(
-        extract.current(ORDERS), extract.current(LINE_ITEMS), extract.product_catalog(), report_date
-    )
+    tables = extract.current(ORDERS), extract.current(LINE_ITEMS), extract.product_catalog()
+    return products.product_revenue_bridge(*tables, report_date, line_records=extract.records(LINE_ITEMS))
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's lifetime value, buying span, product range and rank within their level."""
-    return buyers.customer_lifetime_value(*map(Extract(spark, data_dir).current, ENTITIES))
+    extract = Extract(spark, data_dir)
+    return buyers.customer_lifetime_value(*map(extract.current, ENTITIES), line_records=extract.records(LINE_ITEMS))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

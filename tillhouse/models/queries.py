@@ -62,9 +62,8 @@ def customer_segments(
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Ten products for each buyer that they had not bought before `cutoff` and are likely to buy."""
     extract = Extract(spark, data_dir)
-    return recommendations.recommend_products(
-        extract.current(ORDERS), extract.current(LINE_ITEMS), extract.product_catalog(), cutoff
-    )
+    tables = extract.current(ORDERS), extract.current(LINE_ITEMS), extract.product_catalog()
+    return recommendations.recommend_products(*tables, cutoff, line_records=extract.records(LINE_ITEMS))
 
 
 def repurchase_curves(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
