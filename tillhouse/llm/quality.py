@@ -8,7 +8,7 @@ import string
 from collections import Counter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
@@ -60,8 +60,9 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> DecisionList:
     """Learn which statistics mark the documents whose `quality` label is 0 rather than 1.
 
-    Null labels, labels that contradict each other and labels without a document are ignored. Without examples of
-    both kinds the list is empty, and rejects nothing.
+    The fixed rules come first in the list, so the documents that they reject are already covered. Null labels, labels
+    that contradict each other and labels without a document are ignored. Without examples of both kinds the list is
+    empty, and rejects nothing.
 
     Args:
         docs: Documents.
@@ -72,7 +73,7 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
     agreed = verdicts.where("worst = best").select("doc_id", (F.col("best") == 0).alias("junk"))
     sample = F.broadcast(bounded_sample(agreed, max_examples, "doc_id"))
     names = ["n_words", *RATIOS]
-    measured = with_statistics(docs.select("doc_id", "text").join(sample, "doc_id"))
+    measured = with_statistics(docs.select("doc_id", "text").join(sample, "doc_id")).where(~_fails_fixed_rules())
     once = measured.groupBy("doc_id", "junk").agg(F.max(F.struct(*names)).alias("statistics"))
     examples = once.select("doc_id", "junk", "statistics.*").toArrow().sort_by("doc_id")
     return learn_decision_list({name: examples[name].to_numpy() for name in names}, examples["junk"].to_numpy())
@@ -84,12 +85,17 @@ def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
     `base_failed` says that it is too short, as an empty text is, or mostly repeats itself. `rejected_by` is the first
     learned rule that it meets, or null. It is `kept` if neither is the case.
     """
-    n_words = F.col("n_words")
-    base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
-    judged = with_statistics(docs).withColumns({"base_failed": base_failed, "rejected_by": rules.first_match()})
+    judged = with_statistics(docs).withColumns(
+        {"base_failed": _fails_fixed_rules(), "rejected_by": rules.first_match()}
+    )
     return judged.withColumn("kept", ~F.col("base_failed") & F.isnull("rejected_by"))
 
 
+def _fails_fixed_rules() -> Column:
+    n_words = F.col("n_words")
+    return (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
+
+
 def _count(text: bytes) -> list[int]:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line and not line.isspace()]
