@@ -99,6 +99,8 @@ def test_no_documents(spark):
 
 
 def test_the_sample_corpus_with_one_shuffle_of_its_texts(spark, small_extract):
-    found = queries.repeated_passages(spark, small_extract)
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    found = queries.repeated_passages(shuffling, small_extract)
     assert_same_rows(found, stated("repeated_passages", read_table(spark, small_extract, "documents")))
     assert plan_of(found).partition("== Initial Plan ==")[0].count("partial_first(text") == 1

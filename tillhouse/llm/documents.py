@@ -29,7 +29,9 @@ def word_count() -> Column:
 
 def document_key(docs: DataFrame) -> Column:
     """A join key that is never null, and tells apart different texts that share an id or have none."""
-    return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("content"))
+    # The cast gives the type that the key has once it is stored. A join would otherwise cast it, and shuffle again.
+    stored_type = f"struct<doc_id: {docs.schema['doc_id'].dataType.simpleString()}, content: bigint>"
+    return F.struct(docs["doc_id"], F.xxhash64(docs["text"])).cast(stored_type)
 
 
 def per_row(function: Callable[..., object], result_type: str) -> Callable[..., Column]:

@@ -65,19 +65,20 @@ def remove_repeated_passages(docs: DataFrame, settings: Settings | None = None)
         `source_start`.
     """
     settings = settings or Settings()
-    keyed = docs.select(document_key(docs).alias("key"), text_bytes().alias("text"))
-    # All three joins with the texts lie in one plan, so Spark shuffles the texts once and reuses the result.
+    keyed = docs.select(document_key(docs).alias("key"), text_bytes().alias("text")).where(F.isnotnull("key.doc_id"))
+    # All three joins take the same rows and lie in one plan, so Spark shuffles the texts once and reuses the result.
     texts = keyed.groupBy("key").agg(F.any_value("text").alias("text"))
     references = _fetch_blocks(_pointers(_shared_stretches(keyed, settings), texts, settings), texts, settings)
     parse = per_row(partial(_parse, window=settings.window), _PARSED)
-    return (
+    with_id = (
         texts.join(references, "key", "left")
         .join(keyed.groupBy("key").count(), "key", "left")
         .select("key.doc_id", parse("text", "blocks").alias("parsed"), "count")
         .withColumn("count", F.explode(F.sequence(F.lit(1), "count")))
-        .select("doc_id", "parsed.*")
-        .withColumn("text", F.col("text").cast("string"))
+        .drop("count")
     )
+    without_id = docs.where(F.isnull("doc_id")).select("doc_id", parse(text_bytes()))
+    return with_id.union(without_id).select("doc_id", "parsed.*").withColumn("text", F.col("text").cast("string"))
 
 
 def _shared_stretches(keyed: DataFrame, settings: Settings) -> DataFrame:
@@ -88,8 +89,7 @@ def _shared_stretches(keyed: DataFrame, settings: Settings) -> DataFrame:
             found = [stretches(text.as_py().split(), settings.window, settings.anchor_words) for text in batch["text"]]
             yield _beside_keys(batch["key"], found, _STRETCH)
 
-    identified = keyed.where(F.isnotnull("key.doc_id"))
-    indexed = materialize(identified.mapInArrow(index, _keyed_schema(keyed, _STRETCH)), "stretches")
+    indexed = materialize(keyed.mapInArrow(index, _keyed_schema(keyed, _STRETCH)), "stretches")
     spread = indexed.groupBy("anchor").agg((F.min("key.doc_id") < F.max("key.doc_id")).alias("is_shared"))
     # With both sides written, adaptive execution is free to split the partition of a hot anchor.
     anchors = materialize(spread.where("is_shared").select("anchor"), "anchors")
@@ -130,7 +130,8 @@ def _first_holders(crowded: DataFrame, texts: DataFrame, settings: Settings) ->
     wanted = crowded.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
     windows = texts.join(wanted, "key").mapInArrow(index, _keyed_schema(texts, columns))
     holder = F.struct("key", "start", (F.col("start") + 1).alias("stop"))
-    return lookup(windows, windows.groupBy("window").agg(F.min(holder).alias("holder")), ["window"])
+    # Salting would hash the windows once more. With the aggregate dealt out anew, adaptive execution splits hot ones.
+    return windows.join(windows.groupBy("window").agg(F.min(holder).alias("holder")).hint("rebalance"), "window")
 
 
 def _fetch_blocks(pointers: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
@@ -142,16 +143,17 @@ def _fetch_blocks(pointers: DataFrame, texts: DataFrame, settings: Settings) ->
         return [(start, b" ".join(words[start : start + size + settings.window - 1])) for start in starts]
 
     starts = F.sequence(F.col("holder.start") - F.col("holder.start") % size, F.col("holder.stop") - 1, F.lit(size))
-    needs = pointers.select("key", F.col("holder.key").alias("source"), F.explode(starts).alias("start")).distinct()
+    asked = pointers.select("key", F.col("holder.key").alias("source"), F.explode(starts).alias("start"))
+    needs = asked.groupBy("key", "source").agg(F.explode(F.collect_set("start")).alias("start"))
     orders = needs.groupBy(F.col("source").alias("key")).agg(F.collect_set("start").alias("starts"))
     pieces = per_row(cut, "array<struct<start long, words binary>>")("text", "starts")
     blocks = texts.join(orders, "key").select(F.col("key").alias("source"), F.inline(pieces))
     block = F.struct("source.doc_id", "start", "words")
-    delivered = lookup(needs, blocks, ["source", "start"])
+    delivered = needs.join(blocks, ["source", "start"])
     return delivered.groupBy("key").agg(F.sort_array(F.collect_list(block)).alias("blocks"))
 
 
-def _parse(text: bytes, blocks: list[dict] | None, window: int) -> tuple[int, int, list[tuple], bytes]:
+def _parse(text: bytes, blocks: list[dict] | None = None, *, window: int) -> tuple[int, int, list[tuple], bytes]:
     words, kept, spans, done = text.split(), [], [], 0
     for factor in long_factors(words, [block["words"] for block in blocks], window) if blocks else ():
         source = blocks[factor.block]
