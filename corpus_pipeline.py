@@ -3,9 +3,12 @@
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder, where it finds the
 labels or the benchmark. All but the last return the columns that they were given. Nulls, empty texts, repeated rows
 and empty tables are treated as the operators in `tillhouse.llm` describe.
+
+From a shell: `spark-submit corpus_pipeline.py CORPUS OUTPUT`.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +17,7 @@ from tillhouse.llm import decontamination, mixing, quality, sharding, simhash
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.queries import standard_recipe, standard_shards
 from tillhouse.scratch import materialize, release
+from tillhouse.session import get_session
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +65,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and write its result with a subfolder for each shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args(arguments)
+    sharding.write_shards(run(get_session(), options.corpus), options.output)
+
+
 def _on_own_columns(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Let an operator choose rows, with all columns that it does not read packed away from those that it adds."""
     read = [name for name in docs.columns if name in ("doc_id", "text", "source")]
     chosen = choose(docs.select(*read, F.struct("*").dropFields("text").alias("packed")))
     return chosen.select(*(name if name in read else F.col("packed")[name].alias(name) for name in docs.columns))
+
+
+if __name__ == "__main__":
+    main()

@@ -60,8 +60,10 @@ def test_every_stage_takes_odd_documents(spark, corpus, name, stage):
         assert len(kept) == {"quality_rules": 6, "simhash_near_dedup": 9}.get(name, len(odd_documents()))
 
 
-def test_the_sample_corpus(spark, small_extract):
-    result = corpus_pipeline.run(spark, small_extract)
+def test_the_sample_corpus_from_the_command_line(spark, small_extract, tmp_path):
+    corpus_pipeline.main([small_extract, str(tmp_path / "shards")])
+    result = spark.read.parquet(str(tmp_path / "shards"))
+    assert len(list(tmp_path.glob("shards/shard=*"))) > 40
     copies = Counter(rows_of(result, "doc_id", "text"))
     assert copies.keys() <= set(stored_rows(small_extract, "documents", "doc_id", "text"))
     assert max(copies.values()) <= 3

@@ -50,7 +50,8 @@ def test_every_row_is_placed_by_the_table_without_a_shuffle(spark):
 
 @pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
 def test_written_shards_hold_every_row_once(spark, tmp_path, rows):
-    written = write_shards(documents(spark, rows), lookup_table(equal(range(3)), 11), str(tmp_path / "shards"))
+    placed = assign_shards(documents(spark, rows), lookup_table(equal(range(3)), 11))
+    written = write_shards(placed, str(tmp_path / "shards"))
     assert Counter(rows_of(written, "doc_id", "text", "source")) == Counter(rows)
     folders = {path.name for path in (tmp_path / "shards").glob("shard=*")}
     assert folders == {f"shard={shard}" for (shard,) in rows_of(written, "shard")}

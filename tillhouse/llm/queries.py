@@ -85,8 +85,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents as shards to scratch space, and list what each shard's files hold."""
-    docs = read_table(spark, folder, "documents")
-    written = sharding.write_shards(docs, standard_shards(), scratch_folder(spark, "shards"))
+    placed = sharding.assign_shards(read_table(spark, folder, "documents"), standard_shards())
+    written = sharding.write_shards(placed, scratch_folder(spark, "shards"))
     return written.select("doc_id", "shard", "slot", F.octet_length(text_or_empty()).cast("long").alias("n_bytes"))
 
 

@@ -53,12 +53,11 @@ def assign_shards(docs: DataFrame, table: list[int]) -> DataFrame:
     return slotted.join(owners, slotted["slot"] == owners["slot"], "left").drop(owners["slot"])
 
 
-def write_shards(docs: DataFrame, table: list[int], folder: str) -> DataFrame:
-    """Write the documents to a new folder, as Parquet files under `shard=N`, and return what was written.
+def write_shards(placed: DataFrame, folder: str) -> DataFrame:
+    """Write the result of `assign_shards` to a new folder, as Parquet files under `shard=N`, and read it back.
 
     A large shard is written by several tasks, so neither a task nor a file grows with the corpus.
     """
-    placed = assign_shards(docs, table)
     placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
     return docs.sparkSession.read.schema(placed.schema).parquet(folder)
 
