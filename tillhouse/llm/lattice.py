@@ -1,7 +1,8 @@
 """The probability of a word under a unigram model of subword pieces, summed over all its segmentations.
 
 The model is that of Kudo, "Subword Regularization" (2018). Positions between a word's bytes are the nodes of a
-lattice, and each piece that matches is an arc. Words of one length are run through the recursions side by side.
+lattice, and each piece that matches is an arc. Where no arc can cross, as between digits or in a script without spaces,
+the lattice falls into parts whose probabilities multiply. Parts of one length go through the recursions side by side.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -22,12 +23,14 @@ class UnigramModel:
     Attributes:
         edges: 256 * parent + byte for each edge of the trie, sorted. The n-th edge leads to node n + 1.
         piece_at: The piece that ends with each edge. The number after the last piece stands for none.
+        joins: Whether some piece holds two bytes next to each other, by the first and the second.
         log_probs: One for each piece, and minus infinity for none.
         log_end: That of the end of a text.
     """
 
     edges: np.ndarray
     piece_at: np.ndarray
+    joins: np.ndarray
     log_probs: np.ndarray
     log_end: float = 0.0
 
@@ -40,8 +43,12 @@ class UnigramModel:
         numbers = {piece: number for number, piece in enumerate(weights)}
         edges = np.array([256 * nodes[prefix[:-1]] + prefix[-1] for prefix in nodes if prefix])
         piece_at = np.array([numbers.get(prefix, len(numbers)) for prefix in nodes if prefix], np.int32)
+        joins = np.zeros((256, 256), bool)
+        for prefix in prefixes:
+            if len(prefix) > 1:
+                joins[prefix[-2], prefix[-1]] = True
         probabilities = np.array(list(weights.values())) / sum(weights.values())
-        return cls(edges, piece_at, np.append(np.log(probabilities), -np.inf))
+        return cls(edges, piece_at, joins, np.append(np.log(probabilities), -np.inf))
 
     @classmethod
     def from_sentencepiece(cls, path: str) -> "UnigramModel":
@@ -61,15 +68,15 @@ class UnigramModel:
 
     def log_likelihoods(self, words: Sequence[bytes]) -> np.ndarray:
         """The log probability of each word, with the space before it."""
-        totals = np.empty(len(words))
-        for members, letters in _by_length(words):
-            totals[members] = self._forward(letters)[0][-1]
+        totals = np.zeros(len(words))
+        for owners, letters in self._parts(words):
+            np.add.at(totals, owners, self._forward(letters)[0][-1])
         return totals
 
     def expected_counts(self, words: Sequence[bytes], times: np.ndarray) -> np.ndarray:
         """How often each piece is used in words that occur so many times, averaged over their segmentations."""
         counts = np.zeros(len(self.log_probs))
-        for members, letters in _by_length(words):
+        for owners, letters in self._parts(words):
             reaching, last_arcs = self._forward(letters)
             leaving = np.zeros_like(reaching)
             for starts in reversed(_stretches(letters)):
@@ -80,7 +87,7 @@ class UnigramModel:
                     through[: len(ahead)] += ahead
                     leaving[start] = np.logaddexp.reduce(through)
                 shares = np.exp(paths + (reaching[starts.start : starts.stop] - reaching[-1])[:, None])
-                counts += np.bincount(arcs.ravel(), (shares * times[members]).ravel(), len(counts))
+                counts += np.bincount(arcs.ravel(), (shares * times[owners]).ravel(), len(counts))
         return counts
 
     def updated(self, counts: np.ndarray, texts: int) -> "UnigramModel":
@@ -90,8 +97,18 @@ class UnigramModel:
         log_probs = np.append(np.log(uses / total), -np.inf)
         return replace(self, log_probs=log_probs, log_end=float(np.log((texts + 1) / total)))
 
+    def _parts(self, words: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length, the word that each part is from, and the parts' bytes as the columns of a matrix."""
+        text = np.frombuffer(b" ".join([b"", *words]), np.uint8)
+        is_space = text == ord(" ")
+        starts = np.flatnonzero(is_space | ~self.joins[np.roll(text, 1), text])
+        lengths, owners = np.diff(starts, append=len(text)), is_space[starts].cumsum() - 1
+        for length in np.unique(lengths):
+            chosen = lengths == length
+            yield owners[chosen], text[starts[chosen] + np.arange(length)[:, None]]
+
     def _forward(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The log probability of all paths that reach each position of each word, and the last stretch's arcs."""
+        """The log probability of all paths that reach each position of each part, and the last stretch's arcs."""
         reaching = np.full((len(letters) + 1, letters.shape[1]), -np.inf)
         reaching[0] = 0
         for starts in _stretches(letters):
@@ -102,31 +119,22 @@ class UnigramModel:
         return reaching, arcs
 
     def _arcs(self, letters: np.ndarray, starts: range) -> np.ndarray:
-        """The piece of each start, length less one, and word."""
-        words, flat = letters.shape[1], letters[starts.start :].ravel()
-        cells = np.arange(len(starts) * words)
+        """The piece of each start, length less one, and part."""
+        parts, flat = letters.shape[1], letters[starts.start :].ravel()
+        cells = np.arange(len(starts) * parts)
         nodes, layers = np.zeros_like(cells), []
-        while (inside := cells + len(layers) * words < len(flat)).any():
+        while (inside := cells + len(layers) * parts < len(flat)).any():
             cells = cells[inside]
-            wanted = 256 * nodes[inside] + flat[cells + len(layers) * words]
+            wanted = 256 * nodes[inside] + flat[cells + len(layers) * parts]
             edge = self.edges[:-1].searchsorted(wanted)
             found = self.edges[edge] == wanted
             cells, nodes = cells[found], edge[found] + 1
-            layer = np.full(len(starts) * words, len(self.log_probs) - 1, np.int32)
+            layer = np.full(len(starts) * parts, len(self.log_probs) - 1, np.int32)
             layer[cells] = self.piece_at[nodes - 1]
-            layers.append(layer.reshape(-1, words))
+            layers.append(layer.reshape(-1, parts))
         return np.stack(layers, axis=1)
 
 
-def _by_length(words: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, which words have it, and their bytes after a space as the columns of a matrix."""
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    for length in np.unique(lengths):
-        members = np.flatnonzero(lengths == length)
-        spaced = b" " + b" ".join([words[member] for member in members.tolist()])
-        yield members, np.frombuffer(spaced, np.uint8).reshape(len(members), -1).T.copy()
-
-
 def _stretches(letters: np.ndarray) -> list[range]:
     step = max(_POSITIONS_AT_ONCE // letters.shape[1], 1)
     return [range(first, min(first + step, len(letters))) for first in range(0, len(letters), step)]
