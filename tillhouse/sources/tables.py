@@ -13,7 +13,6 @@ import json
 import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -229,13 +228,11 @@ class Table:
         self._commit(rows, dataclasses.replace(current, folders=others), files=files)
 
     def _commit(self, rows: DataFrame, pointer: Pointer, kind: str = "write", files: int | None = None) -> None:
-        name, files = f"{kind}-{pointer.number + 1:08d}", files or self.files_per_write
+        name = f"{kind}-{pointer.number + 1:08d}"
         pointer = dataclasses.replace(pointer, number=pointer.number + 1, folders=[*pointer.folders, name])
         draft = f"{self.folder}/draft-{uuid.uuid4().hex[:16]}"
-        # Choosing the ranges of several files samples the rows, which would otherwise be computed twice.
-        with cached(rows) if self.cluster_by and files != 1 else nullcontext():
-            options = patches.lookup_options(pointer.keys, self.cluster_by)
-            cluster(rows, self.cluster_by, files).write.options(**options).parquet(draft)
+        options = patches.lookup_options(pointer.keys, self.cluster_by)
+        cluster(rows, self.cluster_by, files or self.files_per_write).write.options(**options).parquet(draft)
         self._files.write_text(f"{draft}/_pointer", json.dumps(dataclasses.asdict(pointer)))
         self._files.rename(draft, f"{self.folder}/{name}")
         self._files.move_marker(f"{self.folder}/_newest", name)

@@ -14,7 +14,13 @@ from tillhouse.streaming.runner import BatchListener, drain, log_batch
 
 def append_stream(rows: DataFrame, table: Table, on_stored: BatchListener = log_batch) -> None:
     """Append the stream's new rows, each micro-batch clustered as the table asks."""
-    drain(rows, table, table.append, on_stored)
+
+    def store_cached(new_rows: DataFrame, batch: Batch) -> None:
+        with cached(new_rows):
+            table.append(new_rows, batch)
+
+    # Clustering samples the rows first, which would scan the batch's files twice.
+    drain(rows, table, store_cached if table.cluster_by else table.append, on_stored)
 
 
 def ingest(lines: DataFrame, entity: Entity, bronze: Table, on_stored: BatchListener = log_batch) -> None:
