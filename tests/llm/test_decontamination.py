@@ -13,7 +13,7 @@ from tillhouse.llm.decontamination import Settings, drop_contaminated, find_cont
 WALK = "Alice walks 3 miles to meet Bob, and then Alice walks 3 miles back in 2.5 hours. How far does Bob say it is?"
 VARIANT = WALK.replace("Alice", "Émile").replace("Bob", "Zoe").replace("3 miles", "1,200 km").replace("2.5", "9")
 LONG = f"Die Straße {prose('item', 40)}"
-ITEMS = [(1, WALK), (1, WALK), (2, LONG), (3, "Which planet has 7 visible rings?"), (4, "1 2 3 4 5 6 7 8 9 or 10")]
+ITEMS = [(1, WALK), (8, WALK), (2, LONG), (3, "Which planet has 7 visible rings?"), (4, "1 2 3 4 5 6 7 8 9 or 10")]
 ODD_ITEMS = [(5, None), (6, ""), (7, "Yes"), (None, prose("nameless", 20))]
 
 # Each text, with the item that it holds and how many slots it changes.
@@ -35,6 +35,9 @@ CASES = [
     (" ".join([*LONG.split()[:9], "inserted", *LONG.split()[9:18]]), (2, 0)),
     ("which planet has 12 visible rings", (3, 1)),
     ("which planet has rings", None),
+    ("1, 2, 3, 4, 5, 6, 7, 8, 9 or 10", (4, 0)),
+    (WALK.replace("3 miles", "Fourteen yards"), (1, 2)),
+    (WALK.replace("3", "8").upper(), (1, 1)),
     ("9 8 7 6 5 4 3 2 1 or 0", None),
     (prose("nameless", 20), (None, 0)),
     ("Yes \x01 \x02x \x03", None),

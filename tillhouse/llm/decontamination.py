@@ -5,8 +5,8 @@ Windows of the templates are joined by their hashes. Windows that put an item at
 alignment, which counts only if it fills the item's slots consistently: "Ann pays Bob, so Ann is poorer" is found in
 "Eve pays Tom, so Eve is poorer", but not in "Eve pays Tom, so Tom is poorer".
 
-A name is known by its capital letter. So that a copy in other case is found too, every window is also hashed with
-its names spelled out.
+Every window is also hashed with its values spelled out. That finds copies in any case, and those of items that are
+mostly numbers.
 """
 
 from dataclasses import dataclass
@@ -17,6 +17,13 @@ from pyspark.sql import functions as F
 from tillhouse.llm.documents import document_key, text_or_empty
 from tillhouse.scratch import materialize, release
 
+# Numbers as words. "One" is left out, since it is more often a pronoun.
+NUMBER_WORDS = (
+    *("two", "three", "four", "five", "six", "seven", "eight", "nine", "ten", "eleven", "twelve", "thirteen"),
+    *("fourteen", "fifteen", "sixteen", "seventeen", "eighteen", "nineteen", "twenty", "thirty", "forty", "fifty"),
+    *("sixty", "seventy", "eighty", "ninety"),
+)
+
 # Words that are a unit where they follow a number, also with a plural ending.
 UNITS = (
     *("mm", "cm", "m", "km", "meter", "metre", "kilometer", "kilometre", "inch", "foot", "feet", "ft", "yard", "mile"),
@@ -35,6 +42,10 @@ SENTENCE_OPENERS = (
 
 # A slot's token is one of these control characters followed by its value. They sort before every word.
 _NAME, _NUMBER, _UNIT = "\x01", "\x02", "\x03"
+
+# The forms of a template, each given as the first mark whose values it hides.
+_HIDE_ALL, _HIDE_QUANTITIES, _HIDE_NONE = _NAME, _NUMBER, " "
+
 _IN_WORD = r"[\p{L}\p{M}]"
 _NUMERAL = r"\p{Nd}++(?:[.,]\p{Nd}++)*+"
 
@@ -45,7 +56,7 @@ class Settings:
 
     Attributes:
         window: The tokens in a window. A shorter item is one window of its own length.
-        min_words: A window with fewer plain words, such as a row of numbers, says too little to match as a template.
+        min_words: A window that shows fewer tokens says too little to match, so a shorter item is never found.
         min_tokens: An item is found if consistent alignments cover so many of its tokens, or else all of them.
         number_slack: How often an alignment may give equal numbers different values, as they can be equal by chance.
         max_broadcast_windows: A benchmark with more windows than this is joined by a shuffle.
@@ -57,12 +68,17 @@ class Settings:
     number_slack: int = 1
     max_broadcast_windows: int = 2_000_000
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.min_words <= self.window:
+            raise ValueError("a window must have room for its least number of words, which is at least one")
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: Settings | None = None) -> DataFrame:
     """Give each `doc_id`, whether it is `contaminated`, and the items that it holds.
 
     `n_items` counts the `matches`. Each has an `item_id`, the `coverage` of that item's tokens, and the number of
-    `changed_slots`, which is zero for a copy. Null and empty texts match nothing, on either side.
+    `changed_slots`, which is zero for a copy. Items with the same text count as one, under their least id. Null and
+    empty texts match nothing, on either side.
 
     Args:
         docs: Documents.
@@ -85,23 +101,28 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: Settings
 
 
 def tokens(text: Column) -> Column:
-    """The lower-cased words and numbers of a text. Each name, number and unit is led by the mark of its type."""
-    name = rf"\p{{Lu}}(?<!{_IN_WORD}.)\p{{Ll}}{_IN_WORD}*+(?<!\b(?:{'|'.join(SENTENCE_OPENERS)}))"
-    quantity = rf"({_NUMBER}{_NUMERAL})[^\p{{L}}\p{{N}}]*+((?i:{'|'.join(UNITS)}))(?i:e?s)?(?!{_IN_WORD})"
+    """The lower-cased words and numbers of a text. Each name, number and unit is led by the mark of its type.
+
+    A name is a word that starts with a capital and a small letter.
+    """
+    number = f"(?:{_NUMERAL}|(?<!{_IN_WORD})(?i:{'|'.join(NUMBER_WORDS)})(?!{_IN_WORD}))"
+    quantity = rf"({_NUMBER}{number})[^\p{{L}}\p{{N}}]*+((?i:{'|'.join(UNITS)}))(?i:e?s)?(?!{_IN_WORD})"
+    opener = rf"\b(?:{'|'.join(SENTENCE_OPENERS)})"
+    name = rf"\p{{Lu}}(?<![{_IN_WORD}{_NUMBER}{_UNIT}].)\p{{Ll}}{_IN_WORD}*+(?<!{opener})"
     for mark in (_NAME, _NUMBER, _UNIT):
         text = F.replace(text, F.lit(mark), F.lit(" "))
-    text = F.regexp_replace(text, _NUMERAL, f"{_NUMBER}$0")
-    text = F.regexp_replace(text, quantity, f"$1{_UNIT}$2")
-    text = F.regexp_replace(text, f"{name}(?<!{_UNIT}{_IN_WORD}{{1,16}})", f"{_NAME}$0")
+    for pattern, marked in ((number, f"{_NUMBER}$0"), (quantity, f"$1{_UNIT}$2"), (name, f"{_NAME}$0")):
+        text = F.regexp_replace(text, pattern, marked)
     folded = F.replace(F.lower(text), F.lit("ß"), F.lit("ss"))
-    return F.regexp_extract_all(folded, F.lit(f"[{_NAME}{_UNIT}]?{_IN_WORD}++|{_NUMBER}{_NUMERAL}"), 0)
+    return F.regexp_extract_all(folded, F.lit(f"[{_NAME}-{_UNIT}]?{_IN_WORD}++|{_NUMBER}{_NUMERAL}"), 0)
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, settings: Settings) -> DataFrame:
     """The `key` and the `matches` of each contaminated document."""
     index = materialize(_item_windows(benchmark, settings), "benchmark-windows")
     size, widths = index.agg(F.count("*"), F.sort_array(F.collect_set("width"))).first()
-    probes = _windows(docs.select(document_key(docs).alias("key"), "text"), widths or [settings.window])
+    texts = docs.select(document_key(docs).alias("key"), "text")
+    probes = _windows(texts, [_HIDE_ALL, _HIDE_NONE], widths or [settings.window])
     hits = probes.select("key", "hash", "start", "values").join(
         F.broadcast(index) if size <= settings.max_broadcast_windows else index.hint("shuffle_hash"), "hash"
     )
@@ -120,13 +141,14 @@ def _matches(docs: DataFrame, benchmark: DataFrame, settings: Settings) -> DataF
 
 def _item_windows(benchmark: DataFrame, settings: Settings) -> DataFrame:
     """The windows that are worth matching, with their `item`, its `length` and their place and values in it."""
-    items = benchmark.select(F.struct("item_id", F.xxhash64("text").alias("content")).alias("key"), "text").distinct()
-    windows = _windows(items, list(range(min(settings.min_words, settings.window), settings.window + 1)))
-    types = F.transform(F.slice("tokens", F.col("start") + 1, "width"), _slot_type)
-    hidden = F.filter(types, lambda slot: F.when(F.col("masks_names"), slot != "").otherwise(slot > _NAME))
+    key = F.struct(F.min("item_id").alias("item_id"), F.xxhash64("text").alias("content")).alias("key")
+    # A document that is all in one case shows no names, so items also get a form that hides only the quantities.
+    forms, widths = [_HIDE_ALL, _HIDE_QUANTITIES, _HIDE_NONE], list(range(settings.min_words, settings.window + 1))
+    windows = _windows(benchmark.groupBy("text").agg(key), forms, widths)
+    own_tokens = F.slice("tokens", F.col("start") + 1, "width")
     return windows.where(
         (F.col("width") == F.least(F.size("tokens"), F.lit(settings.window)))
-        & (F.col("width") - F.size(hidden) >= settings.min_words)
+        & (F.col("width") - F.size(F.filter(own_tokens, _is_hidden)) >= settings.min_words)
     ).select(
         "hash",
         "width",
@@ -134,35 +156,30 @@ def _item_windows(benchmark: DataFrame, settings: Settings) -> DataFrame:
         F.size("tokens").alias("length"),
         F.col("start").alias("item_start"),
         F.col("values").alias("item_values"),
-        types.alias("types"),
+        F.transform(own_tokens, _slot_type).alias("types"),
     )
 
 
-def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """Both forms of each window of these widths: its `hash`, its `start`, and hashes of its tokens as `values`."""
-
-    def hashes(first_hidden: str) -> Column:
-        def of_token(token: Column) -> Column:
-            is_hidden = (token < " ") & (token > first_hidden)
-            return F.xxhash64(F.when(is_hidden, F.substring(token, 1, 1)).otherwise(_value(token)))
+def _windows(texts: DataFrame, forms: list[str], widths: list[int]) -> DataFrame:
+    """Each window of these forms and widths: its `hash`, its `start`, and hashes of its tokens as `values`."""
 
-        return F.transform("tokens", of_token)
+    def token_hash(token: Column) -> Column:
+        return F.xxhash64(F.when(_is_hidden(token), _slot_type(token)).otherwise(_value(token)))
 
-    def window_hash(form: str, width: int) -> Column:
-        return F.xxhash64(*(F.get(form, F.col("start") + offset) for offset in range(width)))
+    def window_hash(width: int) -> Column:
+        return F.xxhash64(*(F.get("template", F.col("start") + offset) for offset in range(width)))
 
-    tokenized = texts.select("key", tokens(text_or_empty()).alias("tokens"))
-    hashed = tokenized.withColumns({"masked": hashes(_NAME), "spelled": hashes(_NUMBER)})
     last_start = F.size("tokens") - F.col("width")
     placed = (
-        hashed.withColumn("masks_names", F.explode(F.lit([True, False])))
-        .withColumn("form", F.when(F.col("masks_names"), F.col("masked")).otherwise(F.col("spelled")))
+        texts.select("key", tokens(text_or_empty()).alias("tokens"))
+        .withColumn("form", F.explode(F.lit(forms)))
+        .withColumn("template", F.transform("tokens", token_hash))
         .withColumn("width", F.explode(F.lit(widths)))
         .withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
     )
-    by_width = [F.when(F.col("width") == width, window_hash("form", width)) for width in widths[:-1]]
+    by_width = [F.when(F.col("width") == width, window_hash(width)) for width in widths[:-1]]
     values = F.array(*(F.xxhash64(_value(F.get("tokens", F.col("start") + at))) for at in range(widths[-1])))
-    return placed.withColumns({"hash": F.coalesce(*by_width, window_hash("form", widths[-1])), "values": values})
+    return placed.withColumns({"hash": F.coalesce(*by_width, window_hash(widths[-1])), "values": values})
 
 
 def _alignments(hits: DataFrame, settings: Settings) -> DataFrame:
@@ -201,6 +218,10 @@ def _alignments(hits: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def _is_hidden(token: Column) -> Column:
+    return (token < " ") & (token > F.col("form"))
+
+
 def _slot_type(token: Column) -> Column:
     """The mark of a slot, and empty for a plain word."""
     return F.when(token < " ", F.substring(token, 1, 1)).otherwise("")
