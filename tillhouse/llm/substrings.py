@@ -101,11 +101,11 @@ def _shared_stretches(keyed: DataFrame, settings: Settings) -> DataFrame:
 def _pointers(shared: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     """Each `key` with the `holder`s that it may repeat: an earlier document's `key` and a range of its windows."""
     holder = F.struct("key", "start", "stop")
-    variants = materialize(shared.groupBy("anchor", "digest").agg(F.min(holder).alias("holder")), "variants")
-    tallies = variants.groupBy("anchor").agg(F.count("*").alias("variants"))
-    variants = materialize(lookup(variants, tallies, ["anchor"]), "variants")
+    firsts = materialize(shared.groupBy("anchor", "digest").agg(F.min(holder).alias("holder")), "variants")
+    tallies = firsts.groupBy("anchor").agg(F.count("*").alias("variants"))
+    variants = materialize(lookup(firsts, tallies, ["anchor"]), "variants")
     matched = materialize(lookup(shared, variants, ["anchor", "digest"]), "stretches")
-    release(shared)
+    release(shared, firsts)
 
     new, has_few = matched.where(~_is_earlier()), F.col("variants") <= settings.max_variants
     rivals = variants.where(has_few & (F.col("variants") > 1)).select("anchor", "holder")
