@@ -59,14 +59,14 @@ class Settings:
         min_words: A window that shows fewer tokens says too little to match, so a shorter item is never found.
         min_tokens: An item is found if consistent alignments cover so many of its tokens, or else all of them.
         number_slack: How often an alignment may give equal numbers different values, as they can be equal by chance.
-        max_broadcast_windows: A benchmark with more windows than this is joined by a shuffle.
+        max_broadcast_windows: Up to so many hashes of the benchmark are broadcast, so that only matches are shuffled.
     """
 
     window: int = 8
     min_words: int = 4
     min_tokens: int = 13
     number_slack: int = 1
-    max_broadcast_windows: int = 2_000_000
+    max_broadcast_windows: int = 10_000_000
 
     def __post_init__(self) -> None:
         if not 1 <= self.min_words <= self.window:
@@ -119,13 +119,13 @@ def tokens(text: Column) -> Column:
 
 def _matches(docs: DataFrame, benchmark: DataFrame, settings: Settings) -> DataFrame:
     """The `key` and the `matches` of each contaminated document."""
-    index = materialize(_item_windows(benchmark, settings), "benchmark-windows")
+    index = materialize(_item_windows(benchmark, settings).distinct(), "benchmark-windows")
     size, widths = index.agg(F.count("*"), F.sort_array(F.collect_set("width"))).first()
     texts = docs.select(document_key(docs).alias("key"), "text")
     probes = _windows(texts, [_HIDE_ALL, _HIDE_NONE], widths or [settings.window])
-    hits = probes.select("key", "hash", "start", "values").join(
-        F.broadcast(index) if size <= settings.max_broadcast_windows else index.hint("shuffle_hash"), "hash"
-    )
+    if size <= settings.max_broadcast_windows:
+        probes = probes.join(F.broadcast(index.select("hash")), "hash", "left_semi")
+    hits = probes.select("key", "hash", "start", "values").join(index.hint("shuffle_hash"), "hash")
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("positions"))))
     items = (
         _alignments(hits, settings)
