@@ -194,7 +194,8 @@ def test_compaction_clusters_across_batches_and_leaves_streams_alone(spark, tabl
 def test_compaction_leaves_large_files_as_they_are(spark, table):
     fill(table, keys(spark, 0, 5000), files=2)
     before = table.pointer()
-    table.compact(target_bytes=table.size() // 2)
+    [(files, size)] = table.layout().values()
+    table.compact(target_bytes=size // files)
     assert table.pointer() == before
 
 

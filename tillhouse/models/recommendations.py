@@ -29,7 +29,8 @@ def recommend_products(
 ) -> DataFrame:
     """For each buyer before `cutoff`: the best catalog products that others bought by then and they did not."""
     past_orders = orders.where(F.col("order_date") < cutoff).select("order_id", "customer_id")
-    bought = lines_with_orders(lines, past_orders, line_records, measures=()).select("customer_id", "product_name").distinct()
+    past_lines = lines_with_orders(lines, past_orders, line_records, measures=())
+    bought = past_lines.select("customer_id", "product_name").distinct()
     purchases = materialize(bought.join(catalog.select("product_name", "category"), "product_name"), "purchases")
     popularity = materialize(_popularity(purchases), "popularity")
     buyers = materialize(_tastes(purchases, popularity), "tastes")

@@ -20,14 +20,14 @@ def compact_warehouse(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTE
     """
 
     def compact(table: Table) -> DataFrame:
-        rows_before, bytes_before = table.read(), table.size()
+        rows_before, before = table.read(), table.layout().values()
         table.compact(target_bytes)
-        rows_after = table.read()
+        rows_after, after = table.read(), table.layout().values()
         layout = {
-            "files_before": len(rows_before.inputFiles()),
-            "files_after": len(rows_after.inputFiles()),
-            "bytes_before": bytes_before,
-            "bytes_after": table.size(),
+            "files_before": sum(files for files, _ in before),
+            "files_after": sum(files for files, _ in after),
+            "bytes_before": sum(size for _, size in before),
+            "bytes_after": sum(size for _, size in after),
         }
         both = rows_before.select(F.lit(False).alias("is_after")).union(rows_after.select(F.lit(True)))
         return both.agg(

@@ -154,9 +154,10 @@ class Table:
         """
         return sorted(set(self._files.names(f"{self.folder}/{{append,write,draft}}-*")) - set(self.pointer().folders))
 
-    def size(self) -> int:
-        """The bytes in the current folders."""
-        return sum(map(self._size, self.pointer().folders))
+    def layout(self) -> dict[str, tuple[int, int]]:
+        """The number of files and of bytes in each current folder, oldest first."""
+        paths = {name: f"{self.folder}/{name}" for name in self.pointer().folders}
+        return {name: (self._files.count(f"{path}/part-*"), self._files.size(path)) for name, path in paths.items()}
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add rows."""
@@ -198,14 +199,14 @@ class Table:
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
         """Merge the folders whose files average under half the target size into clustered files of about that size."""
-        current = self.pointer()
-        counts = {name: self._files.count(f"{self.folder}/{name}/part-*") for name in current.folders}
-        small = [name for name, count in counts.items() if self._size(name) < count * target_bytes / 2]
+        current, layout = self.pointer(), self.layout()
+        small = [name for name, (files, size) in layout.items() if size < files * target_bytes / 2]
         if small and current.keys:
             # Patches apply in order, so everything after the first small folder goes along.
             small = current.folders[current.folders.index(small[0]) :]
-        if sum(counts[name] for name in small) > 1:
-            self._fold(current, small, math.ceil(sum(map(self._size, small)) / target_bytes))
+        files, size = (sum(layout[name][figure] for name in small) for figure in (0, 1))
+        if files > 1:
+            self._fold(current, small, math.ceil(size / target_bytes))
 
     def register(self) -> None:
         """Show the current folders in the catalog. Every write does; a new catalog needs it once."""
@@ -217,7 +218,7 @@ class Table:
 
     def _fold_newest(self) -> None:
         current, count = self.pointer(), 2
-        sizes = list(map(self._size, current.folders))
+        sizes = [size for _, size in self.layout().values()]
         while count < len(sizes) and sizes[-count - 1] <= _FOLD_RATIO * sum(sizes[-count:]):
             count += 1
         self._fold(current, current.folders[-count:])
@@ -262,9 +263,6 @@ class Table:
             return reader.parquet(*paths)
         return patches.overlay([reader.parquet(path) for path in paths], pointer.keys)
 
-    def _size(self, folder: str) -> int:
-        return self._files.size(f"{self.folder}/{folder}")
-
 
 def _number(folder: str | None) -> int:
     return int(folder.rpartition("-")[2]) if folder else 0

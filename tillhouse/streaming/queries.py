@@ -6,7 +6,6 @@ Each streams its input into a new table in scratch space and returns what was st
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.domain import CUSTOMERS, ENTITIES, LINE_ITEMS, LINEAGE, ORDERS, Entity
 from tillhouse.operators import cleaning, evolution, parsing
