@@ -33,6 +33,9 @@ LAYOUTS = {
     "unnamed comments": f"<main><article>{BODY}</article><section>{f'<div><p>{OTHER}</p></div>' * 4}</section></main>",
     "nothing named": f"<div class=a1>{OTHER}</div><div class=b2>{BODY}</div><div>{f'<div><p>{OTHER}</div>' * 9}</div>",
     "announced comments": f"<div>{BODY}</div><div><h3>9 Comments</h3>{f'<p>{OTHER}' * 9}</div>",
+    "boxes in main": f"<main><div>{prose(5, 9)}</div>{BODY}<div><h4>More</h4>{LINKS}</div><div>Ann<p>{OTHER}</div>",
+    "teasers": f"<div id=content>{BODY}</div>{f'<article><h3><a href=x>Next</a></h3><p>{OTHER}</article>' * 4}",
+    "two parts": f"<div><h1>Title</h1><div class=t><p>{ONE}<p>Yes.</div><div class=t><p>{TWO}</div></div>{OTHER}",
     "only divs": f"<div>{LINKS}</div><div><div>Title</div><div>{ONE}</div><div>Yes.</div><div>{TWO}</div></div>",
     "interruptions": f"<article><header><h1>Title</h1><p>By a writer</header><p>{ONE}</p><div class='ad'>{OTHER}</div>"
     f"<p>Yes.<span class=share>Share</span></p><form><label>Your name</label><input></form><p hidden>{OTHER}</p>"

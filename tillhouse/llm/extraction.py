@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import bounded_sample, per_row, text_or_empty
-from tillhouse.llm.html_blocks import ARTICLE, BOILERPLATE, HEADER, HEADINGS, PARAGRAPHS, Block, parse_page
-from tillhouse.llm.html_layout import main_element, regions_of
+from tillhouse.llm.html_blocks import ARTICLE, BOILERPLATE, HEADER, PARAGRAPHS, Block, parse_page
+from tillhouse.llm.html_layout import find_article, regions_of
 from tillhouse.llm.logistic import fit_logistic
 from tillhouse.llm.min_cut import source_side
 
@@ -95,25 +95,26 @@ def _smoothness(blocks: list[Block], marks: list[bool | None]) -> Iterator[tuple
             for other, weight in ((previous, _ADJACENT), (last_alike.get(block.element.path), _NESTED_ALIKE)):
                 if other is not None:
                     yield other, number, round(_UNITS_PER_COST * weight)
-            previous = last_alike[block.element.path] = number
+            # The cells of a table that lays out the page are all nested alike, and have nothing in common.
+            previous, last_alike[block.element.path] = number, None if block.element.tag == "td" else number
 
 
 def _describe(html: str) -> tuple[list[Block], list[tuple], list[bool | None]]:
     """A page's blocks, the features of each, and whether the markup calls it content, boilerplate or neither."""
     blocks, elements = parse_page(html)
+    if not blocks:
+        return [], [], []
     regions = regions_of(blocks, elements)
-    main = main_element(blocks, elements, regions)
-    inside = {main}
-    inside.update(element for element in elements if element.parent in inside)
-    first = next((at for at, block in enumerate(blocks) if block.element in inside), 0)
-    title = next((block for block in reversed(blocks[: first + 1]) if block.element.tag == "h1"), None)
+    main, span = find_article(blocks, elements, regions)
+    earlier = (block for block in reversed(blocks[: span.start]) if block.element.tag == "h1")
+    title = blocks[span.start] if blocks[span.start].is_heading else next(earlier, None)
     features, marks = [], []
-    for block in blocks:
+    for position, block in enumerate(blocks):
         text, tag, region = block.text, block.element.tag, regions[block.element]
         # Of an article's own header, the headings belong to the text and the rest does not.
-        is_headline = region == HEADER and tag in HEADINGS and block.element in inside and regions[main] == ARTICLE
+        is_headline = region == HEADER and block.is_heading and position in span and regions[main] == ARTICLE
         is_excluded = region in (BOILERPLATE, HEADER) and not is_headline
-        in_main = block.element in inside and not is_excluded
+        in_main = position in span and not is_excluded
         is_notice = len(text) < _NOTICE_CHARS and bool(_NOTICE.search(text))
         shape = (tag in PARAGRAPHS, math.log(text.count(" ") + 1), text[-1] in ".!?。", block.link_share, is_notice)
         features.append((1.0, in_main, block is title, *shape))

@@ -7,8 +7,8 @@ from html.parser import HTMLParser
 
 ARTICLE, BOILERPLATE, HEADER = "article", "boilerplate", "header"
 
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PARAGRAPHS = HEADINGS | frozenset("p pre blockquote li dt dd".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = _HEADINGS | frozenset("p pre blockquote li dt dd".split())
 
 # Kinds of HTML elements: those that start a block, those without content, and those whose content is not shown as text.
 _BLOCKS = PARAGRAPHS | frozenset(
@@ -53,8 +53,10 @@ class Element:
     parent: "Element | None" = None
     role: str | None = None
     path: int = 0
+    has_class: bool = False
     is_shown: bool = True
     in_link: bool = False
+    has_breaks: bool = False
     # The nearest element around it that starts a block, or None if it starts one itself.
     host: "Element | None" = None
 
@@ -67,6 +69,11 @@ class Block:
     link_share: float
     element: Element
 
+    @property
+    def is_heading(self) -> bool:
+        """Whether the block is a heading of any level."""
+        return self.element.tag in _HEADINGS
+
 
 def parse_page(html: str) -> tuple[list[Block], list[Element]]:
     """The shown blocks and the elements that start blocks, both in page order. Broken markup is never an error."""
@@ -95,13 +102,14 @@ class _Segmenter(HTMLParser):
                 self.handle_endtag(host.tag)
         if tag in _VOID:
             if tag in ("br", "hr"):
+                self._host().has_breaks = True
                 self.handle_data(" ")
             return
         attributes, outer, host = dict(attrs), self._open[-1], self._host()
         is_hidden = tag in _UNSHOWN or "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")
         path = self._paths.setdefault((host.path, tag, attributes.get("class")), len(self._paths) + 1)
         is_shown, in_link = outer.is_shown and not is_hidden, outer.in_link or "href" in attributes
-        element = Element(tag, host, _role(tag, attributes), path, is_shown, in_link)
+        element = Element(tag, host, _role(tag, attributes), path, "class" in attributes, is_shown, in_link)
         if tag in _BLOCKS or (is_shown and element.role == BOILERPLATE):
             self.end_block()
             self.elements.append(element)

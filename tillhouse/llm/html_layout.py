@@ -3,18 +3,17 @@
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice, takewhile
 
-from tillhouse.llm.html_blocks import ARTICLE, BOILERPLATE, HEADER, HEADINGS, PARAGRAPHS, Block, Element
+from tillhouse.llm.html_blocks import ARTICLE, BOILERPLATE, HEADER, PARAGRAPHS, Block, Element
 
 Regions = dict[Element, str | None]
 
-# How much more a text counts where the markup calls it an article.
-_ARTICLE_TRUST = 20
+# How much more a text counts where the markup calls it an article, and where it directly follows a title.
+_ARTICLE_TRUST, _TITLE_TRUST = 20, 5
 
-# The share of an element's text that also speaks for its parent. Sections, lists and bare texts are usually parts of
-# something larger, and other containers are usually not.
-_PARTS = frozenset("section ul ol dl blockquote figure".split())
-_FROM_PART, _FROM_CONTAINER = 0.75, 0.5
+# Elements that are parts of a text rather than containers of their own.
+_PARTS = frozenset("section ul ol dl blockquote figure".split()) | PARAGRAPHS
 
 _BOILERPLATE_HEADING = re.compile(
     r"(?i)(?:\d+ |reader )?(?:comments?|responses?|replies|related (?:articles|posts|stories))(?: \(\d+\))?:?"
@@ -32,7 +31,7 @@ def regions_of(blocks: list[Block], elements: list[Element]) -> Regions:
     for block in blocks:
         element = block.element
         size[element] += len(block.text) * (element.tag != "h1")
-        if element.tag in HEADINGS and first_child[element.parent] is element:
+        if block.is_heading and first_child[element.parent] is element:
             announced.update([element.parent] if _BOILERPLATE_HEADING.fullmatch(block.text) else [])
     for element in reversed(elements):
         size[element.parent] += size[element]
@@ -49,31 +48,60 @@ def regions_of(blocks: list[Block], elements: list[Element]) -> Regions:
     return regions
 
 
-def main_element(blocks: list[Block], elements: list[Element], regions: Regions) -> Element:
-    """The element that most likely is the article.
+def find_article(blocks: list[Block], elements: list[Element], regions: Regions) -> tuple[Element, range]:
+    """The element that most likely is the article, and the positions of the blocks that belong to it.
 
-    That is the fullest `<article>`, unless it is a mere teaser; else the element that holds the title together with
-    much of the text; else the one that holds the most unlinked text most directly, or what is marked around that.
+    The search starts from the element whose own paragraphs weigh most. It widens over the other parts of the same
+    text, and then to what is marked as an article.
     """
-    parents, credit, close = {element.parent for element in elements}, Counter(), Counter()
+    body = _heaviest_holder(blocks, elements, regions)
+    titled = {element.parent for element in elements if element.tag == "h1"}
+    alike = Counter((element.parent, element.path) for element in elements if element.has_class)
+
+    def is_whole(element: Element) -> bool:
+        return element in titled or (element.tag not in _PARTS and alike[element.parent, element.path] < 2)
+
+    main = next(filter(is_whole, _outwards(body)))
+    marked = [element for element in _outwards(main) if element.role == ARTICLE or element.tag == "article"]
+    main = max(marked, key=lambda element: element.tag == "article", default=main)
+    inside = {main}
+    inside.update(element for element in elements if element.parent in inside)
+    positions = [at for at, block in enumerate(blocks) if block.element in inside]
+    span = range(positions[0], positions[-1] + 1)
+    return main, span if main.tag == "article" else _trimmed(span, blocks, body)
+
+
+def _heaviest_holder(blocks: list[Block], elements: list[Element], regions: Regions) -> Element:
+    """The element whose own paragraphs have the most unlinked text. A `div` with one line of text is a paragraph."""
+    parents, weights, after_title, titled = {element.parent for element in elements}, Counter(), False, set()
     for block in blocks:
         element = block.element
+        is_line = element.tag == "div" and element not in parents and not element.has_breaks
+        holder = element.parent if element.tag in PARAGRAPHS or (is_line and element.parent.tag != "body") else element
         weight = {ARTICLE: _ARTICLE_TRUST, None: 1}.get(regions[element], 0) * len(block.text) * (1 - block.link_share)
-        credit[element.parent if element.tag in PARAGRAPHS else element] += weight
-        close[element if element in parents else element.parent] += weight
-    for element in reversed(elements):
-        is_part = element.tag in _PARTS or element not in parents
-        credit[element.parent] += credit[element] * (_FROM_PART if is_part else _FROM_CONTAINER)
-    richest = max(elements, key=credit.__getitem__)
-
-    article = max((element for element in elements if element.tag == "article"), key=credit.__getitem__, default=None)
-    if article and _ARTICLE_TRUST * credit[article] > credit[richest]:
-        return article
-    titled = max((element.parent for element in elements if element.tag == "h1"), key=close.__getitem__, default=None)
-    if titled and titled.tag in ("div", "td", "main") and 2 * close[titled] > max(close.values(), default=0):
-        if any(block.element.tag != "h1" and titled in (block.element, block.element.parent) for block in blocks):
-            return titled
-    return next((element for element in _outwards(richest) if element.role == ARTICLE), richest)
+        weights[holder] += weight
+        if element.tag == "h1":
+            after_title = weight > 0
+        elif after_title and weight and not block.is_heading:
+            after_title = False
+            titled.add(holder)
+    return max(weights, key=lambda element: weights[element] * (_TITLE_TRUST if element in titled else 1))
+
+
+def _trimmed(span: range, blocks: list[Block], body: Element) -> range:
+    """The span from its title to the body's last paragraph, and on through the plain prose that follows."""
+
+    def is_own(at: int) -> bool:
+        return any(element.path == body.path for element in islice(_outwards(blocks[at].element), 2))
+
+    def is_prose(at: int) -> bool:
+        return blocks[at].element.tag != "div" and blocks[at].link_share < 0.5
+
+    own = list(filter(is_own, span))
+    last = max((at for at in own if blocks[at].element.tag == "p"), default=own[-1])
+    last = max((at for at in takewhile(is_prose, range(last, span.stop)) if not blocks[at].is_heading), default=last)
+    first = next((at for at in range(span.start, last) if blocks[at].element.tag == "h1"), span.start)
+    return range(first, last + 1)
 
 
 def _outwards(element: Element | None) -> Iterator[Element]:
