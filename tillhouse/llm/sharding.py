@@ -59,7 +59,7 @@ def write_shards(placed: DataFrame, folder: str) -> DataFrame:
     A large shard is written by several tasks, so neither a task nor a file grows with the corpus.
     """
     placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
-    return docs.sparkSession.read.schema(placed.schema).parquet(folder)
+    return placed.sparkSession.read.schema(placed.schema).parquet(folder)
 
 
 def _preference_order(shard: int, slots: int) -> Iterator[int]:
