@@ -2,8 +2,8 @@
 
 A streaming aggregation can only add, but a new version of an order has to withdraw what the old one added.
 So each batch looks up the stored state of its keys, and adds the new state minus the old to the totals.
-No total is ever recomputed from all its orders, and the state is clustered by key, so the lookup skips what lies
-between the batch's keys.
+No total is ever recomputed from all its orders. The state is clustered by key, so the lookup skips the row groups
+outside the batch's keys or key ranges.
 """
 
 from collections.abc import Sequence
