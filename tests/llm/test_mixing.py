@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import assert_no_python, documents, odd_documents, prose, stored_rows, words_of
+from tests.llm.support import assert_no_python, documents, odd_documents, plan_of, prose, stored_rows, words_of
 from tests.support import frame, rows_of
 from tillhouse.llm import queries
 from tillhouse.llm.mixing import Recipe, apportion, mix_sources, shard_quotas, whole_documents
@@ -100,6 +100,13 @@ def test_the_mix_depends_on_the_seed_but_not_on_partitions(spark, rows):
     assert taken(spark, 1) == taken(other, 1) != taken(spark, 2)
 
 
+def test_the_documents_are_shuffled_once(spark, rows):
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(mix_sources(documents(shuffling, rows), queries.standard_recipe()))
+    assert plan.partition("LocalTableScan")[0].count("Exchange") == 1
+
+
 def test_whole_documents_are_repeated_or_dropped(spark):
     rows = [(n, prose(n, 10), "rare" if n < 10 else "common" if n < 50 else "unwanted") for n in range(60)]
     weight = F.when(F.col("source") != "unwanted", 1)

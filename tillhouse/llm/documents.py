@@ -27,11 +27,18 @@ def word_count() -> Column:
     return F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
 
 
+def join_key(rows: DataFrame, **fields: Column) -> Column:
+    """A struct of values from the rows, which matches in a join even if some of them are null.
+
+    It has the type that it has once it is stored. A join would otherwise cast it, and then shuffle the rows again.
+    """
+    named = [value.alias(name) for name, value in fields.items()]
+    return F.struct(*named).cast(rows.select(*named).schema.simpleString())
+
+
 def document_key(docs: DataFrame) -> Column:
-    """A join key that is never null, and tells apart different texts that share an id or have none."""
-    # The cast gives the type that the key has once it is stored. A join would otherwise cast it, and shuffle again.
-    stored_type = f"struct<doc_id: {docs.schema['doc_id'].dataType.simpleString()}, content: bigint>"
-    return F.struct(docs["doc_id"], F.xxhash64(docs["text"])).cast(stored_type)
+    """A join key that tells apart different texts that share an id or have none."""
+    return join_key(docs, doc_id=docs["doc_id"], content=F.xxhash64(docs["text"]))
 
 
 def per_row(function: Callable[..., object], result_type: str) -> Callable[..., Column]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.draws import draw
 from tillhouse.functions.numbers import or_zero
-from tillhouse.llm.documents import word_count
+from tillhouse.llm.documents import join_key, word_count
 from tillhouse.operators.frames import shuffle_partitions
 from tillhouse.scratch import materialize
 
@@ -54,11 +54,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """
     # Leading bits of the order cut a source into cells, so a hot source is spread and the order is still the same.
     order, bits = draw(recipe.seed, "mix", "doc_id", "text"), (4 * shuffle_partitions(docs)).bit_length()
+    cell = join_key(docs, source=F.col("source"), range=F.shiftright(order, 64 - bits))
     sized = docs.select(
-        F.struct("*").alias("document"),
-        F.struct("source", F.shiftright(order, 64 - bits).alias("range")).alias("cell"),
-        order.alias("order"),
-        word_count().alias("size"),
+        F.struct("*").alias("document"), cell.alias("cell"), order.alias("order"), word_count().alias("size")
     )
     cells = materialize(sized.groupBy("cell").agg(F.sum("size").alias("size")), "mix-cells")
     sources = cells.groupBy("cell.source").agg(F.sum("size").alias("source_size"))
