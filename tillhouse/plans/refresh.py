@@ -45,15 +45,32 @@ def refresh(
     """
 
     def refresh_feed(entity: Entity) -> None:
-        bronze, silver = warehouse.bronze.records(entity), warehouse.silver.records(entity)
-        ingest(landing.stream_lines(entity, batch_size), entity, bronze, on_stored)
-        append_stream(cleaning.clean(bronze.read_stream(batch_size), entity), silver, on_stored)
-        apply_changes(silver.read_stream(batch_size), entity, warehouse.gold, on_stored)
+        ingest(landing.stream_lines(entity, batch_size), entity, warehouse.bronze.records(entity), on_stored)
+        propagate(warehouse, entity, batch_size, on_stored)
 
     for_each(warehouse.spark, refresh_feed, entities)
     refresh_aggregates(warehouse.gold)
 
 
+def propagate(
+    warehouse: Warehouse, entity: Entity, batch_size: BatchSize = EVERYTHING, on_stored: BatchListener = log_batch
+) -> None:
+    """Carry the entity's new bronze records into silver and on into its keyed table."""
+    bronze, silver = warehouse.bronze.records(entity), warehouse.silver.records(entity)
+    append_stream(cleaning.clean(bronze.read_stream(batch_size), entity), silver, on_stored)
+    apply_changes(silver.read_stream(batch_size), entity, warehouse.gold, on_stored)
+
+
+def catch_up(warehouse: Warehouse, entity: Entity) -> None:
+    """Let every stream from the entity's bronze and silver tables finish, that into the quarantine included.
+
+    None of them will open the files appended so far again, so those rows can then be corrected where they are stored.
+    """
+    records = {entity: warehouse.bronze.records(entity).read_stream()}
+    readers = [partial(propagate, warehouse, entity), partial(quarantine_rejects, warehouse.silver, records)]
+    for_each(warehouse.spark, lambda run: run(), readers)
+
+
 def apply_changes(changes: DataFrame, entity: Entity, gold: GoldLayer, on_stored: BatchListener = log_batch) -> None:
     """Merge a silver stream into its keyed table: history for customers, current state for the others.
 

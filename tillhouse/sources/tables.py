@@ -16,6 +16,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators import patches
@@ -32,6 +33,11 @@ TARGET_FILE_BYTES = 256 * 2**20
 MAX_PATCHED_FOLDERS = 8
 _FOLD_RATIO = 4
 
+# The folders that this process has committed. No others are ever removed.
+_OWN_FOLDERS: set[str] = set()
+
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -66,6 +72,10 @@ class Pointer:
         batches = {**self.batches, batch.writer: batch.number} if batch else self.batches
         return dataclasses.replace(self, version=self.version + 1, batches=batches, **changes)
 
+    def rewritten_with(self, folders: Sequence[str]) -> Sequence[str]:
+        """The folders to rewrite if these are. Patches apply in order, so all after the first one go along."""
+        return self.folders[min(map(self.folders.index, folders)) :] if folders and self.keys else folders
+
 
 class Table:
     """A stored table.
@@ -142,18 +152,27 @@ class Table:
         return patches.with_keys_of(self.read(), changes, keys)[changes.columns] if self.exists() else changes.limit(0)
 
     def read_stream(self, batch_size: BatchSize = EVERYTHING) -> DataFrame:
-        """A stream of the appended rows. It does not see the folders that compaction writes."""
+        """A stream of the appended rows. It does not see the folders that `compact` and `revise` write."""
         schema = StructType.fromJson(self._existing().schema)
         return file_stream(self.spark, batch_size).schema(schema).parquet(f"{self.folder}/append-*")
 
     def obsolete_folders(self) -> list[str]:
         """The folders that later writes replaced, and the drafts that were never committed.
 
-        The table removes none of them. A retention job may, between writes, once no reader of an older state is left
-        and all streams from the table have caught up.
+        A retention job may remove them, between writes, once no reader of an older state is left and all streams from
+        the table have caught up.
         """
         return sorted(set(self._files.names(f"{self.folder}/{{append,write,draft}}-*")) - set(self.pointer().folders))
 
+    def discard_own_obsolete(self) -> list[str]:
+        """Remove the obsolete folders that this process wrote, and give the paths of the others, which stay."""
+        paths = {f"{self.folder}/{name}" for name in self.obsolete_folders()}
+        own = paths & _OWN_FOLDERS
+        for path in own:
+            self._files.remove(path)
+            _OWN_FOLDERS.remove(path)
+        return sorted(paths - own)
+
     def layout(self) -> dict[str, tuple[int, int]]:
         """The number of files and of bytes in each current folder, oldest first."""
         paths = {name: f"{self.folder}/{name}" for name in self.pointer().folders}
@@ -170,13 +189,7 @@ class Table:
         if not self.is_repeat(batch):
             self._commit(rows, self.pointer().after(batch, schema=rows.schema.jsonValue(), folders=(), keys=keys))
 
-    def merge(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        resolve: Callable[[DataFrame], DataFrame],
-        batch: Batch | None = None,
-    ) -> None:
+    def merge(self, changes: DataFrame, keys: Sequence[str], resolve: Transform, batch: Batch | None = None) -> None:
         """Upsert: the non-null keys in `changes` get the rows `resolve(their stored rows + changes)`."""
         if not self.exists():
             self.overwrite(resolve(changes), batch, keys)
@@ -197,13 +210,22 @@ class Table:
             if len(current.folders) >= MAX_PATCHED_FOLDERS:
                 self._fold_newest()
 
+    def revise(self, find: Transform, change: Transform) -> None:
+        """Rewrite, through `change`, only the folders in which `find` keeps a row, be it one that a patch hides.
+
+        Both must pass on columns that they do not know. Streams see nothing of this, so let them catch up first.
+        """
+        current = self._existing()
+        every_row = self._scan(dataclasses.replace(current, keys=()), current.folders)
+        located = every_row.withColumn("_folder", F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)))
+        if found := [name for (name,) in find(located).select("_folder").distinct().collect()]:
+            self._fold(current.after(None), current.rewritten_with(found), change=change)
+
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
         """Merge the folders whose files average under half the target size into clustered files of about that size."""
         current, layout = self.pointer(), self.layout()
         small = [name for name, (files, size) in layout.items() if size < files * target_bytes / 2]
-        if small and current.keys:
-            # Patches apply in order, so everything after the first small folder goes along.
-            small = current.folders[current.folders.index(small[0]) :]
+        small = current.rewritten_with(small)
         files, size = (sum(layout[name][figure] for name in small) for figure in (0, 1))
         if files > 1:
             self._fold(current, small, math.ceil(size / target_bytes))
@@ -223,10 +245,12 @@ class Table:
             count += 1
         self._fold(current, current.folders[-count:])
 
-    def _fold(self, current: Pointer, folders: Sequence[str], files: int | None = None) -> None:
+    def _fold(
+        self, current: Pointer, folders: Sequence[str], files: int | None = None, change: Transform = lambda rows: rows
+    ) -> None:
         others, rows = [name for name in current.folders if name not in folders], self._scan(current, folders)
         rows = rows if others else patches.settled(rows)
-        self._commit(rows, dataclasses.replace(current, folders=others), files=files)
+        self._commit(change(rows), dataclasses.replace(current, folders=others), files=files)
 
     def _commit(self, rows: DataFrame, pointer: Pointer, kind: str = "write", files: int | None = None) -> None:
         name = f"{kind}-{pointer.number + 1:08d}"
@@ -236,6 +260,7 @@ class Table:
         cluster(rows, self.cluster_by, files or self.files_per_write).write.options(**options).parquet(draft)
         self._files.write_text(f"{draft}/_pointer", json.dumps(dataclasses.asdict(pointer)))
         self._files.rename(draft, f"{self.folder}/{name}")
+        _OWN_FOLDERS.add(f"{self.folder}/{name}")
         self._files.move_marker(f"{self.folder}/_newest", name)
         self.register()
 
