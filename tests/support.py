@@ -2,6 +2,7 @@
 
 import json
 import math
+from contextlib import suppress
 from datetime import UTC, date, datetime, timedelta
 from itertools import takewhile
 from pathlib import Path
@@ -121,7 +122,9 @@ def _columns(table):
 def _comparable(table):
     def plain(name, value):
         if name == "_rescued_data" and value is not None:
-            return json.dumps(json.loads(value, parse_int=float), sort_keys=True)
+            # What is no JSON must agree letter for letter.
+            with suppress(json.JSONDecodeError):
+                return json.dumps(json.loads(value, parse_int=float), sort_keys=True)
         return value.astimezone(UTC) if isinstance(value, datetime) else value
 
     def exact_columns_first(row):

@@ -4,11 +4,14 @@ import re
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from tillhouse.cli import main
 from tillhouse.registry import ready_made_queries
+from tillhouse.sources import tables
 
 
-def test_a_generated_shop_flows_through_to_the_dashboard(spark, tmp_path, capsys):
+def test_a_generated_shop_flows_through_to_the_dashboard(spark, tmp_path, capsys, monkeypatch):
     landing, root = ["--landing", str(tmp_path / "landing")], ["--root", str(tmp_path / "warehouse")]
     layers = [*root, "--bronze", "demo_bronze", "--silver", "demo_silver", "--gold", "demo_gold"]
     shop = ["--customers", "90", "--orders", "600", "--end", "2026-02-01", "--days", "20"]
@@ -30,6 +33,18 @@ def test_a_generated_shop_flows_through_to_the_dashboard(spark, tmp_path, capsys
     days = sorted(row.order_date for row in spark.table("demo_gold.daily_sales_summary").collect())
     assert days == [date(2026, 1, day) for day in range(12, 32)]
 
+    # From a shell, every command is a process of its own.
+    monkeypatch.setattr(tables, "_OWN_FOLDERS", set())
+    with pytest.raises(SystemExit, match="bronze_customers/append-00000001"):
+        main(["erase", *layers, "--cutoff", "2999-01-01"])
+    assert spark.table("demo_gold.dim_customers").where("name = '' AND email = ''").count() == 90
+    main(["dashboard", *layers, "--date", "2026-03-09"])
+    assert spark.table("demo_gold.report_kpi_summary").first() == headline
+
+    main(["rollback", *layers, "--start", "2000-01-01", "--end", "2999-01-01T00:00+02:00"])
+    assert "|orders|removed|600|" in capsys.readouterr().out.replace(" ", "")
+    assert spark.table("demo_gold.orders_current").isEmpty() and spark.table("demo_gold.daily_sales_summary").isEmpty()
+
 
 def test_a_query_can_be_written_to_a_folder(spark, small_extract, tmp_path):
     main(["query", "top_products", "--extract", small_extract, "--output", str(tmp_path / "top")])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import SEED
 from tillhouse.domain import ENTITIES
-from tillhouse.plans import audit, compaction, dashboard, generation, refresh
+from tillhouse.plans import audit, compaction, dashboard, erasure, generation, refresh, rollback
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.deliveries import validate_landing
 from tillhouse.registry import ready_made_queries
@@ -31,6 +31,12 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(*(_namespace(spark, options, getattr(options, layer)) for layer in _LAYERS))
 
 
+def _moment(text: str) -> datetime:
+    """An ISO date or time, in UTC unless it states an offset."""
+    given = datetime.fromisoformat(text)
+    return given if given.tzinfo else given.replace(tzinfo=UTC)
+
+
 def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Overwrite the landing folders with a synthetic shop."""
     catalog = spark.read.parquet(options.catalog) if options.catalog else invented_catalog(spark, options.seed)
@@ -74,6 +80,18 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return audit.audit_warehouse(_warehouse(spark, options))
 
 
+def _rollback(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Withdraw the ingest runs of a period from every layer, keeping later runs."""
+    outcomes = rollback.withdraw_runs(_warehouse(spark, options), options.start, options.end)
+    return outcomes.groupBy("entity", "outcome").count().orderBy("entity", "outcome")
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Erase the names and email addresses of inactive customers; fails while replaced folders are left to delete."""
+    if left := erasure.erase_inactive_customers(_warehouse(spark, options), options.cutoff):
+        raise SystemExit("\n".join(["The tables are erased. To finish, delete the folders that were replaced:", *left]))
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     """Run a ready-made query on an extract."""
     result = ready_made_queries()[options.name](spark, options.extract)
@@ -121,6 +139,12 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("compact", _compact, layers)
     command("audit", _audit, layers)
+    withdraw = command("rollback", _rollback, layers)
+    withdraw.add_argument("--start", type=_moment, required=True, help="first ingest time to withdraw, in UTC")
+    withdraw.add_argument("--end", type=_moment, required=True, help="first ingest time after it to keep, in UTC")
+    command("erase", _erase, layers).add_argument(
+        "--cutoff", type=_moment, required=True, help="customers without a record since this time, in UTC, are inactive"
+    )
     query = command("query", _query)
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("--extract", required=True, help="folder of Parquet tables")

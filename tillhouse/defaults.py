@@ -11,6 +11,12 @@ PREVIOUS_REFRESH = datetime(2026, 2, 1, tzinfo=UTC)
 # The past moment at which the customer base is shown.
 LOOKBACK_MOMENT = datetime(2025, 9, 1, tzinfo=UTC)
 
+# The ingest runs that are taken to be faulty: from the first moment up to, but excluding, the second.
+FAULTY_RUNS = (datetime(2026, 2, 1, tzinfo=UTC), datetime(2026, 2, 8, tzinfo=UTC))
+
+# A customer of whom nothing was ingested since this moment is inactive.
+ERASURE_CUTOFF = datetime(2025, 9, 1, tzinfo=UTC)
+
 # Models learn from the orders before these dates. Churn needs 90 days after its date to be observed.
 TRAINING_CUTOFF = date(2026, 1, 1)
 CHURN_CUTOFF = date(2025, 12, 9)

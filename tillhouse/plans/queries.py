@@ -5,13 +5,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.defaults import PREVIOUS_REFRESH, REPORT_DATE
-from tillhouse.domain import ENTITIES, ORDERS
+from tillhouse.defaults import ERASURE_CUTOFF, FAULTY_RUNS, PREVIOUS_REFRESH, REPORT_DATE, SEED
+from tillhouse.domain import CUSTOMERS, ENTITIES, LINEAGE, ORDERS
 from tillhouse.functions.measures import revenue
 from tillhouse.operators.clustering import file_layout
-from tillhouse.plans import audit, dashboard, recovery_drill, restatement
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.parsing import RESCUED_DATA
+from tillhouse.plans import audit, dashboard, demo, erasure, recovery_drill, restatement, rollback
 from tillhouse.plans.export import export_dataset
-from tillhouse.plans.refresh import backfill, rebuild_gold, refresh
+from tillhouse.plans.refresh import backfill, propagate, rebuild_gold, refresh
 from tillhouse.plans.warehouse import GoldLayer, Warehouse
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.landing import LandingZone
@@ -55,6 +57,37 @@ def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_warehouse(warehouse)
 
 
+def demo_warehouse_cycle(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Generate and load two shops with as many customers as the extract, and show what each order has from either."""
+    extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
+    customers = extract.keys(CUSTOMERS).count()
+    generations = [
+        demo.Generation(customers, order_count=3 * customers, end=date(2026, 1, 1), days=180, seed=seed),
+        demo.Generation(customers, order_count=4 * customers, end=date(2026, 4, 1), days=90, seed=seed + 1),
+    ]
+    staging, landing = Namespace.scratch(spark), LandingZone.scratch(spark)
+    demo.generate_and_load(staging, landing, warehouse, extract.product_catalog(), generations)
+    return demo.orders_across_loads(warehouse)
+
+
+def ingest_rollback(spark: SparkSession, data_dir: str, period: tuple[datetime, datetime] = FAULTY_RUNS) -> DataFrame:
+    """Load a warehouse from the bronze records, withdraw the runs of a period, and say what became of their keys."""
+    extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
+    backfill(warehouse, {entity: extract.records(entity) for entity in ENTITIES})
+    refresh(LandingZone.scratch(spark), warehouse)
+    return rollback.withdraw_runs(warehouse, *period)
+
+
+def customer_erasure(spark: SparkSession, data_dir: str, cutoff: datetime = ERASURE_CUTOFF) -> DataFrame:
+    """Store the three customer tables, erase the customers who are inactive since `cutoff`, and give all their rows."""
+    extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
+    backfill(warehouse, {entity: extract.records(entity) for entity in (CUSTOMERS, ORDERS)})
+    propagate(warehouse, CUSTOMERS)
+    erasure.erase_inactive_customers(warehouse, cutoff)
+    stored = (table.read().withColumn("dataset", F.lit(table.name)) for table in erasure.customer_tables(warehouse))
+    return union_all(stored, fill_missing=True).select("dataset", *CUSTOMERS.fields, RESCUED_DATA, *LINEAGE)
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Build the gold layer, publish the nine dashboard datasets, and give the rows and revenue of each."""
     extract, gold = Extract(spark, data_dir), GoldLayer.scratch(spark)
