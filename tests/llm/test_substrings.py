@@ -71,10 +71,18 @@ def test_a_long_text_that_mostly_repeats_one_word_is_parsed_in_few_factors():
 
 @given(WORDS, st.integers(1, 7))
 def test_equal_windows_have_equal_anchors(words, anchor_width):
-    anchors = [anchor for anchor, _, start, stop in stretches(words, 7, anchor_width) for _ in range(start, stop)]
+    [found] = stretches([b" ".join(words)], 7, anchor_width)
+    anchors = [anchor for anchor, _, start, stop in found for _ in range(start, stop)]
     assert len(set(zip(windows(words, 7), anchors, strict=True))) == len(set(windows(words, 7)))
 
 
+@given(st.lists(WORDS.map(b" ".join), max_size=6), st.integers(1, 7), st.integers(0, 6))
+def test_the_stretches_of_a_text_do_not_depend_on_its_neighbours(texts, anchor_width, more):
+    widths = anchor_width + more, anchor_width
+    alone = [stretches([text], *widths)[0].tolist() for text in texts]
+    assert [found.tolist() for found in stretches(texts, *widths)] == alone
+
+
 @pytest.mark.parametrize("max_variants", [0, 4, 1000])
 def test_texts_of_few_words_however_they_are_indexed(spark, max_variants):
     draw = random.Random(max_variants)
@@ -103,4 +111,6 @@ def test_the_sample_corpus_with_one_shuffle_of_its_texts(spark, small_extract):
     shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     found = queries.repeated_passages(shuffling, small_extract)
     assert_same_rows(found, stated("repeated_passages", read_table(spark, small_extract, "documents")))
-    assert plan_of(found).partition("== Initial Plan ==")[0].count("partial_first(text") == 1
+    final_plan = plan_of(found).partition("== Initial Plan ==")[0]
+    assert final_plan.count("partial_first(text") == 1
+    assert final_plan.count("MapInArrow") <= 2

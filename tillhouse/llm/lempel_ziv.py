@@ -41,21 +41,29 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return ((hashes ^ (hashes >> 32)) * np.uint64(_BASE)).view(np.int64)
 
 
-def stretches(words: Sequence[bytes], width: int, anchor_width: int) -> np.ndarray:
-    """Rows of `anchor`, `digest`, `start` and `stop` for each run of windows with the same anchor.
+def stretches(texts: Sequence[bytes], width: int, anchor_width: int) -> list[np.ndarray]:
+    """For each text, rows of `anchor`, `digest`, `start` and `stop` for each run of windows with the same anchor.
 
     A window's anchor is the least hash of any `anchor_width` words in it, so equal windows have equal anchors. Two
-    stretches have the same digest if they consist of the same windows.
+    stretches have the same digest if they consist of the same windows. The texts are hashed end to end, which costs
+    much less than one by one, and the windows that lie across two of them are left out.
     """
-    if len(words) < width:
-        return np.empty((0, 4), np.int64)
-    hashes = word_hashes(words)
+    parts = [word_hashes(text.split()) for text in texts]
+    lengths = np.array([len(part) for part in parts])
+    if lengths.sum() < width:
+        return [np.empty((0, 4), np.int64) for _ in texts]
+    hashes, firsts = np.concatenate(parts), lengths.cumsum() - lengths
+    ends = firsts + np.maximum(lengths - width + 1, 0)
     least, reach = window_hashes(hashes, anchor_width), 1
     while step := min(reach, width - anchor_width + 1 - reach):
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
-    bounds = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1], [True]]))
+    is_bound = np.concatenate([[True], least[1:] != least[:-1], [True]])
+    is_bound.put([firsts, ends], True, mode="clip")
+    bounds = np.flatnonzero(is_bound)
     starts, stops = bounds[:-1], bounds[1:]
-    return np.column_stack([least[starts], np.add.reduceat(window_hashes(hashes, width), starts), starts, stops])
+    digests, origins = np.add.reduceat(window_hashes(hashes, width), starts), firsts.repeat(lengths)[starts]
+    rows = np.column_stack([least[starts], digests, starts - origins, stops - origins])
+    return [rows[low:high] for low, high in starts.searchsorted([firsts, ends]).T.tolist()]
 
 
 def long_factors(words: Sequence[bytes], blocks: Sequence[bytes], width: int) -> Iterator[Factor]:
@@ -93,11 +101,18 @@ def long_factors(words: Sequence[bytes], blocks: Sequence[bytes], width: int) ->
 
 
 def _deepen(ranks: np.ndarray, known: int, wanted: int) -> np.ndarray:
-    """From ranks of the suffixes by their first `known` words, make ranks by their first `wanted`, by doubling."""
-    while step := min(known, wanted - known):
-        pairs = ranks * (len(ranks) + 2)
-        pairs[:-step] += ranks[step:] + 1
-        ranks, known = np.unique(pairs, return_inverse=True)[1], known + step
+    """From ranks of the suffixes by their first `known` words, make ranks by their first `wanted`.
+
+    This is prefix doubling, except that each sort takes as many successive ranks as fit into one 64-bit key.
+    """
+    bits = (len(ranks) + 1).bit_length()
+    while known < wanted:
+        reach = min(known * (63 // bits), wanted)
+        keys, digits = ranks.copy(), ranks + 1
+        for step in (*range(known, reach - known, known), reach - known):
+            keys <<= bits
+            keys[:-step] += digits[step:]
+        ranks, known = np.unique(keys, return_inverse=True)[1], reach
     return ranks
 
 

@@ -18,6 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import materialize, release
 
+_BYTES_AT_ONCE = 1 << 17
+
 _STRETCH = ("anchor", "digest", "start", "stop")
 _SPAN = "struct<start long, stop long, source_id long, source_start long>"
 _PARSED = f"struct<n_words long, n_removed long, spans array<{_SPAN}>, text binary>"
@@ -86,7 +89,9 @@ def _shared_stretches(keyed: DataFrame, settings: Settings) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [stretches(text.as_py().split(), settings.window, settings.anchor_words) for text in batch["text"]]
+            found = []
+            for texts in _portions(batch["text"]):
+                found += stretches(texts, settings.window, settings.anchor_words)
             yield _beside_keys(batch["key"], found, _STRETCH)
 
     indexed = materialize(keyed.mapInArrow(index, _keyed_schema(keyed, _STRETCH)), "stretches")
@@ -98,6 +103,13 @@ def _shared_stretches(keyed: DataFrame, settings: Settings) -> DataFrame:
     return shared
 
 
+def _portions(texts: pa.Array) -> Iterator[list[bytes]]:
+    """Runs of whole texts that are small enough to hash in one go."""
+    portion = pc.binary_length(texts).to_numpy().cumsum() // _BYTES_AT_ONCE
+    _, firsts, lengths = np.unique(portion, return_index=True, return_counts=True)
+    return (part.to_pylist() for part in map(texts.slice, firsts, lengths))
+
+
 def _pointers(shared: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     """Each `key` with the `holder`s that it may repeat: an earlier document's `key` and a range of its windows."""
     holder = F.struct("key", "start", "stop")
@@ -144,6 +156,8 @@ def _fetch_blocks(pointers: DataFrame, texts: DataFrame, settings: Settings) ->
 
     starts = F.sequence(F.col("holder.start") - F.col("holder.start") % size, F.col("holder.stop") - 1, F.lit(size))
     asked = pointers.select("key", F.col("holder.key").alias("source"), F.explode(starts).alias("start"))
+    # The joins add these filters anyway. With both of them here, the two uses of `needs` share one shuffle.
+    asked = asked.where(F.isnotnull("key") & F.isnotnull("source"))
     needs = asked.groupBy("key", "source").agg(F.explode(F.collect_set("start")).alias("start"))
     orders = needs.groupBy(F.col("source").alias("key")).agg(F.collect_set("start").alias("starts"))
     pieces = per_row(cut, "array<struct<start long, words binary>>")("text", "starts")
