@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import assert_no_python, documents, numbered, odd_documents, prose, stored_rows
 from tests.support import frame, rows_of
-from tillhouse.llm import queries
+from tillhouse.llm import decontamination, queries
 from tillhouse.llm.decontamination import Settings, drop_contaminated, find_contamination, tokens
 
 WALK = "Alice walks 3 miles to meet Bob, and then Alice walks 3 miles back in 2.5 hours. How far does Bob say it is?"
@@ -43,6 +43,26 @@ CASES = [
     ("Yes \x01 \x02x \x03", None),
 ]
 
+# Items in which some or all windows are mostly names, numbers and units.
+DENSE_ITEMS = [
+    (1, "Tom drove 120 km in 2 hours and Ann drove 90 km in 3 hours. Who was faster?"),
+    (2, "Tom has 5 kg, Ann has 3 kg, Bob has 2 kg left"),
+    (3, f"What is the median of {' '.join(map(str, range(1, 21)))}?"),
+]
+
+# Each text, with the item that it holds, the share of it that it covers, and how many slots it changes.
+DENSE_CASES = [
+    ("Eve drove 80 km in 4 hours and Bob drove 70 km in 5 hours. Who was faster?", (1, 1.0, 6)),
+    ("TOM DROVE 80 KM IN 4 HOURS AND ANN DROVE 70 KM IN 5 HOURS. WHO WAS FASTER?", (1, 1.0, 4)),
+    ("Eve drove 80 km in 4 hours and Eve drove 70 km in 5 hours. Who was faster?", None),
+    ("Eve swam 80 km in 4 hours and Bob swam 70 km in 5 hours. Who was faster?", None),
+    ("Eve has 9 lb, Zoe has 8 lb, Max has 7 lb left", (2, 1.0, 7)),
+    (f"What is the median of {' '.join(map(str, range(31, 51)))}?", (3, 1.0, 20)),
+    (f"is the median of {' '.join(map(str, range(31, 51)))}", (3, 24 / 25, 20)),
+    (f"take the median of {' '.join(map(str, range(31, 51)))}", None),
+    (" ".join(map(str, [*range(1, 9), *range(31, 51)])), None),
+]
+
 
 def benchmark(spark, items):
     return frame(spark, "item_id long, text string", items)
@@ -69,6 +89,31 @@ def test_copies_and_consistent_variants_are_found(spark, max_broadcast_windows):
     assert held == {n: [match] for n, (_, match) in enumerate(CASES) if match}
 
 
+@pytest.mark.parametrize("max_broadcast_windows", [0, 10_000])
+def test_variants_dense_in_slots_are_found_by_the_words_of_the_whole_alignment(spark, max_broadcast_windows):
+    docs = documents(spark, numbered(f"{prose(n, n)} {text} {prose(-n, 5)}" for n, (text, _) in enumerate(DENSE_CASES)))
+    items, settings = benchmark(spark, DENSE_ITEMS), Settings(max_broadcast_windows=max_broadcast_windows)
+    verdicts = find_contamination(docs, items, settings).collect()
+    held = {row["doc_id"]: list(map(tuple, row["matches"])) for row in verdicts if row["contaminated"]}
+    assert held == {n: [match] for n, (_, match) in enumerate(DENSE_CASES) if match}
+    kept = rows_of(drop_contaminated(docs, items, settings), "doc_id")
+    assert sorted(kept) == [(n,) for n, (_, match) in enumerate(DENSE_CASES) if not match]
+
+
+def test_a_table_of_numbers_is_not_aligned_with_every_item_that_lists_numbers(spark, monkeypatch):
+    def counted(hits, settings):
+        aligned.update(doc_id for (doc_id,) in hits.select("key.doc_id").collect())
+        return alignments(hits, settings)
+
+    aligned, alignments = Counter(), decontamination._alignments
+    monkeypatch.setattr(decontamination, "_alignments", counted)
+    table = " ".join(map(str, range(100, 600)))
+    items = [(n or None, f"{prose(n, 4).lower()} 1 2 3 4 5 6 7 8 9 10 11 12") for n in range(20)]
+    docs = documents(spark, numbered([table, f"{prose(0, 4).lower()} {table}"]))
+    assert rows_of(drop_contaminated(docs, benchmark(spark, items)), "doc_id") == [(0,)]
+    assert aligned[0] == 0 < aligned[1] < 500
+
+
 def test_only_the_contaminated_text_of_a_shared_id_goes(spark):
     clean = [(1, prose(1, 30), "a"), (None, None, None), (2, "", "a"), (2, "", "a")]
     docs = documents(spark, [*clean, (1, WALK, "a"), (None, WALK, "a"), (3, f"{WALK} " * 500, "a")], clashing=["key"])

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import document_key, text_or_empty
+from tillhouse.operators.frames import union_all
 from tillhouse.scratch import materialize, release
 
 # Numbers as words. "One" is left out, since it is more often a pronoun.
@@ -56,7 +57,8 @@ class Settings:
 
     Attributes:
         window: The tokens in a window. A shorter item is one window of its own length.
-        min_words: A window that shows fewer tokens says too little to match, so a shorter item is never found.
+        min_words: An alignment that spells out fewer words in all says too little, so only its copied windows count.
+            An item of fewer tokens is never found.
         min_tokens: An item is found if consistent alignments cover so many of its tokens, or else all of them.
         number_slack: How often an alignment may give equal numbers different values, as they can be equal by chance.
         max_broadcast_windows: Up to so many hashes of the benchmark are broadcast, so that only matches are shuffled.
@@ -125,30 +127,34 @@ def _matches(docs: DataFrame, benchmark: DataFrame, settings: Settings) -> DataF
     probes = _windows(texts, [_HIDE_ALL, _HIDE_NONE], widths or [settings.window])
     if size <= settings.max_broadcast_windows:
         probes = probes.join(F.broadcast(index.select("hash")), "hash", "left_semi")
-    hits = probes.select("key", "hash", "start", "values").join(index.hint("shuffle_hash"), "hash")
+    hits = materialize(_hits(probes, index), "benchmark-hits")
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("positions"))))
     items = (
-        _alignments(hits, settings)
+        _alignments(_place_blanks(hits, index), settings)
         .groupBy("key", "item", "length")
         .agg(covered.alias("covered"), F.max("changed_slots").alias("changed_slots"))
         .where(F.col("covered") >= F.least("length", F.lit(settings.min_tokens)))
     )
     match = F.struct("item.item_id", (F.col("covered") / F.col("length")).alias("coverage"), "changed_slots")
     found = materialize(items.groupBy("key").agg(F.sort_array(F.collect_list(match)).alias("matches")), "contaminated")
-    release(index)
+    release(index, hits)
     return found
 
 
 def _item_windows(benchmark: DataFrame, settings: Settings) -> DataFrame:
-    """The windows that are worth matching, with their `item`, its `length` and their place and values in it."""
+    """The windows that can be part of a match, with their `item`, its `length` and their place and values in it.
+
+    `spelled` says which tokens are words that the window spells out. One of placeholders alone `is_blank`.
+    """
     key = F.struct(F.min("item_id").alias("item_id"), F.xxhash64("text").alias("content")).alias("key")
     # A document that is all in one case shows no names, so items also get a form that hides only the quantities.
     forms, widths = [_HIDE_ALL, _HIDE_QUANTITIES, _HIDE_NONE], list(range(settings.min_words, settings.window + 1))
     windows = _windows(benchmark.groupBy("text").agg(key), forms, widths)
     own_tokens = F.slice("tokens", F.col("start") + 1, "width")
+    shown = F.col("width") - F.size(F.filter(own_tokens, _is_hidden))
     return windows.where(
         (F.col("width") == F.least(F.size("tokens"), F.lit(settings.window)))
-        & (F.col("width") - F.size(F.filter(own_tokens, _is_hidden)) >= settings.min_words)
+        & ((shown == F.col("width")) | (F.size(F.filter("tokens", _is_word)) >= settings.min_words))
     ).select(
         "hash",
         "width",
@@ -157,6 +163,8 @@ def _item_windows(benchmark: DataFrame, settings: Settings) -> DataFrame:
         F.col("start").alias("item_start"),
         F.col("values").alias("item_values"),
         F.transform(own_tokens, _slot_type).alias("types"),
+        F.transform(own_tokens, lambda token: _is_word(token) & ~_is_hidden(token)).alias("spelled"),
+        (shown == 0).alias("is_blank"),
     )
 
 
@@ -182,16 +190,39 @@ def _windows(texts: DataFrame, forms: list[str], widths: list[int]) -> DataFrame
     return placed.withColumns({"hash": F.coalesce(*by_width, window_hash(widths[-1])), "values": values})
 
 
+def _hits(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Each window of a document with each item window of its hash. A blank one is kept once, still without an item."""
+    blanks = index.where("is_blank").select("hash", "is_blank").distinct()
+    sought = union_all([index.where(~F.col("is_blank")), blanks], fill_missing=True)
+    return probes.select("key", "hash", "start", "values").join(sought.hint("shuffle_hash"), "hash")
+
+
+def _place_blanks(hits: DataFrame, index: DataFrame) -> DataFrame:
+    """The hits with the `shift` of their item in the document, and the blank ones in the alignments that they extend.
+
+    Blank windows alone have no words, and so never count. Joining them by hash would pair every place in a table of
+    numbers with every item that lists numbers.
+    """
+    placed = hits.where(~F.col("is_blank")).withColumn("shift", F.col("start") - F.col("item_start"))
+    expected = (
+        placed.select("key", "item", "shift")
+        .distinct()
+        .join(index.where("is_blank"), "item")
+        .withColumn("start", F.col("shift") + F.col("item_start"))
+    )
+    blanks = hits.where("is_blank").select("key", "hash", "start", "values")
+    return placed.unionByName(expected.join(blanks, ["key", "hash", "start"]))
+
+
 def _alignments(hits: DataFrame, settings: Settings) -> DataFrame:
     """The item `positions` that each alignment covers, and its `changed_slots`.
 
     Names and units must correspond one to one. Equal numbers must stay equal, but different ones may become equal.
-    Of an alignment that breaks these rules, only the windows with unchanged values count. A group is one item at one
-    place of one document, so it is no larger than the item.
+    Of an alignment that breaks these rules or has too few words, only the windows with unchanged values count. A group
+    is one item at one place of one document, so it is no larger than the item.
     """
     aligned = hits.select(
-        *("key", "item", "length", "item_start", "values", "item_values"),
-        (F.col("start") - F.col("item_start")).alias("shift"),
+        *("key", "item", "length", "shift", "item_start", "values", "item_values", "spelled"),
         (F.slice("values", 1, "width") == F.slice("item_values", 1, "width")).alias("is_copy"),
         F.posexplode("types").alias("at", "type"),
     )
@@ -200,6 +231,7 @@ def _alignments(hits: DataFrame, settings: Settings) -> DataFrame:
     alignments = aligned.groupBy("key", "item", "length", "shift").agg(
         F.collect_set(position).alias("positions"),
         F.collect_set(F.when(F.col("is_copy"), position)).alias("copied"),
+        F.collect_set(F.when(F.get("spelled", "at"), position)).alias("words"),
         F.collect_set(F.when(F.col("type") != "", slot)).alias("slots"),
     )
 
@@ -209,11 +241,12 @@ def _alignments(hits: DataFrame, settings: Settings) -> DataFrame:
 
     one_to_one = conflicts([_NAME, _UNIT], "old") + conflicts([_NAME, _UNIT], "new") == 0
     is_consistent = one_to_one & (conflicts([_NUMBER], "old") <= settings.number_slack)
+    is_variant = is_consistent & (F.size("words") >= settings.min_words)
     changed = F.size(F.filter("slots", lambda pair: pair["old"] != pair["new"]))
     return alignments.withColumns(
         {
-            "positions": F.sort_array(F.when(is_consistent, F.col("positions")).otherwise(F.col("copied"))),
-            "changed_slots": F.when(is_consistent, changed).otherwise(0),
+            "positions": F.sort_array(F.when(is_variant, F.col("positions")).otherwise(F.col("copied"))),
+            "changed_slots": F.when(is_variant, changed).otherwise(0),
         }
     )
 
@@ -222,6 +255,11 @@ def _is_hidden(token: Column) -> Column:
     return (token < " ") & (token > F.col("form"))
 
 
+def _is_word(token: Column) -> Column:
+    """Whether the token is a plain word or a name, rather than part of a quantity."""
+    return ~_slot_type(token).isin(_NUMBER, _UNIT)
+
+
 def _slot_type(token: Column) -> Column:
     """The mark of a slot, and empty for a plain word."""
     return F.when(token < " ", F.substring(token, 1, 1)).otherwise("")
