@@ -4,8 +4,11 @@ import json
 import random
 from datetime import date
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.support import frame, rows_of, run_at
-from tillhouse.domain import CUSTOMERS, LINE_ITEMS, ORDERS
+from tillhouse.domain import CUSTOMERS, ENTITIES, LINE_ITEMS, ORDERS
 from tillhouse.operators import evolution, parsing
 from tillhouse.sources.extract import LANDING_LINE_SCHEMA
 from tillhouse.sources.landing import LandingZone
@@ -88,6 +91,24 @@ def test_randomly_damaged_lines_are_read_as_a_strict_parser_reads_them(spark):
         assert tuple(fields) == strictly(line), line
 
 
+@pytest.mark.parametrize("entity", ENTITIES, ids=lambda entity: entity.name)
+def test_plain_lines_read_the_same_in_one_pass(spark, monkeypatch, entity):
+    rng = random.Random(5)
+    names = [*entity.fields, *entity.fields, entity.key.upper(), "new", "", "quantit\\u0079", "total_amoun\\u0074"]
+    values = ['"a"', '"\\u00e9\\"é"', '"2025-06-01"', '"3"', "0", "7", "-12", "null", "true", '["a", 1]', '{"a": 1}']
+    values += ["1.10", "19.99", "-0", "1e2", "2147483648", "123456789012345678", "01", "[1.10]", '"\\x"', '"\t"']
+
+    def line():
+        members = (f'"{rng.choice(names)}": {rng.choice(values)}' for _ in range(rng.randint(1, 4)))
+        return "{" + ",".join(members) + rng.choice(["}"] * 9 + ["} ", ",}", "}{}"])
+
+    lines = [line() for _ in range(4000)]
+    parsed = parse(spark, entity, lines)
+    assert parsed.where(parsing.is_plainly_written(entity)).count() > 400
+    monkeypatch.setattr(parsing, "is_plainly_written", lambda _: F.lit(False))
+    assert rows_of(parsed) == rows_of(parse(spark, entity, lines))
+
+
 def test_wrong_case_names_are_rescued_and_unknown_ones_are_not(spark):
     lines = ['{"order_id":"O1","status":"Pending","STATUS":null,"Order_date":"2025-06-01","total_amount":"x","new":1}']
     [(status, order_date, names, data)] = rows_of(

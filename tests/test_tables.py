@@ -115,6 +115,18 @@ def test_a_merge_costs_the_same_in_a_table_ten_times_the_size(spark, tmp_path, c
     assert 0 < read_large < 1.5 * read_small
 
 
+def test_a_batch_that_outnumbers_the_table_leaves_no_patch(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MIN_BULK_ROWS", 1)
+    table.overwrite(frame(spark, SCHEMA, [(None, 0), (0, 0), (1, 0), (2, 5), (3, 0)]))
+    table.merge(keys(spark, 0, 1, version=2), ["key"], newest)
+    assert len(table.pointer().folders) == 2
+    for _ in range(2):
+        table.merge(keys(spark, 2, 8, version=1), ["key"], newest, Batch("a", 0))
+    assert (len(table.pointer().folders), table.version()) == (1, 3)
+    wanted = [(None, 0), (0, 2), (1, 0), (2, 5), *((key, 1) for key in range(3, 8))]
+    assert rows_of(table.read().orderBy("key")) == wanted
+
+
 def test_patches_are_folded_without_touching_a_much_larger_folder(spark, table, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PATCHED_FOLDERS", 3)
     fill(table, keys(spark, 0, 50_000), files=1)
