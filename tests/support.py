@@ -64,6 +64,17 @@ def rows_of(result, *columns):
 
 def records_moved(spark, action):
     """How many records Spark's tasks read from and write to files while the action runs."""
+    new = stages_of(spark, action)
+    return sum(stage.inputRecords() for stage in new), sum(stage.outputRecords() for stage in new)
+
+
+def records_shuffled(spark, action):
+    """How many records Spark's tasks write to shuffles while the action runs."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark, action):
+    """The stages that Spark runs for the action."""
     context = spark.sparkContext._jsc.sc()
 
     def stages():
@@ -75,8 +86,7 @@ def records_moved(spark, action):
 
     last_before = next((stage.stageId() for stage in stages()), -1)
     action()
-    new = list(takewhile(lambda stage: stage.stageId() > last_before, stages()))
-    return sum(stage.inputRecords() for stage in new), sum(stage.outputRecords() for stage in new)
+    return list(takewhile(lambda stage: stage.stageId() > last_before, stages()))
 
 
 def database(extract):
