@@ -11,6 +11,7 @@ from tests.support import bronze, records_shuffled, rows_of, run_at
 from tillhouse.domain import LINE_ITEMS
 from tillhouse.operators import scd, sieve
 from tillhouse.plans.refresh import backfill, propagate
+from tillhouse.plans.rollback import withdraw_runs
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import with_settings
 from tillhouse.sources import tables
@@ -75,3 +76,18 @@ def test_silver_takes_over_the_clustering_of_bronze_without_a_shuffle(session):
     # The keyed table needs one shuffle by key and one to be clustered.
     assert records_shuffled(session, lambda: propagate(warehouse, LINE_ITEMS)) == 2 * SIZE
     assert_clustered(warehouse.silver.records(LINE_ITEMS), SIZE)
+
+
+def test_a_withdrawal_shuffles_only_the_keys_that_it_touches(session):
+    warehouse, outcomes = Warehouse.scratch(session), []
+    backfill(warehouse, {LINE_ITEMS: line_records(session)})
+    propagate(warehouse, LINE_ITEMS)
+
+    def withdraw():
+        outcomes.extend(rows_of(withdraw_runs(warehouse, run_at(1), run_at(2)), "outcome"))
+
+    assert records_shuffled(session, withdraw) < SIZE / 4
+    assert outcomes == [("removed",)] * (SIZE // 100)
+    for layer in (warehouse.bronze, warehouse.silver):
+        assert_clustered(layer.records(LINE_ITEMS), SIZE - len(outcomes))
+        assert session.table(layer.records(LINE_ITEMS).catalog_name).count() == SIZE - len(outcomes)

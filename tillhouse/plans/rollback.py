@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.domain import CUSTOMERS, ENTITIES, LINEAGE, Entity
 from tillhouse.functions.numbers import or_zero
-from tillhouse.operators import scd
+from tillhouse.operators import scd, sieve
 from tillhouse.operators.frames import union_labelled
 from tillhouse.operators.joins import lookup
 from tillhouse.parallel import for_each
 from tillhouse.plans.refresh import catch_up, keyed_rows, refresh_aggregates
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.scratch import materialize
-from tillhouse.sources.tables import Table
 
 
 def withdraw_runs(warehouse: Warehouse, start: datetime, end: datetime) -> DataFrame:
@@ -47,10 +46,6 @@ def withdraw_runs(warehouse: Warehouse, start: datetime, end: datetime) -> DataF
 
 def _withdraw(warehouse: Warehouse, entity: Entity, is_withdrawn: Column) -> DataFrame:
     """Remove the rows from one feed's tables, and give the `withdrawn_rows` of each key."""
-
-    def remove_from(table: Table) -> None:
-        table.revise(lambda rows: rows.where(is_withdrawn), lambda rows: rows.where(~is_withdrawn))
-
     catch_up(warehouse, entity)
     silver = warehouse.silver.records(entity)
     counts = silver.read().where(is_withdrawn).groupBy(entity.key).agg(F.count("*").alias("withdrawn_rows"))
@@ -58,17 +53,19 @@ def _withdraw(warehouse: Warehouse, entity: Entity, is_withdrawn: Column) -> Dat
     # Gold goes first: a repeat after a failure finds the keys to mend only while silver still has their rows.
     if not losses.isEmpty():
         keys = losses.select(entity.key)
-        remaining = lookup(silver.read().where(~is_withdrawn), keys, [entity.key], "inner")
+        remaining = lookup(sieve.may_match(silver.read().where(~is_withdrawn), keys), keys, [entity.key], "inner")
         warehouse.gold.keyed(entity).replace(keys, keyed_rows(remaining, entity))
     logs = [silver, warehouse.silver.quarantine(entity), warehouse.bronze.records(entity)]
-    for_each(warehouse.spark, remove_from, logs)
+    for_each(warehouse.spark, lambda table: table.delete(is_withdrawn), logs)
     return losses
 
 
 def _outcomes(warehouse: Warehouse, entity: Entity, losses: DataFrame, end: datetime) -> DataFrame:
     """What the stored tables now hold for the keys that lost rows. Every side of the joins has one row per key."""
-    remaining = warehouse.silver.records(entity).read().groupBy(entity.key).agg(F.count("*").alias("remaining_rows"))
-    keyed = warehouse.gold.keyed(entity).read()
+    keys = losses.select(entity.key)
+    log = sieve.may_match(warehouse.silver.records(entity).read(), keys)
+    remaining = log.groupBy(entity.key).agg(F.count("*").alias("remaining_rows"))
+    keyed = sieve.may_match(warehouse.gold.keyed(entity).read(), keys)
     current = scd.open_versions(keyed) if entity is CUSTOMERS else keyed
     ingested_at = F.col("_ingested_at")
     outcome = F.when(ingested_at.isNull(), "removed").when(ingested_at >= end, "kept").otherwise("restored")
