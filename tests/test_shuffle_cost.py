@@ -91,3 +91,11 @@ def test_a_withdrawal_shuffles_only_the_keys_that_it_touches(session):
     for layer in (warehouse.bronze, warehouse.silver):
         assert_clustered(layer.records(LINE_ITEMS), SIZE - len(outcomes))
         assert session.table(layer.records(LINE_ITEMS).catalog_name).count() == SIZE - len(outcomes)
+
+
+def test_looking_up_scattered_keys_does_not_shuffle_the_table(session, tmp_path):
+    table, found = Table(session, str(tmp_path), ["key"]), []
+    table.overwrite(versions(session, 0, SIZE, 0))
+    changes = versions(session, 0, SIZE, 1, step=20)
+    assert records_shuffled(session, lambda: found.extend(rows_of(table.matching(changes, ["key"])))) < SIZE / 2
+    assert sorted(found) == [(key, 0) for key in range(0, SIZE, 20)]
