@@ -7,15 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bronze, records_shuffled, rows_of, run_at
+from tests.support import bronze, records_shuffled, rows_of, run_at, stages_of
 from tillhouse.domain import LINE_ITEMS
 from tillhouse.operators import scd, sieve
 from tillhouse.plans.refresh import backfill, propagate
 from tillhouse.plans.rollback import withdraw_runs
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import with_settings
-from tillhouse.sources import tables
+from tillhouse.sources import file_stream, tables
 from tillhouse.sources.tables import Table
+from tillhouse.streaming.queries import line_items_current
 
 SIZE = 40_000
 
@@ -99,3 +100,14 @@ def test_looking_up_scattered_keys_does_not_shuffle_the_table(session, tmp_path)
     changes = versions(session, 0, SIZE, 1, step=20)
     assert records_shuffled(session, lambda: found.extend(rows_of(table.matching(changes, ["key"])))) < SIZE / 2
     assert sorted(found) == [(key, 0) for key in range(0, SIZE, 20)]
+
+
+def test_a_large_batch_gets_more_tasks_on_both_sides_of_its_shuffles(session, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_stream, "MAX_PARQUET_SPLIT_BYTES", 2**16)
+    line_records(session).repartition(20).write.parquet(str(tmp_path / "line_item_records.parquet"))
+    settings, current = session.conf.getAll, []
+    stages = stages_of(session, lambda: current.append(line_items_current(session, str(tmp_path))))
+    moved = [max(stage.shuffleWriteRecords(), stage.shuffleReadRecords()) / stage.numTasks() for stage in stages]
+    assert 0 < max(moved) <= SIZE / 20
+    assert current[0].count() == SIZE
+    assert session.conf.getAll == settings

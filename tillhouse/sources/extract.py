@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.domain import CUSTOMERS, ENTITIES, LINE_ITEMS, ORDERS, Entity
 from tillhouse.operators import cleaning, scd
 from tillhouse.parallel import for_each
-from tillhouse.sources.file_stream import file_stream
+from tillhouse.sources.file_stream import parquet_stream
 from tillhouse.sources.landing import LandingZone
 
 RECORD_TABLES = {CUSTOMERS: "customer_records", ORDERS: "order_records", LINE_ITEMS: "line_item_records"}
@@ -48,7 +48,7 @@ class Extract:
         """The entity's bronze records as a stream."""
         # A stream needs a folder or a pattern. The braces make a pattern, which also matches a single file.
         pattern = f"{self.folder}/{{{RECORD_TABLES[entity]}.parquet}}"
-        return file_stream(self.spark).schema(record_schema(entity)).parquet(pattern)
+        return parquet_stream(self.spark, pattern, record_schema(entity))
 
     def keys(self, entity: Entity) -> DataFrame:
         """The distinct keys of the entity's bronze records, valid or not."""

@@ -1,5 +1,6 @@
 """Streams over folders of files."""
 
+import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -12,6 +13,9 @@ from tillhouse.session import with_settings
 
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
+# Rows take some twenty times their Parquet size in memory, and a task that keeps the newest ones sorts its whole split.
+MAX_PARQUET_SPLIT_BYTES = 16 * 2**20
+
 
 @dataclass(frozen=True)
 class BatchSize:
@@ -46,8 +50,9 @@ def parquet_stream(
     batch_size: BatchSize = EVERYTHING,
     settings: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """A `file_stream` of Parquet files, whose scan has `settings` of its own."""
-    scanner = with_settings(spark, settings or {})
+    """A `file_stream` of Parquet files, whose scan has small splits and further `settings` of its own."""
+    split_bytes = min(_in_bytes(spark.conf.get(_SPLIT_SETTING)), MAX_PARQUET_SPLIT_BYTES)
+    scanner = with_settings(spark, {_SPLIT_SETTING: str(split_bytes), **(settings or {})})
     # The view hands the stream back to the caller's session, whose listeners should see the queries on it.
     view = f"stream_{uuid.uuid4().hex}"
     file_stream(scanner, batch_size).schema(schema).parquet(path).createGlobalTempView(view)
@@ -55,3 +60,9 @@ def parquet_stream(
         return spark.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
         spark.catalog.dropGlobalTempView(view)
+
+
+def _in_bytes(size: str) -> int:
+    """A size as Spark's settings spell it, such as `128m`."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

@@ -1,7 +1,8 @@
 """Running a stream into a table until its source has nothing new."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,7 @@ from tillhouse.sources.tables import Batch, Table
 _log = logging.getLogger(__name__)
 
 _WRITER = "stream"
+_PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 
 # Called when a table has stored a batch, before the stream records it as done. Raising stops the run.
 BatchListener = Callable[[Table, Batch], None]
@@ -45,7 +47,8 @@ def drain(
 
     def store_batch(rows: DataFrame, number: int) -> None:
         batch = Batch(_WRITER, number)
-        store(rows, batch)
+        with _wide_shuffles(rows):
+            store(rows, batch)
         on_stored(target, batch)
 
     query = (
@@ -63,6 +66,21 @@ def drain(
         store(no_rows(stream.sparkSession, stream.schema), Batch(_WRITER, -1))
 
 
+@contextmanager
+def _wide_shuffles(rows: DataFrame) -> Iterator[None]:
+    """Let a micro-batch's shuffles start with a partition for each split, so that no task grows with the batch.
+
+    This changes only the stream's own copy of the session. Adaptive execution merges partitions that turn out small.
+    """
+    settings, splits = rows.sparkSession.conf, rows.rdd.getNumPartitions()
+    with ExitStack() as restore:
+        for name in _PARTITION_SETTINGS:
+            if (count := settings.get(name)) and int(count) < splits:
+                restore.callback(settings.set, name, count)
+                settings.set(name, splits)
+        yield
+
+
 def state_table(target: Table, name: str, cluster_by: list[str]) -> Table:
     """A table in which the job that feeds `target` keeps its state.
 

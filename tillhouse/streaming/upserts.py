@@ -69,7 +69,7 @@ def maintain_derived(
     log = state_table(table, "versions", list(keys))
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows), cached(scd.versions(log.matching(rows, keys).union(rows), keys, precedence)) as versions:
+        with cached(rows), cached(scd.versions(rows.union(log.matching(rows, keys)), keys, precedence)) as versions:
             changed_keys = versions.select(*keys)
             table.replace(changed_keys, derive(versions), batch)
             log.replace(changed_keys, versions, batch)
@@ -83,6 +83,6 @@ def order_transition(orders: Table, changes: DataFrame) -> Iterator[tuple[DataFr
     with (
         cached(changes),
         cached(orders.matching(changes, [ORDERS.key])) as before,
-        cached(scd.latest(before.union(changes), [ORDERS.key], ORDERS.precedence)) as after,
+        cached(scd.latest(changes.union(before), [ORDERS.key], ORDERS.precedence)) as after,
     ):
         yield before, after
